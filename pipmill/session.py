@@ -43,7 +43,10 @@ def group_rows(spark: SparkSession) -> int:
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings while a plan is declared, then give the caller's values back."""
+    """Apply SQL settings while a plan is declared, then give the caller's values back.
+
+    Other threads wait for the scope to end, so no job may be run or awaited inside it.
+    """
     with _settings_lock:
         before = {name: spark.conf.get(name, None) for name in settings}
         try:

@@ -3,7 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from pipmill.session import CHUNK_ROWS, GROUP_ROWS, build_session, scoped_settings
+from pipmill.session import CHUNK_ROWS, GROUP_ROWS, build_session
+from tests.support.odd_archive import write_odd_archive
 
 
 @pytest.fixture(scope="session")
@@ -38,5 +39,21 @@ def as_if_huge(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with scoped_settings(spark, settings):
-        yield
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def odd_archive(spark, tmp_path_factory) -> str:
+    return write_odd_archive(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request) -> str:
+    """The sample archive as it is, and the odd one on the paths of large tables."""
+    if request.param == "odd":
+        request.getfixturevalue("as_if_huge")
+    return request.getfixturevalue(f"{request.param}_archive")

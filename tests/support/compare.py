@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from pipmill.queries.catalog import duckdb_sql
 from pipmill.sources.tables import SCHEMAS, table_path
+from tests.support.builders import arrow_table
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -32,6 +33,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(data_dir: str, statement: str, columns: str = "*", **replaced: list) -> list[tuple]:
+    """Columns of a DuckDB statement, with some of the archive's tables replaced by other rows."""
+    with connect(data_dir) as connection:
+        for table, rows in replaced.items():
+            connection.from_arrow(arrow_table(table, rows)).create_view(table)
+        return connection.sql(f"SELECT {columns} FROM ({duckdb_sql(statement)})").fetchall()
+
+
 def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(duckdb_sql(statement))
