@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pipmill.functions.text import bind, finite_number
+from pipmill.functions.text import bind
 
 SEPARATOR = "; "
 
@@ -27,18 +27,21 @@ def parameter_entries(params: Column) -> Column:
     return bind(F.reverse(tokens), last_of_each_name)
 
 
-def parameter_text(params: Column, name: Column) -> Column:
-    """The value of one parameter as text, without splitting the others; null if it is absent."""
-    padded = F.concat(F.lit(SEPARATOR), params)
-    marker = F.concat(F.lit(SEPARATOR), name, F.lit("="))
+def parameter_marker(name: Column) -> Column:
+    """What stands before a parameter's value; null if no parameter can have this name."""
     is_name = (name != "") & ~name.contains("=") & ~name.contains(SEPARATOR)
-    value = F.substring_index(
-        F.call_function("substring_index", padded, marker, F.lit(-1)), SEPARATOR, 1
-    )
-    return F.when(is_name & padded.contains(marker), value)
+    return F.when(is_name, F.concat(F.lit(SEPARATOR), name, F.lit("=")))
 
 
-def parameter_numbers(params: Column, names: Column) -> Column:
-    """The numbers of the named parameters in the order given; null if any is not a number."""
-    numbers = F.transform(names, lambda name: bind(parameter_text(params, name), finite_number))
-    return bind(numbers, lambda found: F.when(F.forall(found, F.isnotnull), found))
+def parameter_texts(params: Column, markers: Column) -> Column:
+    """The value after each marker, cut out without splitting the other parameters; empty if absent."""
+
+    def values_in(padded: Column) -> Column:
+        def value_after(marker: Column) -> Column:
+            # Without the marker this is all of the text, which starts with a separator.
+            rest = F.call_function("substring_index", padded, marker, F.lit(-1))
+            return F.substring_index(rest, SEPARATOR, 1)
+
+        return F.transform(markers, value_after)
+
+    return bind(F.concat(F.lit(SEPARATOR), params), values_in)

@@ -1,5 +1,6 @@
 """Text cleaning, and the number formats found in reports, logs and parameter texts."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -65,6 +66,16 @@ def period_parts(text: Column) -> dict[str, Column]:
 
 def finite_number(text: Column) -> Column:
     """The value of a finite decimal with optional sign, fraction and exponent, else null."""
-    number = F.when(matches(text, SCIENTIFIC_DECIMAL), text.try_cast("double"))
-    # Adding 0 turns -0 into 0, so that both name the same parameter value.
-    return bind(number, lambda value: F.when(F.abs(value) < float("inf"), value + 0.0))
+    number = text.try_cast("double")
+    return F.when(matches(text, SCIENTIFIC_DECIMAL) & (F.abs(number) < math.inf), number)
+
+
+def finite_numbers(texts: Column) -> Column:
+    """The values of a non-empty array of texts if each is a ``finite_number``, else null."""
+    numbers = texts.try_cast("array<double>")
+    well_formed = F.forall(texts, lambda text: matches(text, SCIENTIFIC_DECIMAL))
+    return F.when(well_formed, bind(numbers, lambda found: F.when(_all_finite(found), found)))
+
+
+def _all_finite(numbers: Column) -> Column:
+    return (F.array_min(numbers) > -math.inf) & (F.array_max(numbers) < math.inf)

@@ -34,13 +34,19 @@ def load_backtests(
 
     portions = [name for name in Folder(spark, staging).names() if name.startswith("portion=")]
     for portion in portions[:stop_after]:
-        files = spark.read.schema(outstanding.schema).parquet(f"{staging}/{portion}")
-        parsed = materialize(reports.parse(files).drop("header"))
-        tables = trade_sheets(reports.order_events(parsed), RUN, ["year"])
-        store.replace(parsed, {**tables, "finished": report_outcomes(parsed)})
+        _load(store, spark.read.schema(outstanding.schema).parquet(f"{staging}/{portion}"))
+    if not portions and not store.table_names():
+        # An archive without backtests still gets its tables, so that readers need no special case.
+        _load(store, outstanding)
     return store
 
 
+def _load(store: ResultStore, files: DataFrame) -> None:
+    parsed = materialize(reports.parse(files).drop("header"))
+    tables = trade_sheets(reports.order_events(parsed), RUN, ["year"])
+    store.replace(parsed, {**tables, "finished": report_outcomes(parsed)})
+
+
 def _outstanding(store: ResultStore, archive: str) -> DataFrame:
     files = reports.of_kind(reports.read_reports(store.spark, archive), "backtest")
     if "finished" not in store.table_names():

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipmill.functions.statistics import sum_or_zero
-from pipmill.keys import RUN, SWEEP
+from pipmill.keys import RUN, RUN_ID, SWEEP
 from pipmill.operators import sweeps
+from pipmill.plans.joins import lookup
 from pipmill.plans.staging import concurrently, materialize
 from pipmill.sinks.quarantine import quarantine_lines, quarantine_reports
 from pipmill.sinks.sheets import in_key_order
@@ -58,8 +59,8 @@ def merge_sweep_reports(store: ResultStore, archive: str, swept_names: DataFrame
     arrived = reports.accepted(parsed, "sweep").select(*RUN)
     new_passes = touched = reports.sweep_passes(parsed).drop("row_no")
     if "passes" in store.table_names():
-        of_touched_sweeps = store.read("passes").join(arrived, list(SWEEP), "left_semi")
-        touched = new_passes.unionByName(of_touched_sweeps.join(arrived, list(RUN), "left_anti"))
+        of_touched_sweeps = lookup(store.read("passes"), arrived, SWEEP, "left_semi")
+        touched = new_passes.unionByName(lookup(of_touched_sweeps, arrived, RUN, "left_anti"))
 
     def replace_periods() -> None:
         summary = sweeps.summary(sweeps.with_param_values(touched, swept_names), STORED_STATISTICS)
@@ -105,7 +106,7 @@ def tick_inventory(store: ResultStore) -> DataFrame:
 
 def _under_run_keys(rows: DataFrame, runs: DataFrame, job_kind: str) -> DataFrame:
     listed = runs.where(F.col("job_kind") == job_kind).select("run_id", *RUN)
-    return listed.join(rows, "run_id").drop("run_id")
+    return lookup(rows, listed, RUN_ID).select(*RUN, *rows.drop("run_id").columns)
 
 
 def _parse_arrivals(spark: SparkSession, archive: str, job_kind: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from pipmill.keys import PARAMETER_SET, RUN, SWEEP, Keys
 from pipmill.models.training import feature_vector, fit_and_apply
-from pipmill.operators import selection, sweeps
+from pipmill.operators import parameter_grid, selection, sweeps
 from pipmill.plans import scans
+from pipmill.plans.joins import lookup
 from pipmill.plans.staging import materialize
 from pipmill.sinks.store import ResultStore
 
@@ -16,30 +17,33 @@ _PRIOR_PERIODS = 3
 
 
 def train_next_period(swept: DataFrame, output: str, min_periods: int = 4) -> ResultStore:
-    """Hold out the latest period of each sweep with ``min_periods``; store ``scores`` and ``quality``.
+    """Predict the latest period of each sweep with ``min_periods``, as ``scores`` and ``quality``.
 
-    One linear model for all sweeps weighs a set's own record against that of its sweep and of the
-    sets that share its parameter values. Every earlier period is a training example, described
-    only by the periods before it.
+    The baseline is a set's mean profit so far. One linear model for all sweeps learns how far to
+    correct it towards the record of the whole sweep and of the sets that share a parameter value.
+    Every earlier period is a training example, described only by the periods before it.
     """
     profits = materialize(sweeps.period_profits(swept))
     is_latest = F.col("period_no") == F.col("n_periods") - 1
+    baseline = F.zeroifnull("own_mean")
     examples = materialize(
         _with_history(profits)
         .where(F.col("period_no") > 0)
-        .withColumn("held_out", is_latest & (F.col("n_periods") >= min_periods))
-    ).withColumn("features", _features())
-
-    # The small penalty keeps the system solvable when features coincide, as in a sweep of one set.
-    estimator = LinearRegression(labelCol="profit", fitIntercept=False, regParam=1.0, solver="normal")
+        .select(
+            *RUN,
+            "param_values",
+            F.col("profit").alias("actual_profit"),
+            baseline.alias("baseline_profit"),
+            (F.col("profit") - baseline).alias("label"),
+            _corrections().alias("features"),
+            (is_latest & (F.col("n_periods") >= min_periods)).alias("held_out"),
+        )
+    )
+    # The small penalty keeps the system solvable when features coincide.
+    estimator = LinearRegression(fitIntercept=False, regParam=1.0, solver="normal")
     training, held_out = examples.where(~F.col("held_out")), examples.where("held_out")
-    scores = fit_and_apply(estimator, training, held_out, F.col("prediction"), output).select(
-        *RUN,
-        "param_values",
-        F.col("profit").alias("actual_profit"),
-        F.zeroifnull("own_mean").alias("baseline_profit"),
-        F.col("answer").alias("predicted_profit"),
-        "model_path",
+    scores = fit_and_apply(estimator, training, held_out, F.col("prediction"), output).withColumn(
+        "predicted_profit", F.col("baseline_profit") + F.col("answer")
     )
 
     def error_of(guess: str) -> Column:
@@ -65,21 +69,22 @@ def _before(statistic: Column, keys: Keys) -> Column:
 
 
 def _with_history(profits: DataFrame) -> DataFrame:
+    """Add what earlier periods say about each set. A lead is profit above the period's mean."""
     periods = selection.numbered_periods(profits).withColumn(
         "sweep_mean", _before(F.avg("field_mean"), SWEEP)
     )
-    leads = profits.join(periods, list(RUN)).withColumn(
+    leads = lookup(profits, periods, RUN).withColumn(
         "lead", F.col("profit") - F.col("field_mean")
     )
-    level = [*SWEEP, "position", "value"]
-    coordinates = leads.select("*", F.posexplode("param_values").alias("position", "value"))
+    level = [*parameter_grid.AXIS, "value"]
+    coordinates = parameter_grid.coordinates(leads)
     level_leads = (
         coordinates.groupBy(*level, "period_end")
         .agg(F.avg("lead").alias("lead"))
         .select(*level, "period_end", _before(F.avg("lead"), level).alias("level_lead"))
     )
     similar = (
-        coordinates.join(level_leads, [*level, "period_end"])
+        lookup(coordinates, level_leads, [*level, "period_end"])
         .groupBy(*PARAMETER_SET, "period_end")
         .agg(F.sum("level_lead").alias("similar_lead"))
     )
@@ -91,15 +96,15 @@ def _with_history(profits: DataFrame) -> DataFrame:
     return leads.withColumns(own).join(similar, [*PARAMETER_SET, "period_end"])
 
 
-def _features() -> Column:
-    def trusted(value: str, periods: str) -> Column:
-        return F.col(value) * F.col(periods) / (F.col(periods) + _PRIOR_PERIODS)
+def _corrections() -> Column:
+    """Directions in which to correct the baseline. Each fades as the record behind it grows."""
+
+    def doubt(periods: str) -> Column:
+        return _PRIOR_PERIODS / (F.col(periods) + _PRIOR_PERIODS)
 
+    own_lead = F.zeroifnull("own_lead")
     return feature_vector(
-        F.col("sweep_mean"),
-        trusted("sweep_mean", "period_no"),
-        F.col("own_lead"),
-        trusted("own_lead", "own_periods"),
-        F.col("similar_lead"),
-        trusted("similar_lead", "own_periods"),
+        F.col("sweep_mean") * doubt("period_no"),
+        own_lead * doubt("own_periods"),
+        (F.col("similar_lead") - own_lead) * doubt("own_periods"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pipmill.keys import RUN_ID, Keys
 from pipmill.models.training import feature_vector, train_classifier, with_group_effect, with_holdout
+from pipmill.plans.joins import lookup
 from pipmill.plans.staging import materialize
 from pipmill.sinks.store import ResultStore
 
@@ -41,7 +42,7 @@ def train_early_outcome(
     def scaled(amount: Column) -> Column:
         return F.asinh(F.coalesce(F.try_divide(amount, "scale"), amount))
 
-    examples = orders.join(scales, list(run)).withColumns(
+    examples = lookup(orders, scales, run).withColumns(
         {"hour": F.pmod(F.floor(F.col("entry_epoch") / 3600), 24), "drift": scaled(late - early)}
     )
     examples = with_group_effect(examples, run, F.col("drift"), "run_drift", 30)
@@ -77,11 +78,8 @@ def train_trade_filter(ledger: DataFrame, runs: DataFrame, output: str) -> Resul
         # A walk without drift reaches the nearer of two levels first, by the ratio of distances.
         (F.try_divide(stop, stop + target) - 0.5).alias("room"),
     )
-    examples = materialize(
-        with_holdout(trades, RUN_ID, ["close_event_no"]).join(
-            runs.select("run_id", "strategy"), "run_id", "left"
-        )
-    )
+    split = with_holdout(trades, RUN_ID, ["close_event_no"])
+    examples = materialize(lookup(split, runs.select("run_id", "strategy"), RUN_ID, "left"))
     base_rate = examples.where(~F.col("held_out")).agg(F.avg("label")).first()[0]
     surprise = F.col("label") - F.lit(base_rate)
     examples = with_group_effect(examples, ["hour"], surprise, "hour_effect", 20)

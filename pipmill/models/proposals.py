@@ -14,7 +14,8 @@ from pipmill.keys import PARAMETER_SET, SWEEP
 from pipmill.operators import sweeps
 from pipmill.operators.parameter_grid import AXIS, axis_steps, coordinates, with_value_at
 from pipmill.plans import scans
-from pipmill.plans.staging import evaluated_once, materialize
+from pipmill.plans.joins import lookup
+from pipmill.plans.staging import evaluated_once, fan_out, materialize
 
 # With more parameters the surface has no interaction terms, whose number grows quadratically.
 _MAX_INTERACTING = 6
@@ -49,12 +50,13 @@ def propose_sets(swept: DataFrame, places: int = 5, exploration: float = 1.0) ->
         F.sort_array(F.collect_list(F.struct("position", "lowest", "highest"))).alias("ranges")
     )
     best = sets.groupBy(*SWEEP).agg(F.max("profit_mean").alias("best_tested_profit"))
-    surfaces = _fit(evaluated_once(sets.join(ranges, list(SWEEP)), terms=_terms()))
+    surfaces = _fit(evaluated_once(lookup(sets, ranges, SWEEP), terms=_terms()))
 
     terms = F.col("terms")
     variance = _dot(terms, F.transform("covariance", lambda row: _dot(row, terms)))
-    candidates = evaluated_once(_candidates(sets, axes).join(ranges, list(SWEEP)), terms=_terms())
-    scored = candidates.join(surfaces.join(best, list(SWEEP)), list(SWEEP)).select(
+    fitted = materialize(ranges.join(surfaces, list(SWEEP)).join(best, list(SWEEP)))
+    candidates = lookup(fan_out(_candidates(sets, axes), PARAMETER_SET), fitted, SWEEP)
+    scored = evaluated_once(candidates, terms=_terms()).select(
         *PARAMETER_SET,
         "move",
         _dot(terms, F.col("coefficients")).alias("predicted_profit"),
@@ -111,7 +113,7 @@ def _fit(sets: DataFrame) -> DataFrame:
             }
         )
 
-    return (
+    sums = (
         sets.select(*SWEEP, "cnt", F.array_append("terms", F.col("profit_mean")).alias("row"))
         .select("*", F.posexplode("row").alias("i", "left"))
         .select("*", F.posexplode("row").alias("j", "right"))
@@ -121,9 +123,8 @@ def _fit(sets: DataFrame) -> DataFrame:
             F.sum(F.col("cnt") * F.col("left") * F.col("right")).alias("moment"),
             F.count("*").alias("n_sets"),
         )
-        .groupBy(*SWEEP)
-        .applyInArrow(solve, _SURFACE_SCHEMA)
     )
+    return fan_out(sums, SWEEP).groupBy(*SWEEP).applyInArrow(solve, _SURFACE_SCHEMA)
 
 
 def _candidates(sets: DataFrame, axes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pipmill.functions.times import two_digits, wall_clock
 from pipmill.keys import RUN_ID, Keys
+from pipmill.plans.joins import lookup
 
 
 def entries(
@@ -71,4 +72,4 @@ def cohort_ticks(
     members = entered.select(
         *run, "order_no", F.explode(F.array(year_cohort(), hour_cohort())).alias("cohort")
     ).where(F.col("cohort").isin(*cohorts))
-    return ticks.join(members, [*run, "order_no"]).select("cohort", *ticks.columns)
+    return lookup(ticks, members, [*run, "order_no"]).select("cohort", *ticks.columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pipmill.keys import RUN_ID, Keys
 from pipmill.plans import scans
+from pipmill.plans.joins import lookup
 from pipmill.plans.staging import materialize
 
 # Falls below the balance peak, in percent, that deserve an alert.
@@ -33,7 +34,7 @@ def max_drawdown(closings: DataFrame, deposits: DataFrame, run: Keys = RUN_ID) -
     fall = F.abs(trough["change"])
     shortfall = F.max(deposit - balance)
     return (
-        peaked.join(deposits.select(*run, deposit), list(run), "left")
+        lookup(peaked, deposits.select(*run, deposit), run, "left")
         .groupBy(*run)
         .agg(
             fall.alias("max_drawdown"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pipmill.keys import RUN_ID, Keys
 from pipmill.operators.cohorts import shift_ranges
 from pipmill.plans import scans
+from pipmill.plans.joins import lookup
 
 # The number of bars after entry at which runs are compared by a single ratio.
 STANDARD_HORIZON = 10
@@ -58,8 +59,7 @@ def horizon_grid(ticks: DataFrame, entered: DataFrame, run: Keys = RUN_ID) -> Da
     last = F.coalesce(F.col("following") - 1, "max_shift")
     is_observed = F.col("horizon") == F.col("shift")
     return (
-        steps.join(entered, order)
-        .join(shift_ranges(ticks, run), list(run))
+        steps.join(lookup(entered, shift_ranges(ticks, run), run), order)
         .withColumn("horizon", F.explode(F.sequence(first, last)))
         .select(
             *order,

@@ -13,6 +13,7 @@ from pipmill.functions import times
 from pipmill.functions.statistics import outcome
 from pipmill.keys import RUN_ID, Keys
 from pipmill.plans import scans
+from pipmill.plans.joins import lookup
 
 # Yen per pip and lot of a yen pair in a yen account.
 DEFAULT_PIP_VALUE = 1000.0
@@ -201,20 +202,16 @@ def corrected_measures(ledger: DataFrame, runs: DataFrame, instruments: DataFram
     )
     pip_value = F.coalesce("pip_value", F.lit(DEFAULT_PIP_VALUE))
     filled_at = F.col("fill_time")
-    return (
-        ledger.where("closed")
-        .join(run_pip_values, "run_id", "left")
-        .select(
-            "run_id",
-            "order_no",
-            "symbol",
-            F.when(F.col("is_long"), "long").otherwise("short").alias("side"),
-            pip_value.alias("pip_value"),
-            pips(pip_value).alias("pips"),
-            price_move(F.col("is_long")).alias("price_move"),
-            true_r_multiple().alias("r"),
-            "fill_time",
-            times.seconds_between(F.col("open_time"), filled_at).alias("wait_seconds"),
-            times.seconds_between(filled_at, F.col("close_time")).alias("hold_seconds"),
-        )
+    return lookup(ledger.where("closed"), run_pip_values, RUN_ID, "left").select(
+        "run_id",
+        "order_no",
+        "symbol",
+        F.when(F.col("is_long"), "long").otherwise("short").alias("side"),
+        pip_value.alias("pip_value"),
+        pips(pip_value).alias("pips"),
+        price_move(F.col("is_long")).alias("price_move"),
+        true_r_multiple().alias("r"),
+        "fill_time",
+        times.seconds_between(F.col("open_time"), filled_at).alias("wait_seconds"),
+        times.seconds_between(filled_at, F.col("close_time")).alias("hold_seconds"),
     )

@@ -12,6 +12,7 @@ from pipmill.keys import PARAMETER_SET, SWEEP
 from pipmill.operators import sweeps
 from pipmill.plans import scans
 from pipmill.plans.components import label_components
+from pipmill.plans.joins import lookup
 from pipmill.plans.staging import materialize
 
 # One swept parameter of one sweep.
@@ -38,7 +39,7 @@ def axis_steps(sets: DataFrame) -> DataFrame:
 def neighbour_links(sets: DataFrame) -> DataFrame:
     """Each pair of neighbours once, as the indexes ``a`` and ``b`` with their mean profits."""
     one_step_down = with_value_at(F.col("param_values"), F.col("position"), F.col("below"))
-    movable = coordinates(sets).join(axis_steps(sets), [*AXIS, "value"])
+    movable = lookup(coordinates(sets), axis_steps(sets), [*AXIS, "value"])
     wanted = movable.select(
         *SWEEP,
         one_step_down.alias("param_values"),

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pipmill.functions.statistics import edge_ratio
 from pipmill.keys import RUN_ID, Keys
 from pipmill.operators.drawdowns import curve_totals, join_stretches
-from pipmill.plans.staging import materialize
+from pipmill.plans.joins import lookup
+from pipmill.plans.staging import fan_out, materialize
 from pipmill.session import chunk_rows
 
 # A run of several blocks is reshuffled in this many consecutive slices of time.
@@ -116,14 +117,12 @@ def _dealt(orders: DataFrame, sizes: DataFrame, run: Keys, seed: int) -> DataFra
     """Deal each run's orders at random into blocks of about one chunk, each with its own seed."""
     spark = orders.sparkSession
     blocks = (
-        orders.join(sizes, list(run))
+        lookup(orders, sizes, run)
         .withColumn("n_blocks", F.ceil(F.col("size") / chunk_rows(spark)))
         .withColumn("block", F.pmod(F.xxhash64(*run, "order_no"), F.col("n_blocks")))
         .withColumn("block_seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *run, "block"), 1))
     )
-    # A stated number keeps Spark from merging partitions that are small but costly.
-    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    return blocks.repartition(n_tasks, *run, "block")
+    return fan_out(blocks, [*run, "block"])
 
 
 def _schema(rows: DataFrame, run: Keys, others: str) -> str:

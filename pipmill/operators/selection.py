@@ -9,6 +9,7 @@ from pipmill.functions.statistics import share, sum_or_zero
 from pipmill.keys import PARAMETER_SET, RUN, SWEEP
 from pipmill.operators import sweeps
 from pipmill.plans import scans
+from pipmill.plans.joins import lookup
 from pipmill.plans.staging import materialize
 
 
@@ -16,10 +17,9 @@ def steadiest_sets(swept: DataFrame, places: int = 5, min_coverage: float = 0.5)
     """Each sweep's sets with the best ``sr``, among those tested in enough of its periods."""
     passes = materialize(swept.select(*PARAMETER_SET, "period_end", "profit"))
     sweep_periods = passes.groupBy(*SWEEP).agg(F.count_distinct("period_end").alias("n_possible"))
-    qualified = (
-        sweeps.set_statistics(passes, ["n_periods", "profit_sum", "sr"])
-        .join(sweep_periods, list(SWEEP))
-        .where(F.col("sr").isNotNull() & (F.col("n_periods") >= F.col("n_possible") * min_coverage))
+    sets = sweeps.set_statistics(passes, ["n_periods", "profit_sum", "sr"])
+    qualified = lookup(sets, sweep_periods, SWEEP).where(
+        F.col("sr").isNotNull() & (F.col("n_periods") >= F.col("n_possible") * min_coverage)
     )
     order = [F.round("sr", 9).desc(), F.asc("param_values")]
     return scans.top(qualified, SWEEP, order, places).select(
@@ -39,7 +39,7 @@ def pareto_front(swept: DataFrame) -> DataFrame:
     front = scans.scan_sorted(steps, SWEEP, ["worst_drawdown"], safer_best=safer_best).where(
         F.col("safer_best").isNull() | (F.col("profit_mean") > F.col("safer_best"))
     )
-    on_front = sets.join(front, [*SWEEP, "worst_drawdown", "profit_mean"], "left_semi")
+    on_front = lookup(sets, front, [*SWEEP, "worst_drawdown", "profit_mean"], "left_semi")
     return on_front.select(*sets.columns)
 
 
@@ -87,7 +87,7 @@ def walk_forward(swept: DataFrame, training_periods: int = 6) -> DataFrame:
     periods = numbered_periods(profits)
     ahead, profit = F.col("ahead"), F.col("profit")
     candidates = (
-        profits.join(periods, list(RUN))
+        lookup(profits, periods, RUN)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(training_periods))))
         .where(F.col("period_no") + ahead < F.col("n_periods"))
         .groupBy(*PARAMETER_SET, (F.col("period_no") + ahead).alias("period_no"))
@@ -127,14 +127,14 @@ def overfit_share(swept: DataFrame, n_blocks: int = 6) -> DataFrame:
         for number, training in enumerate(combinations(blocks, n_blocks // 2))
     ]
     scores = (
-        profits.join(periods, list(RUN))
+        lookup(profits, periods, RUN)
         .groupBy(*PARAMETER_SET, "n_periods")
         .agg(*block_sums)
         .select(*PARAMETER_SET, "n_periods", F.inline(F.array(*halvings)))
     )
     winners = scores.groupBy(*SWEEP, "halving").agg(_winner()["test_profit"].alias("winner_test"))
     contests = (
-        scores.join(winners, [*SWEEP, "halving"])
+        lookup(scores, winners, [*SWEEP, "halving"])
         .groupBy(*SWEEP, "n_periods", "halving", "winner_test")
         .agg(
             F.count("*").alias("n_sets"),

@@ -12,9 +12,10 @@ The search is exact but never compares all runs of a market:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipmill.keys import MARKET
+from pipmill.keys import MARKET, RUN_ID
 from pipmill.plans import scans
 from pipmill.plans.components import label_components
+from pipmill.plans.joins import lookup
 from pipmill.plans.staging import materialize
 
 _MINUTE = (*MARKET, "minute")
@@ -53,19 +54,18 @@ def families(entered: DataFrame, runs: DataFrame, min_overlap: float = 0.5) -> D
     """Group runs that chains of overlapping pairs connect. Copies are counted, never paired."""
     members, links = _members_and_links(entered, runs, min_overlap)
     leaders = members.where(F.col("run_id") == F.col("leader")).select("leader", "n_copies")
+    both_ways = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("near", "leader"))
     linked_runs = (
-        links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("near", "leader"))
-        .join(leaders, "leader")
+        lookup(both_ways, leaders, ["leader"])
         .groupBy(F.col("near").alias("leader"))
         .agg(F.sum("n_copies").alias("n_linked"))
     )
     labelled = label_components(members, "leader", links, "family_id")
     sizes = labelled.groupBy("family_id").agg(F.count("*").alias("family_size"))
     n_links = F.col("n_copies") - 1 + F.zeroifnull("n_linked")
-    return (
-        labelled.join(sizes, "family_id")
-        .join(linked_runs, "leader", "left")
-        .select("run_id", "family_id", "family_size", n_links.alias("n_links"))
+    sized = lookup(labelled, sizes, ["family_id"])
+    return lookup(sized, linked_runs, ["leader"], "left").select(
+        "run_id", "family_id", "family_size", n_links.alias("n_links")
     )
 
 
@@ -74,14 +74,11 @@ def _members_and_links(
 ) -> tuple[DataFrame, DataFrame]:
     if not 0 < min_overlap <= 1:
         raise ValueError(f"min_overlap must be above 0 and at most 1, not {min_overlap}")
-    signals = materialize(
-        entered.select("run_id", F.floor(F.col("entry_epoch") / 60).alias("minute"))
-        .distinct()
-        .join(runs.select("run_id", *MARKET), "run_id")
-    )
+    minutes = entered.select("run_id", F.floor(F.col("entry_epoch") / 60).alias("minute"))
+    signals = materialize(lookup(minutes.distinct(), runs.select("run_id", *MARKET), RUN_ID))
     members = materialize(_fold_copies(signals))
     leaders = members.where(F.col("run_id") == F.col("leader")).select("run_id", "size")
-    return members, materialize(_similar(signals.join(leaders, "run_id"), min_overlap))
+    return members, materialize(_similar(lookup(signals, leaders, RUN_ID), min_overlap))
 
 
 def _fold_copies(signals: DataFrame) -> DataFrame:
@@ -109,7 +106,7 @@ def _similar(signals: DataFrame, min_overlap: float) -> DataFrame:
     """
     popular = signals.groupBy(*_MINUTE).agg((-F.count("*")).alias("rarity")).where("rarity < -1")
     shared = scans.numbered(
-        signals.join(popular, list(_MINUTE)), ["run_id"], ["rarity", "minute"], "rank", 1
+        lookup(signals, popular, _MINUTE), RUN_ID, ["rarity", "minute"], "rank", 1
     )
 
     def prefix(side: str, needed_share: float) -> DataFrame:

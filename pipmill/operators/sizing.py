@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from pipmill.functions.text import bind
 from pipmill.keys import RUN_ID, Keys
+from pipmill.plans.joins import lookup
+from pipmill.plans.staging import fan_out
 
 _BANDS_PER_DOUBLING = 16
 _POWERS = range(1, 9)
@@ -33,7 +35,7 @@ def optimal_risk_fraction(closings: DataFrame, run: Keys = RUN_ID) -> DataFrame:
         (F.sum("profit") > 0).alias("earns"),
     )
     losing_once = totals.where(F.col("largest_loss") < 0)
-    summarized = _bands(closings.join(losing_once, list(run)), totals.columns)
+    summarized = _bands(lookup(closings, losing_once, run), totals.columns, run)
     bands, fraction = F.col("bands"), F.col("risk_fraction")
     best = F.when(F.col("earns"), _root_of_slope(bands)).otherwise(0.0)
     return summarized.withColumn("risk_fraction", best).select(
@@ -45,7 +47,7 @@ def optimal_risk_fraction(closings: DataFrame, run: Keys = RUN_ID) -> DataFrame:
     )
 
 
-def _bands(trades: DataFrame, keys: Keys) -> DataFrame:
+def _bands(trades: DataFrame, keys: Keys, run: Keys) -> DataFrame:
     """Per run, an array with each band's ``centre``, its count ``n`` and its power sums of u."""
     wealth = 1 - F.try_divide("profit", "largest_loss")
     # The largest loss has a wealth of 0, whose logarithm is null: a band of its own with u = 0.
@@ -56,12 +58,11 @@ def _bands(trades: DataFrame, keys: Keys) -> DataFrame:
         F.zeroifnull(wealth / middle - 1).alias("u"),
     )
     sums = {f"u{power}": F.sum(F.pow("u", power)) for power in _POWERS}
-    return (
-        placed.groupBy(*keys, "centre")
-        .agg(F.count("*").alias("n"), *[total.alias(name) for name, total in sums.items()])
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("centre", "n", *sums))).alias("bands"))
+    bands = placed.groupBy(*keys, "centre").agg(
+        F.count("*").alias("n"), *[total.alias(name) for name, total in sums.items()]
     )
+    band = F.struct("centre", "n", *sums)
+    return fan_out(bands, run).groupBy(*keys).agg(F.sort_array(F.collect_list(band)).alias("bands"))
 
 
 def _series(q: Column, coefficients: list[Column]) -> Column:

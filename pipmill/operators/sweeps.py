@@ -7,13 +7,14 @@ strategy's parameter file. That lets one plan serve all strategies without listi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipmill.functions.parameters import parameter_entries, parameter_numbers
+from pipmill.functions.parameters import parameter_entries, parameter_marker, parameter_texts
 from pipmill.functions.statistics import share, steadiness
-from pipmill.functions.text import finite_number
+from pipmill.functions.text import bind, finite_number, finite_numbers
 from pipmill.keys import PARAMETER_SET, RUN, SWEEP, Keys
 from pipmill.plans import scans
+from pipmill.plans.joins import lookup
 from pipmill.plans.quantiles import aggregate_with_quantiles, largest_group
-from pipmill.plans.staging import materialize
+from pipmill.plans.staging import evaluated_once, materialize
 
 PASS_KEY = (*RUN, "pass_no")
 PASS_MEASURES = (
@@ -52,26 +53,37 @@ def pass_parameters(passes: DataFrame) -> DataFrame:
     )
 
 
+def swept_markers(swept_names: DataFrame) -> DataFrame:
+    """For each strategy that sweeps something, the ``markers`` to look for in parameter texts."""
+    markers = F.transform("names", parameter_marker).alias("markers")
+    return swept_names.where(F.size("names") > 0).select("strategy", markers)
+
+
+def read_param_values(marked_passes: DataFrame) -> DataFrame:
+    """Turn ``markers`` into the numbers that ``params`` gives, leaving out passes that lack any."""
+    numbers = bind(parameter_texts(F.col("params"), F.col("markers")), finite_numbers)
+    valued = evaluated_once(marked_passes, param_values=numbers)
+    return valued.where(F.col("param_values").isNotNull()).drop("markers")
+
+
 def with_param_values(passes: DataFrame, swept_names: DataFrame) -> DataFrame:
-    """Add the swept ``names`` and their numbers, leaving out passes that lack any of them."""
-    numbers = parameter_numbers(F.col("params"), F.col("names"))
-    named = passes.join(swept_names.where(F.size("names") > 0), "strategy")
-    return named.withColumn("param_values", F.explode(F.array_compact(F.array(numbers))))
+    """The passes that have a number for each swept name of their strategy, with these numbers."""
+    return read_param_values(lookup(passes, swept_markers(swept_names), ["strategy"]))
 
 
 def swept_passes(passes: DataFrame, swept_names: DataFrame) -> DataFrame:
     """Loaded passes with their ``param_values``, each once however often it is stored."""
-    return (
-        with_param_values(passes, swept_names)
-        .groupBy(*PASS_KEY, "param_values")
-        .agg(*[F.min(name).alias(name) for name in PASS_MEASURES])
+    # Unlike distinct(), aggregates that a query does not use are pruned from its scan.
+    once = passes.groupBy(*PASS_KEY, "params").agg(
+        *[F.min(name).alias(name) for name in PASS_MEASURES]
     )
+    return with_param_values(once, swept_names)
 
 
 def detail(swept: DataFrame, periods: DataFrame) -> DataFrame:
     """The passes of all periods with their ``test_period`` label, null if no period fits."""
     labels = periods.select("strategy", "period_end", "test_period")
-    return swept.join(labels, ["strategy", "period_end"], "left").select(
+    return lookup(swept, labels, ["strategy", "period_end"], "left").select(
         *RUN, "test_period", "param_values", *PASS_MEASURES
     )
 
@@ -115,19 +127,16 @@ def sensitivity(swept: DataFrame, swept_parameters: DataFrame) -> DataFrame:
         size_bound=largest_group(passes, SWEEP),
     )
     sets = passes.select(*PARAMETER_SET).distinct().select(*SWEEP, each_value)
-    return (
-        profits.join(sets.groupBy(*keys).agg(F.count("*").alias("n_sets")), keys)
-        .join(swept_parameters, ["strategy", "position"])
-        .select(
-            *SWEEP,
-            "name",
-            "param_value",
-            "cnt",
-            "n_sets",
-            "profit_mean",
-            "profit_median",
-            "profitable_share",
-        )
+    described = profits.join(sets.groupBy(*keys).agg(F.count("*").alias("n_sets")), keys)
+    return lookup(described, swept_parameters, ["strategy", "position"]).select(
+        *SWEEP,
+        "name",
+        "param_value",
+        "cnt",
+        "n_sets",
+        "profit_mean",
+        "profit_median",
+        "profitable_share",
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipmill.keys import Keys
+from pipmill.plans.joins import lookup
 from pipmill.plans.staging import materialize
 
 
@@ -27,7 +28,7 @@ def label_components(
     while not _is_star_forest(edges, scope):
         edges = materialize(_small_star(_large_star(edges, scope), scope))
     roots = edges.select(*scope, F.col("high").alias(node), F.col("low").alias(label))
-    return nodes.join(roots, [*scope, node], "left").withColumn(label, F.coalesce(label, node))
+    return lookup(nodes, roots, [*scope, node], "left").withColumn(label, F.coalesce(label, node))
 
 
 def _lowest_neighbours(edges: DataFrame, scope: Keys) -> DataFrame:
@@ -37,7 +38,7 @@ def _lowest_neighbours(edges: DataFrame, scope: Keys) -> DataFrame:
 def _large_star(edges: DataFrame, scope: Keys) -> DataFrame:
     """Move the low end of each edge on to its own lowest neighbour."""
     onward = _lowest_neighbours(edges, scope).withColumnRenamed("high", "low")
-    moved = edges.join(onward, [*scope, "low"], "left")
+    moved = lookup(edges, onward, [*scope, "low"], "left")
     return moved.select(*scope, "high", F.coalesce("lowest", "low").alias("low"))
 
 
@@ -45,7 +46,7 @@ def _small_star(edges: DataFrame, scope: Keys) -> DataFrame:
     """Link each node and all its lower neighbours to the lowest of them."""
     other_end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        edges.join(_lowest_neighbours(edges, scope), [*scope, "high"])
+        lookup(edges, _lowest_neighbours(edges, scope), [*scope, "high"])
         .select(*scope, other_end.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )

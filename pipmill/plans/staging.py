@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipmill.keys import Keys
+
 T = TypeVar("T")
 
 
@@ -54,6 +56,14 @@ def spread(rows: DataFrame, scan: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else rows
 
 
+def fan_out(rows: DataFrame, keys: Keys) -> DataFrame:
+    """Shuffle by ``keys`` ahead of a step that is costly per byte.
+
+    Stating the number of partitions keeps Spark from merging them because they are small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

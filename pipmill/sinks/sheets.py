@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipmill.keys import Keys
+from pipmill.plans.joins import lookup
 
 MAX_COLUMNS = 1000
 
@@ -40,7 +41,7 @@ def with_parameter_map(sets: DataFrame, swept_names: DataFrame) -> DataFrame:
 
     A map serves all strategies in one table, and no name in it can clash with a measure.
     """
-    named = sets.join(swept_names, "strategy")
+    named = lookup(sets, swept_names, ["strategy"])
     return named.select(*sets.columns, F.map_from_arrays("names", "param_values").alias("parameters"))
 
 

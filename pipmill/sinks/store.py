@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from pipmill.folders import Folder
 from pipmill.keys import Keys
+from pipmill.plans.joins import lookup
 from pipmill.plans.staging import concurrently
 
 Tables = Mapping[str, DataFrame]
@@ -54,12 +55,20 @@ class ResultStore:
             raise ValueError(f"file_format must be parquet or csv, not {file_format!r}")
         self.spark = spark
         self.root = root
-        self.keys = keys
+        self.keys = list(keys)
         self.file_format = file_format
-        self.partition_by = partition_by
+        self.partition_by = list(partition_by)
         self._commit_folder = Folder(spark, f"{root}/commits")
         self._known_commits: dict[str, dict] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "ResultStore":
+        """An existing store, with the keys and format that it was written with."""
+        commits = cls(spark, root)._live_commits()
+        if not commits:
+            raise FileNotFoundError(f"Nothing has been published in {root}")
+        return cls(spark, root, **commits[-1]["layout"])
+
     def overwrite(self, tables: Tables) -> None:
         """Make ``tables`` the store's whole content."""
         self._commit(tables, is_snapshot=True)
@@ -111,6 +120,11 @@ class ResultStore:
         concurrently(self.spark, *writes)
         commit = {
             "batch": batch,
+            "layout": {
+                "keys": self.keys,
+                "file_format": self.file_format,
+                "partition_by": self.partition_by,
+            },
             "is_snapshot": is_snapshot,
             "key_table": key_table,
             "tables": {name: rows.schema.jsonValue() for name, rows in tables.items()},
@@ -149,11 +163,9 @@ class ResultStore:
 
     def _without_replaced(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
         keys = [key for key in self.keys if key in rows.columns]
-        latest = replaced.groupBy(*[F.col(key).alias(f"_{key}") for key in keys]).agg(
-            F.max("batch").alias("_batch")
-        )
-        same_key = [F.col(key) == F.col(f"_{key}") for key in keys]
-        return rows.join(latest, [*same_key, F.col("batch") < F.col("_batch")], "left_anti")
+        latest = replaced.groupBy(*keys).agg(F.max("batch").alias("_replaced_in"))
+        is_current = F.col("_replaced_in").isNull() | (F.col("batch") >= F.col("_replaced_in"))
+        return lookup(rows, latest, keys, "left").where(is_current).select(*rows.columns)
 
     def _batch_path(self, name: str, batch: str) -> str:
         return f"{self.root}/{name}/batch={batch}"

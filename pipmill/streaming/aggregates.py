@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pipmill.functions.statistics import sum_or_zero
 from pipmill.functions.times import month_label
-from pipmill.keys import PARAMETER_SET
+from pipmill.keys import PARAMETER_SET, RUN_ID
 from pipmill.operators import ledger, sweeps
+from pipmill.plans.joins import enrich_stream
 from pipmill.sinks.store import ResultStore
 from pipmill.streaming.runner import CATCH_UP, StreamOptions, start
 
@@ -61,9 +62,9 @@ def maintain_monthly_activity(
     """Keep event counts and realized profit per strategy and month, for the static ``runs``."""
     store = activity_store(events.sparkSession, output)
     kind, profit = F.col("event_type"), F.col("profit")
+    strategies = runs.select("run_id", "strategy")
     months = (
-        events.dropDuplicates(_EVENT_KEY)
-        .join(runs.select("run_id", "strategy"), "run_id")
+        enrich_stream(events.dropDuplicates(_EVENT_KEY), strategies, RUN_ID, _EVENT_KEY)
         .groupBy("strategy", month_label(F.col("event_time")).alias("event_month"))
         .agg(
             F.count("*").alias("n_events"),
@@ -91,6 +92,7 @@ def maintain_set_statistics(
     One new set would renumber its whole sweep, so ``idx`` is left to ``sweeps.indexed`` on reading.
     """
     store = set_store(passes.sparkSession, output)
-    swept = sweeps.with_param_values(passes.dropDuplicates(list(sweeps.PASS_KEY)), swept_names)
-    sets = sweeps.set_statistics(swept, _SET_STATISTICS)
+    once = passes.dropDuplicates(list(sweeps.PASS_KEY))
+    marked = enrich_stream(once, sweeps.swept_markers(swept_names), ["strategy"], sweeps.PASS_KEY)
+    sets = sweeps.set_statistics(sweeps.read_param_values(marked), _SET_STATISTICS)
     return start(sets, store, partial(store.upsert, "sets"), options)

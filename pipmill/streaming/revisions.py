@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pipmill.keys import RUN_ID
 from pipmill.operators import drawdowns, edge
 from pipmill.operators.excursions import excursions
+from pipmill.plans.joins import lookup
 from pipmill.plans.staging import concurrently, materialize
 from pipmill.sinks.store import ResultStore
 from pipmill.streaming.runner import CATCH_UP, StreamOptions, start
@@ -38,7 +39,7 @@ def maintain_edge_ratios(
         paths = excursions(history, store.keys)
         sums = revised = materialize(edge.excursion_sums(paths, [*store.keys, "shift"]))
         if store.table_names():
-            of_touched_runs = store.read("block_sums").join(touched, "run_id", "left_semi")
+            of_touched_runs = lookup(store.read("block_sums"), touched, RUN_ID, "left_semi")
             sums = revised.unionByName(of_touched_runs.join(touched, store.keys, "left_anti"))
         ratios = sums.groupBy("run_id", "shift").agg(
             F.sum("n_observed").alias("n_observed"),
@@ -86,4 +87,4 @@ def _extend_history(store: ResultStore, batch: DataFrame) -> tuple[DataFrame, Da
     lowest, highest = touched.agg(F.min("run_id"), F.max("run_id")).first()
     history = store.spark.read.schema(batch.schema).parquet(path)
     in_range = history.where(F.col("run_id").between(lowest, highest))
-    return touched, in_range.join(touched, list(store.keys), "left_semi")
+    return touched, lookup(in_range, touched, store.keys, "left_semi")

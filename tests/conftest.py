@@ -31,19 +31,34 @@ def sample_archive() -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark):
+def configure(spark):
+    """Change session settings until the end of the test."""
+    before = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_huge(configure):
     """Make small tables take the paths of large ones: many chunks and tasks, and no broadcast."""
-    settings = {
-        CHUNK_ROWS: "7",
-        GROUP_ROWS: "5",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configure(
+        {
+            CHUNK_ROWS: "7",
+            GROUP_ROWS: "5",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
 
 
 @pytest.fixture(scope="session")

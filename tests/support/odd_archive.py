@@ -77,7 +77,7 @@ def _set_files() -> list[tuple]:
     return [
         ("Plain.set", "b=1\r\nb,F=1 \r\nHTF=1\r\na,F=1\t\r\nb,F=1\r\nc,F=0\r\nc,F=10"),
         ("plain.set", "a,F=1"),
-        ("朝凪 v1.2-b.set", "profit,F=1\n本数.x,F=1　\na,extra,F=1\n"),
+        ("朝凪 v1.2-b.set", "profit,F=1\n本数.x,F=1\u3000\na,extra,F=1\n"),
         ("OPT_x+y%20.set", "a,F=1\n; b,F=1\n"),
         ("*.set", "a=1,F=1\n"),
         ("Unswept.set", "COEF=10\n"),
