@@ -4,6 +4,11 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
+def millionths(amount: Column) -> Column:
+    """A sum of money rounded to six decimals, so that the order of addition cannot decide a tie."""
+    return F.rint(amount * 1e6) / 1e6
+
+
 def sum_or_zero(value: Column) -> Column:
     """The sum of the non-null values, 0 without any."""
     return F.zeroifnull(F.sum(value))
@@ -39,6 +44,12 @@ def edge_ratio(favourable: Column, adverse: Column) -> Column:
     return F.abs(F.try_divide(favourable, adverse))
 
 
+def correlation(x: Column, y: Column) -> Column:
+    """Pearson's correlation; null if either side is constant."""
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
 def steadiness(value: Column, window: WindowSpec | None = None) -> Column:
     """Mean over sample deviation: a Sharpe ratio without risk-free rate or annualizing.
 

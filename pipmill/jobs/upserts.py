@@ -1,7 +1,8 @@
 """Keep stores of events, passes and ticks current as the tester delivers new files and reruns.
 
-A rerun replaces its whole run. A merge writes only the arriving runs, so its cost does not include
-rewriting the store. The table ``merged_runs`` tells which runs were ``replaced`` or ``added``.
+A rerun replaces its whole run. A merge writes only the arriving runs and never rewrites the store.
+The table ``runs`` lists the runs that have rows, with their ``origin``: ``kept`` from the start,
+``replaced`` or ``added``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pipmill.functions.statistics import sum_or_zero
 from pipmill.keys import RUN, RUN_ID, SWEEP
 from pipmill.operators import sweeps
 from pipmill.plans.joins import lookup
-from pipmill.plans.staging import concurrently, materialize
+from pipmill.plans.staging import concurrently, materialize, stage
 from pipmill.sinks.quarantine import quarantine_lines, quarantine_reports
 from pipmill.sinks.sheets import in_key_order
 from pipmill.sinks.store import ResultStore, Tables
@@ -27,19 +28,21 @@ def open_store(spark: SparkSession, output: str) -> ResultStore:
 
 def seed_events(store: ResultStore, events: DataFrame, runs: DataFrame) -> None:
     """Start the table ``events`` from the loaded events of listed backtests, each event once."""
-    keyed = _under_run_keys(events.distinct(), runs, "backtest")
-    store.overwrite({"events": in_key_order(keyed, *RUN, "event_no")})
+    listed = _listed(runs, "backtest", events)
+    keyed = lookup(events.distinct(), listed, RUN_ID).drop("run_id")
+    _seed(store, listed, {"events": in_key_order(keyed, *RUN, "event_no")})
 
 
 def seed_ticks(store: ResultStore, ticks: DataFrame, runs: DataFrame) -> None:
     """Start the table ``ticks`` from the loaded ticks of listed validation runs, repeats kept."""
-    store.overwrite({"ticks": _under_run_keys(ticks, runs, "validation")})
+    listed = _listed(runs, "validation", ticks)
+    _seed(store, listed, {"ticks": lookup(ticks, listed, RUN_ID).drop("run_id")})
 
 
 def seed_passes(store: ResultStore, passes: DataFrame, swept_names: DataFrame) -> None:
     """Start the tables ``passes`` and ``summary`` from the loaded passes, each pass once."""
-    summary = sweeps.summary(sweeps.swept_passes(passes, swept_names), STORED_STATISTICS)
-    store.overwrite({"passes": in_key_order(passes.distinct(), *RUN), "summary": summary})
+    once = stage(in_key_order(passes.distinct(), *RUN))
+    _seed(store, once, {"passes": once, "summary": _summarize(once, swept_names)})
 
 
 def merge_backtest_reports(store: ResultStore, archive: str) -> None:
@@ -58,12 +61,12 @@ def merge_sweep_reports(store: ResultStore, archive: str, swept_names: DataFrame
     parsed = _parse_arrivals(store.spark, archive, "sweep")
     arrived = reports.accepted(parsed, "sweep").select(*RUN)
     new_passes = touched = reports.sweep_passes(parsed).drop("row_no")
-    if "passes" in store.table_names():
+    if store.table_names():
         of_touched_sweeps = lookup(store.read("passes"), arrived, SWEEP, "left_semi")
         touched = new_passes.unionByName(lookup(of_touched_sweeps, arrived, RUN, "left_anti"))
 
     def replace_periods() -> None:
-        summary = sweeps.summary(sweeps.with_param_values(touched, swept_names), STORED_STATISTICS)
+        summary = _summarize(touched, swept_names)
         _replace_runs(store, arrived, "passes", {"passes": new_passes, "summary": summary})
 
     concurrently(store.spark, lambda: quarantine_reports(parsed, store.root), replace_periods)
@@ -71,7 +74,7 @@ def merge_sweep_reports(store: ResultStore, archive: str, swept_names: DataFrame
 
 def merge_tracker_logs(store: ResultStore, logs: str) -> None:
     """Let the good lines of each run's logs replace its ticks. A run without any keeps its own."""
-    lines = materialize(tracker_logs.read_logs(store.spark, logs))
+    lines = stage(tracker_logs.read_logs(store.spark, logs))
     ticks = tracker_logs.ticks(lines).select(*RUN, *tracker_logs.TICK_COLUMNS)
     concurrently(
         store.spark,
@@ -104,9 +107,19 @@ def tick_inventory(store: ResultStore) -> DataFrame:
     )
 
 
-def _under_run_keys(rows: DataFrame, runs: DataFrame, job_kind: str) -> DataFrame:
-    listed = runs.where(F.col("job_kind") == job_kind).select("run_id", *RUN)
-    return lookup(rows, listed, RUN_ID).select(*RUN, *rows.drop("run_id").columns)
+def _listed(runs: DataFrame, job_kind: str, rows: DataFrame) -> DataFrame:
+    """The ids and run keys of the runs of one kind that have any of ``rows``."""
+    of_kind = runs.where(F.col("job_kind") == job_kind).select("run_id", *RUN)
+    return materialize(of_kind.join(rows.select("run_id").distinct(), "run_id", "left_semi"))
+
+
+def _summarize(passes: DataFrame, swept_names: DataFrame) -> DataFrame:
+    return sweeps.summary(sweeps.with_param_values(passes, swept_names), STORED_STATISTICS)
+
+
+def _seed(store: ResultStore, runs: DataFrame, tables: Tables) -> None:
+    origins = runs.select(*RUN).distinct().withColumn("origin", F.lit("kept"))
+    store.overwrite({**tables, "runs": origins})
 
 
 def _parse_arrivals(spark: SparkSession, archive: str, job_kind: str) -> DataFrame:
@@ -115,17 +128,13 @@ def _parse_arrivals(spark: SparkSession, archive: str, job_kind: str) -> DataFra
 
 
 def _replace_runs(store: ResultStore, arrived: DataFrame, main_table: str, tables: Tables) -> None:
-    merged = arrived.withColumn("origin", F.lit("added"))
-    if main_table in store.table_names():
-        known = store.read(main_table).select(*RUN, F.lit("replaced").alias("origin")).distinct()
-        merged = arrived.join(known, list(RUN), "left").fillna({"origin": "added"})
-    store.replace(arrived, {**tables, "merged_runs": merged})
+    filled = tables[main_table].select(*RUN).distinct()
+    origins = filled.withColumn("origin", F.lit("added"))
+    if store.table_names():
+        known = store.read("runs").withColumn("origin", F.lit("replaced"))
+        origins = filled.join(known, list(RUN), "left").fillna({"origin": "added"})
+    store.replace(arrived, {**tables, "runs": origins})
 
 
 def _inventory(store: ResultStore, table: str, *aggregates: Column) -> DataFrame:
-    contents = store.read(table).groupBy(*RUN).agg(*aggregates)
-    figures = contents.columns[len(RUN) :]
-    if "merged_runs" not in store.table_names():
-        return contents.select(*RUN, F.lit("kept").alias("origin"), *figures)
-    merged = contents.join(store.read("merged_runs"), list(RUN), "left")
-    return merged.fillna({"origin": "kept"}).select(*RUN, "origin", *figures)
+    return store.read("runs").join(store.read(table).groupBy(*RUN).agg(*aggregates), list(RUN))

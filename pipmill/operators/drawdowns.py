@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pipmill.functions.statistics import millionths
 from pipmill.keys import RUN_ID, Keys
 from pipmill.plans import scans
 from pipmill.plans.joins import lookup
@@ -16,9 +17,6 @@ from pipmill.plans.staging import materialize
 # Falls below the balance peak, in percent, that deserve an alert.
 ALERT_LEVELS = (5, 10, 20)
 
-# Profit curves are compared in millionths, so that rounding noise never opens a drawdown.
-_CURVE_STEPS_PER_UNIT = 1e6
-
 
 def max_drawdown(closings: DataFrame, deposits: DataFrame, run: Keys = RUN_ID) -> DataFrame:
     """Each run's deepest fall from a balance peak, and its deepest fall below the deposit.
@@ -51,15 +49,19 @@ def first_breaches(
     """For each run and ``level_pct``, the first event whose balance is that far below its peak."""
     balance, peak = F.col("balance"), F.col("peak")
     recorded = events.where(balance.isNotNull()).select(*run, "event_no", "event_time", balance)
-    return (
+    breaches = (
         scans.scan_serial(recorded.distinct(), run, "event_no", peak=scans.highest(balance))
         .withColumn("level_pct", F.explode(F.lit(list(levels))))
         .where((peak > 0) & (100 * (peak - balance) >= F.col("level_pct") * peak))
-        .groupBy(*run, "level_pct")
-        .agg(
-            F.min("event_no").alias("event_no"),
-            *[F.min_by(name, "event_no").alias(name) for name in ("event_time", "balance", "peak")],
-        )
+    )
+    return earliest_per_level(breaches, run)
+
+
+def earliest_per_level(breaches: DataFrame, run: Keys = RUN_ID) -> DataFrame:
+    """Of several breaches of the same level in a run, the one with the lowest ``event_no``."""
+    return breaches.groupBy(*run, "level_pct").agg(
+        F.min("event_no").alias("event_no"),
+        *[F.min_by(name, "event_no").alias(name) for name in ("event_time", "balance", "peak")],
     )
 
 
@@ -115,8 +117,7 @@ def drawdown_episodes(closings: DataFrame, run: Keys = RUN_ID) -> DataFrame:
     """
     steps = closings.select(*run, "event_no", "event_time", "profit")
     curve = scans.scan_serial(steps, run, "event_no", level=scans.total(F.col("profit")))
-    level = F.rint(F.col("level") * _CURVE_STEPS_PER_UNIT) / _CURVE_STEPS_PER_UNIT
-    curve = materialize(curve.withColumn("level", level).drop("profit"))
+    curve = materialize(curve.withColumn("level", millionths(F.col("level"))).drop("profit"))
 
     earlier_peak = scans.highest(F.struct("level", "event_no"), inclusive=False)
     origin = F.struct(F.lit(0.0).alias("level"), F.lit(None).cast("bigint").alias("event_no"))

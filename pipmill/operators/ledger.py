@@ -96,18 +96,17 @@ def close_leg() -> list[Column]:
 
 
 def trades(events: DataFrame, run: Keys = RUN_ID) -> DataFrame:
-    """One row per order with both legs, the number of changes and the time of its fill.
+    """One row per order with both legs, its number of changes and its ``fill_time``, if any.
 
     ``is_long`` and ``filled`` are aggregated as flags instead of being read from the types.
     Queries that drop the two text columns then get Spark's hash aggregation.
     """
     change = F.when(F.col("event_type") == "modify", F.col("event_no"))
-    fill_time = F.coalesce(at_first_event("event_time", is_fill()), at_first_event("event_time"))
     return events.groupBy(*run, "order_no").agg(
         *open_leg(),
         *close_leg(),
         F.count_distinct(change).alias("n_modify"),
-        fill_time.alias("fill_time"),
+        at_first_event("event_time", is_fill()).alias("fill_time"),
     )
 
 
@@ -195,23 +194,26 @@ def trade_table(events: DataFrame, run: Keys = RUN_ID) -> DataFrame:
     )
 
 
-def corrected_measures(ledger: DataFrame, runs: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Measure closed trades by their symbol's pip value, their true side and their time of fill."""
-    run_pip_values = runs.select("run_id", "symbol").join(
-        instruments.select("symbol", "pip_value"), "symbol", "left"
-    )
-    pip_value = F.coalesce("pip_value", F.lit(DEFAULT_PIP_VALUE))
-    filled_at = F.col("fill_time")
-    return lookup(ledger.where("closed"), run_pip_values, RUN_ID, "left").select(
+def with_pip_values(ledger: DataFrame, runs: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Add each trade's ``symbol`` and its ``pip_value``, or the default where that is unknown."""
+    of_runs = lookup(runs.select("run_id", "symbol"), instruments, ["symbol"], "left")
+    valued = lookup(ledger, of_runs.select("run_id", "symbol", "pip_value"), RUN_ID, "left")
+    return valued.fillna({"pip_value": DEFAULT_PIP_VALUE})
+
+
+def corrected_measures(valued: DataFrame) -> DataFrame:
+    """Measure closed trades by their own ``pip_value``, their true side and their time of fill."""
+    filled_at = F.coalesce("fill_time", "open_time")
+    return valued.where("closed").select(
         "run_id",
         "order_no",
         "symbol",
         F.when(F.col("is_long"), "long").otherwise("short").alias("side"),
-        pip_value.alias("pip_value"),
-        pips(pip_value).alias("pips"),
+        "pip_value",
+        pips(F.col("pip_value")).alias("pips"),
         price_move(F.col("is_long")).alias("price_move"),
         true_r_multiple().alias("r"),
-        "fill_time",
+        filled_at.alias("fill_time"),
         times.seconds_between(F.col("open_time"), filled_at).alias("wait_seconds"),
         times.seconds_between(filled_at, F.col("close_time")).alias("hold_seconds"),
     )

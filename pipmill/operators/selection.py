@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pipmill.functions.statistics import share, sum_or_zero
+from pipmill.functions.statistics import correlation, millionths, share, sum_or_zero
 from pipmill.keys import PARAMETER_SET, RUN, SWEEP
 from pipmill.operators import sweeps
 from pipmill.plans import scans
@@ -138,7 +138,7 @@ def overfit_share(swept: DataFrame, n_blocks: int = 6) -> DataFrame:
         .groupBy(*SWEEP, "n_periods", "halving", "winner_test")
         .agg(
             F.count("*").alias("n_sets"),
-            F.count_if(F.col("test_profit") > F.col("winner_test")).alias("n_better"),
+            F.count_if(millionths(F.col("test_profit") - F.col("winner_test")) > 0).alias("n_better"),
         )
     )
     return (
@@ -151,10 +151,32 @@ def overfit_share(swept: DataFrame, n_blocks: int = 6) -> DataFrame:
     )
 
 
-def _winner() -> Column:
-    """Aggregate: the set with the highest ``train_profit``, the lowest values winning a tie.
+def persistence(swept: DataFrame) -> DataFrame:
+    """Whether the sets that lead a sweep in one period still lead it in the next.
 
-    Profits are compared in millionths, so that the order of addition cannot decide a tie.
+    A lead is a set's profit above its period's mean. Over the ``n_steps`` from a period to the
+    next in which a set was tested both times, a ``lead_correlation`` near 0 and a
+    ``kept_lead_share`` near one half say that optimizing this sweep only fits noise.
     """
-    shortfall = 0 - F.rint(F.col("train_profit") * 1e6)
+    profits = materialize(sweeps.period_profits(swept))
+    record = Window.partitionBy(*PARAMETER_SET).orderBy("period_no")
+    lead, earlier = F.col("lead"), F.col("earlier_lead")
+    return (
+        lookup(profits, numbered_periods(profits), RUN)
+        .withColumn("lead", millionths(F.col("profit") - F.col("field_mean")))
+        .withColumn("earlier_lead", F.lag(lead).over(record))
+        .withColumn("gap", F.col("period_no") - F.lag("period_no").over(record))
+        .where(F.col("gap") == 1)
+        .groupBy(*SWEEP)
+        .agg(
+            F.count("*").alias("n_steps"),
+            correlation(earlier, lead).alias("lead_correlation"),
+            share(F.when(earlier > 0, lead > 0)).alias("kept_lead_share"),
+        )
+    )
+
+
+def _winner() -> Column:
+    """Aggregate: the set with the highest ``train_profit``, the lowest values winning a tie."""
+    shortfall = 0 - millionths(F.col("train_profit"))
     return F.min(F.struct(shortfall, "param_values", "train_profit", "test_profit"))

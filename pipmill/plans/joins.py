@@ -1,5 +1,7 @@
 """Joins of many rows to a few facts about their key, where one key may hold most of the rows."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,10 @@ from pipmill.keys import Keys
 from pipmill.plans.staging import materialize
 from pipmill.session import group_rows
 
+JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
+
 
-def lookup(rows: DataFrame, facts: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, facts: DataFrame, keys: Keys, how: JoinKind = "inner") -> DataFrame:
     """``rows.join(facts, keys, how)`` in a shape whose hot keys adaptive execution can split.
 
     Spark broadcasts ``facts`` if they turn out to be small. Otherwise it splits a skewed partition
@@ -19,8 +23,12 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Keys, how: str = "inner") ->
     """
     types = dict(rows.dtypes)
     route = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
-    routed_rows, routed_facts = rows.withColumn("_route", route), facts.withColumn("_route", route)
-    return routed_rows.join(routed_facts, [*keys, "_route"], how).drop("_route")
+    routed, on = rows.withColumn("_route", route), [*keys, "_route"]
+    if how != "inner":
+        return routed.join(facts.withColumn("_route", route), on, how).drop("_route")
+    # An inner join would broadcast the rows themselves whenever their files compress well.
+    joined = routed.join(facts.withColumns({"_route": route, "_found": route}), on, "left")
+    return joined.where("_route <=> _found").drop("_route", "_found")
 
 
 def enrich_stream(

@@ -40,6 +40,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table: for wide rows of which each reader wants a part."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "staged")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in a way that later filters cannot make Spark compute twice.
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from pipmill.functions.times import wall_clock
 from pipmill.keys import RUN
-from pipmill.operators import audits, experiments
+from pipmill.operators import audits, experiments, ledger, sweeps
 from pipmill.plans.staging import materialize, scratch_folder
+from pipmill.queries.inputs import swept_names
 from pipmill.sinks.quarantine import quarantine_lines, quarantine_reports
 from pipmill.sinks.store import ResultStore
 from pipmill.sources import files, headers, reports, set_files, tracker_logs
@@ -27,7 +28,7 @@ def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each experiment can run, or the first flaw in its settings or parameter file."""
-    names = set_files.swept_names(read_table(spark, data_dir, "set_files"))
+    names = swept_names(spark, data_dir)
     return experiments.validate(read_table(spark, data_dir, "experiments"), names)
 
 
@@ -79,6 +80,11 @@ def report_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.order_events(_parsed(spark, data_dir))
 
 
+def report_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full trade sheet of every accepted backtest report."""
+    return ledger.trade_table(materialize(report_order_events(spark, data_dir)), RUN)
+
+
 def sweep_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test conditions at the top of each accepted sweep report."""
     return headers.sweep_headers(_parsed(spark, data_dir))
@@ -89,6 +95,12 @@ def report_sweep_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sweep_passes(_parsed(spark, data_dir))
 
 
+def report_sweep_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passes of all accepted sweep reports with their swept values and test period."""
+    passes, names = report_sweep_passes(spark, data_dir), swept_names(spark, data_dir)
+    return sweeps.detail(sweeps.with_param_values(passes, names), sweep_periods(spark, data_dir))
+
+
 def tracker_log_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks of all current tracker logs in UTC. Bad lines are written to a quarantine table."""
     lines = _log_lines(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pipmill.operators import (
     audits,
     drawdowns,
+    execution,
     ledger,
     portfolio,
     resampling,
@@ -23,6 +24,14 @@ def _summary(spark: SparkSession, data_dir: str, by: summaries.Period) -> DataFr
     return summaries.period_summary(ledger.with_measures(trades(spark, data_dir)), by)
 
 
+def _valued_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.with_pip_values(
+        trades(spark, data_dir),
+        read_table(spark, data_dir, "test_runs"),
+        read_table(spark, data_dir, "instruments"),
+    )
+
+
 def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """One trade per order: its opening and closing leg, its changes and whether it was filled."""
     return trades(spark, data_dir).select("run_id", "order_no", *ledger.LEDGER_COLUMNS)
@@ -36,11 +45,7 @@ def trade_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_measures_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed trades measured by their symbol's pip value, their true side and their fill time."""
-    return ledger.corrected_measures(
-        trades(spark, data_dir),
-        read_table(spark, data_dir, "test_runs"),
-        read_table(spark, data_dir, "instruments"),
-    )
+    return ledger.corrected_measures(_valued_trades(spark, data_dir))
 
 
 def trade_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +84,16 @@ def r_multiple_by_exit(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.exit_summary(trades(spark, data_dir))
 
 
+def pending_order_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each run's limit and stop orders were triggered, and how long they waited."""
+    return execution.pending_fills(trades(spark, data_dir))
+
+
+def cost_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each run's profit holds up against a wider spread, and where it breaks even."""
+    return execution.cost_tolerance(_valued_trades(spark, data_dir))
+
+
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's deepest fall from a balance peak and below its deposit."""
     runs = read_table(spark, data_dir, "test_runs")

@@ -82,6 +82,11 @@ def edge_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix
 
 
+def edge_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edge matrices as they are read in a sheet, with one column per shift."""
+    return shift_columns(materialize(edge.edge_matrix(*_ticks_and_entries(spark, data_dir))))
+
+
 def edge_across_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a strategy's edge holds on all its symbols, at every horizon."""
     runs = read_table(spark, data_dir, "test_runs")

@@ -51,6 +51,11 @@ def sweep_overfit_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.overfit_share(swept_passes(spark, data_dir))
 
 
+def sweep_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the sets that did best in one period of a sweep also do best in the next."""
+    return selection.persistence(swept_passes(spark, data_dir))
+
+
 def parameter_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How profit depends on each swept parameter alone."""
     names = set_files.swept_parameters(read_table(spark, data_dir, "set_files"))

@@ -4,7 +4,8 @@ A report is judged as a whole, so it stays one row until it has its verdict and
 afterwards. No step from bytes to typed rows needs a shuffle or a Python worker.
 """
 
-from functools import reduce
+import operator
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,35 +128,11 @@ def parse(files: DataFrame) -> DataFrame:
     The verdict is the first that applies of ``not_report``, ``empty``, ``incomplete`` (fewer than
     two closed tables), ``no_passes``, ``bad_row`` and ``ok``. Only an accepted file has rows.
     """
-    is_sweep = F.col("job_kind") == "sweep"
-    body_rows = F.filter(markup.table_rows(F.get("tables", 1)), lambda row, index: index > 0)
-    detail = F.transform(
-        body_rows,
-        lambda row: F.struct(
-            markup.cell_texts(row).alias("cells"),
-            F.when(is_sweep, markup.first_cell_title(row)).alias("title"),
-        ),
-    )
-
-    def is_good(row: Column) -> Column:
-        return F.when(is_sweep, _is_pass(row)).otherwise(_is_event(row)).eqNullSafe(True)
-
-    verdict = (
-        F.when(F.col("job_kind") == "other", "not_report")
-        .when(F.col("is_empty"), "empty")
-        .when(F.size("tables") < 2, "incomplete")
-        .when(is_sweep & (F.size("detail") == 0), "no_passes")
-        .when(~F.forall("detail", is_good), "bad_row")
-        .otherwise("ok")
-    )
     opened = _with_tables(files.withColumn("is_empty", F.zeroifnull(F.length("body")) == 0))
-    judged = evaluated_once(evaluated_once(opened, detail=detail), verdict=verdict)
-    return judged.withColumns(
-        {
-            "header": F.get("tables", 0),
-            "n_rows": F.when(F.col("verdict") == "ok", F.size("detail")).otherwise(0).cast("bigint"),
-        }
-    ).drop("tables", "is_empty")
+    judged = evaluated_once(evaluated_once(opened, detail=_detail()), verdict=_verdict())
+    n_rows = F.when(F.col("verdict") == "ok", F.size("detail")).otherwise(0).cast("bigint")
+    complete = judged.withColumns({"header": F.get("tables", 0), "n_rows": n_rows})
+    return complete.drop("tables", "is_empty")
 
 
 def accepted(parsed: DataFrame, job_kind: str) -> DataFrame:
@@ -205,6 +182,34 @@ def _with_tables(files: DataFrame) -> DataFrame:
         return evaluated_once(files, tables=tables).drop("body", "charset_name")
 
 
+# The two large expressions are cached because a stream would otherwise rebuild them every batch.
+@cache
+def _detail() -> Column:
+    def read(row: Column) -> Column:
+        title = F.when(F.col("job_kind") == "sweep", markup.first_cell_title(row))
+        return F.struct(markup.cell_texts(row).alias("cells"), title.alias("title"))
+
+    rows = markup.table_rows(F.get("tables", 1))
+    return F.transform(F.filter(rows, lambda _, index: index > 0), read)
+
+
+@cache
+def _verdict() -> Column:
+    is_sweep = F.col("job_kind") == "sweep"
+
+    def is_good(row: Column) -> Column:
+        return F.when(is_sweep, _is_pass(row)).otherwise(_is_event(row)).eqNullSafe(True)
+
+    return (
+        F.when(F.col("job_kind") == "other", "not_report")
+        .when(F.col("is_empty"), "empty")
+        .when(F.size("tables") < 2, "incomplete")
+        .when(is_sweep & (F.size("detail") == 0), "no_passes")
+        .when(~F.forall("detail", is_good), "bad_row")
+        .otherwise("ok")
+    )
+
+
 def _detail_rows(parsed: DataFrame, job_kind: str, keys: Keys) -> DataFrame:
     return accepted(parsed, job_kind).select(*keys, F.posexplode("detail").alias("index", "row"))
 
@@ -215,7 +220,7 @@ def _numbers(cells: Column, layout: Layout) -> dict[str, Column]:
 
 def _fits(cells: Column, layout: Layout) -> Column:
     checks = (matches(F.get(cells, index), _CELL_FORMATS[kind]) for index, kind in layout.values())
-    return reduce(lambda left, right: left & right, checks)
+    return reduce(operator.and_, checks)
 
 
 def _has_result(cells: Column) -> Column:

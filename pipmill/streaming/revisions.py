@@ -35,7 +35,7 @@ def maintain_edge_ratios(
     store = ratio_store(ticks.sparkSession, output)
 
     def revise(batch: DataFrame) -> None:
-        touched, history = _extend_history(store, batch)
+        touched, history = _extend_history(store, batch, batch.select(*store.keys).distinct())
         paths = excursions(history, store.keys)
         sums = revised = materialize(edge.excursion_sums(paths, [*store.keys, "shift"]))
         if store.table_names():
@@ -64,27 +64,42 @@ def maintain_drawdown_alerts(
     levels: Sequence[int] = drawdowns.ALERT_LEVELS,
     options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
-    """Keep one alert per run and breached level. A late event may move it or change its peak."""
+    """Keep one alert per run and breached level. A late event may move it or change its peak.
+
+    Alerts before a run's earliest new event stand. Of that earlier part only the highest balance
+    matters, so it is collapsed into one row before anything is shuffled.
+    """
     store = alert_store(events.sparkSession, output)
 
     def revise(batch: DataFrame) -> None:
-        touched, history = _extend_history(store, batch)
-        store.replace(touched, {"alerts": drawdowns.first_breaches(history, RUN_ID, levels)})
+        earliest = batch.groupBy("run_id").agg(F.min("event_no").alias("first_new"))
+        touched, history = _extend_history(store, batch, earliest)
+        position = F.greatest("event_no", F.col("first_new") - 1).alias("event_no")
+        recent = history.groupBy("run_id", position).agg(
+            F.max("event_time").alias("event_time"), F.max("balance").alias("balance")
+        )
+        alerts = drawdowns.first_breaches(recent, RUN_ID, levels)
+        if store.table_names():
+            standing = store.read("alerts").join(touched, "run_id").where("event_no < first_new")
+            alerts = drawdowns.earliest_per_level(alerts.unionByName(standing.drop("first_new")))
+        store.replace(touched, {"alerts": alerts})
 
     balances = events.select("run_id", "event_no", "event_time", "balance").dropna()
     return start(balances, store, revise, options)
 
 
-def _extend_history(store: ResultStore, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Append a batch; return the store keys that it touches and all rows ever seen for them."""
+def _extend_history(
+    store: ResultStore, batch: DataFrame, batch_keys: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Append a batch to the history; return its keys, and all rows ever seen joined to them."""
     path = f"{store.root}/history"
     _, touched = concurrently(
         store.spark,
         lambda: batch.sortWithinPartitions(*store.keys).write.mode("append").parquet(path),
-        lambda: materialize(batch.select(*store.keys).distinct()),
+        lambda: materialize(batch_keys),
     )
     # The range reaches the scan, which then skips the row groups of runs that ended long ago.
     lowest, highest = touched.agg(F.min("run_id"), F.max("run_id")).first()
     history = store.spark.read.schema(batch.schema).parquet(path)
     in_range = history.where(F.col("run_id").between(lowest, highest))
-    return touched, lookup(in_range, touched, store.keys, "left_semi")
+    return touched, lookup(in_range, touched, store.keys)

@@ -6,9 +6,10 @@ from random import Random
 import pytest
 
 from pipmill.operators import cohorts, edge, moves, signals
+from pipmill.queries import entries
 from pipmill.sinks.sheets import shift_columns
 from tests.support import builders
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, select
 
 # Order 2 ends early. Order 3 has no tick at shift 1 and two at shift 2.
 TICKS = [
@@ -46,6 +47,17 @@ def test_wide_edge_matrix(matrix):
     assert_rows(wide, [("2021-09", 2, 0, None, 0.75, 2), ("2022-15", 1, 0, None, 3, 5)])
 
 
+def test_every_ratio_stands_under_its_own_shift(spark, odd_archive):
+    wide = entries.edge_matrix_wide(spark, odd_archive).drop("shift_offset")
+    shifts = [int(name) for name in wide.columns[4:]]
+    expected = [
+        (*cohort, *map(dict(enumerate(ratios, first_shift)).get, shifts))
+        for *cohort, first_shift, ratios in select(odd_archive, "edge_matrix")
+    ]
+    assert shifts == list(range(-1, 30))
+    assert_rows(wide, expected)
+
+
 def test_a_matrix_too_wide_for_its_columns_continues_on_further_rows(matrix):
     wide = shift_columns(matrix.where("cohort = '2022-15'"), max_columns=2)
     assert_rows(wide.select("shift_offset", "1", "2"), [(0, None, 3), (2, 5, None)])
