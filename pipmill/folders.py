@@ -20,7 +20,8 @@ class Folder:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._file_system.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
+        entries = self._file_system.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

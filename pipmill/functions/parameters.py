@@ -34,7 +34,7 @@ def parameter_marker(name: Column) -> Column:
 
 
 def parameter_texts(params: Column, markers: Column) -> Column:
-    """The value after each marker, cut out without splitting the other parameters; empty if absent."""
+    """The value after each marker, or an empty text. The other parameters are never split."""
 
     def values_in(padded: Column) -> Column:
         def value_after(marker: Column) -> Column:

@@ -41,7 +41,8 @@ def printed_number(text: Column, data_type: str = "double") -> Column:
     pattern = rf"\A{SPACE}*(-?[0-9]+)(?:\.[0-9]+)?{SPACE}*\z"
     if data_type == "double":
         pattern = rf"\A{SPACE}*({PLAIN_DECIMAL}){SPACE}*\z"
-    return F.zeroifnull(F.regexp_extract(F.translate(text, ",", ""), pattern, 1).try_cast(data_type))
+    digits = F.regexp_extract(F.translate(text, ",", ""), pattern, 1)
+    return F.zeroifnull(digits.try_cast(data_type))
 
 
 def before_parentheses(text: Column) -> Column:

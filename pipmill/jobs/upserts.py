@@ -57,7 +57,7 @@ def merge_backtest_reports(store: ResultStore, archive: str) -> None:
 
 
 def merge_sweep_reports(store: ResultStore, archive: str, swept_names: DataFrame) -> None:
-    """Let each accepted report replace its period's passes, and summarize the touched sweeps anew."""
+    """Let each accepted report replace its period's passes, and summarize its sweep anew."""
     parsed = _parse_arrivals(store.spark, archive, "sweep")
     arrived = reports.accepted(parsed, "sweep").select(*RUN)
     new_passes = touched = reports.sweep_passes(parsed).drop("row_no")

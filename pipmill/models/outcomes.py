@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipmill.keys import RUN_ID, Keys
-from pipmill.models.training import feature_vector, train_classifier, with_group_effect, with_holdout
+from pipmill.models.training import (
+    feature_vector,
+    train_classifier,
+    with_group_effect,
+    with_holdout,
+)
 from pipmill.plans.joins import lookup
 from pipmill.plans.staging import materialize
 from pipmill.sinks.store import ResultStore

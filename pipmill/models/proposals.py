@@ -83,7 +83,9 @@ def _terms() -> Column:
 
     def expand(z: Column) -> Column:
         reach = F.when(F.size(z) <= _MAX_INTERACTING, F.size(z)).otherwise(1)
-        products = F.transform(z, lambda a, i: F.transform(F.slice(z, i + 1, reach), lambda b: a * b))
+        products = F.transform(
+            z, lambda a, index: F.transform(F.slice(z, index + 1, reach), lambda b: a * b)
+        )
         return F.concat(F.array(F.lit(1.0)), z, F.flatten(products))
 
     return bind(F.zip_with("param_values", "ranges", scale), expand)
@@ -100,7 +102,7 @@ def _fit(sets: DataFrame) -> DataFrame:
         gram, cross, squares = moments[:-1, :-1], moments[:-1, -1], moments[-1, -1]
         inverse = np.linalg.pinv(gram + ridge * np.diag(np.arange(len(gram)) > 0), hermitian=True)
         coefficients = inverse @ cross
-        unexplained = max(squares - 2 * coefficients @ cross + coefficients @ gram @ coefficients, 0)
+        unexplained = max(squares - coefficients @ (2 * cross - gram @ coefficients), 0)
         spread = squares - cross[0] ** 2 / gram[0, 0]
         freedom = max(sums["n_sets"][0].as_py() - np.trace(inverse @ gram), 1)
         r_squared = 1 - unexplained / spread if spread > 1e-12 * squares else None

@@ -66,7 +66,7 @@ def earliest_per_level(breaches: DataFrame, run: Keys = RUN_ID) -> DataFrame:
 
 
 def curve_totals(closings: DataFrame, run: Keys = RUN_ID) -> DataFrame:
-    """``n_trades``, ``net_profit`` and ``max_fall`` of each run's profit curve, which starts at 0."""
+    """``n_trades``, ``net_profit`` and ``max_fall`` of each run's profit curve, starting at 0."""
     chunk = [*run, scans.CHUNK]
     so_far = scans.so_far(chunk, ["event_no"])
     stretches = (
@@ -134,7 +134,8 @@ def drawdown_episodes(closings: DataFrame, run: Keys = RUN_ID) -> DataFrame:
         F.count_if(is_under).alias("n_trades"),
         F.max("depth").alias("depth"),
     )
-    return scans.numbered(episodes.where(is_under), run, ["start_event_no"], "episode_no", 1).select(
+    spells = episodes.where(is_under)
+    return scans.numbered(spells, run, ["start_event_no"], "episode_no", start=1).select(
         *run, "episode_no", "start_time", "trough_time", "recovery_time", "n_trades", "depth"
     )
 

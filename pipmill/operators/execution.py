@@ -13,7 +13,7 @@ PENDING_TYPES = ("buy limit", "sell limit", "buy stop", "sell stop")
 
 
 def pending_fills(ledger: DataFrame, run: Keys = RUN_ID) -> DataFrame:
-    """Per run and kind of pending order: how many were triggered, how soon, and with what result."""
+    """Per run and kind of pending order: how many were triggered, how soon and to what result."""
     waited = seconds_between(F.col("open_time"), F.col("fill_time"))
     return (
         ledger.where(F.col("open_type").isin(*PENDING_TYPES))

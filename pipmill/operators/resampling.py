@@ -20,6 +20,9 @@ from pipmill.session import chunk_rows
 # A run of several blocks is reshuffled in this many consecutive slices of time.
 _SLICES = 32
 
+# How many values NumPy draws at a time, which bounds the memory of a task.
+_BATCH_VALUES = 2**18
+
 
 def edge_confidence(
     excursions: DataFrame,
@@ -40,7 +43,8 @@ def edge_confidence(
         mfe, mae = block["mfe"].to_numpy(), block["mae"].to_numpy()
         random = np.random.default_rng(block["block_seed"][0].as_py())
         sums = np.empty((2, n_resamples))
-        for batch in np.array_split(np.arange(n_resamples), 1 + n_resamples * len(mfe) // 2**18):
+        n_batches = 1 + n_resamples * len(mfe) // _BATCH_VALUES
+        for batch in np.array_split(np.arange(n_resamples), n_batches):
             drawn = random.integers(len(mfe), size=(len(batch), len(mfe)))
             sums[:, batch] = mfe[drawn].sum(axis=1), mae[drawn].sum(axis=1)
         keys = {name: pa.repeat(block[name][0], n_resamples) for name in run}
@@ -82,7 +86,8 @@ def reshuffled_falls(
         n_slices = 1 if block["n_blocks"][0].as_py() == 1 else _SLICES
         sizes = random.multinomial(len(profits), [1 / n_slices] * n_slices, size=n_orderings)
         measures = []
-        for batch in np.array_split(sizes, min(n_orderings, 1 + n_orderings * len(profits) // 2**18)):
+        n_batches = min(n_orderings, 1 + n_orderings * len(profits) // _BATCH_VALUES)
+        for batch in np.array_split(sizes, n_batches):
             # Pieces are padded to one length with profits of 0, which leave a curve as it is.
             is_trade = np.arange(batch.max()) < batch.reshape(-1, 1)
             pieces = np.zeros(is_trade.shape)

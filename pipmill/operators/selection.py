@@ -63,7 +63,7 @@ def cross_market_ranking(swept: DataFrame) -> DataFrame:
 
 
 def numbered_periods(profits: DataFrame) -> DataFrame:
-    """A sweep's periods with ``period_no`` from 0, ``n_periods`` and the ``field_mean`` of its sets.
+    """A sweep's periods with ``period_no`` from 0, ``n_periods`` and its sets' ``field_mean``.
 
     The window holds one row per date, so the calendar bounds it.
     """
@@ -121,7 +121,7 @@ def overfit_share(swept: DataFrame, n_blocks: int = 6) -> DataFrame:
     halvings = [
         F.struct(
             F.expr(" + ".join(training)).alias("train_profit"),
-            F.expr(" + ".join(name for name in blocks if name not in training)).alias("test_profit"),
+            F.expr(" + ".join(sorted(set(blocks) - set(training)))).alias("test_profit"),
             F.lit(number).alias("halving"),
         )
         for number, training in enumerate(combinations(blocks, n_blocks // 2))
@@ -133,12 +133,13 @@ def overfit_share(swept: DataFrame, n_blocks: int = 6) -> DataFrame:
         .select(*PARAMETER_SET, "n_periods", F.inline(F.array(*halvings)))
     )
     winners = scores.groupBy(*SWEEP, "halving").agg(_winner()["test_profit"].alias("winner_test"))
+    margin = millionths(F.col("test_profit") - F.col("winner_test"))
     contests = (
         lookup(scores, winners, [*SWEEP, "halving"])
         .groupBy(*SWEEP, "n_periods", "halving", "winner_test")
         .agg(
             F.count("*").alias("n_sets"),
-            F.count_if(millionths(F.col("test_profit") - F.col("winner_test")) > 0).alias("n_better"),
+            F.count_if(margin > 0).alias("n_better"),
         )
     )
     return (

@@ -111,7 +111,7 @@ def _similar(signals: DataFrame, min_overlap: float) -> DataFrame:
 
     def prefix(side: str, needed_share: float) -> DataFrame:
         kept = shared.where(F.col("rank") + _SLACK >= F.col("size") * needed_share)
-        return kept.select(*_MINUTE, F.col("run_id").alias(side), F.col("size").alias(f"size_{side}"))
+        return kept.selectExpr(*_MINUTE, f"run_id AS {side}", f"size AS size_{side}")
 
     def minutes(side: str) -> DataFrame:
         return shared.select(F.col("run_id").alias(side), "minute")

@@ -41,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table: for wide rows of which each reader wants a part."""
+    """Like ``materialize``, but as Parquet: for wide rows of which each reader wants a part."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "staged")
     rows.write.parquet(path)
@@ -59,7 +59,7 @@ def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, scan: DataFrame, key: str) -> DataFrame:
-    """Share ``rows`` out by a unique key if the ``scan`` behind them would leave most cores idle."""
+    """Share ``rows`` out by a unique key if the ``scan`` behind them leaves most cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else rows
 

@@ -132,7 +132,8 @@ def optimal_risk_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten runs of each market with the most profit per unit of drawdown."""
-    return portfolio.leaderboard(closings(spark, data_dir), read_table(spark, data_dir, "test_runs"))
+    runs = read_table(spark, data_dir, "test_runs")
+    return portfolio.leaderboard(closings(spark, data_dir), runs)
 
 
 def archive_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

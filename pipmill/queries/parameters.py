@@ -75,5 +75,6 @@ def profitable_parameter_regions(spark: SparkSession, data_dir: str) -> DataFram
 def approx_pass_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates tried and profit quantiles per symbol and year, from stored monthly sketches."""
     store = ResultStore(spark, scratch_folder(spark, "pass-sketches"), ["symbol", "month"])
-    store.upsert("months", sketches.monthly_pass_sketches(read_table(spark, data_dir, "sweep_passes")))
+    passes = read_table(spark, data_dir, "sweep_passes")
+    store.upsert("months", sketches.monthly_pass_sketches(passes))
     return sketches.pass_profile(store.read("months"))

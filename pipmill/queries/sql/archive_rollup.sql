@@ -13,5 +13,7 @@ SELECT CASE grouping(r.strategy, r.symbol, r.timeframe)
        sum(greatest(profit, 0)) / nullif(abs(sum(least(profit, 0))), 0) AS profit_factor
 FROM (SELECT *, sum(profit) OVER (PARTITION BY run_id) AS run_profit FROM closings)
 JOIN test_runs r USING (run_id)
-GROUP BY GROUPING SETS ((r.strategy, r.symbol), (r.strategy), (r.symbol, r.timeframe), (r.symbol), ())
+GROUP BY GROUPING SETS (
+    (r.strategy, r.symbol), (r.strategy), (r.symbol, r.timeframe), (r.symbol), ()
+)
 HAVING count(*) > 0

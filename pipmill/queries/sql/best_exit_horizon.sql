@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT run_id, order_no, shift, avg(pl) AS pl FROM tracker_ticks WHERE pl IS NOT NULL GROUP BY ALL
+    SELECT run_id, order_no, shift, avg(pl) AS pl
+    FROM tracker_ticks WHERE pl IS NOT NULL GROUP BY ALL
 )
 SELECT run_id, n_orders, shift AS best_shift, count(*) AS n_observed, avg(pl) AS pl_mean,
        avg((pl > 0)::INTEGER) AS positive_share

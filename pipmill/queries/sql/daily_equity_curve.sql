@@ -1,6 +1,6 @@
 WITH calendar AS (
     SELECT run_id,
-           unnest(generate_series(min(event_time::DATE), max(event_time::DATE), INTERVAL 1 DAY))::DATE
+           unnest(generate_series(min(event_time)::DATE, max(event_time), INTERVAL 1 DAY))::DATE
                AS trade_day
     FROM closings GROUP BY run_id
 ), days AS (

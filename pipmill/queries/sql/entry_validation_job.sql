@@ -13,7 +13,8 @@ SELECT strategy, symbol, timeframe, period_end, sheet, cohort, horizon AS shift,
        count(*) AS n_orders, abs(avg(mfe) / nullif(avg(mae), 0)) AS edge_ratio
 FROM (
     SELECT *, unnest(['ER_Year_hour', 'ER_Year', 'ER_hour']) AS sheet,
-           unnest([strftime(entry_time, '%Y-%H'), strftime(entry_time, '%Y'), strftime(entry_time, '%H')])
+           unnest([strftime(entry_time, '%Y-%H'), strftime(entry_time, '%Y'),
+                   strftime(entry_time, '%H')])
                AS cohort
     FROM paths
 )

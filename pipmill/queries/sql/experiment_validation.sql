@@ -12,7 +12,8 @@ SELECT experiment_id, job_kind, strategy,
            WHEN is_sweep AND period_months < 1 THEN 'bad_period'
            WHEN n_symbols = 0 OR n_timeframes = 0 THEN 'nothing_to_run'
            WHEN is_sweep AND body IS NULL THEN 'no_parameter_file'
-           WHEN is_sweep AND strategy NOT IN (SELECT strategy FROM swept_parameters) THEN 'nothing_swept'
+           WHEN is_sweep AND strategy NOT IN (SELECT strategy FROM swept_parameters)
+               THEN 'nothing_swept'
            ELSE 'ok'
        END AS status,
        n_symbols, n_timeframes

@@ -2,7 +2,8 @@
 WITH ranks AS (
     SELECT strategy, symbol, timeframe, idx, param_values, profit_mean, position,
            dense_rank() OVER (
-               PARTITION BY strategy, symbol, timeframe, position ORDER BY param_values[position + 1]
+               PARTITION BY strategy, symbol, timeframe, position
+               ORDER BY param_values[position + 1]
            ) AS step
     FROM sweep_summary JOIN swept_parameters USING (strategy)
 )

@@ -13,7 +13,8 @@ JOIN (
 ) USING (run_id)
 JOIN (
     SELECT run_id,
-           count(*) FILTER (open_type NOT LIKE 'buy%' AND open_type NOT LIKE 'sell%') AS n_without_start,
+           count(*) FILTER (open_type NOT LIKE 'buy%' AND open_type NOT LIKE 'sell%')
+               AS n_without_start,
            count(*) FILTER (NOT closed AND close_type <> 'delete') AS n_unfinished
     FROM trade_ledger GROUP BY run_id
 ) USING (run_id)

@@ -1,6 +1,7 @@
 -- Every statistic of a parameter set that some query shows.
 SELECT strategy, symbol, timeframe,
-       row_number() OVER (PARTITION BY strategy, symbol, timeframe ORDER BY param_values) - 1 AS idx,
+       row_number() OVER (PARTITION BY strategy, symbol, timeframe ORDER BY param_values) - 1
+           AS idx,
        param_values, count(*) AS cnt, sum(profit) AS profit_sum,
        CASE WHEN count(DISTINCT profit) > 1 THEN avg(profit) / stddev_samp(profit) END AS sr,
        min(profit) AS profit_min, avg(profit) AS profit_mean, max(profit) AS profit_max,

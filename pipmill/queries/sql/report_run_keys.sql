@@ -1,5 +1,6 @@
 WITH paths AS (
-    SELECT file_path, last(file_id ORDER BY modified_at, file_id) AS file_id, count(*) AS n_versions,
+    SELECT file_path, last(file_id ORDER BY modified_at, file_id) AS file_id,
+           count(*) AS n_versions,
            regexp_extract(
                regexp_replace(file_path, '^OPT_([^/]+)/RESULT-OPT-', 'BKT_\1/RESULT-'),
                '^BKT_([^/]+)/RESULT-([^/]+)-(\d{4}\.\d\d\.\d\d)-([[:alnum:]]+)\.html$',

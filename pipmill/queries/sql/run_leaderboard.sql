@@ -1,5 +1,5 @@
 SELECT symbol, timeframe,
-       (row_number() OVER (PARTITION BY symbol, timeframe ORDER BY net_profit / max_fall DESC, run_id))
+       (rank() OVER (PARTITION BY symbol, timeframe ORDER BY net_profit / max_fall DESC, run_id))
            ::INTEGER AS place,
        run_id, strategy, n_trades, net_profit, max_fall, net_profit / max_fall AS recovery_factor
 FROM (

@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS (
-    SELECT unnest([run_a, run_b]) AS run_id, unnest([run_b, run_a]) AS other FROM entry_overlap_pairs
+    SELECT unnest([run_a, run_b]) AS run_id, unnest([run_b, run_a]) AS other
+    FROM entry_overlap_pairs
 ), reach AS (
     SELECT DISTINCT run_id AS origin, run_id FROM utc_entries JOIN test_runs USING (run_id)
     UNION

@@ -27,7 +27,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("pipmill").config(map={**RECOMMENDED, **(settings or {})})
+    builder = SparkSession.builder.appName("pipmill").config(map=RECOMMENDED | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

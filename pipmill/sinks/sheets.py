@@ -30,7 +30,7 @@ def shift_columns(matrix: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFram
         .withColumn("shift_offset", (F.col("page") * max_columns).cast("int"))
         .selectExpr(
             "*",
-            *[f"get(edge_ratios, {shift} + shift_offset - first_shift) `{shift}`" for shift in shifts],
+            *[f"get(edge_ratios, {n} + shift_offset - first_shift) AS `{n}`" for n in shifts],
         )
         .drop("page", "first_shift", "edge_ratios")
     )
@@ -42,7 +42,8 @@ def with_parameter_map(sets: DataFrame, swept_names: DataFrame) -> DataFrame:
     A map serves all strategies in one table, and no name in it can clash with a measure.
     """
     named = lookup(sets, swept_names, ["strategy"])
-    return named.select(*sets.columns, F.map_from_arrays("names", "param_values").alias("parameters"))
+    parameters = F.map_from_arrays("names", "param_values")
+    return named.select(*sets.columns, parameters.alias("parameters"))
 
 
 def parameter_columns(rows: DataFrame, names: Keys | None = None, prefix: str = "P_") -> DataFrame:
@@ -54,7 +55,7 @@ def parameter_columns(rows: DataFrame, names: Keys | None = None, prefix: str =
     if names is None:
         found = rows.select(F.explode(F.map_keys("parameters"))).distinct().take(MAX_COLUMNS + 1)
         if len(found) > MAX_COLUMNS:
-            raise ValueError(f"Over {MAX_COLUMNS} parameter names: choose strategies or pass names.")
+            raise ValueError(f"Over {MAX_COLUMNS} parameters: choose strategies or pass names.")
         names = sorted(name for (name,) in found)
     values = [F.try_element_at("parameters", F.lit(name)).alias(prefix + name) for name in names]
     return rows.select("*", *values).drop("parameters", "param_values")

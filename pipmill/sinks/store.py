@@ -104,7 +104,7 @@ class ResultStore:
         return rows.drop("batch")
 
     def compact(self, max_batches: int = 1) -> None:
-        """Rewrite the content as one batch if readers now have to merge more than ``max_batches``."""
+        """Rewrite the content as one batch if it now consists of more than ``max_batches``."""
         if len(self._live_commits()) > max_batches:
             self.overwrite({name: self.read(name) for name in self.table_names()})
 
@@ -112,7 +112,9 @@ class ResultStore:
         """The batches that readers need. A retention job may remove the folders of older ones."""
         return [commit["batch"] for commit in self._live_commits()]
 
-    def _commit(self, tables: Tables, key_table: str | None = None, is_snapshot: bool = False) -> None:
+    def _commit(
+        self, tables: Tables, key_table: str | None = None, is_snapshot: bool = False
+    ) -> None:
         live = self.live_batches()
         number = int(live[-1].split("-")[0]) + 1 if live else 0
         batch = f"{number:010d}-{uuid.uuid4().hex[:12]}"

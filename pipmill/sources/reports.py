@@ -123,7 +123,7 @@ def scan_rows(files: DataFrame) -> DataFrame:
 
 
 def parse(files: DataFrame) -> DataFrame:
-    """Replace each file's body by its ``header`` table, ``detail`` rows, ``verdict`` and ``n_rows``.
+    """Turn each file's body into its ``header`` table, ``detail`` rows, ``verdict`` and ``n_rows``.
 
     The verdict is the first that applies of ``not_report``, ``empty``, ``incomplete`` (fewer than
     two closed tables), ``no_passes``, ``bad_row`` and ``ok``. Only an accepted file has rows.

@@ -39,4 +39,5 @@ def swept_names(set_files: DataFrame) -> DataFrame:
 
 def swept_parameters(set_files: DataFrame) -> DataFrame:
     """One row per strategy and swept ``name``, with its ``position`` from 0."""
-    return swept_names(set_files).select("strategy", F.posexplode("names").alias("position", "name"))
+    each_name = F.posexplode("names").alias("position", "name")
+    return swept_names(set_files).select("strategy", each_name)

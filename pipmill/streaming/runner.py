@@ -65,5 +65,5 @@ def start(
         .foreachBatch(on_batch)
     )
     partitions = options.state_partitions or spark.sparkContext.defaultParallelism
-    with scoped_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
+    with scoped_settings(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}):
         return writer.start()

@@ -80,11 +80,9 @@ def path_ticks(
     return [(run_id, order_no, n + 1, entry + 3600 * n, pl) for n, pl in enumerate(profits)]
 
 
-def sweep_pass(
-    period: int, pass_no: int, params: str, profit: float, drawdown: float = 0.0, strategy: str = "S"
-) -> tuple:
+def sweep_pass(period: int, pass_no: int, params: str, profit: float, strategy: str = "S") -> tuple:
     day = date(2021, 2, 3) + timedelta(days=31 * period)
-    return (strategy, "USDJPY", "H1", day, pass_no, params, float(profit), 4, 1.5, 2.0, drawdown, 1.0)
+    return (strategy, "USDJPY", "H1", day, pass_no, params, float(profit), 4, 1.5, 2.0, 30.0, 0.3)
 
 
 def experiment(kind: str, strategy: str, symbols: Sequence[str] = ("USDJPY",), **changes) -> tuple:

@@ -48,7 +48,7 @@ def _with_copies(random: Random, rows: list[tuple]) -> list[tuple]:
 
 def _experiments() -> list[tuple]:
     sound = [
-        builders.experiment(kind, strategy, [*SYMBOLS, None, "USDJPY"], timeframes=["H1", "H1", "h1"])
+        builders.experiment(kind, strategy, [*SYMBOLS * 2, None], timeframes=["H1", "H1", "h1"])
         for kind in ("backtest", "sweep", "validation")
         for strategy in STRATEGIES[:4]
     ]
@@ -132,10 +132,12 @@ def _passes(random: Random) -> list[tuple]:
         forms = (f"{value:g}", f"{value:.2f}", f" {value:+e} ")
         return random.choice(odd if random.random() < 0.02 else forms)
 
+    look_alikes = ("a=2", "A=7", " a=9", "junk", "=3", "ba=4", "n=a=5;b=6")
     rows = []
     for strategy, symbol in itertools.product((*STRATEGIES, "NoFile"), SYMBOLS[:2]):
         is_large = (strategy, symbol) == ("Plain", "USDJPY")
-        for day in PERIOD_ENDS if is_large else random.sample(PERIOD_ENDS, random.choice((1, 4, 7))):
+        days = PERIOD_ENDS if is_large else random.sample(PERIOD_ENDS, random.choice((1, 4, 7)))
+        for day in days:
             for pass_no in random.sample(range(500), 70 if is_large else 12):
                 values = {
                     "a": random.choice((-10, -2, 0.0, 0.5, 2, 10, 11)),
@@ -144,7 +146,7 @@ def _passes(random: Random) -> list[tuple]:
                     "本数.x": random.choice((0.1, 0.2)),
                 }
                 tokens = [f"{name}={spelled(value)}" for name, value in values.items()]
-                tokens += random.sample(("a=2", "A=7", " a=9", "junk", "=3", "ba=4", "n=a=5;b=6"), 2)
+                tokens += random.sample(look_alikes, 2)
                 random.shuffle(tokens)
                 params = "; ".join(tokens) + random.choice(("", "; "))
                 profit, fall = 60.0 * random.randint(-2, 2), 10.0 * random.randint(0, 9)
@@ -160,7 +162,8 @@ def _ticks(random: Random) -> list[tuple]:
     for run_id in range(99, 118):
         size = 40 if run_id == 100 else random.choice((1, 2, 3, 6, 6, 6))
         offset = 0 if run_id == 100 else random.choice((0, 0, 1, 2, 3))
-        levels = random.choice([(-400, -60, -50, 0, 0, 50, 120.5, 400, None)] * 4 + [(0, 10), (None,)])
+        varied = (-400, -60, -50, 0, 0, 50, 120.5, 400, None)
+        levels = random.choice([varied] * 4 + [(0, 10), (None,)])
         for order_no, entry in enumerate(minutes[offset : offset + size]):
             shifts = range(random.choice((-1, 0, 1, 1)), random.choice((3, 13, 13, 13, 14, 30)))
             for shift in shifts:
@@ -229,18 +232,21 @@ def _header(random: Random) -> list[list[str]]:
 def _reports(random: Random) -> list[tuple]:
     def event_row(number: int) -> list[object]:
         time = datetime(2021, 3, 14, 2, 30) + timedelta(days=40 * number)
-        result = random.choice(([], [""], ["-150.50", "900"], ["0", "900.00"], ["300", "1", "more"]))
+        result = random.choice(([], [""], ["-150.50", "900"], ["0", "900.00"], ["300", "1", "x"]))
         lots = random.choice(("0.00", "0.25", "<b>1</b>&nbsp;"))
         kind = random.choice(EVENT_TYPES)
-        return ["x", f"{time:%Y.%m.%d %H:%M}", kind, random.randint(-1, 5), lots, 100, 0, 0, *result]
+        order_no = random.randint(-1, 5)
+        return ["x", f"{time:%Y.%m.%d %H:%M}", kind, order_no, lots, 100, 0, 0, *result]
 
     def pass_row(number: int) -> str:
-        params = f"a={random.choice((1, '1.0', 2, 'auto'))}; b=3; profit=5; 本数.x=0.1; t=&quot;<&amp;>"
-        measures = "".join(f"<td>{cell}</td>" for cell in (60 * random.randint(-2, 2), 3, 0, 1, 2, 3))
+        value, profit = random.choice((1, "1.0", 2, "auto")), 60 * random.randint(-2, 2)
+        params = f"a={value}; b=3; profit=5; 本数.x=0.1; t=&quot;<&amp;>"
+        measures = "".join(f"<td>{cell}</td>" for cell in (profit, 3, 0, 1, 2, 3))
         return f'<td class=n\nTITLE="{params}">{number % 4}</td>{measures}'
 
     def page(row_of) -> bytes | str | None:
-        text = builders.report_html(map(row_of, range(random.choice((0, 9, 9, 9)))), _header(random))
+        n_rows = random.choice((0, 9, 9, 9))
+        text = builders.report_html(map(row_of, range(n_rows)), _header(random))
         damages = (
             None,
             b"",
@@ -254,7 +260,7 @@ def _reports(random: Random) -> list[tuple]:
 
     backtests = [backtest_path(*names) for names in itertools.product(STRATEGIES, SYMBOLS)]
     periods = (*PERIOD_ENDS[:2], date(2019, 1, 1))
-    sweeps = [sweep_path(*names) for names in itertools.product(STRATEGIES[:4], periods, SYMBOLS[:2])]
+    sweeps = [sweep_path(*run) for run in itertools.product(STRATEGIES[:4], periods, SYMBOLS[:2])]
     strays = [
         "old/" + backtests[0],
         backtests[0].replace(".html", " (2).html"),

@@ -158,7 +158,8 @@ def _kind_and_run(path: str) -> tuple[str, tuple | None]:
         if found := re.fullmatch(pattern, path, re.ASCII):
             strategy, symbol, day, timeframe = found.groups()
             try:
-                return kind, (strategy, symbol, timeframe, datetime.strptime(day, "%Y.%m.%d").date())
+                period_end = datetime.strptime(day, "%Y.%m.%d").date()
+                return kind, (strategy, symbol, timeframe, period_end)
             except ValueError:
                 break
     return "other", None

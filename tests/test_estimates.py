@@ -100,7 +100,8 @@ def test_risk_fraction_of_known_and_extreme_runs(spark):
         6: [100.0001, -100],
     }
     events = [row for run_id, profits in runs.items() for row in builders.closes(profits, run_id)]
-    found = sizing.optimal_risk_fraction(ledger.closings(builders.frame(spark, "order_events", events)))
+    closings = ledger.closings(builders.frame(spark, "order_events", events))
+    found = sizing.optimal_risk_fraction(closings)
     coin_growth = (math.log(1.5) + math.log(0.75)) / 2
     expected = [
         (1, 2, -100.0, 0.25, coin_growth),
@@ -121,7 +122,8 @@ def test_reshuffled_falls_match_plain_permutations(spark, data_dir):
         truth = falls(random.permuted(np.tile(runs[run_id], (4000, 1)), axis=1))
         assert median <= upper
         close.append(
-            between_quantiles(median, truth, 0.4, 0.6) and between_quantiles(upper, truth, 0.89, 0.99)
+            between_quantiles(median, truth, 0.4, 0.6)
+            and between_quantiles(upper, truth, 0.89, 0.99)
         )
     assert np.mean(close) >= 0.95
 

@@ -14,7 +14,6 @@ from pipmill.jobs.sweep import run_sweep_job
 from pipmill.jobs.validation import run_entry_validation_job, run_move_validation_job
 from pipmill.operators import ledger
 from pipmill.sinks.quarantine import open_quarantine
-from pipmill.sinks.store import ResultStore
 from pipmill.sources.set_files import swept_names
 from pipmill.sources.tables import read_table
 from tests.support import builders
@@ -54,10 +53,11 @@ def test_backtest_job_records_problems_and_a_rerun_replaces_only_its_runs(spark,
         backtest_path("B"): backtest_html([300]),
         backtest_path("Unlisted"): backtest_html([1]),
     }
-    experiments, archive = builders.frame(spark, "experiments", settings), write_files(inputs, files)
+    experiments = builders.frame(spark, "experiments", settings)
+    archive = write_files(inputs, files)
 
     store = run_backtest_job(experiments, archive, output)
-    assert store.table_names() == ["header", "runs", "settings", "source_reports", "trans", "y", "ym"]
+    assert store.table_names() == "header runs settings source_reports trans y ym".split()
     assert_rows(store.read("y").select("strategy", "pips_sum"), [("A", 0.5), ("B", 3)])
     assert_rows(
         store.read("runs").where("strategy = 'A'").select("symbol", "status"),
@@ -66,7 +66,8 @@ def test_backtest_job_records_problems_and_a_rerun_replaces_only_its_runs(spark,
     kept = store.read("source_reports").where("strategy = 'B'").first().body
     assert kept.decode() == files[backtest_path("B")]
 
-    write_files(inputs, {backtest_path("A"): "cut", backtest_path("A", "EURUSD"): backtest_html([7])})
+    reruns = {backtest_path("A"): "cut", backtest_path("A", "EURUSD"): backtest_html([7])}
+    write_files(inputs, reruns)
     store = run_backtest_job(experiments, archive, output, strategies=["A", "C"])
     trades = store.read("trans").select("strategy", "symbol", "profit")
     assert_rows(trades, [("A", "EURUSD", 7), ("B", "USDJPY", 300)])
@@ -174,7 +175,8 @@ def test_a_rerun_replaces_or_empties_its_run_and_a_rejected_one_keeps_it(spark,
 
 def test_merging_a_period_twice_renumbers_its_sweep_and_leaves_others(spark, inputs, output):
     store = upserts.open_store(spark, output)
-    names = swept_names(builders.frame(spark, "set_files", [("S.set", "a,F=1"), ("T.set", "a,F=1")]))
+    set_files = [("S.set", "a,F=1"), ("T.set", "a,F=1")]
+    names = swept_names(builders.frame(spark, "set_files", set_files))
     passes = [
         builders.sweep_pass(0, 1, "a=9", 10),
         builders.sweep_pass(1, 1, "a=5", 20),

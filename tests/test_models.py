@@ -17,7 +17,7 @@ from pipmill.queries import inputs, learned
 from pipmill.sources.set_files import swept_names
 from pipmill.sources.tables import read_table
 from tests.support import builders
-from tests.support.compare import assert_rows, connect, rows_of, select
+from tests.support.compare import assert_rows, connect, select
 
 ORDER = ["run_id", "order_no"]
 
@@ -54,7 +54,8 @@ def test_early_outcome_model(spark, sample_archive, tmp_path):
     assert len(found) == len(held_out) == scores.count() >= 500
     assert auc(found.label, found.probability) >= auc(found.label, found.early) - 0.02
     assert quality.auc == pytest.approx(auc(found.label, found.probability), abs=1e-3)
-    assert quality.mean_squared_error == pytest.approx(np.mean((found.label - found.probability) ** 2))
+    squared_error = np.mean((found.label - found.probability) ** 2)
+    assert quality.mean_squared_error == pytest.approx(squared_error)
     assert quality.mean_squared_error < np.mean((found.label - training.label.mean()) ** 2)
     assert Path(quality.model_path).is_dir()
 
@@ -69,12 +70,14 @@ def test_early_outcome_model(spark, sample_archive, tmp_path):
 def test_trade_filter_model(spark, sample_archive, tmp_path):
     trades = fetch(
         sample_archive,
-        "SELECT run_id, order_no, max(event_no) AS last, hour(arg_min(event_time, event_no)) AS hour, "
+        "SELECT run_id, order_no, max(event_no) AS last, "
+        "hour(arg_min(event_time, event_no)) AS hour, "
         "(arg_max(profit, event_no) > 0)::INTEGER AS label FROM order_events "
         "GROUP BY ALL HAVING arg_max(profit, event_no) <> 0",
     )
     training, held_out = split(trades, ["last"])
-    book, runs = inputs.trades(spark, sample_archive), read_table(spark, sample_archive, "test_runs")
+    book = inputs.trades(spark, sample_archive)
+    runs = read_table(spark, sample_archive, "test_runs")
     scores = outcomes.train_trade_filter(book, runs, str(tmp_path)).read("scores")
     found = held_out.merge(scores.toPandas(), on=[*ORDER, "label"])
     by_hour = found.hour.map(training.groupby("hour").label.mean()).fillna(0.5)
@@ -140,7 +143,8 @@ def test_path_shapes_form_six_tight_clusters(spark, sample_archive, tmp_path):
     by_sum = np.array_split(shapes[shapes.sum(axis=1).argsort()], 6)
     assert np.allclose(found.path_norm[paths.index], norms)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
-    assert ((shapes - centres[labels]) ** 2).sum() <= sum(len(g) * g.var(axis=0).sum() for g in by_sum)
+    cost_by_sum = sum(len(group) * group.var(axis=0).sum() for group in by_sum)
+    assert ((shapes - centres[labels]) ** 2).sum() <= cost_by_sum
     assert_rows(store.read("centres"), [(k, (labels == k).sum(), [*centres[k]]) for k in range(6)])
 
 
@@ -183,7 +187,7 @@ def test_regimes_recover_planted_kinds_of_month(spark, tmp_path):
     book = ledger.trades(builders.frame(spark, "order_events", events))
     store = clusters.learn_regimes(book, builders.frame(spark, "test_runs", runs), str(tmp_path))
 
-    learned_kinds = [regime for (regime,) in rows_of(store.read("months").sort("month")[["regime"]])]
+    learned_kinds = [month.regime for month in store.read("months").orderBy("month").collect()]
     assert learned_kinds == [("choppy", "falling", "rising").index(kind) for kind in kinds]
     earning = store.read("strategies").where("profit_sum > 0").select("regime", "strategy")
     assert_rows(earning, [(1, "seller"), (2, "buyer")])
