@@ -7,7 +7,8 @@ class Folder:
     """A folder addressed by a Hadoop path such as ``s3a://bucket/results`` or ``/data/results``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._path_type = self._apache.hadoop.fs.Path
         self._file_system = self._path_type(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._file_system.makeQualified(self._path_type(path))
 
@@ -20,8 +21,10 @@ class Folder:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._file_system.exists(self._path):
             return []
-        entries = self._file_system.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Fetched as one text "{path,path}", since each entry would take several calls to the JVM.
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._path))
+        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(entry[:-1] for entry in listing.split(f"{self.qualified}/")[1:])
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

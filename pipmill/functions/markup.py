@@ -30,8 +30,13 @@ def _element(tag: str, ended_by: str) -> str:
 
 def closed_tables(page: Column) -> Column:
     """The content of every table that has its closing tag, in document order."""
-    visible = F.regexp_replace(page, r"(?s)<!--.*?-->", "")
-    return F.regexp_extract_all(visible, F.lit(_element("table", "table") + r"</table\s*>"))
+
+    def visible(whole: Column) -> Column:
+        without_comments = F.regexp_replace(whole, r"(?s)<!--.*?-->", "")
+        return F.when(whole.contains("<!--"), without_comments).otherwise(whole)
+
+    pattern = _element("table", "table") + r"</table\s*>"
+    return F.regexp_extract_all(bind(page, visible), F.lit(pattern))
 
 
 def table_rows(table: Column) -> Column:
@@ -70,7 +75,11 @@ def decode_entities(text: Column) -> Column:
 
         return F.coalesce(bind(F.regexp_extract(piece, r"\A&(#?\w+);", 1), replace), piece)
 
-    return F.array_join(F.transform(F.split(text, "(?=&)"), decode_leading), "")
+    def decode_all(whole: Column) -> Column:
+        pieces = F.transform(F.split(whole, "(?=&)"), decode_leading)
+        return F.when(whole.contains("&"), F.array_join(pieces, "")).otherwise(whole)
+
+    return bind(text, decode_all)
 
 
 def _code_point(name: Column) -> Column:

@@ -1,5 +1,6 @@
 """Ways to choose parameter sets from a sweep, and tests of whether such a choice holds up."""
 
+from collections.abc import Iterable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +11,7 @@ from pipmill.keys import PARAMETER_SET, RUN, SWEEP
 from pipmill.operators import sweeps
 from pipmill.plans import scans
 from pipmill.plans.joins import lookup
-from pipmill.plans.staging import materialize
+from pipmill.plans.staging import fan_out, materialize
 
 
 def steadiest_sets(swept: DataFrame, places: int = 5, min_coverage: float = 0.5) -> DataFrame:
@@ -81,13 +82,14 @@ def walk_forward(swept: DataFrame, training_periods: int = 6) -> DataFrame:
     """For each period, the set that earned the most just before it and what it then earned in it.
 
     Each period profit is handed to its own period as a test result and to the following
-    ``training_periods`` as training, which replaces a range join.
+    ``training_periods`` as training, which replaces a range join. A set's periods are brought
+    together first, so these copies are never shuffled.
     """
     profits = materialize(sweeps.period_profits(swept))
     periods = numbered_periods(profits)
     ahead, profit = F.col("ahead"), F.col("profit")
     candidates = (
-        lookup(profits, periods, RUN)
+        fan_out(lookup(profits, periods, RUN), PARAMETER_SET)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(training_periods))))
         .where(F.col("period_no") + ahead < F.col("n_periods"))
         .groupBy(*PARAMETER_SET, (F.col("period_no") + ahead).alias("period_no"))
@@ -110,36 +112,24 @@ def overfit_share(swept: DataFrame, n_blocks: int = 6) -> DataFrame:
     Zhu (2017). The median itself is not needed: a member of a list lies below it exactly when at
     least half of the list is greater.
     """
-    profits = materialize(sweeps.period_profits(swept))
-    periods = numbered_periods(profits).where(F.col("n_periods") >= n_blocks)
-    block = F.floor(F.col("period_no") * n_blocks / F.col("n_periods"))
-    blocks = [f"block_{number}" for number in range(n_blocks)]
-    block_sums = [
-        sum_or_zero(F.when(block == number, F.col("profit"))).alias(name)
-        for number, name in enumerate(blocks)
-    ]
-    halvings = [
-        F.struct(
-            F.expr(" + ".join(training)).alias("train_profit"),
-            F.expr(" + ".join(sorted(set(blocks) - set(training)))).alias("test_profit"),
-            F.lit(number).alias("halving"),
-        )
-        for number, training in enumerate(combinations(blocks, n_blocks // 2))
-    ]
-    scores = (
-        lookup(profits, periods, RUN)
-        .groupBy(*PARAMETER_SET, "n_periods")
-        .agg(*block_sums)
-        .select(*PARAMETER_SET, "n_periods", F.inline(F.array(*halvings)))
+    sets = materialize(_block_profits(swept, n_blocks))
+    each_halving = _halvings(n_blocks)
+    winners = (
+        sets.select("*", each_halving)
+        .groupBy(*SWEEP, "halving")
+        .agg(_winner()["test_profit"].alias("test_profit"))
+        .groupBy(*SWEEP)
+        .agg(F.sort_array(F.collect_list(F.struct("halving", "test_profit"))).alias("winners"))
     )
-    winners = scores.groupBy(*SWEEP, "halving").agg(_winner()["test_profit"].alias("winner_test"))
-    margin = millionths(F.col("test_profit") - F.col("winner_test"))
+    winner_test = F.get("winners", "halving")["test_profit"]
     contests = (
-        lookup(scores, winners, [*SWEEP, "halving"])
-        .groupBy(*SWEEP, "n_periods", "halving", "winner_test")
+        lookup(sets, winners, SWEEP)
+        .select("*", each_halving)
+        .groupBy(*SWEEP, "n_periods", "halving")
         .agg(
             F.count("*").alias("n_sets"),
-            F.count_if(margin > 0).alias("n_better"),
+            F.count_if(millionths(F.col("test_profit") - winner_test) > 0).alias("n_better"),
+            F.min(winner_test).alias("winner_test"),
         )
     )
     return (
@@ -177,6 +167,35 @@ def persistence(swept: DataFrame) -> DataFrame:
     )
 
 
+def _block_profits(swept: DataFrame, n_blocks: int) -> DataFrame:
+    """Each set's profit in ``block_0``, ``block_1``, …: equal stretches of its sweep's periods."""
+    profits = materialize(sweeps.period_profits(swept))
+    periods = numbered_periods(profits).where(F.col("n_periods") >= n_blocks)
+    block = F.floor(F.col("period_no") * n_blocks / F.col("n_periods"))
+    sums = [
+        sum_or_zero(F.when(block == number, F.col("profit"))).alias(f"block_{number}")
+        for number in range(n_blocks)
+    ]
+    return lookup(profits, periods, RUN).groupBy(*PARAMETER_SET, "n_periods").agg(*sums)
+
+
+def _halvings(n_blocks: int) -> Column:
+    """Generator: ``train_profit`` and ``test_profit`` for each ``halving`` of the blocks."""
+
+    def profit_of(blocks: Iterable[int]) -> Column:
+        return F.expr(" + ".join(f"block_{number}" for number in blocks))
+
+    halvings = [
+        F.struct(
+            F.lit(number).alias("halving"),
+            profit_of(training).alias("train_profit"),
+            profit_of(b for b in range(n_blocks) if b not in training).alias("test_profit"),
+        )
+        for number, training in enumerate(combinations(range(n_blocks), n_blocks // 2))
+    ]
+    return F.inline(F.array(*halvings))
+
+
 def _winner() -> Column:
     """Aggregate: the set with the highest ``train_profit``, the lowest values winning a tie."""
     shortfall = 0 - millionths(F.col("train_profit"))

@@ -6,23 +6,29 @@ The search is exact but never compares all runs of a market:
 2. Prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008)
    pairs two leaders only if they share one of their rarer minutes. Minutes at which everybody
    enters come last in that order and do not make pairs.
-3. The shared minutes of these candidates are counted.
+3. The shared minutes of these candidates are counted, one stretch of the calendar at a time.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipmill.keys import MARKET, RUN_ID
 from pipmill.plans import scans
 from pipmill.plans.components import label_components
 from pipmill.plans.joins import lookup
-from pipmill.plans.staging import materialize
+from pipmill.plans.staging import fan_out, materialize
 
 _MINUTE = (*MARKET, "minute")
 
 # Keeps a bound such as two thirds of 3 from being rounded up past a whole number.
 _SLACK = 1e-6
 
+# The runs that enter in one minute are paired in tiles of about this many.
+_RUNS_PER_TILE = 128
+
+# Signals are compared in stretches of about three months, which bounds their arrays.
+_STRETCH_MINUTES = 2**17
+
 
 def overlapping_pairs(entered: DataFrame, runs: DataFrame, min_overlap: float = 0.5) -> DataFrame:
     """All pairs of runs whose shared entry minutes are at least ``min_overlap`` of their union."""
@@ -98,39 +104,53 @@ def _fold_copies(signals: DataFrame) -> DataFrame:
 
 
 def _similar(signals: DataFrame, min_overlap: float) -> DataFrame:
-    """The overlapping pairs ``a``, ``b`` among distinct signals.
+    """The overlapping pairs ``a``, ``b`` among distinct signals."""
+    crowds = signals.groupBy(*_MINUTE).agg(F.count("*").alias("crowd")).where("crowd > 1")
+    shared = lookup(signals, crowds, _MINUTE).withColumn("rarity", -F.col("crowd"))
+    ranked = scans.numbered(shared, RUN_ID, ["rarity", "minute"], "rank", start=1)
+    stretches = ranked.groupBy(
+        "run_id", F.floor(F.col("minute") / _STRETCH_MINUTES).alias("stretch")
+    ).agg(F.collect_list("minute").alias("minutes"))
+
+    def stretches_of(side: str) -> DataFrame:
+        return stretches.withColumnsRenamed({"run_id": side, "minutes": f"minutes_{side}"})
+
+    one_side = lookup(_candidates(ranked, min_overlap), stretches_of("a"), ["a"])
+    overlap = F.col("n_shared") / (F.col("both_sizes") - F.col("n_shared"))
+    return (
+        lookup(one_side, stretches_of("b"), ["b", "stretch"])
+        .groupBy("a", "b", "both_sizes")
+        .agg(F.sum(F.size(F.array_intersect("minutes_a", "minutes_b"))).alias("n_shared"))
+        .select("a", "b", "n_shared", overlap.alias("overlap"))
+        .where(F.col("overlap") >= min_overlap)
+    )
+
+
+def _candidates(ranked: DataFrame, min_overlap: float) -> DataFrame:
+    """The pairs of a smaller signal ``a`` and a larger ``b`` that could overlap enough.
 
     Two signals that share k minutes share one that is not among the k - 1 most common of either.
     Enough overlap implies k >= t * size for the larger signal and k >= 2t / (1 + t) * size for
     the smaller, where t is ``min_overlap``.
     """
-    popular = signals.groupBy(*_MINUTE).agg((-F.count("*")).alias("rarity")).where("rarity < -1")
-    shared = scans.numbered(
-        lookup(signals, popular, _MINUTE), RUN_ID, ["rarity", "minute"], "rank", 1
-    )
-
-    def prefix(side: str, needed_share: float) -> DataFrame:
-        kept = shared.where(F.col("rank") + _SLACK >= F.col("size") * needed_share)
-        return kept.selectExpr(*_MINUTE, f"run_id AS {side}", f"size AS size_{side}")
-
-    def minutes(side: str) -> DataFrame:
-        return shared.select(F.col("run_id").alias(side), "minute")
-
+    meeting = [*_MINUTE, "tile"]
+    n_tiles = F.ceil(F.col("crowd") / _RUNS_PER_TILE)
+
+    def rarer_minutes(side: str, needed_share: float, tile: Column) -> DataFrame:
+        kept = ranked.where(F.col("rank") + _SLACK >= F.col("size") * needed_share)
+        tiled = kept.withColumn("tile", tile)
+        return tiled.selectExpr(*meeting, f"run_id AS {side}", f"size AS size_{side}")
+
+    own_tile = F.pmod(F.xxhash64("run_id"), n_tiles)
+    every_tile = F.explode(F.sequence(F.lit(0), n_tiles - 1))
+    smaller = rarer_minutes("a", 2 * min_overlap / (1 + min_overlap), own_tile)
+    larger = rarer_minutes("b", min_overlap, every_tile)
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    candidates = (
-        prefix("a", 2 * min_overlap / (1 + min_overlap))
-        .join(prefix("b", min_overlap), list(_MINUTE))
+    pairs = (
+        fan_out(smaller, meeting)
+        .join(fan_out(larger, meeting), meeting)
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
         .where(size_a + _SLACK >= size_b * min_overlap)
         .select("a", "b", (size_a + size_b).alias("both_sizes"))
-        .distinct()
-    )
-    overlap = F.col("n_shared") / (F.col("both_sizes") - F.col("n_shared"))
-    return (
-        candidates.join(minutes("a"), "a")
-        .join(minutes("b"), ["b", "minute"])
-        .groupBy("a", "b", "both_sizes")
-        .agg(F.count("*").alias("n_shared"))
-        .select("a", "b", "n_shared", overlap.alias("overlap"))
-        .where(F.col("overlap") >= min_overlap)
     )
+    return fan_out(pairs.distinct(), ["b", "a"])

@@ -1,6 +1,6 @@
 """Wide layouts whose columns depend on the data: one per shift, or one per swept parameter."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipmill.keys import Keys
@@ -24,15 +24,18 @@ def shift_columns(matrix: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFram
     last = first + F.size("edge_ratios") - 1
     lowest, highest = matrix.agg(F.min(first), F.max(last)).first()
     shifts = range(0) if lowest is None else range(lowest, highest + 1)[:max_columns]
-    pages = F.sequence(*[F.floor((shift - shifts.start) / max_columns) for shift in (first, last)])
+
+    def page(number: Column) -> Column:
+        offset = (number * max_columns).cast("int")
+        start = F.greatest(offset + shifts.start, first)
+        ratios = F.slice("edge_ratios", start - first + 1, max_columns)
+        return F.struct(offset.alias("shift_offset"), start.alias("start"), ratios.alias("ratios"))
+
+    numbers = [F.floor((shift - shifts.start) / max_columns) for shift in (first, last)]
     return (
-        matrix.withColumn("page", F.explode(pages))
-        .withColumn("shift_offset", (F.col("page") * max_columns).cast("int"))
-        .selectExpr(
-            "*",
-            *[f"get(edge_ratios, {n} + shift_offset - first_shift) AS `{n}`" for n in shifts],
-        )
-        .drop("page", "first_shift", "edge_ratios")
+        matrix.select("*", F.inline(F.transform(F.sequence(*numbers), page)))
+        .selectExpr("*", *[f"get(ratios, {n} + shift_offset - start) AS `{n}`" for n in shifts])
+        .drop("first_shift", "edge_ratios", "start", "ratios")
     )
 
 

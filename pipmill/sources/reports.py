@@ -4,8 +4,7 @@ A report is judged as a whole, so it stays one row until it has its verdict and
 afterwards. No step from bytes to typed rows needs a shuffle or a Python worker.
 """
 
-import operator
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,10 +128,12 @@ def parse(files: DataFrame) -> DataFrame:
     two closed tables), ``no_passes``, ``bad_row`` and ``ok``. Only an accepted file has rows.
     """
     opened = _with_tables(files.withColumn("is_empty", F.zeroifnull(F.length("body")) == 0))
-    judged = evaluated_once(evaluated_once(opened, detail=_detail()), verdict=_verdict())
+    split = evaluated_once(
+        opened, header=F.get("tables", 0), detail=_detail(), n_tables=F.size("tables")
+    )
     n_rows = F.when(F.col("verdict") == "ok", F.size("detail")).otherwise(0).cast("bigint")
-    complete = judged.withColumns({"header": F.get("tables", 0), "n_rows": n_rows})
-    return complete.drop("tables", "is_empty")
+    judged = evaluated_once(split, verdict=_verdict()).withColumn("n_rows", n_rows)
+    return judged.drop("tables", "n_tables", "is_empty")
 
 
 def accepted(parsed: DataFrame, job_kind: str) -> DataFrame:
@@ -203,7 +204,7 @@ def _verdict() -> Column:
     return (
         F.when(F.col("job_kind") == "other", "not_report")
         .when(F.col("is_empty"), "empty")
-        .when(F.size("tables") < 2, "incomplete")
+        .when(F.col("n_tables") < 2, "incomplete")
         .when(is_sweep & (F.size("detail") == 0), "no_passes")
         .when(~F.forall("detail", is_good), "bad_row")
         .otherwise("ok")
@@ -219,8 +220,10 @@ def _numbers(cells: Column, layout: Layout) -> dict[str, Column]:
 
 
 def _fits(cells: Column, layout: Layout) -> Column:
-    checks = (matches(F.get(cells, index), _CELL_FORMATS[kind]) for index, kind in layout.values())
-    return reduce(operator.and_, checks)
+    """One match for all cells of a layout; null if one of them is missing."""
+    parts = [part for index, _ in layout.values() for part in (F.get(cells, index), F.lit(";"))]
+    pattern = "".join(f"{_CELL_FORMATS[kind]};" for _, kind in layout.values())
+    return matches(F.concat(*parts), pattern)
 
 
 def _has_result(cells: Column) -> Column:
