@@ -3,20 +3,38 @@
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pipmill.jobs import archive_load, backtest, export, packing, sweep, upserts, validation
 from pipmill.operators.summaries import TABLE_NAMES
 from pipmill.queries.catalog import all_queries
+from pipmill.queries.inputs import swept_names
 from pipmill.session import build_session
 from pipmill.sinks.store import ResultStore
 from pipmill.sources import set_files
 from pipmill.sources.settings import read_experiments
-from pipmill.sources.tables import read_as
+from pipmill.sources.tables import read_as, read_table
+from pipmill.streaming import aggregates, ingest, revisions
+from pipmill.streaming.runner import StreamOptions, read_stream
 
 Arguments = argparse.Namespace
 
+# For each live table: what arrives, what maintains it, and how to read its static input.
+_LIVE_TABLES = {
+    "reports": ("report_files", ingest.maintain_reports, None),
+    "trades": ("order_events", aggregates.maintain_trades, None),
+    "activity": (
+        "order_events",
+        aggregates.maintain_monthly_activity,
+        partial(read_table, name="test_runs"),
+    ),
+    "alerts": ("order_events", revisions.maintain_drawdown_alerts, None),
+    "sets": ("sweep_passes", aggregates.maintain_set_statistics, swept_names),
+    "ratios": ("tracker_ticks", revisions.maintain_edge_ratios, None),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand named in ``argv``."""
@@ -84,6 +102,16 @@ def _pack(spark: SparkSession, args: Arguments) -> None:
     packing.pack_reports(spark, args.archive, args.output)
 
 
+def _watch(spark: SparkSession, args: Arguments) -> None:
+    """Keep a live table current from the Parquet files that arrive in a landing folder."""
+    table, maintain, read_static = _LIVE_TABLES[args.live]
+    if read_static and not args.tables:
+        raise SystemExit(f"The live table {args.live} needs --tables.")
+    static = [read_static(spark, args.tables)] if read_static else []
+    rows = read_stream(spark, args.landing, table, args.files_per_batch)
+    maintain(rows, *static, args.output, options=StreamOptions(args.interval)).awaitTermination()
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Answer a ready-made query from an archive's tables."""
     _deliver(all_queries()[args.name](spark, args.data), args)
@@ -134,7 +162,12 @@ def _parser() -> argparse.ArgumentParser:
         "--stop-after": {"type": int, "help": "stop after this many portions"},
         "--where": {"help": "SQL condition on the rows"},
         "--save": {"help": "write all rows to this new Parquet folder instead of printing some"},
-        "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "%(choices)s"},
+        "--landing": _required("folder in which Parquet files arrive"),
+        "--tables": {"help": "folder with test_runs or set_files, for activity and sets"},
+        "--interval": {"help": "such as '1 minute' (default: catch up, then stop)"},
+        "--files-per-batch": {"type": int, "help": "most files to take in one batch"},
+        "live": {"choices": list(_LIVE_TABLES)},
+        "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of those below"},
         "table": {"help": "name of the stored table"},
     }
     commands = {
@@ -151,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
         "merge-ticks": (_merge_ticks, "--logs --output"),
         "export": (_export, "--events --output"),
         "pack": (_pack, "--archive --output"),
+        "watch": (_watch, "live --landing --output --tables --interval --files-per-batch"),
         "query": (_query, "name --data --where --save"),
         "show": (_show, "table --output --where --save"),
     }
@@ -161,4 +195,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in accepted.split():
             command.add_argument(option, **options[option])
+    purposes = [f"  {name}\n      {query.__doc__}" for name, query in all_queries().items()]
+    subcommands.choices["query"].epilog = "\n".join(["queries:", *purposes])
+    subcommands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     return parser

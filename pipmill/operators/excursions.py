@@ -1,7 +1,8 @@
 """The best and worst open profit of each order so far: its MFE and MAE. Neither is clamped at 0.
 
-Ticks are reduced to one row per order and shift before any window sees them. However often an
-order's ticks repeat, its window is no longer than the number of bars that it was held.
+Ticks are reduced to one step per order and shift before any window sees them, so repeats never
+make a group large. If the shifts show that no order is held longer than one chunk, each order gets
+a plain window. Otherwise orders are cut into chunks like any other group of unknown size.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +12,7 @@ from pipmill.keys import RUN_ID, Keys
 from pipmill.operators.cohorts import shift_ranges
 from pipmill.plans import scans
 from pipmill.plans.joins import lookup
+from pipmill.session import chunk_rows
 
 # The number of bars after entry at which runs are compared by a single ratio.
 STANDARD_HORIZON = 10
@@ -25,14 +27,16 @@ def step_values(ticks: DataFrame, run: Keys = RUN_ID) -> DataFrame:
 def excursions(ticks: DataFrame, run: Keys = RUN_ID) -> DataFrame:
     """``mfe`` and ``mae`` at every shift at which an order has a tick; null before any profit."""
     order = [*run, "order_no"]
-    so_far = scans.so_far(order, ["shift"])
-    steps = ticks.groupBy(*order, "shift").agg(F.max("pl").alias("high"), F.min("pl").alias("low"))
-    return steps.select(
-        *order,
-        "shift",
-        F.max("high").over(so_far).alias("mfe"),
-        F.min("low").over(so_far).alias("mae"),
-    )
+    return _in_chunks(ticks, order) if _has_long_paths(ticks) else _in_one_window(ticks, order)
+
+
+def excursions_with_entries(ticks: DataFrame, entered: DataFrame, run: Keys = RUN_ID) -> DataFrame:
+    """``excursions`` with the columns of ``entered``, which has one row per order."""
+    order = [*run, "order_no"]
+    if _has_long_paths(ticks):
+        return lookup(_in_chunks(ticks, order), entered, order)
+    # The window has already partitioned the steps by order, so this join does not move them.
+    return _in_one_window(ticks, order).join(entered, order)
 
 
 def excursions_at(ticks: DataFrame, horizon: int, run: Keys = RUN_ID) -> DataFrame:
@@ -46,27 +50,49 @@ def excursions_at(ticks: DataFrame, horizon: int, run: Keys = RUN_ID) -> DataFra
 
 
 def horizon_grid(ticks: DataFrame, entered: DataFrame, run: Keys = RUN_ID) -> DataFrame:
-    """Every order at every shift of its run's range, with excursions only where it has a tick.
-
-    Each observed step emits the empty rows that follow it, so the dense grid is never shuffled.
-    """
+    """Every order at every shift of its run's range, with excursions only where it has a tick."""
     order = [*run, "order_no"]
+    ranged = lookup(entered, shift_ranges(ticks, run), run)
+    if _has_long_paths(ticks):
+        cells = ranged.withColumn("shift", F.explode(F.sequence("min_shift", "max_shift")))
+        grid = cells.join(_in_chunks(ticks, order), [*order, "shift"], "left")
+    else:
+        grid = _with_blank_steps(_in_one_window(ticks, order), ranged, order)
+    return grid.select(*order, "shift", "entry_year", "entry_hour", "mfe", "mae")
+
+
+def _has_long_paths(ticks: DataFrame) -> bool:
+    """For ordinary ticks in Parquet, the files' statistics answer this without reading a row."""
+    limit = chunk_rows(ticks.sparkSession)
+    return ticks.where(~F.col("shift").between(-limit, limit)).count() > 0
+
+
+def _steps(ticks: DataFrame, order: Keys) -> DataFrame:
+    return ticks.groupBy(*order, "shift").agg(F.max("pl").alias("mfe"), F.min("pl").alias("mae"))
+
+
+def _in_one_window(ticks: DataFrame, order: Keys) -> DataFrame:
+    so_far = scans.so_far(order, ["shift"])
+    extremes = {"mfe": F.max("mfe").over(so_far), "mae": F.min("mae").over(so_far)}
+    return _steps(ticks, order).withColumns(extremes)
+
+
+def _in_chunks(ticks: DataFrame, order: Keys) -> DataFrame:
+    extremes = {"mfe": scans.highest(F.col("mfe")), "mae": scans.lowest(F.col("mae"))}
+    return scans.scan_serial(_steps(ticks, order), order, "shift", **extremes)
+
+
+def _with_blank_steps(paths: DataFrame, ranged: DataFrame, order: Keys) -> DataFrame:
+    """Let each step emit the blank rows around it, so that the dense grid is never shuffled."""
     path = Window.partitionBy(*order).orderBy("shift")
-    steps = excursions(ticks, run).withColumns(
-        {"previous": F.lag("shift").over(path), "following": F.lead("shift").over(path)}
-    )
+    neighbours = {"previous": F.lag("shift").over(path), "following": F.lead("shift").over(path)}
     first = F.when(F.col("previous").isNull(), F.col("min_shift")).otherwise(F.col("shift"))
     last = F.coalesce(F.col("following") - 1, "max_shift")
     is_observed = F.col("horizon") == F.col("shift")
     return (
-        steps.join(lookup(entered, shift_ranges(ticks, run), run), order)
+        paths.withColumns(neighbours)
+        .join(ranged, list(order))
         .withColumn("horizon", F.explode(F.sequence(first, last)))
-        .select(
-            *order,
-            F.col("horizon").alias("shift"),
-            "entry_year",
-            "entry_hour",
-            F.when(is_observed, F.col("mfe")).alias("mfe"),
-            F.when(is_observed, F.col("mae")).alias("mae"),
-        )
+        .withColumns({name: F.when(is_observed, F.col(name)) for name in ("mfe", "mae")})
+        .withColumn("shift", F.col("horizon"))
     )

@@ -50,6 +50,17 @@ def highest(value: Column, *, inclusive: bool = True) -> Running:
     )
 
 
+def lowest(value: Column) -> Running:
+    """The least ``value`` up to and including the row."""
+    return Running(
+        value,
+        fold=F.min,
+        summarize=lambda position: F.min(value),
+        merge=F.least,
+        inclusive=True,
+    )
+
+
 def latest(value: Column, *, inclusive: bool = True) -> Running:
     """The last non-null ``value`` so far; of the earlier rows alone unless ``inclusive``."""
     return Running(

@@ -32,7 +32,7 @@ def build_session(
 
 
 def chunk_rows(spark: SparkSession) -> int:
-    """How many rows of one run an ordered computation handles in one piece."""
+    """How many rows of one run or order an ordered computation handles in one piece."""
     return int(spark.conf.get(CHUNK_ROWS, "16384"))
 
 

@@ -9,7 +9,7 @@ from pipmill.operators import cohorts, edge, moves, signals
 from pipmill.queries import entries
 from pipmill.sinks.sheets import shift_columns
 from tests.support import builders
-from tests.support.compare import assert_rows, select
+from tests.support.compare import assert_matches_sql, assert_rows, select
 
 # Order 2 ends early. Order 3 has no tick at shift 1 and two at shift 2.
 TICKS = [
@@ -63,6 +63,11 @@ def test_a_matrix_too_wide_for_its_columns_continues_on_further_rows(matrix):
     assert_rows(wide.select("shift_offset", "1", "2"), [(0, None, 3), (2, 5, None)])
 
 
+@pytest.mark.parametrize("query", [entries.horizon_grid, entries.edge_ratio_hour])
+def test_odd_paths_that_each_fit_into_one_window(spark, odd_archive, query):
+    assert_matches_sql(query(spark, odd_archive), odd_archive, query.__name__)
+
+
 def test_move_distribution(ticks):
     expected = [
         (1, 1, 2, 0, 8**0.5, -2, -1, 0, 1, 2),

@@ -43,6 +43,7 @@ def test_running_values_equal_those_of_one_window(spark, as_if_huge, values, by_
     columns = {
         "total": scans.total(F.zeroifnull(x)),
         "best": scans.highest(x),
+        "worst": scans.lowest(x),
         "earlier_best": scans.highest(x, inclusive=False),
         "last": scans.latest(x),
         "previous": scans.latest(x, inclusive=False),
@@ -57,6 +58,7 @@ def test_running_values_equal_those_of_one_window(spark, as_if_huge, values, by_
         "*",
         F.sum(F.zeroifnull(x)).over(so_far),
         F.max(x).over(so_far),
+        F.min(x).over(so_far),
         F.max(x).over(before),
         F.last(x, True).over(so_far),
         F.last(x, True).over(before),

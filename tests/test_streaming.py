@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pipmill import cli
 from pipmill.sinks.store import ResultStore
 from pipmill.streaming import aggregates, ingest, revisions
 from pipmill.streaming.runner import StreamOptions, read_stream
@@ -106,3 +107,14 @@ def test_loose_reports_are_picked_up_from_a_watched_folder(spark, tmp_path):
     inventory = ingest.file_inventory(ingest.report_store(spark, output))
     expected = [(backtest_path("朝凪 1"), 10), (backtest_path("B"), 20)]
     assert_rows(inventory.select("file_path", "profit_sum"), expected)
+
+
+def test_command_line_catches_up_batch_by_batch(spark, odd_archive, tmp_path):
+    landing, output = str(tmp_path / "landing"), str(tmp_path / "output")
+    events = builders.frame(spark, "order_events", builders.closes([5, -2]) * 2)
+    events.repartition(2).write.parquet(landing)
+    folders = ["--landing", landing, "--output", output, "--tables", odd_archive]
+    cli.main(["watch", "activity", *folders, "--files-per-batch", "1"])
+    store = aggregates.activity_store(spark, output)
+    assert len(store.live_batches()) == 2
+    assert_rows(store.read("months"), [("Plain", "2021-01", 2, 0, 0, 0, 1, 1, 3)])
