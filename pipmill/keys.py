@@ -4,6 +4,9 @@ from collections.abc import Sequence
 
 Keys = Sequence[str]
 
+# The names of some strategies, or None for all.
+Strategies = Sequence[str] | None
+
 # What is traded, on which bars.
 MARKET = ("symbol", "timeframe")
 

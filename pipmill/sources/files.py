@@ -4,31 +4,58 @@ Files come either loose, in a folder tree, or packed into a Parquet table with o
 delivered version of a path. A location that ends in ``.parquet`` is such a table.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipmill.folders import Folder
+from pipmill.keys import Strategies
 from pipmill.plans.staging import spread
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def is_packed(location: str) -> bool:
     """Whether a location names a Parquet table instead of a tree of loose files."""
     return location.rstrip("/").endswith(".parquet")
 
 
-def tree_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that descends into all folders and takes no columns from their names."""
-    return spark.read.option("recursiveFileLookup", "true")
+def scan_tree(
+    spark: SparkSession, folder: str, subfolders: Iterable[str] | None = None, lines: bool = False
+) -> DataFrame:
+    """All files under ``folder``, as whole binary files or as ``lines``.
+
+    If ``subfolders`` are named, no others are listed.
+    """
+    roots = [folder]
+    if subfolders is not None:
+        present = set(Folder(spark, folder).names()).intersection(subfolders)
+        roots = [f"{folder}/{name}" for name in sorted(present)]
+    literal_roots = [re.sub(r"[][{}*?\\]", r"\\\g<0>", root) for root in roots]
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if lines:
+        return reader.schema("value string").text(literal_roots, lineSep="\n")
+    return reader.load(literal_roots, "binaryFile", BINARY_FILE_SCHEMA)
+
+
+def unquoted(uri: Column) -> Column:
+    """Decode a name from Spark's file metadata, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def path_within(spark: SparkSession, folder: str) -> Column:
     """The path of the file that a row was read from, relative to ``folder``."""
-    # The metadata holds a URI, in which a plus sign stands for itself and not for a space.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    one_slash = F.regexp_replace(path, r"\A(\w+:)///", "$1/")
+    one_slash = F.regexp_replace(unquoted(F.col("_metadata.file_path")), r"\A(\w+:)///", "$1/")
     return F.substr(one_slash, F.lit(len(Folder(spark, folder).qualified) + 2))
 
 
+def of_strategies(rows: DataFrame, strategies: Strategies) -> DataFrame:
+    """The rows of the chosen strategies."""
+    return rows if strategies is None else rows.where(F.col("strategy").isin(list(strategies)))
+
+
 def version() -> Column:
     """What orders the versions of one path: the modification time, then the file id."""
     return F.struct("modified_at", "file_id")

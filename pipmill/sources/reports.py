@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pipmill.functions import markup
 from pipmill.functions.text import matches, or_null
 from pipmill.functions.times import printed_date, printed_time
-from pipmill.keys import RUN, Keys
+from pipmill.keys import RUN, Keys, Strategies
 from pipmill.plans.staging import evaluated_once
 from pipmill.session import scoped_settings
-from pipmill.sources.files import current_versions, is_packed, path_within, tree_reader
+from pipmill.sources.files import current_versions, is_packed, of_strategies, path_within, scan_tree
 from pipmill.sources.tables import read_as
 
 # BKT_<strategy>/RESULT-<symbol>-<date>-<timeframe>.html for a backtest, and
@@ -57,15 +57,19 @@ _LENIENT_DECODING = {
 Layout = dict[str, tuple[int, str]]
 
 
-def read_reports(spark: SparkSession, location: str, charset: str | None = None) -> DataFrame:
+def read_reports(
+    spark: SparkSession, location: str, strategies: Strategies = None, charset: str | None = None
+) -> DataFrame:
     """The current version of every file of a report archive, with its kind and run keys.
 
     ``charset`` applies to loose files; by default each is read in the one that it declares.
     """
     if is_packed(location):
-        return with_run_keys(current_versions(read_as(spark, location, "report_files")))
-    loose = tree_reader(spark).format("binaryFile").load(location)
-    return with_run_keys(as_deliveries(loose, location, charset))
+        files = current_versions(read_as(spark, location, "report_files"))
+    else:
+        folders = strategies and [kind + name for kind in ("BKT_", "OPT_") for name in strategies]
+        files = as_deliveries(scan_tree(spark, location, folders), location, charset)
+    return of_strategies(with_run_keys(files), strategies)
 
 
 def as_deliveries(loose: DataFrame, folder: str, charset: str | None = None) -> DataFrame:

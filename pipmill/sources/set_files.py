@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipmill.functions.text import SPACE
-from pipmill.sources.files import is_packed
+from pipmill.sources.files import is_packed, unquoted
 from pipmill.sources.tables import read_as
 
 SUFFIX = ".set"
@@ -18,7 +18,7 @@ def read_set_files(spark: SparkSession, location: str) -> DataFrame:
     if is_packed(location):
         return read_as(spark, location, "set_files")
     loose = spark.read.text(location, wholetext=True, pathGlobFilter=f"*{SUFFIX}")
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = unquoted(F.col("_metadata.file_name"))
     return loose.select(name.alias("file_name"), F.col("value").alias("body"))
 
 

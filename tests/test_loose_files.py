@@ -44,6 +44,17 @@ def test_tracker_logs_keep_their_line_order_across_splits(spark, odd_archive, un
         assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("chosen", [["*", "Absent"], ["Absent"], []])
+def test_only_the_folders_of_chosen_strategies_are_read(spark, tmp_path, chosen):
+    files = {backtest_path(name): "x" for name in ("*", "B")}
+    files |= {builders.log_path(name): "1,1,1,1" for name in ("*", "B")}
+    folder, expected = write_files(tmp_path / "[1]", files), [("*",)] * chosen.count("*")
+    found = reports.read_reports(spark, folder, chosen)
+    assert len(found.inputFiles()) == len(expected)
+    assert_rows(found.select("strategy"), expected)
+    assert_rows(tracker_logs.read_logs(spark, folder, chosen).select("strategy"), expected)
+
+
 def test_parameter_files(spark, odd_archive, tmp_path):
     bodies = {f["file_name"]: f["body"] or "" for f in builders.load(odd_archive, "set_files")}
     locations = write_files(tmp_path, bodies), table_path(odd_archive, "set_files")
