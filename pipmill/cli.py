@@ -102,6 +102,11 @@ def _pack(spark: SparkSession, args: Arguments) -> None:
     packing.pack_reports(spark, args.archive, args.output)
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite an output's current rows as one batch, after many reruns or merges."""
+    ResultStore.open(spark, args.output).compact()
+
+
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Keep a live table current from the Parquet files that arrive in a landing folder."""
     table, maintain, read_static = _LIVE_TABLES[args.live]
@@ -184,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
         "merge-ticks": (_merge_ticks, "--logs --output"),
         "export": (_export, "--events --output"),
         "pack": (_pack, "--archive --output"),
+        "compact": (_compact, "--output"),
         "watch": (_watch, "live --landing --output --tables --interval --files-per-batch"),
         "query": (_query, "name --data --where --save"),
         "show": (_show, "table --output --where --save"),

@@ -118,6 +118,8 @@ def _summarize(passes: DataFrame, swept_names: DataFrame) -> DataFrame:
 
 
 def _seed(store: ResultStore, runs: DataFrame, tables: Tables) -> None:
+    if store.table_names():
+        raise FileExistsError(f"{store.root} has been started already")
     origins = runs.select(*RUN).distinct().withColumn("origin", F.lit("kept"))
     store.overwrite({**tables, "runs": origins})
 

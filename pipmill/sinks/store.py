@@ -115,18 +115,17 @@ class ResultStore:
     def _commit(
         self, tables: Tables, key_table: str | None = None, is_snapshot: bool = False
     ) -> None:
-        live = self.live_batches()
-        number = int(live[-1].split("-")[0]) + 1 if live else 0
+        layout = {name: getattr(self, name) for name in ("keys", "file_format", "partition_by")}
+        live = self._live_commits()
+        if live and live[-1]["layout"] != layout:
+            raise ValueError(f"{self.root} holds another kind of results: {live[-1]['layout']}")
+        number = int(live[-1]["batch"].split("-")[0]) + 1 if live else 0
         batch = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         writes = [partial(self._write, name, rows, batch) for name, rows in tables.items()]
         concurrently(self.spark, *writes)
         commit = {
             "batch": batch,
-            "layout": {
-                "keys": self.keys,
-                "file_format": self.file_format,
-                "partition_by": self.partition_by,
-            },
+            "layout": layout,
             "is_snapshot": is_snapshot,
             "key_table": key_table,
             "tables": {name: rows.schema.jsonValue() for name, rows in tables.items()},

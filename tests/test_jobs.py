@@ -189,6 +189,8 @@ def test_merging_a_period_twice_renumbers_its_sweep_and_leaves_others(spark, inp
     summary = store.read("summary").select("strategy", "idx", "param_values", "profit_sum")
     assert_rows(summary, [("S", 0, [1], 1), ("S", 1, [5], 22), ("T", 0, [5], 30)])
     assert store.read("passes").count() == 4
+    with pytest.raises(FileExistsError):
+        upserts.seed_passes(store, builders.frame(spark, "sweep_passes", passes), names)
 
 
 def test_merging_logs_twice_keeps_repeated_ticks_as_they_are(spark, inputs, output):

@@ -73,6 +73,11 @@ def test_csv_keeps_nulls_times_and_awkward_texts(spark, tmp_path):
     assert_rows(ResultStore.open(spark, store.root).read("t"), data)
 
 
+def test_results_with_other_keys_cannot_be_mixed_in(spark, store, rows):
+    with pytest.raises(ValueError, match="another kind"):
+        ResultStore(spark, store.root, ["sweep"]).upsert("detail", rows(("a", 1, 12)))
+
+
 def test_unknown_stores_tables_and_formats_are_refused(spark, store, tmp_path):
     with pytest.raises(FileNotFoundError):
         ResultStore.open(spark, str(tmp_path / "nothing"))
