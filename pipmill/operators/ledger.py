@@ -95,19 +95,25 @@ def close_leg() -> list[Column]:
     ]
 
 
+def modify_counts(events: DataFrame, run: Keys = RUN_ID) -> DataFrame:
+    """``n_modify`` of each order that was ever changed."""
+    changes = events.where(F.col("event_type") == "modify")
+    return changes.groupBy(*run, "order_no").agg(F.count_distinct("event_no").alias("n_modify"))
+
+
 def trades(events: DataFrame, run: Keys = RUN_ID) -> DataFrame:
     """One row per order with both legs, its number of changes and its ``fill_time``, if any.
 
-    ``is_long`` and ``filled`` are aggregated as flags instead of being read from the types.
-    Queries that drop the two text columns then get Spark's hash aggregation.
+    ``is_long`` and ``filled`` are aggregated as flags instead of being read from the types, so
+    queries that drop the two text columns get Spark's hash aggregation. Changes are counted apart
+    from the legs, which would otherwise ride along through the extra shuffle of a distinct count.
+    Spark leaves that join out when ``n_modify`` is not used.
     """
-    change = F.when(F.col("event_type") == "modify", F.col("event_no"))
-    return events.groupBy(*run, "order_no").agg(
-        *open_leg(),
-        *close_leg(),
-        F.count_distinct(change).alias("n_modify"),
-        at_first_event("event_time", is_fill()).alias("fill_time"),
-    )
+    order = [*run, "order_no"]
+    fill_time = at_first_event("event_time", is_fill()).alias("fill_time")
+    legs = events.groupBy(*order).agg(*open_leg(), *close_leg(), fill_time)
+    counted = legs.join(modify_counts(events, run), order, "left")
+    return counted.withColumn("n_modify", F.zeroifnull("n_modify"))
 
 
 def closings(events: DataFrame, run: Keys = RUN_ID) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from pipmill import cli
@@ -211,6 +212,9 @@ def test_exported_runs_come_back_exactly_and_in_key_order(spark, odd_archive, ou
         assert rows_of(export.fetch_run(spark, output, "trans", 1, file_format)) == expected
         replaced = export.fetch_run(spark, output, "wd", -2, file_format)
         assert_rows(replaced.select("open_weekday", "n_orders"), [("1:月", 1)])
+    for path in Path(output, "csv", "trans").rglob("*.csv"):
+        keys = pd.read_csv(path)[["run_id", "order_no"]].values.tolist()
+        assert keys == sorted(keys)
 
 
 def test_command_line_runs_a_job_with_its_own_dates_and_shows_it(spark, inputs, output, capsys):

@@ -158,7 +158,7 @@ def test_a_report_is_decoded_and_split_only_once(spark, small_archive, plan_of):
 
 def test_scans_read_only_what_a_query_needs(spark, small_archive, plan_of):
     monthly = plan_of(backtests.summary_by_month(spark, small_archive), "formatted")
-    assert "stop_loss" not in monthly and "SortAggregate" not in monthly
+    assert not any(word in monthly for word in ("stop_loss", "SortAggregate", "Join"))
     rollup = plan_of(backtests.archive_rollup(spark, small_archive), "formatted")
     assert "PushedFilters: [IsNotNull(profit)" in rollup
     assert "body" not in plan_of(archive.report_run_keys(spark, small_archive), "formatted")
