@@ -1,8 +1,7 @@
 """The best and worst open profit of each order so far: its MFE and MAE. Neither is clamped at 0.
 
-Ticks are reduced to one step per order and shift before any window sees them, so repeats never
-make a group large. If the shifts show that no order is held longer than one chunk, each order gets
-a plain window. Otherwise orders are cut into chunks like any other group of unknown size.
+Orders are measured first. Ordinary ones need a single shuffle and one window. An order with very
+many ticks is reduced to one step per shift before it is shuffled, and then scanned in chunks.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +11,7 @@ from pipmill.keys import RUN_ID, Keys
 from pipmill.operators.cohorts import shift_ranges
 from pipmill.plans import scans
 from pipmill.plans.joins import lookup
-from pipmill.session import chunk_rows
+from pipmill.plans.sizes import by_group_size
 
 # The number of bars after entry at which runs are compared by a single ratio.
 STANDARD_HORIZON = 10
@@ -27,16 +26,24 @@ def step_values(ticks: DataFrame, run: Keys = RUN_ID) -> DataFrame:
 def excursions(ticks: DataFrame, run: Keys = RUN_ID) -> DataFrame:
     """``mfe`` and ``mae`` at every shift at which an order has a tick; null before any profit."""
     order = [*run, "order_no"]
-    return _in_chunks(ticks, order) if _has_long_paths(ticks) else _in_one_window(ticks, order)
+    return by_group_size(
+        ticks,
+        order,
+        ordinary=lambda rows: _in_one_window(rows, order),
+        oversized=lambda rows: _in_chunks(rows, order),
+    )
 
 
 def excursions_with_entries(ticks: DataFrame, entered: DataFrame, run: Keys = RUN_ID) -> DataFrame:
     """``excursions`` with the columns of ``entered``, which has one row per order."""
     order = [*run, "order_no"]
-    if _has_long_paths(ticks):
-        return lookup(_in_chunks(ticks, order), entered, order)
-    # The window has already partitioned the steps by order, so this join does not move them.
-    return _in_one_window(ticks, order).join(entered, order)
+    return by_group_size(
+        ticks,
+        order,
+        # The window has already partitioned the steps by order, so this join does not move them.
+        ordinary=lambda rows: _in_one_window(rows, order).join(entered, order, "left"),
+        oversized=lambda rows: lookup(_in_chunks(rows, order), entered, order),
+    )
 
 
 def excursions_at(ticks: DataFrame, horizon: int, run: Keys = RUN_ID) -> DataFrame:
@@ -53,33 +60,38 @@ def horizon_grid(ticks: DataFrame, entered: DataFrame, run: Keys = RUN_ID) -> Da
     """Every order at every shift of its run's range, with excursions only where it has a tick."""
     order = [*run, "order_no"]
     ranged = lookup(entered, shift_ranges(ticks, run), run)
-    if _has_long_paths(ticks):
-        cells = ranged.withColumn("shift", F.explode(F.sequence("min_shift", "max_shift")))
-        grid = cells.join(_in_chunks(ticks, order), [*order, "shift"], "left")
-    else:
-        grid = _with_blank_steps(_in_one_window(ticks, order), ranged, order)
-    return grid.select(*order, "shift", "entry_year", "entry_hour", "mfe", "mae")
+    columns = [*order, "shift", "entry_year", "entry_hour", "mfe", "mae"]
 
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return _with_blank_steps(_in_one_window(rows, order), ranged, order).select(*columns)
 
-def _has_long_paths(ticks: DataFrame) -> bool:
-    """For ordinary ticks in Parquet, the files' statistics answer this without reading a row."""
-    limit = chunk_rows(ticks.sparkSession)
-    return ticks.where(~F.col("shift").between(-limit, limit)).count() > 0
+    def oversized(rows: DataFrame) -> DataFrame:
+        cells = ranged.join(rows.select(*order).distinct(), order, "left_semi").withColumn(
+            "shift", F.explode(F.sequence("min_shift", "max_shift"))
+        )
+        return cells.join(_in_chunks(rows, order), [*order, "shift"], "left").select(*columns)
 
-
-def _steps(ticks: DataFrame, order: Keys) -> DataFrame:
-    return ticks.groupBy(*order, "shift").agg(F.max("pl").alias("mfe"), F.min("pl").alias("mae"))
+    return by_group_size(ticks, order, ordinary, oversized)
 
 
 def _in_one_window(ticks: DataFrame, order: Keys) -> DataFrame:
+    """The last tick at each shift has seen all the others there, whatever their order."""
     so_far = scans.so_far(order, ["shift"])
-    extremes = {"mfe": F.max("mfe").over(so_far), "mae": F.min("mae").over(so_far)}
-    return _steps(ticks, order).withColumns(extremes)
+    following = F.lead("shift").over(Window.partitionBy(*order).orderBy("shift"))
+    running = ticks.select(
+        *order,
+        "shift",
+        F.max("pl").over(so_far).alias("mfe"),
+        F.min("pl").over(so_far).alias("mae"),
+        following.eqNullSafe(F.col("shift")).alias("is_repeated"),
+    )
+    return running.where(~F.col("is_repeated")).drop("is_repeated")
 
 
 def _in_chunks(ticks: DataFrame, order: Keys) -> DataFrame:
+    steps = ticks.groupBy(*order, "shift").agg(F.max("pl").alias("mfe"), F.min("pl").alias("mae"))
     extremes = {"mfe": scans.highest(F.col("mfe")), "mae": scans.lowest(F.col("mae"))}
-    return scans.scan_serial(_steps(ticks, order), order, "shift", **extremes)
+    return scans.scan_serial(steps, order, "shift", **extremes)
 
 
 def _with_blank_steps(paths: DataFrame, ranged: DataFrame, order: Keys) -> DataFrame:

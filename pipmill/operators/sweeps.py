@@ -13,7 +13,8 @@ from pipmill.functions.text import bind, finite_number, finite_numbers
 from pipmill.keys import PARAMETER_SET, RUN, SWEEP, Keys
 from pipmill.plans import scans
 from pipmill.plans.joins import lookup
-from pipmill.plans.quantiles import aggregate_with_quantiles, largest_group
+from pipmill.plans.quantiles import aggregate_with_quantiles
+from pipmill.plans.sizes import largest_group
 from pipmill.plans.staging import evaluated_once, materialize
 
 PASS_KEY = (*RUN, "pass_no")

@@ -37,7 +37,7 @@ def chunk_rows(spark: SparkSession) -> int:
 
 
 def group_rows(spark: SparkSession) -> int:
-    """The largest group whose values may be sorted in the memory of one task."""
+    """The largest group that may be sorted as a whole within one task."""
     return int(spark.conf.get(GROUP_ROWS, "100000"))
 
 
