@@ -2,6 +2,7 @@
 
 Orders are measured first. Ordinary ones need a single shuffle and one window. An order with very
 many ticks is reduced to one step per shift before it is shuffled, and then scanned in chunks.
+Steps are always the left side of an outer join, which Spark never broadcasts.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -35,7 +36,7 @@ def excursions(ticks: DataFrame, run: Keys = RUN_ID) -> DataFrame:
 
 
 def excursions_with_entries(ticks: DataFrame, entered: DataFrame, run: Keys = RUN_ID) -> DataFrame:
-    """``excursions`` with the columns of ``entered``, which has one row per order."""
+    """``excursions`` with the columns of ``entered``, the materialized entries of these ticks."""
     order = [*run, "order_no"]
     return by_group_size(
         ticks,
@@ -43,6 +44,7 @@ def excursions_with_entries(ticks: DataFrame, entered: DataFrame, run: Keys = RU
         # The window has already partitioned the steps by order, so this join does not move them.
         ordinary=lambda rows: _in_one_window(rows, order).join(entered, order, "left"),
         oversized=lambda rows: lookup(_in_chunks(rows, order), entered, order),
+        size_bound=_most_ticks(entered),
     )
 
 
@@ -71,7 +73,11 @@ def horizon_grid(ticks: DataFrame, entered: DataFrame, run: Keys = RUN_ID) -> Da
         )
         return cells.join(_in_chunks(rows, order), [*order, "shift"], "left").select(*columns)
 
-    return by_group_size(ticks, order, ordinary, oversized)
+    return by_group_size(ticks, order, ordinary, oversized, _most_ticks(entered))
+
+
+def _most_ticks(entered: DataFrame) -> int:
+    return entered.agg(F.max("n_rows")).first()[0] or 0
 
 
 def _in_one_window(ticks: DataFrame, order: Keys) -> DataFrame:
@@ -103,7 +109,7 @@ def _with_blank_steps(paths: DataFrame, ranged: DataFrame, order: Keys) -> DataF
     is_observed = F.col("horizon") == F.col("shift")
     return (
         paths.withColumns(neighbours)
-        .join(ranged, list(order))
+        .join(ranged, list(order), "left")
         .withColumn("horizon", F.explode(F.sequence(first, last)))
         .withColumns({name: F.when(is_observed, F.col(name)) for name in ("mfe", "mae")})
         .withColumn("shift", F.col("horizon"))

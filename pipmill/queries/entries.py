@@ -24,8 +24,9 @@ def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ticks_and_entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The ticks with their entries, materialized for operators that read these several times."""
     ticks = _ticks(spark, data_dir)
-    return ticks, cohorts.entries(ticks)
+    return ticks, materialize(cohorts.entries(ticks))
 
 
 def order_entries(spark: SparkSession, data_dir: str, zone: str = "Asia/Tokyo") -> DataFrame:
@@ -35,7 +36,8 @@ def order_entries(spark: SparkSession, data_dir: str, zone: str = "Asia/Tokyo")
 
 def cohort_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's entry years, entry hours and range of shifts."""
-    return cohorts.cohort_domain(*_ticks_and_entries(spark, data_dir))
+    ticks = _ticks(spark, data_dir)
+    return cohorts.cohort_domain(ticks, cohorts.entries(ticks))
 
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,8 @@ def cohort_ticks(
     spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("Y2021", "H09")
 ) -> DataFrame:
     """The whole paths of the orders entered in the named years and hours."""
-    return cohorts.cohort_ticks(*_ticks_and_entries(spark, data_dir), names)
+    ticks = _ticks(spark, data_dir)
+    return cohorts.cohort_ticks(ticks, cohorts.entries(ticks), names)
 
 
 def order_excursions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,17 +48,20 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
-@pytest.fixture
-def as_if_huge(configure):
+@pytest.fixture(scope="session")
+def huge_table_settings() -> dict[str, str]:
     """Make small tables take the paths of large ones: many chunks and tasks, and no broadcast."""
-    configure(
-        {
-            CHUNK_ROWS: "7",
-            GROUP_ROWS: "5",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    return {
+        CHUNK_ROWS: "7",
+        GROUP_ROWS: "5",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+
+
+@pytest.fixture
+def as_if_huge(configure, huge_table_settings):
+    configure(huge_table_settings)
 
 
 @pytest.fixture(scope="session")

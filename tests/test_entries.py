@@ -63,7 +63,9 @@ def test_a_matrix_too_wide_for_its_columns_continues_on_further_rows(matrix):
     assert_rows(wide.select("shift_offset", "1", "2"), [(0, None, 3), (2, 5, None)])
 
 
-@pytest.mark.parametrize("query", [entries.horizon_grid, entries.edge_ratio_hour])
+@pytest.mark.parametrize(
+    "query", [entries.order_excursions, entries.horizon_grid, entries.edge_ratio_hour]
+)
 def test_odd_paths_that_each_fit_into_one_window(spark, odd_archive, query):
     assert_matches_sql(query(spark, odd_archive), odd_archive, query.__name__)
 

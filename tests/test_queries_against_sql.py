@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows that DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pipmill.queries.catalog import all_queries, has_sql
@@ -8,6 +10,25 @@ from tests.support.compare import assert_matches_sql
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, huge_table_settings, sample_archive, odd_archive):
+    """The selected comparisons, run four at a time: one small query leaves most cores idle."""
+    as_if_huge = spark.newSession()
+    for name, value in huge_table_settings.items():
+        as_if_huge.conf.set(name, value)
+    setups = {"sample": (spark, sample_archive), "odd": (as_if_huge, odd_archive)}
+
+    def compare(archive: str, name: str) -> None:
+        session, data_dir = setups[archive]
+        assert_matches_sql(QUERIES[name](session, data_dir), data_dir, name)
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("archive", ["sample", "odd"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_equals_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+def test_query_equals_its_statement(request, comparisons, name, archive):
+    comparisons[request.node].result()
