@@ -26,7 +26,9 @@ def label_components(
         )
     )
     while not _is_star_forest(edges, scope):
-        edges = materialize(_small_star(_large_star(edges, scope), scope))
+        # Two large-star steps per checkpoint about halve the checkpoints that a long chain needs.
+        shortened = _large_star(_large_star(edges, scope), scope)
+        edges = materialize(_small_star(shortened, scope))
     roots = edges.select(*scope, F.col("high").alias(node), F.col("low").alias(label))
     return lookup(nodes, roots, [*scope, node], "left").withColumn(label, F.coalesce(label, node))
 
