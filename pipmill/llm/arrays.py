@@ -83,3 +83,9 @@ def merge_spans(
     first[1:] = opens[1:] > closes[:-1]
     opens, closes = opens[first], closes[np.roll(first, -1)]
     return opens >> 32, opens & 0xFFFFFFFF, closes & 0xFFFFFFFF
+
+
+def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A mask of the places within spans that are in order and do not overlap."""
+    edges = np.column_stack([starts, ends]).ravel()
+    return np.repeat(np.arange(len(edges) + 1) % 2 == 1, np.diff(edges, prepend=0, append=size))

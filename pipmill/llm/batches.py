@@ -8,12 +8,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipmill.llm.arrays import offsets_of, portions
+from pipmill.llm.arrays import offsets_of, owners, portions
 from pipmill.plans.staging import evaluated_once
 
 # Working arrays are many times the size of their text; at this size they stay in the CPU's cache.
 PIECE_BYTES = 1 << 17
 
+SPANS = "array<struct<start: long, end: long>>"
+
 Kernel = Callable[..., pa.Array]
 
 
@@ -29,7 +31,9 @@ def text_bytes(column: str = "text") -> Column:
 
 def with_costly(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns that later filters must not compute a second time."""
-    return evaluated_once(rows.drop(*columns), **columns)
+    drafts = {f"_new_{name}": name for name in columns}
+    computed = evaluated_once(rows.drop(*drafts), **dict(zip(drafts, columns.values(), strict=True)))
+    return computed.drop(*columns).withColumnsRenamed(drafts)
 
 
 def pieces(values: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
@@ -57,6 +61,26 @@ def piecewise(make_kernel: Callable[[], Kernel], result_type: str, *inputs: Colu
     return F.arrow_udf(compute, result_type)(F.struct(*fields))
 
 
+def with_fields(
+    rows: DataFrame, kernel: Kernel, types: dict[str, str], *inputs: Column
+) -> DataFrame:
+    """Add or replace one column for each field of the struct that ``kernel`` returns."""
+    struct = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    computed = with_costly(rows, _fields=piecewise(lambda: kernel, struct, *inputs))
+    return computed.withColumns({name: F.col("_fields")[name] for name in types}).drop("_fields")
+
+
+def flat_fields(lists: pa.Array) -> list[np.ndarray]:
+    """For a column of struct lists, each element's row and then its fields. Null lists are empty."""
+    rows = owners(pc.list_value_length(lists).fill_null(0).to_numpy())
+    return [rows, *(field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())]
+
+
+def dense_numbers(values: pa.Array | np.ndarray) -> np.ndarray:
+    """Number the distinct values from 0, in the order in which they first occur."""
+    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column without nulls, and the offsets of its values."""
     values = values.cast(pa.large_binary())
@@ -79,3 +103,8 @@ def list_column(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
 def struct_column(**fields: pa.Array | np.ndarray) -> pa.Array:
     """Put equally long columns side by side."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def span_lists(row: np.ndarray, start: np.ndarray, end: np.ndarray, n_rows: int) -> pa.Array:
+    """A column of the type ``SPANS``, from spans in the order of their rows."""
+    return list_column(struct_column(start=start, end=end), np.bincount(row, minlength=n_rows))

@@ -18,14 +18,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipmill.llm.arrays import offsets_of, owners, portions, ranges
+from pipmill.llm.arrays import offsets_of, owners, run_starts
 from pipmill.llm.batches import flat_bytes, list_column, piecewise, text_or_empty, with_costly
 from pipmill.llm.words import shingle_hashes, split_words
 from pipmill.plans.staging import stage
 
 _BLOCKS = 4
-_WINDOWS_AT_ONCE = 1 << 14
-_CANDIDATES_AT_ONCE = 1 << 20
+_WINDOWS_AT_ONCE = 1 << 15
 _LEAKS = "array<struct<item_id: long, similarity: double, first_word: long, n_words: long>>"
 _LEAK = pa.struct(
     {"item_id": "int64", "similarity": "float64", "first_word": "int64", "n_words": "int64"}
@@ -154,24 +153,27 @@ class HammingIndex:
         flips = all_blocks[np.bitwise_count(all_blocks) <= radius // _BLOCKS]
         for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
             keys = (block[:, None] ^ flips).ravel()
-            counts = np.bincount(keys, minlength=1 << 16)
-            entries = np.argsort(keys, kind="stable") // len(flips)
-            self._tables.append([a.astype(np.int32) for a in (counts, offsets_of(counts), entries)])
+            order = np.argsort(keys, kind="stable")
+            opens = run_starts(keys[order])
+            first_slot = np.full(1 << 16, -1, np.int32)
+            first_slot[keys[order[opens]]] = np.flatnonzero(opens)
+            entries = (order // len(flips)).astype(np.int32)
+            self._tables.append((first_slot, entries, ~np.roll(opens, -1)))
 
     def within_radius(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The places of queries and of fingerprints near them; a pair may come more than once."""
         blocks = queries.view(np.uint16).reshape(-1, _BLOCKS).T
-        for block, (counts, starts, entries) in zip(blocks, self._tables, strict=True):
-            hits = np.flatnonzero(counts.take(block) > 0)
-            keys = block[hits]
-            firsts, sizes = starts.take(keys), counts.take(keys)
-            for part in portions(sizes, _CANDIDATES_AT_ONCE):
-                query = np.repeat(hits[part], sizes[part])
-                entry = entries[ranges(firsts[part], sizes[part])]
+        for block, (first_slot, entries, has_next) in zip(blocks, self._tables, strict=True):
+            slot = first_slot.take(block)
+            query = np.flatnonzero(slot >= 0)
+            slot = slot[query].astype(np.intp)
+            while len(query):
+                entry = entries[slot]
                 distance = np.bitwise_count(queries[query] ^ self._fingerprints.take(entry))
-                near = np.flatnonzero(distance <= self._radius)
-                if len(near):
-                    yield query[near], entry[near]
+                if distance.min() <= self._radius:
+                    yield query[distance <= self._radius], entry[distance <= self._radius]
+                more = has_next[slot].nonzero()
+                query, slot = query[more], slot[more] + 1
 
 
 class ItemIndex:

@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 from pipmill.llm.batches import text_or_empty, with_costly
 from pipmill.llm.rules import Condition, Rule, fit_rules
 
+# The classes of characters whose frequency is measured.
+_CLASSES = {
+    "capitals": r"\p{Lu}",
+    "digits": "[0-9]",
+    "symbols": r"[#$%&*+/<=>@\[\\\]^_`{|}~]",
+    "stops": "[.,;:]",
+    "exclamations": "[!?]",
+}
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -24,7 +33,7 @@ class QualityModel:
     rules: tuple[Rule, ...]
 
     def score(self, statistics: Column) -> Column:
-        """The probability of good quality, given the struct of ``text_statistics``."""
+        """The probability of good quality, given the struct of ``with_statistics``."""
         terms = [F.lit(self.intercept)]
         for rule in self.rules:
             tests = [(statistics[c.feature] > c.threshold) == c.above for c in rule.conditions]
@@ -43,31 +52,39 @@ class QualityModel:
         return cls(saved["intercept"], tuple(rules))
 
 
-def text_statistics(text: Column) -> Column:
-    """A struct of measures that need no knowledge of the language. Shares of nothing are 0."""
-    words = F.array_remove(F.split(text, r"\s+"), "")
-    lines = F.array_remove(F.split(text, "\n"), "")
-    n_chars, n_words, n_lines = F.length(text), F.size(words), F.size(lines)
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """Add ``statistics``, measures of each text that need no knowledge of its language.
+
+    A null text counts as empty, and any share of nothing is 0.
+    """
+    text = F.col("statistics")
+    parts = F.struct(
+        F.array_remove(F.split(text, r"\s"), "").alias("words"),
+        F.array_remove(F.split(text, "\n"), "").alias("lines"),
+        F.length(text).alias("chars"),
+        *[F.regexp_count(text, F.lit(pattern)).alias(name) for name, pattern in _CLASSES.items()],
+    )
+    split = F.col("statistics")
+    n_chars, n_words, n_lines = split["chars"], F.size(split["words"]), F.size(split["lines"])
 
     def per(count: Column, total: Column) -> Column:
         return count / F.greatest(total, F.lit(1))
 
-    def characters(pattern: str) -> Column:
-        return n_chars - F.length(F.regexp_replace(text, pattern, ""))
-
-    measures = {
-        "n_words": n_words.cast("double"),
-        "chars_per_word": per(n_chars, n_words),
-        "words_per_line": per(n_words, n_lines),
-        "distinct_word_share": per(F.size(F.array_distinct(words)), n_words),
-        "distinct_line_share": per(F.size(F.array_distinct(lines)), n_lines),
-        "capital_share": per(characters(r"\p{Lu}+"), n_chars),
-        "digit_share": per(characters("[0-9]+"), n_chars),
-        "symbol_share": per(characters(r"[#$%&*+/<=>@\[\\\]^_`{|}~]+"), n_chars),
-        "stops_per_word": per(characters("[.,;:]+"), n_words),
-        "exclamations_per_word": per(characters("[!?]+"), n_words),
-    }
-    return F.struct(*[measure.alias(name) for name, measure in measures.items()])
+    measures = F.struct(
+        n_words.cast("double").alias("n_words"),
+        per(n_chars, n_words).alias("chars_per_word"),
+        per(n_words, n_lines).alias("words_per_line"),
+        per(F.size(F.array_distinct(split["words"])), n_words).alias("distinct_word_share"),
+        per(F.size(F.array_distinct(split["lines"])), n_lines).alias("distinct_line_share"),
+        per(split["capitals"], n_chars).alias("capital_share"),
+        per(split["digits"], n_chars).alias("digit_share"),
+        per(split["symbols"], n_chars).alias("symbol_share"),
+        per(split["stops"], n_words).alias("stops_per_word"),
+        per(split["exclamations"], n_words).alias("exclamations_per_word"),
+    )
+    for step in (text_or_empty(), parts, measures):
+        docs = with_costly(docs, statistics=step)
+    return docs
 
 
 def fit_quality_model(
@@ -95,11 +112,7 @@ def fit_quality_model(
         .limit(max_examples)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = (
-        with_costly(labelled, statistics=text_statistics(text_or_empty()))
-        .select("doc_id", "label", "statistics.*")
-        .distinct()
-    )
+    examples = with_statistics(labelled).select("doc_id", "label", "statistics.*").distinct()
     sample = examples.orderBy(F.xxhash64(*examples.columns)).limit(max_examples).toArrow()
     features = {name: sample[name].to_numpy() for name in sample.column_names[2:]}
     intercept, rules = fit_rules(features, sample["label"].to_numpy(), n_trees, depth, penalty)
@@ -112,8 +125,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     ``predicted`` is 1 from ``threshold`` on, else 0. A null text scores as an empty one does, and
     rows are independent.
     """
-    measured = with_costly(docs, statistics=text_statistics(text_or_empty()))
-    scored = measured.withColumn("score", model.score(F.col("statistics")))
+    scored = with_statistics(docs).withColumn("score", model.score(F.col("statistics")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

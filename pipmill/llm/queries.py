@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from pipmill.llm import bpe, quality
 from pipmill.llm.batches import piecewise
 from pipmill.llm.decontamination import find_leaks
+from pipmill.llm.near_dedup import find_near_duplicates
 from pipmill.llm.secret_scan import find_secrets
+from pipmill.llm.substring_dedup import remove_repeated_words
+from pipmill.llm.suffix_dedup import remove_repeated_bytes
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -91,6 +94,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps after losing the 13-word runs that an earlier one has."""
+    cleaned = remove_repeated_words(read_table(spark, data_dir, "documents"), min_words=13)
+    kept = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", kept)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps after losing the 200-byte strings that occur twice."""
+    cleaned = remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=200)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share at least 85% of their five-word shingles."""
+    grouped = find_near_duplicates(read_table(spark, data_dir, "documents"), threshold=0.85)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return grouped.select("doc_id", "n_shingles", "component_id", kept)
+
+
 def _listed(structs: Column, *fields: str) -> Column:
     """The fields of each struct joined by colons, and the structs by commas."""
     entries = F.transform(structs, lambda entry: F.concat_ws(":", *[entry[f] for f in fields]))

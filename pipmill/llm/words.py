@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from pipmill.llm.arrays import ODD, eight_bytes, mix, offsets_of, ranges, window_hashes
-from pipmill.llm.batches import binary_column
+from pipmill.llm.batches import binary_column, dense_numbers
 
 
 class Words(NamedTuple):
@@ -51,8 +51,7 @@ def word_numbers(words: Words) -> np.ndarray:
     """Number the distinct words from 0. Unlike hashes, equal numbers prove equal words."""
     edges = np.column_stack([words.starts, words.ends]).ravel()
     gaps_and_words = binary_column(words.data, np.diff(edges, prepend=0))
-    spelled = gaps_and_words.take(np.arange(1, len(edges), 2))
-    return spelled.dictionary_encode().indices.to_numpy().astype(np.int64)
+    return dense_numbers(gaps_and_words.take(np.arange(1, len(edges), 2)))
 
 
 def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
