@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from pipmill.llm import bpe, quality
 from pipmill.llm.batches import piecewise
+from pipmill.llm.chat import rotate_perspectives
 from pipmill.llm.decontamination import find_leaks
+from pipmill.llm.embedding_dedup import find_similar_vectors
+from pipmill.llm.licenses import scan_licenses
 from pipmill.llm.near_dedup import find_near_duplicates
 from pipmill.llm.secret_scan import find_secrets
 from pipmill.llm.substring_dedup import remove_repeated_words
@@ -58,6 +61,26 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as each of its participants saw it, with the spans to train on."""
+    views = rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    n_turns = F.size("messages").cast("long").alias("n_turns")
+    mask = _listed(F.col("mask"), "start", "end").alias("mask")
+    return views.select("conv_id", "perspective", "part", n_turns, "text", mask)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document is or declares, and the strictest category among them."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.withColumn("licenses", F.array_join("licenses", ","))
+
+
+def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group among those of its label, at a cosine of 0.93."""
+    grouped = find_similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+    return grouped.select("vec_id", "n_links", "component_id", "kept", "audited_recall")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and how closely."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
