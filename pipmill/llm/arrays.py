@@ -50,7 +50,7 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive unsigned 64-bit symbols, in logarithmically many passes."""
+    """A hash of every ``width`` consecutive 64-bit symbols, in logarithmically many passes."""
     if len(symbols) < width:
         return symbols[:0]
     hashes, covered = symbols, 1

@@ -32,12 +32,13 @@ def text_bytes(column: str = "text") -> Column:
 def with_costly(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns that later filters must not compute a second time."""
     drafts = {f"_new_{name}": name for name in columns}
-    computed = evaluated_once(rows.drop(*drafts), **dict(zip(drafts, columns.values(), strict=True)))
+    renamed = {draft: columns[name] for draft, name in drafts.items()}
+    computed = evaluated_once(rows.drop(*drafts), **renamed)
     return computed.drop(*columns).withColumnsRenamed(drafts)
 
 
 def pieces(values: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
-    """Slices of a column of texts or lists that hold about ``limit`` elements, or one long value."""
+    """Slices of a column of texts or lists with about ``limit`` elements, or one long value."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
     # Even an empty value has results, so that it counts towards the limit.
@@ -71,7 +72,7 @@ def with_fields(
 
 
 def flat_fields(lists: pa.Array) -> list[np.ndarray]:
-    """For a column of struct lists, each element's row and then its fields. Null lists are empty."""
+    """For lists of structs, each element's row and then its fields. Null lists are empty."""
     rows = owners(pc.list_value_length(lists).fill_null(0).to_numpy())
     return [rows, *(field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())]
 

@@ -7,7 +7,7 @@ around it again. The window grows until two facts prove that no token outside it
 1. Both edges are neutral cuts: splitting the text there leaves all matches of the split pattern as
    they are, except that the match under the cut falls in two.
 2. The first and last token of the window come out as they were. A sequence of tokens is the
-   encoding of a match exactly if every two neighbours are the encoding of their own bytes, and every
+   encoding of a match exactly if every two neighbours are the encoding of their own bytes, and each
    such pair then lies within the left half, the window or the right half.
 
 This needs a vocabulary in which merging a token's bytes gives that token, as BPE training ensures.
@@ -69,8 +69,10 @@ def decode(docs: DataFrame, ranks: Ranks, leaf_size: int = 2048) -> DataFrame:
     """
 
     def kernel(codec: TreeCodec, lists: pa.Array) -> pa.Array:
-        usable = (row.values if row.is_valid and not row.values.null_count else None for row in lists)
-        decoded = [None if ids is None else codec.decode(ids.to_numpy()) for ids in usable]
+        decoded = [
+            None if ids is None or ids.null_count else codec.decode(ids.to_numpy())
+            for ids in (row.values for row in lists)
+        ]
         return pa.array(decoded, pa.binary())
 
     lists = F.col("token_ids")

@@ -23,10 +23,10 @@ def rotate_perspectives(
     """One row per ``conv_id``, ``perspective`` and ``part`` of the rows ``conv_id, turn, text``.
 
     Everyone named in the ``speaker`` column is a participant, except ``system``. In ``messages``
-    the perspective's turns have the role ``assistant``, system turns keep theirs, and all others are
-    ``user`` with the speaker's ``name``. ``text`` is their ChatML rendering, and ``mask`` lists the
-    spans to train on, in code points: each assistant turn with its closing marker. ``<|`` within a
-    message becomes ``< |``, so that nobody can forge a turn.
+    the perspective's turns have the role ``assistant``, system turns keep theirs, and all others
+    are ``user`` with the speaker's ``name``. ``text`` is their ChatML rendering, and ``mask`` lists
+    the spans to train on, in code points: each assistant turn with its closing marker. ``<|``
+    within a message becomes ``< |``, so that nobody can forge a turn.
 
     No turn is cut or left out. A conversation of more than ``turns_per_part`` turns continues in
     further parts, whose texts in order make up the whole; so its length is not limited by a task.

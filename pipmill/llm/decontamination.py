@@ -126,7 +126,7 @@ def window_size(n_shingles: int) -> int:
 
 
 class BitCounts:
-    """Running counts of the 64 bits of some hashes, for the SimHash of any stretch up to ``longest``."""
+    """Running counts of the bits of some hashes, for the SimHash of up to ``longest`` of them."""
 
     def __init__(self, hashes: np.ndarray, longest: int):
         self._lane = np.min_scalar_type(longest)
@@ -143,7 +143,7 @@ class BitCounts:
 
 
 class HammingIndex:
-    """Finds all fingerprints within a radius, as one of their four blocks is within a quarter of it."""
+    """Finds all fingerprints within a radius: one of their four blocks is within a quarter."""
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._radius = radius

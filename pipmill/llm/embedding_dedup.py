@@ -65,8 +65,8 @@ def find_similar_vectors(
     searches stay below ``min_recall``, a RuntimeError is raised.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
-    or non-finite component. Vectors of different lengths never link. Each row counts as a vector, so
-    repeated rows link with each other, and a null id is never the smallest.
+    or non-finite component. Vectors of different lengths never link. Each row counts as a vector,
+    so repeated rows link with each other, and a null id is never the smallest.
     """
     vector = F.col("embedding")
     usable = (
@@ -130,7 +130,7 @@ def _link(
 
     pairs = found.where(~F.col("in_crowd"))
     ends = pairs.select("a", "b").union(pairs.select("b", "a")).toDF("node", "other").distinct()
-    others = labelled.select("node", "copies", "in_crowd").toDF("other", "n_links", "other_in_crowd")
+    others = labelled.selectExpr("node AS other", "copies AS n_links", "in_crowd AS other_in_crowd")
     listed = lookup(lookup(ends, others, ["other"]), labelled.select("node", "in_crowd"), ["node"])
     counts = listed.where(~(F.col("in_crowd") & F.col("other_in_crowd"))).select("node", "n_links")
     if not (crowds := labelled.where("in_crowd")).isEmpty():
@@ -142,7 +142,7 @@ def _link(
 def _united_graph(
     nodes: DataFrame, threshold: float, settings: GraphSettings, scratch: Scratch
 ) -> DataFrame:
-    """Each shard's members and their close neighbours elsewhere, with their edges from all shards."""
+    """Each shard's members, and their close neighbours as guests, with edges from all shards."""
 
     def build(shard: pa.Table) -> pa.Table:
         shard = in_node_order(shard)
@@ -154,8 +154,8 @@ def _united_graph(
         # A crowd is connected by the overlap of its shards, and would only multiply the guests.
         close &= (2 * np.bincount(row, close) < settings.degree)[row]
         lists = {
-            name: list_column(node[neighbour[chosen]], np.bincount(row[chosen], minlength=len(node)))
-            for name, chosen in (("edges", slice(None)), ("close", close))
+            name: list_column(node[neighbour[kept]], np.bincount(row[kept], minlength=len(node)))
+            for name, kept in (("edges", slice(None)), ("close", close))
         }
         return pa.table({"shard": shard["shard"], "node": node} | lists)
 
@@ -225,8 +225,8 @@ def _lowest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _links_within_crowds(crowds: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """Rows of ``node`` and ``n_links`` that add up to its links with its component's other crowded.
 
-    Any two nodes within half the threshold's angle of the crowd's centre are linked, so that core is
-    only counted. Nodes outside it are compared with all others.
+    Any two nodes within half the threshold's angle of the crowd's centre are linked, so that core
+    is only counted. Nodes outside it are compared with all others.
     """
 
     def dot(a: Column, b: Column) -> Column:

@@ -76,7 +76,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
 
 class FMIndex:
-    """Passages of non-negative ``symbols``, each with the number of the document that it is from."""
+    """Passages of non-negative ``symbols``, each with the number of its document."""
 
     def __init__(self, symbols: np.ndarray, lengths: np.ndarray, documents: np.ndarray):
         # A zero ends each passage. No pattern holds one, so suffixes need no order beyond it.
@@ -101,7 +101,7 @@ class FMIndex:
     def _search(
         self, symbols: np.ndarray, ends: np.ndarray, room: np.ndarray, limits: np.ndarray
     ) -> np.ndarray:
-        """Extend backwards from each end for as long as a document under its limit still matches."""
+        """Extend backwards from each end while a document under its limit still matches."""
         matched = np.zeros(len(ends), np.int64)
         for first in range(0, len(ends), _SEARCHES_AT_ONCE):
             active = first + np.flatnonzero(room[first : first + _SEARCHES_AT_ONCE])

@@ -19,8 +19,8 @@ def sketch(hashes: np.ndarray, owner: np.ndarray, n_sets: int) -> np.ndarray:
     """The registers of each set, given the hashes of all elements and the set that each is in.
 
     The elements of a small set are thrown again with new seeds until every bucket has one, and an
-    earlier throw beats a later one (Dahlgaard et al., 2017). So any register of two sets agrees with
-    the probability of their Jaccard similarity, whatever their sizes.
+    earlier throw beats a later one (Dahlgaard et al., 2017). So any register of two sets agrees
+    with the probability of their Jaccard similarity, whatever their sizes.
     """
     least = np.full((n_sets, BUCKETS), _EMPTY)
     value_mask = np.uint64((1 << _VALUE_BITS) - 1)

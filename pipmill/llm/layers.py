@@ -126,7 +126,7 @@ def _substituted(
 
 
 class _Chain(NamedTuple):
-    """Span maps applied from the innermost layer outwards, in a loop, since nesting has no limit."""
+    """Span maps from the innermost layer outwards, applied in a loop as nesting has no limit."""
 
     first: Callable[[int, int], Span]
     rest: Callable[[int, int], Span]
@@ -157,8 +157,9 @@ def _payloads(encoded: str) -> Iterator[str]:
     for skipped in range(4):
         whole = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
         data = base64.b64decode(whole + "==")
-        if _READABLE.search(data) or _format_of(data[:8].decode("latin-1")):
-            yield _as_text(data)
+        text = _as_text(data)
+        if _READABLE.search(data) or len(text) < len(data) or _format_of(text):
+            yield text
 
 
 def _as_text(data: bytes) -> str:

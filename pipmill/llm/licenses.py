@@ -89,7 +89,8 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     texts = _canonical(docs.select("doc_id", "text"))
     paragraphs = F.transform(F.split("text", "\n\n"), _on_one_line)
     units = F.concat(
-        F.when(F.col("text").contains("\n\n"), paragraphs).otherwise(F.array()), F.split("text", "\n")
+        F.when(F.col("text").contains("\n\n"), paragraphs).otherwise(F.array()),
+        F.split("text", "\n"),
     )
     digests = F.array_prepend(F.transform(units, _digest), F.col("canonical_sha256"))
     probes = texts.select("doc_id", "canonical_sha256", F.explode(digests).alias("digest"))
@@ -110,7 +111,7 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 
 
 def _canonical(rows: DataFrame) -> DataFrame:
-    """Reduce ``text`` to lower-case words, single spaces and its line breaks, and add its digest."""
+    """Reduce ``text`` to lower-case words, single spaces and line breaks, and add its digest."""
     text = F.col("text")
     stripped = F.regexp_replace(
         F.lower(text_or_empty()), f"{_LINE_START}(?:{_COPYRIGHT}|{_LIST_MARKER})", ""

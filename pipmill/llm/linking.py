@@ -104,7 +104,7 @@ def grow_trees(group: np.ndarray, is_linked: PairTest) -> np.ndarray:
 def _connect(rows: pa.Table, make_test: TestFactory) -> pa.Table:
     """Tie each member to the lowest node of its tree, and mark those that miss their leader."""
     rows = rows.sort_by([("group", "ascending"), ("tile", "ascending"), ("leads", "descending")])
-    group, tile, node, leads = (rows[name].to_numpy() for name in ("group", "tile", "node", "leads"))
+    group, tile, node, leads = (rows[c].to_numpy() for c in ("group", "tile", "node", "leads"))
     opens = run_starts(group, tile)
     part = np.cumsum(opens) - 1
     root = grow_trees(part, make_test(rows, part))

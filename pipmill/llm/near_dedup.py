@@ -44,8 +44,8 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Link documents with a Jaccard similarity of ``threshold`` or more, and label the groups.
 
-    Words are separated by ASCII white space, with A to Z lower-cased. A text with fewer words than a
-    shingle is one shingle; a null or wordless one has none and links with nothing. Adds
+    Words are separated by ASCII white space, with A to Z lower-cased. A text with fewer words than
+    a shingle is one shingle; a null or wordless one has none and links with nothing. Adds
     ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links reach) and ``kept``.
 
     Exactly one row of each group is ``kept``: that with the smallest id, null ids last, and any one
@@ -164,7 +164,7 @@ def _clusters(corpus: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(rows: pa.Table, group: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's distinct shingles, as exact numbers that ascend with the group and never span two."""
+    """Each row's distinct shingles, as exact numbers that belong to its group and rise with it."""
     names, starts, row = _word_rows(rows["body"].combine_chunks(), width, word_numbers)
     length = 1
     while length < width:
@@ -208,7 +208,8 @@ def _exact_test(threshold: Fraction, width: int, rows: pa.Table, group: np.ndarr
         in_pivot[marked] = True
         hits = offsets_of(in_pivot[shingle[ranges(starts[members], counts[members])]])
         in_pivot[marked] = False
-        differing = counts[pivots] + counts[members] - 2 * np.diff(hits[offsets_of(counts[members])])
+        shared = np.diff(hits[offsets_of(counts[members])])
+        differing = counts[pivots] + counts[members] - 2 * shared
         common = (sizes[pivots] + sizes[members] - differing) // 2
         return common * threshold.denominator >= (common + differing) * threshold.numerator
 

@@ -1,8 +1,9 @@
 """Bring all equal windows of a corpus together without moving the text that is unique.
 
-Each window gets a key by winnowing (Schleimer et al., 2003): the least hash of the stretches of half
-its size within it. Equal windows have equal keys. Consecutive windows with one key form a passage,
-and a passage whose key occurs nowhere else holds no repeat. Hashes only route; they never decide.
+Each window gets a key by winnowing (Schleimer et al., 2003): the least hash of the stretches of
+half its size within it. Equal windows have equal keys. Consecutive windows with one key form a
+passage, and a passage whose key occurs nowhere else holds no repeat. Hashes only route; they never
+decide.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pipmill.llm.arrays import ranges, run_starts, window_hashes, window_minima
+from pipmill.llm.arrays import run_starts, window_hashes, window_minima
 from pipmill.llm.batches import binary_column, flat_bytes, flat_fields, pieces, text_bytes
 from pipmill.llm.tables import ROW_NO, shard_count
 from pipmill.plans.joins import lookup
@@ -77,7 +78,7 @@ def shared_passages(
                 span = [(position - offsets[text]).astype(np.int32) for position in (start, end)]
                 found.append((key, row_no, *span))
             key, *place = map(np.concatenate, zip(*found, strict=True))
-            # One passage per key speaks for the batch, so a frequent key sends few rows to its task.
+            # One passage per key speaks for the batch, so a frequent key sends its task few rows.
             _, speakers, counts = np.unique(key, return_index=True, return_counts=True)
             votes = np.zeros(len(key), np.int32)
             votes[speakers] = counts

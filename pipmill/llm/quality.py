@@ -48,7 +48,7 @@ class QualityModel:
     def from_json(cls, text: str) -> "QualityModel":
         """Restore a model from the text of ``to_json``."""
         saved = json.loads(text)
-        rules = (Rule(tuple(Condition(*c) for c in path), weight) for path, weight in saved["rules"])
+        rules = (Rule(tuple(map(Condition._make, path)), weight) for path, weight in saved["rules"])
         return cls(saved["intercept"], tuple(rules))
 
 

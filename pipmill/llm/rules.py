@@ -69,7 +69,7 @@ def _thresholds(values: np.ndarray) -> np.ndarray:
 def _tree_paths(
     features: dict[str, np.ndarray], labels: np.ndarray, prior: float, n_trees: int, depth: int
 ) -> list[Path]:
-    """The path to every node of gradient-boosted trees, each grown on a random half of the features."""
+    """The path to every node of boosted trees, each grown on a random half of the features."""
     cuts = {name: _thresholds(values) for name, values in features.items()}
     bins = {name: np.searchsorted(cuts[name], values) for name, values in features.items()}
     generator = np.random.default_rng(0)
@@ -109,7 +109,7 @@ def _best_cut(bins: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> tuple[f
 def _lasso_logistic(
     met: np.ndarray, labels: np.ndarray, intercept: float, penalty: float
 ) -> tuple[float, np.ndarray]:
-    """Minimize mean log loss plus ``penalty`` times the absolute weights, by accelerated shrinkage."""
+    """Minimize mean log loss plus ``penalty`` times the absolute weights, by FISTA."""
     support = met.mean(axis=0, dtype=np.float32)
     design = np.column_stack([np.ones(len(met), np.float32), met - support])
     labels = labels.astype(np.float32)

@@ -23,7 +23,7 @@ KINDS = ("assign", "access", "hex", "oversized")
 
 _FINDINGS = "array<struct<kind: string, start: int, end: int, decodings: array<string>>>"
 _FINDING = pa.struct(
-    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "decodings": pa.list_(pa.string())}
+    {"kind": "string", "start": "int32", "end": "int32", "decodings": pa.list_(pa.string())}
 )
 
 

@@ -1,8 +1,8 @@
 """Remove runs of words that an earlier document already holds, keeping their first occurrence.
 
-Shards are cut by content, so that equal windows meet in one shard and no document has to be streamed
-past every index. Each shard builds an FM-index of its distinct passages, streams all its passages
-through it, and reports the intervals whose matching statistics reach the threshold.
+Shards are cut by content, so that equal windows meet in one shard and no document has to be
+streamed past every index. Each shard builds an FM-index of its distinct passages, streams all its
+passages through it, and reports the intervals whose matching statistics reach the threshold.
 """
 
 from functools import partial
@@ -46,8 +46,9 @@ def remove_repeated_words(
     """Drop each word within ``min_words`` consecutive ones that a smaller ``doc_id`` has too.
 
     Words are separated by ASCII white space and compared unchanged, always on the input. Adds
-    ``n_words``, ``n_removed``, ``removed`` (byte spans of the text) and ``kept_text``, the remaining
-    words joined by single spaces. ``shard_passages`` bounds a task's memory and changes no result.
+    ``n_words``, ``n_removed``, ``removed`` (byte spans of the text) and ``kept_text``, the
+    remaining words joined by single spaces. ``shard_passages`` bounds a task's memory and changes
+    no result.
 
     A null text has no words. Rows with equal ids take nothing from each other, and a row without an
     id neither loses words nor causes any loss.

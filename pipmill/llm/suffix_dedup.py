@@ -3,8 +3,8 @@
 A rank for each byte would be many times the size of the corpus in every pass, so the suffix array
 is sparse. Text that winnowing proves unique is left out, and the rest is cut into phrases at places
 that its content decides. Spark ranks the phrases. It then sorts the pairs of each suffix's rank and
-the rank at the offset where its ranked prefix ends, which doubles that offset, and ranks again until
-every suffix is unique or past the threshold. Equal ranks always prove equal bytes.
+the rank at the offset where its ranked prefix ends, which doubles that offset, and ranks again
+until every suffix is unique or past the threshold. Equal ranks always prove equal bytes.
 
 That settles the inside of repeats. The windows at their edges, which start or end within a phrase,
 are compared byte by byte, so that the result is exactly that of a full suffix array.
@@ -210,7 +210,8 @@ def _compare_shard(shard: pa.Table, width: int) -> pa.Table:
 def _first_equal(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """For each window, the first with the same bytes. A checksum splits them into small lots."""
     sums = np.append(np.uint16(0), np.cumsum(data * np.uint16(257) * data, dtype=np.uint16))
-    lot = (sums[starts + width] - sums[starts]) % (len(starts) * width // _BYTES_COMPARED_AT_ONCE | 1)
+    n_lots = len(starts) * width // _BYTES_COMPARED_AT_ONCE | 1
+    lot = (sums[starts + width] - sums[starts]) % n_lots
     windows = sliding_window_view(data, width)
     first = np.empty(len(starts), np.int64)
     for members in np.split(np.argsort(lot, kind="stable"), np.cumsum(np.bincount(lot))[:-1]):

@@ -42,7 +42,7 @@ class Scratch:
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Scratch]:
-    """Tables that last until the block ends. Whatever leaves the block must go through ``saved``."""
+    """Tables that last until the block ends. What leaves the block must go through ``saved``."""
     scratch = Scratch(spark)
     try:
         yield scratch

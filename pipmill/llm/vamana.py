@@ -58,7 +58,7 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int, slack: float = 1.2)
 def robust_prune(
     vectors: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
 ) -> np.ndarray:
-    """Keep the nearest candidate, drop those ``alpha`` times nearer to it than to the row; repeat."""
+    """Keep the nearest candidate, drop those ``alpha`` times nearer to it than the row; repeat."""
     kept = np.full((len(vectors), degree), -1)
     step = max(4 * _NUMBERS_AT_ONCE // (vectors.shape[1] * candidates.shape[1]), 1)
     for rows in _in_batches(len(vectors), step):
@@ -89,7 +89,8 @@ def range_search(
         nearest, scores, seen = _greedy(vectors, graph, starts, rows, beam)
         query, slot = np.nonzero(scores >= least)
         # The beam may have pushed out vectors in range, so only its own count as seen from here on.
-        query, reached = np.append(query, np.arange(len(rows))), np.append(nearest[query, slot], rows)
+        reached = np.append(nearest[query, slot], rows)
+        query = np.append(query, np.arange(len(rows)))
         seen[:, :-1] = False
         n_found = np.zeros(len(rows), np.int64)
         while len(query):

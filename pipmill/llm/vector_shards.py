@@ -37,8 +37,8 @@ def overlapping_shards(
 ) -> DataFrame:
     """Rows of ``shard``, ``node`` and ``vector``, with at most ``shard_vectors`` in any shard.
 
-    Each ``scope`` starts as one cell. A cell that is too large is clustered, and each of its vectors
-    goes to the ``overlap`` nearest clusters that have room, so even a dense clump is split.
+    Each ``scope`` starts as one cell. A cell that is too large is clustered, and each of its
+    vectors goes to the ``overlap`` nearest clusters that have room, so even a dense clump is split.
     """
     if shard_vectors < 16 * overlap:
         raise ValueError("A shard must hold at least 16 times as many vectors as the overlap.")
@@ -59,7 +59,8 @@ def overlapping_shards(
         centres = fitted["centres"][0].values.to_numpy().reshape(-1, vectors.shape[1])
         row, child = _nearest_with_room(vectors @ centres.T, overlap)
         shard = mix(mix(part["shard"].to_numpy().view(np.uint64))[row] + child.view(np.uint64))
-        return part.select(["node", "vector"]).take(row).add_column(0, "shard", [shard.view(np.int64)])
+        members = part.select(["node", "vector"]).take(row)
+        return members.add_column(0, "shard", [shard.view(np.int64)])
 
     while True:
         large = scratch.save(cells.groupBy("shard").count().where(F.col("count") > shard_vectors))

@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from pipmill.llm.arrays import ODD, eight_bytes, mix, offsets_of, ranges, window_hashes
 from pipmill.llm.batches import binary_column, dense_numbers
