@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given.
+``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
+given.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
