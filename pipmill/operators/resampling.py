@@ -1,28 +1,35 @@
 """How much of a result is luck: resampled edge ratios and reshuffled drawdowns.
 
-All randomness is derived from the rows' keys, so results depend neither on storage order nor on
-which tasks had to be retried. A run is dealt into blocks of bounded size, NumPy draws within each
-block, and Spark merges the blocks' partial results.
+All randomness is derived from the rows' keys, so results depend neither on storage order, nor on
+settings, nor on which tasks had to be retried. Runs of every size are resampled as a whole,
+although no task holds more than a bounded part of one.
 """
 
+import sys
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipmill.functions.statistics import edge_ratio
 from pipmill.keys import RUN_ID, Keys
 from pipmill.operators.drawdowns import curve_totals, join_stretches
+from pipmill.plans import scans
 from pipmill.plans.joins import lookup
 from pipmill.plans.staging import fan_out, materialize
 from pipmill.session import chunk_rows
 
-# A run of several blocks is reshuffled in this many consecutive slices of time.
-_SLICES = 32
+# The helpers below travel with their tasks, so that executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# How many values NumPy draws at a time, which bounds the memory of a task.
+# How many values NumPy handles at a time, which bounds the memory of a task.
 _BATCH_VALUES = 2**18
 
+_STRETCH = "n_trades bigint, gain double, high double, low double, fall double"
+
 
 def edge_confidence(
     excursions: DataFrame,
@@ -31,22 +38,26 @@ def edge_confidence(
     confidence: float = 0.9,
     n_resamples: int = 1000,
     seed: int = 0,
+    block_orders: int = 16384,
 ) -> DataFrame:
     """A bootstrap interval for each run's edge ratio, from its orders' excursions at one horizon.
 
-    Each block is resampled to its own size. Blocks are random parts of their run, so their sums
-    add up to those of a resample of the whole run.
+    A resample draws as many orders as the run has, with replacement. One multinomial draw says how
+    many come from each block of ``block_orders``, and each block then draws its own.
     """
 
     def resample(block: pa.Table) -> pa.Table:
-        block = block.sort_by("order_no")
+        block = block.sort_by("place")
         mfe, mae = block["mfe"].to_numpy(), block["mae"].to_numpy()
-        random = np.random.default_rng(block["block_seed"][0].as_py())
+        run_seed, first, size = (block[name][0].as_py() for name in ("seed", "place", "n_observed"))
+        counts = draws_from_block(run_seed, size, first, block_orders, n_resamples)
+        random = np.random.default_rng([run_seed, first, first + len(block)])
         sums = np.empty((2, n_resamples))
-        n_batches = 1 + n_resamples * len(mfe) // _BATCH_VALUES
+        n_batches = min(n_resamples, 1 + counts.sum() // _BATCH_VALUES)
         for batch in np.array_split(np.arange(n_resamples), n_batches):
-            drawn = random.integers(len(mfe), size=(len(batch), len(mfe)))
-            sums[:, batch] = mfe[drawn].sum(axis=1), mae[drawn].sum(axis=1)
+            draw = np.repeat(np.arange(len(batch)), counts[batch])
+            drawn = random.integers(len(block), size=len(draw))
+            sums[:, batch] = [np.bincount(draw, values[drawn], len(batch)) for values in (mfe, mae)]
         keys = {name: pa.repeat(block[name][0], n_resamples) for name in run}
         return pa.table({**keys, "draw": np.arange(n_resamples), "mfe": sums[0], "mae": sums[1]})
 
@@ -57,10 +68,16 @@ def edge_confidence(
         .agg(F.count("*").alias("n_observed"), ratio.alias("edge_ratio"))
         .where(F.col("n_observed") >= min_orders)
     )
+    blocks = lookup(scans.numbered(orders, run, ["order_no"], "place"), totals, run).withColumns(
+        {
+            "block": F.expr(f"place div {block_orders}"),
+            "seed": F.shiftrightunsigned(F.xxhash64(F.lit(seed), *run), 1),
+        }
+    )
     tail = (1 - confidence) / 2
     bounds = F.percentile("ratio", [tail, 1 - tail])
     intervals = (
-        _dealt(orders, totals.select(*run, F.col("n_observed").alias("size")), run, seed)
+        fan_out(blocks, [*run, "block"])
         .groupBy(*run, "block")
         .applyInArrow(resample, _schema(orders, run, "draw bigint, mfe double, mae double"))
         .groupBy(*run, "draw")
@@ -71,46 +88,82 @@ def edge_confidence(
     return totals.join(intervals, list(run))
 
 
+def draws_from_block(
+    seed: int, size: int, first: int, block_size: int, n_resamples: int
+) -> np.ndarray:
+    """How many of each resample's ``size`` draws fall into the block that starts at ``first``.
+
+    The draws are halved again and again by binomials whose seeds all blocks share. That is exactly
+    one multinomial, of which a block works out only its own branch.
+    """
+    low, high, counts = 0, size, np.full(n_resamples, size)
+    while high - low > block_size:
+        middle = low + (high - low + block_size - 1) // block_size // 2 * block_size
+        random = np.random.default_rng([seed, low, high])
+        lower = random.binomial(counts, (middle - low) / (high - low))
+        if first < middle:
+            high, counts = middle, lower
+        else:
+            low, counts = middle, counts - lower
+    return counts
+
+
 def reshuffled_falls(
     closings: DataFrame, run: Keys = RUN_ID, n_orderings: int = 400, seed: int = 0
 ) -> DataFrame:
     """Each run's actual deepest fall beside its median and 95% quantile over random orderings.
 
-    In every ordering a block shuffles its trades and scatters them over the slices of time. A
-    slice is the blocks' pieces one after another, each reduced to a stretch of the profit curve.
+    An ordering sorts the run's trades by a hash of the trade and the ordering's number. A long run
+    is cut into slices by ranges of that hash, and their stretches of the profit curve are joined. A
+    run of one slice has the very same orderings, but need not shuffle them.
     """
-
-    def reshuffle(block: pa.Table) -> pa.Table:
-        profits = np.sort(block["profit"].to_numpy())
-        random = np.random.default_rng(block["block_seed"][0].as_py())
-        n_slices = 1 if block["n_blocks"][0].as_py() == 1 else _SLICES
-        sizes = random.multinomial(len(profits), [1 / n_slices] * n_slices, size=n_orderings)
-        measures = []
-        n_batches = min(n_orderings, 1 + n_orderings * len(profits) // _BATCH_VALUES)
-        for batch in np.array_split(sizes, n_batches):
-            # Pieces are padded to one length with profits of 0, which leave a curve as it is.
-            is_trade = np.arange(batch.max()) < batch.reshape(-1, 1)
-            pieces = np.zeros(is_trade.shape)
-            pieces[is_trade] = random.permuted(np.tile(profits, (len(batch), 1)), axis=1).ravel()
-            level = pieces.cumsum(axis=1)
-            peak = np.maximum.accumulate(level.clip(min=0), axis=1)
-            ends = level[:, -1], peak[:, -1], level.min(axis=1), (peak - level).max(axis=1)
-            measures.append(np.stack(ends))
-        ordering, time_slice = np.divmod(np.arange(sizes.size), n_slices)
-        return pa.table(
-            {name: pa.repeat(block[name][0], sizes.size) for name in (*run, "block")}
-            | {"ordering": ordering, "slice": time_slice, "n_trades": sizes.ravel()}
-            | dict(zip(("gain", "high", "low", "fall"), np.hstack(measures), strict=True))
-        )
+    chunk = chunk_rows(closings.sparkSession)
+
+    def reshuffle_whole(trades: pa.Table) -> pa.Table:
+        profits, parts = trades["profit"].to_numpy(), []
+        for orderings in _in_batches(n_orderings, len(trades)):
+            curves = profits[np.argsort(_places(trades, orderings))]
+            parts.append(_stretches(trades, run, orderings, curves, len(trades)))
+        return pa.concat_tables(parts)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for trades in filter(len, batches):
+            n_slices = trades["n_slices"].to_numpy()
+            for orderings in _in_batches(n_orderings, len(trades)):
+                places = _places(trades, orderings)
+                repeated = trades.take(np.tile(np.arange(len(trades)), len(orderings)))
+                dealt = {
+                    "slice": ((places >> 32) * n_slices >> 31).ravel(),
+                    "ordering": orderings.repeat(len(trades)),
+                    "place": places.ravel(),
+                }
+                yield pa.record_batch({name: repeated[name] for name in (*run, "profit")} | dealt)
+
+    def reshuffle_slice(dealt: pa.Table) -> pa.Table:
+        dealt = dealt.sort_by([("ordering", "ascending"), ("place", "ascending")])
+        orderings, sizes = np.unique(dealt["ordering"].to_numpy(), return_counts=True)
+        # Curves are padded to one length with profits of 0, which leave them as they are.
+        curves = np.zeros((len(sizes), sizes.max()))
+        curves[np.arange(sizes.max()) < sizes[:, None]] = dealt["profit"].to_numpy()
+        return _stretches(dealt, run, orderings, curves, sizes)
 
     trades = materialize(closings.select(*run, "order_no", "event_no", "profit"))
-    sizes = trades.groupBy(*run).agg(F.count("*").alias("size"))
-    stretch = "n_trades bigint, gain double, high double, low double, fall double"
-    schema = _schema(trades, run, f"block bigint, ordering bigint, slice bigint, {stretch}")
-    pieces = _dealt(trades, sizes, run, seed).groupBy(*run, "block").applyInArrow(reshuffle, schema)
+    slices = trades.groupBy(*run).agg(F.ceil(F.count("*") / chunk).alias("n_slices"))
+    lots = trades.select(*run, "profit", F.xxhash64(F.lit(seed), *run, "order_no").alias("lot"))
+    sized = materialize(lookup(lots, slices, run))
+    schema = _schema(trades, run, f"slice bigint, ordering bigint, {_STRETCH}")
+    short = fan_out(sized.where("n_slices = 1").withColumn("slice", F.col("n_slices") - 1), run)
+    long = sized.where("n_slices > 1").mapInArrow(
+        deal, _schema(trades, run, "profit double, slice bigint, ordering bigint, place bigint")
+    )
+    batch = F.expr(f"ordering div {max(_BATCH_VALUES // chunk, 1)}")
+    stretches = short.groupBy(*run).applyInArrow(reshuffle_whole, schema)
+    stretches = stretches.union(
+        long.groupBy(*run, "slice", batch).applyInArrow(reshuffle_slice, schema)
+    )
     quantiles = F.percentile("fall", [0.5, 0.95])
     falls = (
-        join_stretches(pieces, [*run, "ordering"], ["slice", "block"])
+        join_stretches(stretches, [*run, "ordering"], ["slice"])
         .groupBy(*run)
         .agg(quantiles[0].alias("fall_p50"), quantiles[1].alias("fall_p95"))
     )
@@ -118,16 +171,37 @@ def reshuffled_falls(
     return actual.drop("net_profit").join(falls, list(run))
 
 
-def _dealt(orders: DataFrame, sizes: DataFrame, run: Keys, seed: int) -> DataFrame:
-    """Deal each run's orders at random into blocks of about one chunk, each with its own seed."""
-    spark = orders.sparkSession
-    blocks = (
-        lookup(orders, sizes, run)
-        .withColumn("n_blocks", F.ceil(F.col("size") / chunk_rows(spark)))
-        .withColumn("block", F.pmod(F.xxhash64(*run, "order_no"), F.col("n_blocks")))
-        .withColumn("block_seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *run, "block"), 1))
+def _in_batches(n_orderings: int, n_trades: int) -> list[np.ndarray]:
+    n_batches = min(n_orderings, 1 + n_orderings * n_trades // _BATCH_VALUES)
+    return np.array_split(np.arange(n_orderings), n_batches)
+
+
+def _places(trades: pa.Table | pa.RecordBatch, orderings: np.ndarray) -> np.ndarray:
+    """Each trade's 63-bit sort key in each ordering: that step of SplitMix64, seeded by its lot."""
+    steps = (orderings.astype(np.uint64)[:, None] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    keys = trades["lot"].to_numpy().view(np.uint64) + steps
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        keys = (keys ^ keys >> np.uint64(shift)) * np.uint64(factor)
+    return (keys >> np.uint64(1)).view(np.int64)
+
+
+def _stretches(
+    group: pa.Table, run: Keys, orderings: np.ndarray, curves: np.ndarray, sizes: np.ndarray | int
+) -> pa.Table:
+    """Reduce each row of profits to what ``join_stretches`` needs."""
+    level = curves.cumsum(axis=1)
+    peak = np.maximum.accumulate(level.clip(min=0), axis=1)
+    return pa.table(
+        {name: pa.repeat(group[name][0], len(orderings)) for name in (*run, "slice")}
+        | {
+            "ordering": orderings,
+            "n_trades": np.full(len(orderings), sizes),
+            "gain": level[:, -1].copy(),
+            "high": peak.max(axis=1),
+            "low": level.min(axis=1),
+            "fall": (peak - level).max(axis=1),
+        }
     )
-    return fan_out(blocks, [*run, "block"])
 
 
 def _schema(rows: DataFrame, run: Keys, others: str) -> str:

@@ -9,6 +9,7 @@ import pytest
 
 from pipmill.operators import ledger, resampling, sizing
 from pipmill.queries import backtests, entries, parameters
+from pipmill.session import CHUNK_ROWS
 from tests.support import builders
 from tests.support.compare import assert_rows, connect, rows_of, select
 
@@ -175,3 +176,33 @@ def test_resampling_does_not_depend_on_storage_order(spark):
         falls_found = resampling.reshuffled_falls(ledger.closings(rows))
         outcomes.append(rows_of(falls_found) + rows_of(resampling.edge_confidence(orders)))
     assert outcomes[0] == outcomes[1]
+
+
+def test_resampling_does_not_depend_on_the_chunk_size(spark, configure):
+    profits = np.random.default_rng(2).integers(-99, 99, 90)
+    events = builders.frame(spark, "order_events", builders.closes(profits))
+    orders = events.selectExpr("run_id", "order_no", "profit + 100 AS mfe", "profit - 100 AS mae")
+    outcomes = []
+    for chunk in ("1000", "7"):
+        configure({CHUNK_ROWS: chunk})
+        falls_found = resampling.reshuffled_falls(ledger.closings(events))
+        outcomes.append(rows_of(falls_found) + rows_of(resampling.edge_confidence(orders)))
+    assert outcomes[0] == outcomes[1]
+
+
+def test_the_blocks_of_a_run_share_one_multinomial_draw():
+    firsts = range(0, 46, 10)
+    counts = np.array([resampling.draws_from_block(5, 46, first, 10, 20_000) for first in firsts])
+    shares = np.array([10, 10, 10, 10, 6]) / 46
+    assert (counts.sum(axis=0) == 46).all()
+    assert counts.mean(axis=1) == pytest.approx(46 * shares, abs=0.1)
+    covariance = 46 * (np.diag(shares) - np.outer(shares, shares))
+    assert np.cov(counts) == pytest.approx(covariance, abs=0.3)
+
+
+def test_blocks_of_one_order_still_give_a_plain_bootstrap(spark):
+    columns = ["1 AS run_id", "id AS order_no", "1d * id AS mfe", "-1d AS mae"]
+    orders = spark.range(25).selectExpr(*columns)
+    [(*_, low, high)] = rows_of(resampling.edge_confidence(orders, block_orders=1))
+    truth = np.random.default_rng(1).integers(25, size=(5000, 25)).mean(axis=1)
+    assert between_quantiles(low, truth, 0.02, 0.09) and between_quantiles(high, truth, 0.91, 0.98)
