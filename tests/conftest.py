@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pipmill.session import CHUNK_ROWS, GROUP_ROWS, build_session
+from tests.support.builders import write_archive
 from tests.support.odd_archive import write_odd_archive
 
 
@@ -75,3 +76,9 @@ def data_dir(request) -> str:
     if request.param == "odd":
         request.getfixturevalue("as_if_huge")
     return request.getfixturevalue(f"{request.param}_archive")
+
+
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Run a query on an archive that holds only the given rows."""
+    return lambda query, **tables: query(spark, write_archive(tmp_path / "archive", **tables))

@@ -85,6 +85,12 @@ def sweep_pass(period: int, pass_no: int, params: str, profit: float, strategy:
     return (strategy, "USDJPY", "H1", day, pass_no, params, float(profit), 4, 1.5, 2.0, 30.0, 0.3)
 
 
+def listed_run(
+    run_id: int, strategy: str = "S", symbol: str = "USDJPY", timeframe: str = "H1"
+) -> tuple:
+    return (run_id, "backtest", strategy, symbol, timeframe, END, None)
+
+
 def experiment(kind: str, strategy: str, symbols: Sequence[str] = ("USDJPY",), **changes) -> tuple:
     settings = {
         "experiment_id": 1,
