@@ -17,9 +17,6 @@ from pipmill.plans import scans
 from pipmill.plans.joins import lookup
 from pipmill.plans.staging import evaluated_once, fan_out, materialize
 
-# With more parameters the surface has no interaction terms, whose number grows quadratically.
-_MAX_INTERACTING = 6
-
 # Pulls coefficients that the tested sets do not determine towards 0.
 _RIDGE = 0.1
 
@@ -82,9 +79,8 @@ def _terms() -> Column:
         return F.zeroifnull(F.try_divide(2 * value - lowest - highest, highest - lowest))
 
     def expand(z: Column) -> Column:
-        reach = F.when(F.size(z) <= _MAX_INTERACTING, F.size(z)).otherwise(1)
         products = F.transform(
-            z, lambda a, index: F.transform(F.slice(z, index + 1, reach), lambda b: a * b)
+            z, lambda a, index: F.transform(F.slice(z, index + 1, F.size(z)), lambda b: a * b)
         )
         return F.concat(F.array(F.lit(1.0)), z, F.flatten(products))
 

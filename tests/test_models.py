@@ -170,6 +170,39 @@ def test_proposals_find_the_untested_top_of_a_hill_and_follow_a_slope(spark):
     assert (found["Slope", 1].param_values, found["Slope", 1].move) == ([5], "extend")
 
 
+def test_a_saddle_in_seven_parameters_is_fitted_with_its_interaction(spark):
+    grid = itertools.product(*[(1, 2, 3)] * 2, *[(1, 2)] * 5)
+    passes = [
+        builders.sweep_pass(0, n, text, 300 * (values[0] - 2) * (values[1] - 2))
+        for n, values in enumerate(grid)
+        for text in ["; ".join(map("{}={}".format, "abcdefg", values))]
+    ]
+    files = [("S.set", "\n".join(f"{name},F=1" for name in "abcdefg"))]
+    swept = sweeps.swept_passes(
+        builders.frame(spark, "sweep_passes", passes),
+        swept_names(builders.frame(spark, "set_files", files)),
+    )
+    best = proposals.propose_sets(swept, places=1).first()
+    assert best.r_squared > 0.99 and best.predicted_profit == pytest.approx(600, rel=0.01)
+
+
+def test_strategies_of_independent_noise_show_no_regime_effect(spark, tmp_path):
+    random = Random(8)
+    runs = [builders.listed_run(run_id, f"S{run_id}") for run_id in range(2)]
+    runs.append(builders.listed_run(2, "Alone", "EURUSD"))
+    events = [
+        builders.event(n, n, "buy", random.gauss(0, 100), run_id=run_id, time=month)
+        for run_id in range(3)
+        for n, month in enumerate(pd.date_range("1950", periods=900, freq="MS"))
+    ]
+    book = ledger.trades(builders.frame(spark, "order_events", events))
+    store = clusters.learn_regimes(book, builders.frame(spark, "test_runs", runs), str(tmp_path))
+    found = store.read("strategies").toPandas()
+    standard_errors = found.mean_score.abs() * np.sqrt(found.n_months)
+    assert found.regime.nunique() > 1 and standard_errors.max() < 3
+    assert found[found.strategy == "Alone"].regime.isna().tolist() == [True]
+
+
 def test_regimes_recover_planted_kinds_of_month(spark, tmp_path):
     random = Random(4)
     kinds = [random.choice(("rising", "falling", "choppy")) for _ in range(36)]
