@@ -39,12 +39,23 @@ def overlapping_pairs(entered: DataFrame, runs: DataFrame, min_overlap: float =
         F.col("size").alias("n_shared"),
         F.lit(1.0).alias("overlap"),
     )
-    one_side = members.select(F.col("leader").alias("a"), F.col("run_id").alias("one"), *MARKET)
-    other_side = members.select(F.col("leader").alias("b"), F.col("run_id").alias("other"))
+    tiled = members.withColumn("n_tiles", F.ceil(F.col("n_copies") / _RUNS_PER_TILE))
+    leaders = tiled.where(F.col("run_id") == F.col("leader"))
+    tiles = tiled.groupBy("leader", F.pmod(F.xxhash64("run_id"), F.col("n_tiles"))).agg(
+        F.collect_list("run_id")
+    )
+    # Copies are paired one tile of each side at a time, so no task makes all pairs of a group.
+    pairs = links.unionByName(among_copies)
+    for side, wanted in (("a", MARKET), ("b", ())):
+        sizes = leaders.select(F.col("leader").alias(side), "n_tiles", *wanted)
+        tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
+        placed = lookup(pairs, sizes, [side]).withColumn(f"tile_{side}", tile).drop("n_tiles")
+        its_tiles = tiles.toDF(side, f"tile_{side}", f"runs_{side}")
+        pairs = lookup(placed, its_tiles, [side, f"tile_{side}"])
     return (
-        links.unionByName(among_copies)
-        .join(one_side, "a")
-        .join(other_side, "b")
+        fan_out(pairs, ["a", "b", "tile_a", "tile_b"])
+        .withColumn("one", F.explode("runs_a"))
+        .withColumn("other", F.explode("runs_b"))
         .where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other")))
         .select(
             F.least("one", "other").alias("run_a"),

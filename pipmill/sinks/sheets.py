@@ -2,11 +2,17 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StructField, StructType
 
-from pipmill.keys import Keys
+from pipmill.keys import RUN, Keys
 from pipmill.plans.joins import lookup
 
-MAX_COLUMNS = 1000
+# The columns that order the rows of any result table, as far as it has them.
+_SHEET_ORDER = (
+    *RUN,
+    *("run_id", "sheet", "cohort", "idx", "place", "position", "param_values", "order_no"),
+    *("close_year", "close_month", "open_weekday", "open_hour", "event_no", "shift"),
+)
 
 
 def in_key_order(rows: DataFrame, *keys: str) -> DataFrame:
@@ -14,29 +20,12 @@ def in_key_order(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.sortWithinPartitions(*keys)
 
 
-def shift_columns(matrix: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """Turn the ``edge_ratios`` of an edge matrix into one column per shift, in numeric order.
-
-    A range of more than ``max_columns`` shifts continues on further rows. There a column stands
-    for the shift in its name plus the row's ``shift_offset``, which is otherwise 0.
-    """
+def shift_columns(matrix: DataFrame) -> DataFrame:
+    """Turn the ``edge_ratios`` of an edge matrix into one column per shift, in numeric order."""
     first = F.col("first_shift")
-    last = first + F.size("edge_ratios") - 1
-    lowest, highest = matrix.agg(F.min(first), F.max(last)).first()
-    shifts = range(0) if lowest is None else range(lowest, highest + 1)[:max_columns]
-
-    def page(number: Column) -> Column:
-        offset = (number * max_columns).cast("int")
-        start = F.greatest(offset + shifts.start, first)
-        ratios = F.slice("edge_ratios", start - first + 1, max_columns)
-        return F.struct(offset.alias("shift_offset"), start.alias("start"), ratios.alias("ratios"))
-
-    numbers = [F.floor((shift - shifts.start) / max_columns) for shift in (first, last)]
-    return (
-        matrix.select("*", F.inline(F.transform(F.sequence(*numbers), page)))
-        .selectExpr("*", *[f"get(ratios, {n} + shift_offset - start) AS `{n}`" for n in shifts])
-        .drop("first_shift", "edge_ratios", "start", "ratios")
-    )
+    lowest, end = matrix.agg(F.min(first), F.max(first + F.size("edge_ratios"))).first()
+    cells = [f"get(edge_ratios, {n} - first_shift) AS `{n}`" for n in range(lowest or 0, end or 0)]
+    return matrix.selectExpr(*matrix.drop("first_shift", "edge_ratios").columns, *cells)
 
 
 def with_parameter_map(sets: DataFrame, swept_names: DataFrame) -> DataFrame:
@@ -56,9 +45,31 @@ def parameter_columns(rows: DataFrame, names: Keys | None = None, prefix: str =
     called ``profit`` apart from the measure.
     """
     if names is None:
-        found = rows.select(F.explode(F.map_keys("parameters"))).distinct().take(MAX_COLUMNS + 1)
-        if len(found) > MAX_COLUMNS:
-            raise ValueError(f"Over {MAX_COLUMNS} parameters: choose strategies or pass names.")
-        names = sorted(name for (name,) in found)
+        found = rows.select(F.explode(F.map_keys("parameters"))).distinct()
+        names = sorted(name for (name,) in found.collect())
     values = [F.try_element_at("parameters", F.lit(name)).alias(prefix + name) for name in names]
     return rows.select("*", *values).drop("parameters", "param_values")
+
+
+def write_sheet(rows: DataFrame, folder: str) -> None:
+    """Save any result table as sorted CSV that a spreadsheet opens, in a new ``folder``.
+
+    Swept parameters and shifts get a column each. Other lists become JSON, and bytes base64.
+    """
+
+    def as_cell(field: StructField) -> Column:
+        value = F.col("`" + field.name.replace("`", "``") + "`")
+        if isinstance(field.dataType, ArrayType | MapType | StructType):
+            return F.to_json(value).alias(field.name)
+        return F.base64(value).alias(field.name) if field.dataType == BinaryType() else value
+
+    order = [name for name in _SHEET_ORDER if name in rows.columns]
+    if order:
+        as_stored = F.monotonically_increasing_id()
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order, as_stored)
+    if dict(rows.dtypes).get("parameters", "").startswith("map"):
+        rows = parameter_columns(rows)
+    if "edge_ratios" in rows.columns:
+        rows = shift_columns(rows)
+    writer = rows.select(*map(as_cell, rows.schema)).write
+    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(folder, header=True, escape='"')

@@ -43,12 +43,12 @@ def entries_and_runs(spark, minutes: dict[int, set[int]]):
 
 def test_wide_edge_matrix(matrix):
     wide = shift_columns(matrix).drop("run_id", "sheet")
-    assert wide.columns == ["cohort", "n_orders", "shift_offset", "1", "2", "3"]
-    assert_rows(wide, [("2021-09", 2, 0, None, 0.75, 2), ("2022-15", 1, 0, None, 3, 5)])
+    assert wide.columns == ["cohort", "n_orders", "1", "2", "3"]
+    assert_rows(wide, [("2021-09", 2, None, 0.75, 2), ("2022-15", 1, None, 3, 5)])
 
 
 def test_every_ratio_stands_under_its_own_shift(spark, odd_archive):
-    wide = entries.edge_matrix_wide(spark, odd_archive).drop("shift_offset")
+    wide = entries.edge_matrix_wide(spark, odd_archive)
     shifts = [int(name) for name in wide.columns[4:]]
     expected = [
         (*cohort, *map(dict(enumerate(ratios, first_shift)).get, shifts))
@@ -58,9 +58,11 @@ def test_every_ratio_stands_under_its_own_shift(spark, odd_archive):
     assert_rows(wide, expected)
 
 
-def test_a_matrix_too_wide_for_its_columns_continues_on_further_rows(matrix):
-    wide = shift_columns(matrix.where("cohort = '2022-15'"), max_columns=2)
-    assert_rows(wide.select("shift_offset", "1", "2"), [(0, None, 3), (2, 5, None)])
+def test_a_day_of_minute_bars_is_one_row_per_cohort(ask):
+    ticks = builders.path_ticks(1, 1, [-1, *range(2, 1501)])
+    wide = ask(entries.edge_matrix_wide, tracker_ticks=ticks).toPandas()
+    assert list(wide.columns[4:]) == [str(shift) for shift in range(1, 1501)]
+    assert wide.iloc[:, 3:].values.tolist() == [[1, *range(1, 1501)]] * 3
 
 
 @pytest.mark.parametrize(
@@ -98,6 +100,15 @@ def test_no_overlapping_pair_is_missed(spark, min_overlap):
     assert_rows(found.select("run_a", "run_b", "overlap"), expected)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_pairs_of_many_identical_runs_are_shared_among_tasks(spark):
+    pairs = signals.overlapping_pairs(*entries_and_runs(spark, dict.fromkeys(range(2000), {1, 2})))
+    found = pairs.selectExpr("run_a", "run_b", "spark_partition_id() AS task").toArrow().to_pandas()
+    assert (found.run_a < found.run_b).all()
+    assert len(found) == (found.run_a * 2000 + found.run_b).nunique() == 2000 * 1999 // 2
+    assert found.task.value_counts(normalize=True).max() < 0.25
+
+
 def test_a_family_follows_a_long_chain_and_counts_its_copies(spark):
     chain = {40 - step: {step, step + 1, step + 2} for step in range(30)}
     copies = dict.fromkeys(range(100, 400), chain[40])
