@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, and ``query`` for the ready-made queries."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -12,6 +13,7 @@ from pipmill.operators.summaries import TABLE_NAMES
 from pipmill.queries.catalog import all_queries
 from pipmill.queries.inputs import swept_names
 from pipmill.session import build_session
+from pipmill.sinks.sheets import write_sheet
 from pipmill.sinks.store import ResultStore
 from pipmill.sources import set_files
 from pipmill.sources.settings import read_experiments
@@ -114,12 +116,18 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
         raise SystemExit(f"The live table {args.live} needs --tables.")
     static = [read_static(spark, args.tables)] if read_static else []
     rows = read_stream(spark, args.landing, table, args.files_per_batch)
-    maintain(rows, *static, args.output, options=StreamOptions(args.interval)).awaitTermination()
+    options = StreamOptions(args.interval, args.state_partitions)
+    maintain(rows, *static, args.output, options=options).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Answer a ready-made query from an archive's tables."""
-    _deliver(all_queries()[args.name](spark, args.data), args)
+    query = all_queries()[args.name]
+    if args.keep:
+        if "output" not in inspect.signature(query).parameters:
+            raise SystemExit(f"The query {args.name} writes nothing to keep; use --save.")
+        query = partial(query, output=args.keep)
+    _deliver(query(spark, args.data), args)
 
 
 def _show(spark: SparkSession, args: Arguments) -> None:
@@ -129,7 +137,9 @@ def _show(spark: SparkSession, args: Arguments) -> None:
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
     chosen = rows.where(args.where) if args.where else rows
-    if args.save:
+    if args.save and args.format == "csv":
+        write_sheet(chosen, args.save)
+    elif args.save:
         chosen.write.parquet(args.save)
     else:
         chosen.show(truncate=False)
@@ -166,11 +176,14 @@ def _parser() -> argparse.ArgumentParser:
         "--portions": {"type": int, "default": 8, "help": "how often progress is saved"},
         "--stop-after": {"type": int, "help": "stop after this many portions"},
         "--where": {"help": "SQL condition on the rows"},
-        "--save": {"help": "write all rows to this new Parquet folder instead of printing some"},
+        "--save": {"help": "write all rows to this new folder instead of printing some"},
+        "--format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "of --save"},
+        "--keep": {"help": "folder for the models, quarantine and other tables of the query"},
         "--landing": _required("folder in which Parquet files arrive"),
         "--tables": {"help": "folder with test_runs or set_files, for activity and sets"},
         "--interval": {"help": "such as '1 minute' (default: catch up, then stop)"},
         "--files-per-batch": {"type": int, "help": "most files to take in one batch"},
+        "--state-partitions": {"type": int, "help": "default: the session's shuffle partitions"},
         "live": {"choices": list(_LIVE_TABLES)},
         "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of those below"},
         "table": {"help": "name of the stored table"},
@@ -190,9 +203,12 @@ def _parser() -> argparse.ArgumentParser:
         "export": (_export, "--events --output"),
         "pack": (_pack, "--archive --output"),
         "compact": (_compact, "--output"),
-        "watch": (_watch, "live --landing --output --tables --interval --files-per-batch"),
-        "query": (_query, "name --data --where --save"),
-        "show": (_show, "table --output --where --save"),
+        "watch": (
+            _watch,
+            "live --landing --output --tables --interval --files-per-batch --state-partitions",
+        ),
+        "query": (_query, "name --data --where --save --format --keep"),
+        "show": (_show, "table --output --where --save --format"),
     }
     parser = argparse.ArgumentParser(prog="pipmill", description="Analyse strategy tests on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipmill.folders import Folder
 from pipmill.jobs.backtest import trade_sheets
 from pipmill.jobs.scope import report_outcomes
 from pipmill.keys import RUN
-from pipmill.plans.staging import materialize, scratch_folder
+from pipmill.plans.staging import materialize
 from pipmill.sinks.store import ResultStore
 from pipmill.sources import reports
 
@@ -24,20 +23,19 @@ def load_backtests(
     The outstanding reports are dealt into ``n_portions``, each published together with its entries
     in ``finished``. That table lists the file versions that were dealt with, rejected and
     tradeless ones too, and is all that a restart needs. A stop costs at most one portion's work.
-    ``stop_after`` ends the job after that many portions, to fit a load into a time slot.
+    ``stop_after`` ends the job after that many portions, to fit a load into a time slot. Portions
+    are dealt by their paths, and a body is fetched only when its portion is loaded.
     """
     store = ResultStore(spark, output, RUN)
-    outstanding = _outstanding(store, archive)
-    staging = scratch_folder(spark, "outstanding-reports")
-    dealt = outstanding.withColumn("portion", F.pmod(F.xxhash64("file_path"), n_portions))
-    dealt.write.partitionBy("portion").parquet(staging)
-
-    portions = [name for name in Folder(spark, staging).names() if name.startswith("portion=")]
-    for portion in portions[:stop_after]:
-        _load(store, spark.read.schema(outstanding.schema).parquet(f"{staging}/{portion}"))
+    portion_of = F.pmod(F.xxhash64("file_path"), n_portions)
+    outstanding = materialize(_outstanding(store, archive))
+    portions = outstanding.agg(F.sort_array(F.collect_set(portion_of))).first()[0]
     if not portions and not store.table_names():
         # An archive without backtests still gets its tables, so that readers need no special case.
-        _load(store, outstanding)
+        portions = [0]
+    for portion in portions[:stop_after]:
+        files = reports.fetch_reports(outstanding.where(portion_of == portion), archive)
+        _load(store, reports.of_kind(files, "backtest").where(portion_of == portion))
     return store
 
 
@@ -48,7 +46,7 @@ def _load(store: ResultStore, files: DataFrame) -> None:
 
 
 def _outstanding(store: ResultStore, archive: str) -> DataFrame:
-    files = reports.of_kind(reports.read_reports(store.spark, archive), "backtest")
+    files = reports.of_kind(reports.list_reports(store.spark, archive), "backtest")
     if "finished" not in store.table_names():
         return files
     return files.join(store.read("finished"), ["file_path", "file_id"], "left_anti")

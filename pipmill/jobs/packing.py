@@ -3,14 +3,14 @@
 from pyspark.sql import SparkSession
 
 from pipmill.folders import Folder
-from pipmill.sources.files import scan_tree
-from pipmill.sources.reports import as_deliveries
+from pipmill.sources.files import fetch_loose, list_loose
+from pipmill.sources.reports import with_charset
 from pipmill.sources.tables import read_as
 
 
 def pack_reports(spark: SparkSession, folder: str, table: str, charset: str | None = None) -> None:
     """Append the file versions under ``folder`` that ``table`` does not hold yet."""
-    deliveries = as_deliveries(scan_tree(spark, folder), folder, charset)
+    listed = list_loose(spark, folder)
     if Folder(spark, table).names():
-        deliveries = deliveries.join(read_as(spark, table, "report_files"), "file_id", "left_anti")
-    deliveries.write.mode("append").parquet(table)
+        listed = listed.join(read_as(spark, table, "report_files"), "file_id", "left_anti")
+    with_charset(fetch_loose(listed, folder), charset).write.mode("append").parquet(table)

@@ -2,7 +2,8 @@
 
 A rerun replaces its whole run. A merge writes only the arriving runs and never rewrites the store.
 The table ``runs`` lists the runs that have rows, with their ``origin``: ``kept`` from the start,
-``replaced`` or ``added``.
+``replaced`` or ``added``. The table ``merged`` remembers which file versions each run was last
+given, so that merging them again reads no body and writes nothing.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +13,12 @@ from pipmill.functions.statistics import sum_or_zero
 from pipmill.keys import RUN, RUN_ID, SWEEP
 from pipmill.operators import sweeps
 from pipmill.plans.joins import lookup
-from pipmill.plans.staging import concurrently, materialize, stage
+from pipmill.plans.staging import materialize, stage
 from pipmill.sinks.quarantine import quarantine_lines, quarantine_reports
 from pipmill.sinks.sheets import in_key_order
 from pipmill.sinks.store import ResultStore, Tables
 from pipmill.sources import reports, tracker_logs
+from pipmill.sources.files import VERSION_COLUMNS
 
 STORED_STATISTICS = ("cnt", "n_periods", "last_period_end", "profit_sum", "sr")
 
@@ -47,40 +49,33 @@ def seed_passes(store: ResultStore, passes: DataFrame, swept_names: DataFrame) -
 
 def merge_backtest_reports(store: ResultStore, archive: str) -> None:
     """Let each accepted report replace its run's events. A rejected one changes nothing."""
-    parsed = _parse_arrivals(store.spark, archive, "backtest")
-    arrived = reports.accepted(parsed, "backtest").select(*RUN)
-    concurrently(
-        store.spark,
-        lambda: quarantine_reports(parsed, store.root),
-        lambda: _replace_runs(store, arrived, "events", {"events": reports.order_events(parsed)}),
-    )
+    if (parsed := _parse_arrivals(store, archive, "backtest")) is None:
+        return
+    arrived = reports.accepted(parsed, "backtest")
+    _replace_runs(store, parsed, arrived, "events", {"events": reports.order_events(parsed)})
 
 
 def merge_sweep_reports(store: ResultStore, archive: str, swept_names: DataFrame) -> None:
     """Let each accepted report replace its period's passes, and summarize its sweep anew."""
-    parsed = _parse_arrivals(store.spark, archive, "sweep")
+    if (parsed := _parse_arrivals(store, archive, "sweep")) is None:
+        return
     arrived = reports.accepted(parsed, "sweep").select(*RUN)
     new_passes = touched = reports.sweep_passes(parsed).drop("row_no")
     if store.table_names():
         of_touched_sweeps = lookup(store.read("passes"), arrived, SWEEP, "left_semi")
         touched = new_passes.unionByName(lookup(of_touched_sweeps, arrived, RUN, "left_anti"))
-
-    def replace_periods() -> None:
-        summary = _summarize(touched, swept_names)
-        _replace_runs(store, arrived, "passes", {"passes": new_passes, "summary": summary})
-
-    concurrently(store.spark, lambda: quarantine_reports(parsed, store.root), replace_periods)
+    tables = {"passes": new_passes, "summary": _summarize(touched, swept_names)}
+    _replace_runs(store, parsed, arrived, "passes", tables)
 
 
 def merge_tracker_logs(store: ResultStore, logs: str) -> None:
     """Let the good lines of each run's logs replace its ticks. A run without any keeps its own."""
-    lines = stage(tracker_logs.read_logs(store.spark, logs))
+    if (files := _unmerged(store, tracker_logs.list_logs(store.spark, logs))) is None:
+        return
+    lines = stage(tracker_logs.fetch_lines(files, logs))
+    quarantine_lines(lines, store.root)
     ticks = tracker_logs.ticks(lines).select(*RUN, *tracker_logs.TICK_COLUMNS)
-    concurrently(
-        store.spark,
-        lambda: quarantine_lines(lines, store.root),
-        lambda: _replace_runs(store, ticks.select(*RUN).distinct(), "ticks", {"ticks": ticks}),
-    )
+    _replace_runs(store, files, ticks, "ticks", {"ticks": ticks})
 
 
 def event_inventory(store: ResultStore) -> DataFrame:
@@ -124,18 +119,40 @@ def _seed(store: ResultStore, runs: DataFrame, tables: Tables) -> None:
     store.overwrite({**tables, "runs": origins})
 
 
-def _parse_arrivals(spark: SparkSession, archive: str, job_kind: str) -> DataFrame:
-    files = reports.of_kind(reports.read_reports(spark, archive), job_kind)
-    return materialize(reports.parse(files).drop("header"))
+def _signatures(files: DataFrame) -> DataFrame:
+    """One number per run that changes with any version of any of its files."""
+    return files.groupBy(*RUN).agg(F.bit_xor(F.xxhash64(*VERSION_COLUMNS)).alias("signature"))
+
+
+def _unmerged(store: ResultStore, listed: DataFrame) -> DataFrame | None:
+    """All listed files of the runs that have any news, or None if a merge would change nothing."""
+    if "merged" not in store.table_names():
+        return materialize(listed)
+    changed = _signatures(listed).join(store.read("merged"), [*RUN, "signature"], "left_anti")
+    files = materialize(lookup(listed, changed, RUN, "left_semi"))
+    return None if files.isEmpty() else files
+
+
+def _parse_arrivals(store: ResultStore, archive: str, job_kind: str) -> DataFrame | None:
+    """Parse the reports that are new to the store, if any, and quarantine the bad ones."""
+    listed = reports.of_kind(reports.list_reports(store.spark, archive), job_kind)
+    if (new := _unmerged(store, listed)) is None:
+        return None
+    files = reports.of_kind(reports.fetch_reports(new, archive), job_kind)
+    parsed = materialize(reports.parse(files).drop("header"))
+    quarantine_reports(parsed, store.root)
+    return parsed
 
 
-def _replace_runs(store: ResultStore, arrived: DataFrame, main_table: str, tables: Tables) -> None:
+def _replace_runs(
+    store: ResultStore, files: DataFrame, arrived: DataFrame, main_table: str, tables: Tables
+) -> None:
     filled = tables[main_table].select(*RUN).distinct()
     origins = filled.withColumn("origin", F.lit("added"))
     if store.table_names():
         known = store.read("runs").withColumn("origin", F.lit("replaced"))
         origins = filled.join(known, list(RUN), "left").fillna({"origin": "added"})
-    store.replace(arrived, {**tables, "runs": origins})
+    store.replace(arrived, {**tables, "runs": origins, "merged": _signatures(files)})
 
 
 def _inventory(store: ResultStore, table: str, *aggregates: Column) -> DataFrame:

@@ -14,6 +14,7 @@ from pipmill.functions.statistics import outcome
 from pipmill.keys import RUN_ID, Keys
 from pipmill.plans import scans
 from pipmill.plans.joins import lookup
+from pipmill.plans.staging import stage
 
 # Yen per pip and lot of a yen pair in a yen account.
 DEFAULT_PIP_VALUE = 1000.0
@@ -182,9 +183,12 @@ def with_measures(
 
 
 def with_carried_balance(ledger: DataFrame, run: Keys = RUN_ID) -> DataFrame:
-    """Give each deleted order the balance of the nearest lower order that was not deleted."""
+    """Give each deleted order the balance of the nearest lower order that was not deleted.
+
+    The carry reads the trades twice, so they are built once beforehand.
+    """
     own_balance = F.when(F.col("filled") == 1, F.col("balance"))
-    return scans.scan_serial(ledger, run, "order_no", balance=scans.latest(own_balance))
+    return scans.scan_serial(stage(ledger), run, "order_no", balance=scans.latest(own_balance))
 
 
 def trade_table(events: DataFrame, run: Keys = RUN_ID) -> DataFrame:

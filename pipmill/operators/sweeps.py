@@ -75,10 +75,8 @@ def with_param_values(passes: DataFrame, swept_names: DataFrame) -> DataFrame:
 def swept_passes(passes: DataFrame, swept_names: DataFrame) -> DataFrame:
     """Loaded passes with their ``param_values``, each once however often it is stored."""
     # Unlike distinct(), aggregates that a query does not use are pruned from its scan.
-    once = passes.groupBy(*PASS_KEY, "params").agg(
-        *[F.min(name).alias(name) for name in PASS_MEASURES]
-    )
-    return with_param_values(once, swept_names)
+    once = [F.min(name).alias(name) for name in PASS_MEASURES]
+    return with_param_values(passes, swept_names).groupBy(*PASS_KEY, "param_values").agg(*once)
 
 
 def detail(swept: DataFrame, periods: DataFrame) -> DataFrame:

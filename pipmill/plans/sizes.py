@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pipmill.keys import Keys
 from pipmill.plans.joins import lookup
-from pipmill.plans.staging import materialize
+from pipmill.plans.staging import materialize, stage
 from pipmill.session import group_rows
 
 Plan = Callable[[DataFrame], DataFrame]
@@ -24,7 +24,8 @@ def by_group_size(
     """Apply ``ordinary`` to the groups within the session's limit and ``oversized`` to the others.
 
     Measuring reads only the key columns and shuffles only counts. It is skipped if the caller
-    knows a low enough ``size_bound`` from a cheaper table.
+    knows a low enough ``size_bound`` from a cheaper table. If any group is oversized, the rows are
+    sorted into two staged parts once, and each plan reads only its own.
     """
     limit = group_rows(rows.sparkSession)
     if size_bound is not None and size_bound <= limit:
@@ -32,6 +33,7 @@ def by_group_size(
     large = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit))
     if large.isEmpty():
         return ordinary(rows)
-    return ordinary(lookup(rows, large, keys, "left_anti")).unionByName(
-        oversized(lookup(rows, large, keys, "left_semi"))
-    )
+    marks = large.select(*keys, F.lit(1).alias("_oversized"))
+    marked = stage(lookup(rows, marks, keys, "left"), partition_by=["_oversized"])
+    small = ordinary(marked.where(F.isnull("_oversized")).select(*rows.columns))
+    return small.unionByName(oversized(marked.where("_oversized = 1").select(*rows.columns)))

@@ -40,11 +40,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Keys = ()) -> DataFrame:
     """Like ``materialize``, but as Parquet: for wide rows of which each reader wants a part."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "staged")
-    rows.write.parquet(path)
+    rows.write.partitionBy(list(partition_by)).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -58,10 +58,10 @@ def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def spread(rows: DataFrame, scan: DataFrame, key: str) -> DataFrame:
-    """Share ``rows`` out by a unique key if the ``scan`` behind them leaves most cores idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else rows
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share the rows of a ``scan`` out by a unique key if it would leave most cores idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def fan_out(rows: DataFrame, keys: Keys) -> DataFrame:

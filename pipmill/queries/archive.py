@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pipmill.functions.times import wall_clock
 from pipmill.keys import RUN
 from pipmill.operators import audits, experiments, ledger, sweeps
-from pipmill.plans.staging import materialize, scratch_folder
-from pipmill.queries.inputs import swept_names
+from pipmill.plans.staging import materialize, scratch_folder, stage
+from pipmill.queries.inputs import Output, swept_names
 from pipmill.sinks.quarantine import quarantine_lines, quarantine_reports
 from pipmill.sinks.store import ResultStore
 from pipmill.sources import files, headers, reports, set_files, tracker_logs
@@ -58,10 +58,11 @@ def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.scan_rows(_reports(spark, data_dir))
 
 
-def report_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_quarantine(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """The verdict on each archive file. Rejected files are written to a quarantine table."""
+    output = output or scratch_folder(spark, "report-check")
     judged = materialize(_parsed(spark, data_dir).drop("header", "detail"))
-    quarantine_reports(judged, scratch_folder(spark, "report-check"))
+    quarantine_reports(judged, output)
     return judged.select("file_path", "file_id", "verdict", "n_rows")
 
 
@@ -101,10 +102,11 @@ def report_sweep_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweeps.detail(sweeps.with_param_values(passes, names), sweep_periods(spark, data_dir))
 
 
-def tracker_log_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_log_ticks(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """The ticks of all current tracker logs in UTC. Bad lines are written to a quarantine table."""
-    lines = _log_lines(spark, data_dir)
-    quarantine_lines(lines, scratch_folder(spark, "log-check"))
+    output = output or scratch_folder(spark, "log-check")
+    lines = stage(_log_lines(spark, data_dir).drop("block_start", "line_index"))
+    quarantine_lines(lines, output)
     time = wall_clock(F.col("tick_epoch")).alias("tick_time")
     return tracker_logs.ticks(lines).select(*RUN, "order_no", "shift", time, "pl")
 
@@ -115,8 +117,9 @@ def header_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_headers(headers.backtest_headers(parsed), reports.order_events(parsed))
 
 
-def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_coverage(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Whether each run is loaded, ready, rejected or missing. Writes the list of runs to repeat."""
+    output = output or scratch_folder(spark, "coverage")
     coverage = materialize(
         audits.run_coverage(
             run_grid(spark, data_dir),
@@ -126,6 +129,6 @@ def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             _log_lines(spark, data_dir),
         )
     )
-    store = ResultStore(spark, scratch_folder(spark, "coverage"))
+    store = ResultStore(spark, output)
     store.overwrite({"rerun_list": audits.rerun_list(coverage)})
     return coverage

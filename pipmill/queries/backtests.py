@@ -50,7 +50,9 @@ def trade_measures_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account balance at each trade, carried over deleted orders."""
-    carried = ledger.with_carried_balance(trades(spark, data_dir))
+    carried = ledger.with_carried_balance(
+        trades(spark, data_dir).select("run_id", "order_no", "filled", "balance")
+    )
     return carried.select("run_id", "order_no", (F.col("filled") == 0).alias("deleted"), "balance")
 
 

@@ -14,6 +14,7 @@ from pipmill.operators import (
     sketches,
 )
 from pipmill.plans.staging import materialize, scratch_folder
+from pipmill.queries.inputs import Output
 from pipmill.sinks.sheets import shift_columns
 from pipmill.sinks.store import ResultStore
 from pipmill.sources.tables import read_table
@@ -78,10 +79,11 @@ def edge_ratio_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge.edge_ratios(*_ticks_and_entries(spark, data_dir), ["entry_hour"])
 
 
-def edge_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_matrix(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Each cohort's edge ratios as an array. The form with one column per shift is written too."""
+    output = output or scratch_folder(spark, "edge")
     matrix = materialize(edge.edge_matrix(*_ticks_and_entries(spark, data_dir)))
-    ResultStore(spark, scratch_folder(spark, "edge")).overwrite({"wide": shift_columns(matrix)})
+    ResultStore(spark, output).overwrite({"wide": shift_columns(matrix)})
     return matrix
 
 

@@ -6,6 +6,9 @@ from pipmill.operators import ledger, sweeps
 from pipmill.sources import set_files
 from pipmill.sources.tables import read_table
 
+# The folder in which a query keeps what it writes; without one, a new one in the shared folder.
+Output = str | None
+
 
 def trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per loaded order."""

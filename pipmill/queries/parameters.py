@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pipmill.operators import experiments, parameter_grid, selection, sketches, sweeps
 from pipmill.plans.staging import scratch_folder
-from pipmill.queries.inputs import swept_passes
+from pipmill.queries.inputs import Output, swept_passes
 from pipmill.sinks.store import ResultStore
 from pipmill.sources import set_files
 from pipmill.sources.tables import read_table
@@ -72,9 +72,10 @@ def profitable_parameter_regions(spark: SparkSession, data_dir: str) -> DataFram
     return parameter_grid.profitable_regions(swept_passes(spark, data_dir))
 
 
-def approx_pass_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_pass_profile(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Candidates tried and profit quantiles per symbol and year, from stored monthly sketches."""
-    store = ResultStore(spark, scratch_folder(spark, "pass-sketches"), ["symbol", "month"])
+    output = output or scratch_folder(spark, "pass-sketches")
+    store = ResultStore(spark, output, ["symbol", "month"])
     passes = read_table(spark, data_dir, "sweep_passes")
     store.upsert("months", sketches.monthly_pass_sketches(passes))
     return sketches.pass_profile(store.read("months"))

@@ -60,6 +60,7 @@ class ResultStore:
         self.partition_by = list(partition_by)
         self._commit_folder = Folder(spark, f"{root}/commits")
         self._known_commits: dict[str, dict] = {}
+        self._draft: tuple[str, dict] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "ResultStore":
@@ -73,16 +74,27 @@ class ResultStore:
         """Make ``tables`` the store's whole content."""
         self._commit(tables, is_snapshot=True)
 
-    def replace(self, units: DataFrame, tables: Tables) -> None:
-        """Replace everything stored for the keys in ``units`` by ``tables``, all at once."""
+    def replace(self, units: DataFrame, tables: Tables, clears: Keys = ()) -> None:
+        """Replace the rows of the keys in ``units`` by ``tables``, in all of them at once.
+
+        The tables named in ``clears`` lose these rows too. Any other table, such as one that
+        another job keeps in the same folder, stays as it is.
+        """
         if not self._live_commits():
             self._commit(tables)
         else:
             keys = units.select(*self.keys).distinct()
-            self._commit({**tables, _REPLACED_KEYS: keys}, key_table=_REPLACED_KEYS)
+            self._commit({**tables, _REPLACED_KEYS: keys}, key_table=_REPLACED_KEYS, clears=clears)
+
+    def write_ahead(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table of this object's next commit now, so that others can be derived from it."""
+        batch, schemas = self._draft = self._draft or (self._new_batch(), {})
+        self._write(name, rows, batch)
+        schemas[name] = rows.schema.jsonValue()
+        return self._scan(name, [{"batch": batch, "tables": schemas}]).drop("batch")
 
     def upsert(self, name: str, rows: DataFrame) -> None:
-        """Replace what is stored for the keys of ``rows``, which are computed only once."""
+        """Replace what one table holds for the keys of ``rows``, which are computed only once."""
         self._commit({name: rows}, key_table=name)
 
     def table_names(self) -> list[str]:
@@ -97,7 +109,11 @@ class ResultStore:
         if not holders:
             raise KeyError(f"{self.root} holds no table {name!r}")
         rows = self._scan(name, holders)
-        later = commits[commits.index(holders[0]) + 1 :]
+        later = [
+            commit
+            for commit in commits[commits.index(holders[0]) + 1 :]
+            if name in (*commit["tables"], *commit.get("clears", ()))
+        ]
         for key_table in sorted({commit["key_table"] for commit in later} - {None}):
             replacing = [commit for commit in later if commit["key_table"] == key_table]
             rows = self._without_replaced(rows, self._scan(key_table, replacing))
@@ -112,23 +128,33 @@ class ResultStore:
         """The batches that readers need. A retention job may remove the folders of older ones."""
         return [commit["batch"] for commit in self._live_commits()]
 
-    def _commit(
-        self, tables: Tables, key_table: str | None = None, is_snapshot: bool = False
-    ) -> None:
-        layout = {name: getattr(self, name) for name in ("keys", "file_format", "partition_by")}
+    def _layout(self) -> dict:
+        return {name: getattr(self, name) for name in ("keys", "file_format", "partition_by")}
+
+    def _new_batch(self) -> str:
         live = self._live_commits()
-        if live and live[-1]["layout"] != layout:
+        if live and live[-1]["layout"] != self._layout():
             raise ValueError(f"{self.root} holds another kind of results: {live[-1]['layout']}")
         number = int(live[-1]["batch"].split("-")[0]) + 1 if live else 0
-        batch = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        return f"{number:010d}-{uuid.uuid4().hex[:12]}"
+
+    def _commit(
+        self,
+        tables: Tables,
+        key_table: str | None = None,
+        is_snapshot: bool = False,
+        clears: Keys = (),
+    ) -> None:
+        (batch, schemas), self._draft = self._draft or (self._new_batch(), {}), None
         writes = [partial(self._write, name, rows, batch) for name, rows in tables.items()]
         concurrently(self.spark, *writes)
         commit = {
             "batch": batch,
-            "layout": layout,
+            "layout": self._layout(),
             "is_snapshot": is_snapshot,
             "key_table": key_table,
-            "tables": {name: rows.schema.jsonValue() for name, rows in tables.items()},
+            "clears": list(clears),
+            "tables": schemas | {name: rows.schema.jsonValue() for name, rows in tables.items()},
         }
         self._commit_folder.publish_text(f"{batch}.json", json.dumps(commit))
 

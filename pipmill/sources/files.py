@@ -1,20 +1,37 @@
 """What the readers of the tester's files have in common.
 
 Files come either loose, in a folder tree, or packed into a Parquet table with one row per
-delivered version of a path. A location that ends in ``.parquet`` is such a table.
+delivered version of a path. A location that ends in ``.parquet`` is such a table. Either way they
+are listed first and chosen by their metadata, and only the chosen bodies are fetched.
+
+Loose files are listed and opened by the executors through Arrow, because Spark's own file sources
+pass over empty files and over names that start with ``_`` or ``.``.
 """
 
+import io
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipmill.folders import Folder
 from pipmill.keys import Strategies
-from pipmill.plans.staging import spread
+from pipmill.plans.staging import fan_out, materialize, spread
+
+VERSION_COLUMNS = ("file_id", "file_path", "modified_at")
+
+# With these, decode() accepts Windows-31J and turns bad bytes into U+FFFD. It keeps the values
+# that were in force when it was declared.
+LENIENT_DECODING = {
+    "spark.sql.legacy.javaCharsets": "true",
+    "spark.sql.legacy.codingErrorAction": "true",
+}
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BODY_BYTES_PER_BATCH = 2**24
 
 
 def is_packed(location: str) -> bool:
@@ -22,33 +39,72 @@ def is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def scan_tree(
-    spark: SparkSession, folder: str, subfolders: Iterable[str] | None = None, lines: bool = False
+def list_loose(
+    spark: SparkSession, folder: str, wanted: Callable[[str], bool] | None = None
 ) -> DataFrame:
-    """All files under ``folder``, as whole binary files or as ``lines``.
+    """The ``VERSION_COLUMNS`` and ``length`` of every file under ``folder``, as of now.
 
-    If ``subfolders`` are named, no others are listed.
+    Only the entries of ``folder`` whose name is ``wanted`` are visited, each by one task.
     """
-    roots = [folder]
-    if subfolders is not None:
-        present = set(Folder(spark, folder).names()).intersection(subfolders)
-        roots = [f"{folder}/{name}" for name in sorted(present)]
-    literal_roots = [re.sub(r"[][{}*?\\]", r"\\\g<0>", root) for root in roots]
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if lines:
-        return reader.schema("value string").text(literal_roots, lineSep="\n")
-    return reader.load(literal_roots, "binaryFile", BINARY_FILE_SCHEMA)
-
-
-def unquoted(uri: Column) -> Column:
-    """Decode a name from Spark's file metadata, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
-def path_within(spark: SparkSession, folder: str) -> Column:
-    """The path of the file that a row was read from, relative to ``folder``."""
-    one_slash = F.regexp_replace(unquoted(F.col("_metadata.file_path")), r"\A(\w+:)///", "$1/")
-    return F.substr(one_slash, F.lit(len(Folder(spark, folder).qualified) + 2))
+    address = _address(spark, folder)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(address)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = [file_system.get_file_info(path)]
+            if entries[0].type == FileType.Directory:
+                entries = file_system.get_file_info(FileSelector(path, recursive=True))
+            found = [
+                (entry.path[len(root) + 1 :], entry.mtime_ns // 1000, entry.size)
+                for entry in entries
+                if entry.is_file
+            ]
+            kinds = {"file_path": "string", "modified_at": "timestamp[us]", "length": "int64"}
+            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(kinds)))
+
+    file_system, root = FileSystem.from_uri(address)
+    top = file_system.get_file_info(FileSelector(root))
+    paths = [entry.path for entry in top if wanted is None or wanted(entry.base_name)]
+    starts = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    files = starts.mapInArrow(walk, "file_path string, modified_at timestamp_ntz, length bigint")
+    return materialize(files.select(F.xxhash64(*files.columns).alias("file_id"), "*"))
+
+
+def fetch_loose(listed: DataFrame, folder: str, block_bytes: int | None = None) -> DataFrame:
+    """Add the binary ``body`` to rows of ``list_loose``. Only these files are opened.
+
+    With ``block_bytes``, a file gives one row per ``block_start``, holding the whole lines that
+    begin in that block. One huge file is then shared among many tasks.
+    """
+    address, batch_bytes = _address(listed.sparkSession, folder), _BODY_BYTES_PER_BATCH
+
+    def read(stream: io.BufferedReader, start: int) -> bytes:
+        if block_bytes is None:
+            return stream.read()
+        if start:
+            stream.seek(start - 1)
+            stream.readline(block_bytes + 1)
+        body = stream.read(start + block_bytes - stream.tell())
+        return body + stream.readline() if body and not body.endswith(b"\n") else body
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(address)
+        for batch in batches:
+            bodies, size = [], 0
+            for done, block in enumerate(batch.select(["file_path", "block_start"]).to_pylist(), 1):
+                source = file_system.open_input_file(f"{root}/{block['file_path']}")
+                with io.BufferedReader(source) as stream:
+                    bodies.append(read(stream, block["block_start"]))
+                size += len(bodies[-1])
+                if size >= batch_bytes or done == len(batch):
+                    yield batch[done - len(bodies) : done].append_column("body", pa.array(bodies))
+                    bodies, size = [], 0
+
+    last_byte = F.greatest(F.col("length") - 1, F.lit(0))
+    starts = F.sequence(F.lit(0), last_byte, F.lit(block_bytes)) if block_bytes else F.lit([0])
+    blocks = listed.withColumn("block_start", F.explode(starts)).drop("length")
+    schema = blocks.withColumn("body", F.lit(b"")).schema
+    return fan_out(blocks, ["file_id", "block_start"]).mapInArrow(fetch, schema)
 
 
 def of_strategies(rows: DataFrame, strategies: Strategies) -> DataFrame:
@@ -56,6 +112,12 @@ def of_strategies(rows: DataFrame, strategies: Strategies) -> DataFrame:
     return rows if strategies is None else rows.where(F.col("strategy").isin(list(strategies)))
 
 
+def strategy_folders(strategies: Strategies, *prefixes: str) -> Callable[[str], bool]:
+    """Tells whether a folder's name is a prefix followed by one of the chosen strategies."""
+    names = {prefix + strategy for prefix in prefixes for strategy in strategies or ()}
+    return lambda name: strategies is None or name in names
+
+
 def version() -> Column:
     """What orders the versions of one path: the modification time, then the file id."""
     return F.struct("modified_at", "file_id")
@@ -68,11 +130,28 @@ def version_index(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def current_versions(deliveries: DataFrame) -> DataFrame:
-    """The newest delivery of each path.
+def list_packed(deliveries: DataFrame) -> DataFrame:
+    """The ``VERSION_COLUMNS`` of each path's newest delivery. Reads no body."""
+    newest = deliveries.groupBy("file_path").agg(F.max(version()).alias("newest"))
+    return newest.select("newest.file_id", "file_path", "newest.modified_at")
+
 
-    It is chosen from the metadata and fetched by its unique id, so a path that was delivered
-    very often never gathers its bodies in one task.
+def fetch_packed(listed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The deliveries behind rows of ``list_packed``, with any columns that these have gained.
+
+    Each is fetched by its unique id, so a path that was delivered very often never gathers its
+    bodies in one task, and no body is shuffled more than once.
     """
-    newest = version_index(deliveries).select("file_id")
-    return spread(deliveries.join(newest, "file_id", "left_semi"), deliveries, "file_id")
+    gained = [name for name in listed.columns if name not in deliveries.columns]
+    bodies, chosen = spread(deliveries, "file_id"), listed.select("file_id", *gained)
+    return bodies.join(chosen, "file_id", "inner" if gained else "left_semi")
+
+
+def current_versions(deliveries: DataFrame) -> DataFrame:
+    """The newest delivery of each path."""
+    return fetch_packed(list_packed(deliveries), deliveries)
+
+
+def _address(spark: SparkSession, folder: str) -> str:
+    """The folder as Arrow names it, which knows Hadoop's ``s3a`` as ``s3``."""
+    return quote(re.sub(r"\As3a:", "s3:", Folder(spark, folder).qualified), safe=":/@")

@@ -15,7 +15,17 @@ from pipmill.functions.times import printed_date, printed_time
 from pipmill.keys import RUN, Keys, Strategies
 from pipmill.plans.staging import evaluated_once
 from pipmill.session import scoped_settings
-from pipmill.sources.files import current_versions, is_packed, of_strategies, path_within, scan_tree
+from pipmill.sources.files import (
+    LENIENT_DECODING,
+    VERSION_COLUMNS,
+    fetch_loose,
+    fetch_packed,
+    is_packed,
+    list_loose,
+    list_packed,
+    of_strategies,
+    strategy_folders,
+)
 from pipmill.sources.tables import read_as
 
 # BKT_<strategy>/RESULT-<symbol>-<date>-<timeframe>.html for a backtest, and
@@ -47,13 +57,6 @@ _CELL_FORMATS = {"bigint": r"-?[0-9]{1,18}", "double": r"-?[0-9]{1,18}(?:\.[0-9]
 
 _JAPANESE_CHARSETS = ("cp932", "ms932", "shift_jis", "sjis", "windows-31j")
 
-# With these, decode() accepts Windows-31J and turns bad bytes into U+FFFD. It keeps the values
-# that were in force when it was declared.
-_LENIENT_DECODING = {
-    "spark.sql.legacy.javaCharsets": "true",
-    "spark.sql.legacy.codingErrorAction": "true",
-}
-
 Layout = dict[str, tuple[int, str]]
 
 
@@ -64,27 +67,39 @@ def read_reports(
 
     ``charset`` applies to loose files; by default each is read in the one that it declares.
     """
+    listed = list_reports(spark, location, strategies)
+    return of_strategies(fetch_reports(listed, location, charset), strategies)
+
+
+def list_reports(spark: SparkSession, location: str, strategies: Strategies = None) -> DataFrame:
+    """What ``read_reports`` gives, without touching any body."""
     if is_packed(location):
-        files = current_versions(read_as(spark, location, "report_files"))
+        files = list_packed(read_as(spark, location, "report_files"))
     else:
-        folders = strategies and [kind + name for kind in ("BKT_", "OPT_") for name in strategies]
-        files = as_deliveries(scan_tree(spark, location, folders), location, charset)
+        files = list_loose(spark, location, strategy_folders(strategies, "BKT_", "OPT_"))
     return of_strategies(with_run_keys(files), strategies)
 
 
-def as_deliveries(loose: DataFrame, folder: str, charset: str | None = None) -> DataFrame:
-    """Give the rows of a ``binaryFile`` scan of ``folder`` the columns of a packed archive."""
+def fetch_reports(listed: DataFrame, location: str, charset: str | None = None) -> DataFrame:
+    """Some rows of ``list_reports`` with their bodies.
+
+    A later filter on the path or its run keys still reaches the scan of a packed table.
+    """
+    versions = listed.select(*VERSION_COLUMNS)
+    if is_packed(location):
+        files = fetch_packed(versions, read_as(listed.sparkSession, location, "report_files"))
+    else:
+        files = with_charset(fetch_loose(versions, location), charset)
+    return with_run_keys(files)
+
+
+def with_charset(loose: DataFrame, charset: str | None = None) -> DataFrame:
+    """Give loose files the columns of a packed archive, with the charset that each declares."""
     meta_tag = r"""(?i)<meta[^>]*charset\s*=\s*["']?([\w-]+)"""
-    declared = or_null(F.regexp_extract(F.decode("content", "ISO-8859-1"), meta_tag, 1))
-    guessed = F.when(F.is_valid_utf8(F.col("content").cast("string")), "utf-8").otherwise("cp932")
-    since_1970 = F.unix_micros("modificationTime") * F.expr("INTERVAL '0.000001' SECOND")
-    return loose.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        path_within(loose.sparkSession, folder).alias("file_path"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_1970).alias("modified_at"),
-        F.lower(F.coalesce(F.lit(charset), declared, guessed)).alias("charset_name"),
-        F.col("content").alias("body"),
-    )
+    declared = or_null(F.regexp_extract(F.decode("body", "ISO-8859-1"), meta_tag, 1))
+    guessed = F.when(F.is_valid_utf8(F.col("body").cast("string")), "utf-8").otherwise("cp932")
+    name = F.lower(F.coalesce(F.lit(charset), declared, guessed))
+    return loose.select(*VERSION_COLUMNS, name.alias("charset_name"), "body")
 
 
 def with_run_keys(files: DataFrame) -> DataFrame:
@@ -183,7 +198,7 @@ def _with_tables(files: DataFrame) -> DataFrame:
     is_japanese = F.lower("charset_name").isin(*_JAPANESE_CHARSETS)
     page = F.when(is_japanese, F.decode("body", "windows-31j")).otherwise(F.decode("body", "UTF-8"))
     tables = F.when(F.col("job_kind") != "other", markup.closed_tables(page))
-    with scoped_settings(files.sparkSession, _LENIENT_DECODING):
+    with scoped_settings(files.sparkSession, LENIENT_DECODING):
         return evaluated_once(files, tables=tables).drop("body", "charset_name")
 
 

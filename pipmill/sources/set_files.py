@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipmill.functions.text import SPACE
-from pipmill.sources.files import is_packed, unquoted
+from pipmill.session import scoped_settings
+from pipmill.sources.files import LENIENT_DECODING, fetch_loose, is_packed, list_loose
 from pipmill.sources.tables import read_as
 
 SUFFIX = ".set"
@@ -14,12 +15,18 @@ _SWEPT_MARK = rf",F=1{SPACE}*\z"
 
 
 def read_set_files(spark: SparkSession, location: str) -> DataFrame:
-    """``file_name`` and ``body`` of the parameter files in a folder or a packed table."""
+    """``file_name`` and ``body`` of the parameter files in a folder or a packed table.
+
+    A loose file is read as UTF-8 if it is valid as such, and otherwise as Windows-31J.
+    """
     if is_packed(location):
         return read_as(spark, location, "set_files")
-    loose = spark.read.text(location, wholetext=True, pathGlobFilter=f"*{SUFFIX}")
-    name = unquoted(F.col("_metadata.file_name"))
-    return loose.select(name.alias("file_name"), F.col("value").alias("body"))
+    loose = fetch_loose(list_loose(spark, location, lambda name: name.endswith(SUFFIX)), location)
+    utf8 = F.col("body").cast("string")
+    unmarked = F.regexp_replace(utf8, "\\A\ufeff", "")
+    text = F.when(F.is_valid_utf8(utf8), unmarked).otherwise(F.decode("body", "windows-31j"))
+    with scoped_settings(spark, LENIENT_DECODING):
+        return loose.select(F.col("file_path").alias("file_name"), text.alias("body"))
 
 
 def marked_names(body: Column) -> Column:

@@ -22,6 +22,9 @@ from pipmill.streaming.runner import CATCH_UP, StreamOptions, start
 # A tracker writes order after order, so a batch touches few blocks even of a very long run.
 _ORDERS_PER_BLOCK = 1024
 
+# The history has one folder per range of this many run ids, which stops growing when they end.
+_RUNS_PER_BUCKET = 256
+
 
 def ratio_store(spark: SparkSession, output: str) -> ResultStore:
     """The store with the live table ``ratios`` and the ``block_sums`` that it is added up from."""
@@ -91,15 +94,17 @@ def maintain_drawdown_alerts(
 def _extend_history(
     store: ResultStore, batch: DataFrame, batch_keys: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Append a batch to the history; return its keys, and all rows ever seen joined to them."""
-    path = f"{store.root}/history"
+    """Append a batch to the history; return its keys, and all rows ever seen joined to them.
+
+    Only the buckets that the batch touches are listed and read.
+    """
+    path, bucket = f"{store.root}/history", F.expr(f"run_id div {_RUNS_PER_BUCKET}")
+    filed = batch.withColumn("bucket", bucket).sortWithinPartitions("bucket", *store.keys)
     _, touched = concurrently(
         store.spark,
-        lambda: batch.sortWithinPartitions(*store.keys).write.mode("append").parquet(path),
+        lambda: filed.write.mode("append").partitionBy("bucket").parquet(path),
         lambda: materialize(batch_keys),
     )
-    # The range reaches the scan, which then skips the row groups of runs that ended long ago.
-    lowest, highest = touched.agg(F.min("run_id"), F.max("run_id")).first()
-    history = store.spark.read.schema(batch.schema).parquet(path)
-    in_range = history.where(F.col("run_id").between(lowest, highest))
-    return touched, lookup(in_range, touched, store.keys)
+    folders = [f"{path}/bucket={n}" for n in touched.agg(F.collect_set(bucket)).first()[0]]
+    history = store.spark.read.schema(batch.schema).parquet(*folders)
+    return touched, lookup(history, touched, store.keys)

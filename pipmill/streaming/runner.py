@@ -25,8 +25,9 @@ class StreamOptions:
     """How a streaming query runs.
 
     ``interval`` such as ``"1 minute"`` keeps it running; without one it works off what has arrived
-    and stops. ``state_partitions`` is fixed at the first start and defaults to one per core. The
-    output is compacted whenever it consists of more than ``max_batches`` batches.
+    and stops. ``state_partitions`` is fixed at the first start and defaults to the session's
+    shuffle partitions. The output is compacted whenever it consists of more than ``max_batches``
+    batches.
     """
 
     interval: str | None = None
@@ -64,6 +65,6 @@ def start(
         .trigger(**trigger)
         .foreachBatch(on_batch)
     )
-    partitions = options.state_partitions or spark.sparkContext.defaultParallelism
+    partitions = options.state_partitions or spark.conf.get("spark.sql.shuffle.partitions")
     with scoped_settings(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(partitions)}):
         return writer.start()

@@ -11,10 +11,13 @@ from pipmill.folders import Folder
 from pipmill.jobs import export, upserts
 from pipmill.jobs.archive_load import load_backtests
 from pipmill.jobs.backtest import run_backtest_job
+from pipmill.jobs.packing import pack_reports
 from pipmill.jobs.sweep import run_sweep_job
 from pipmill.jobs.validation import run_entry_validation_job, run_move_validation_job
 from pipmill.operators import ledger
 from pipmill.sinks.quarantine import open_quarantine
+from pipmill.sinks.store import ResultStore
+from pipmill.sources import reports
 from pipmill.sources.set_files import swept_names
 from pipmill.sources.tables import read_table
 from tests.support import builders
@@ -42,6 +45,12 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+def saved_as_csv(table: str, output: str) -> pd.DataFrame:
+    folder = f"{output}-{table}"
+    cli.main(["show", table, "--output", output, "--save", folder, "--format", "csv"])
+    return pd.concat(map(pd.read_csv, sorted(Path(folder).glob("*.csv"))))
+
+
 def test_backtest_job_records_problems_and_a_rerun_replaces_only_its_runs(spark, inputs, output):
     settings = [
         experiment("backtest", "A", ["USDJPY", "EURUSD", "GBPUSD"]),
@@ -102,6 +111,10 @@ def test_sweep_job_goes_on_without_bad_periods_and_names_its_parameters(spark, i
     assert_rows(statuses, [("ok",), ("no_passes",), ("missing",)])
     assert store.read("settings").where("strategy = 'C'").first().status == "no_parameter_file"
 
+    columns = ["strategy", "P_Fast", "P_profit", "profit_sum"]
+    sheet = saved_as_csv("summary", output)[columns].fillna("")
+    assert sheet.values.tolist() == [["A", 5, "", 400], ["B", "", 2, 9]]
+
 
 def test_validation_jobs_use_the_log_order_and_the_chosen_zone(spark, inputs, output):
     settings = [experiment("validation", name) for name in ("A", "B", "Junk", "Absent")]
@@ -132,6 +145,64 @@ def test_validation_jobs_use_the_log_order_and_the_chosen_zone(spark, inputs, ou
     assert_rows(alone.read("moves").select("sheet").distinct(), [("ALL",), ("Y2021",), ("H19",)])
 
 
+def test_validating_moves_leaves_the_edge_tables_in_the_same_output(spark, inputs, output):
+    experiments = builders.frame(spark, "experiments", [experiment("validation", "A")])
+    logs = write_files(inputs, {log_path("A"): "1,1,0,-2\n1,2,60,4\n"})
+    run_entry_validation_job(experiments, logs, output)
+    write_files(inputs, {log_path("A"): "1,1,0,9\n"})
+    store = run_move_validation_job(experiments, logs, output)
+    assert_rows(store.read("moves").select("pl_max"), [(9,)] * 3)
+    assert_rows(store.read("ER_Year").select("1", "2"), [(1, 2)])
+
+    sheet = saved_as_csv("edge_matrix", output)[["sheet", "1", "2"]]
+    names = ("ER_Year", "ER_Year_hour", "ER_hour")
+    assert sheet.values.tolist() == [[name, 1, 2] for name in names]
+
+
+def test_empty_files_have_the_same_status_loose_and_packed(spark, inputs, output, tmp_path):
+    kinds = ("backtest", "validation")
+    experiments = builders.frame(spark, "experiments", [experiment(kind, "A") for kind in kinds])
+    loose = write_files(inputs, {backtest_path("A"): "", log_path("A"): ""})
+    tables = builders.write_archive(
+        tmp_path / "tables",
+        report_files=[builders.delivery(1, backtest_path("A"), "")],
+        tracker_logs=[(1, log_path("A"), builders.START, "")],
+    )
+    for job, table, status in (
+        (run_backtest_job, "report_files", "empty"),
+        (run_move_validation_job, "tracker_logs", "no_ticks"),
+    ):
+        for location in (loose, f"{tables}/{table}.parquet"):
+            runs = job(experiments, location, f"{output}-{table}").read("runs")
+            assert_rows(runs.select("status"), [(status,)])
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_rerun_that_leaves_an_empty_file_clears_its_run(spark, inputs, output, packed):
+    archive = f"{inputs}.parquet" if packed else str(inputs)
+    for modified, body in ((1000, backtest_html([5])), (2000, "")):
+        write_files(inputs, {backtest_path("A"): body}, modified)
+        if packed:
+            pack_reports(spark, str(inputs), archive)
+        store = load_backtests(spark, archive, output)
+        assert store.read("y").count() == bool(body)
+    assert_rows(store.read("finished").select("status"), [("empty",)])
+
+
+def test_a_load_opens_only_the_files_of_its_portions(spark, inputs, output, monkeypatch):
+    archive = write_files(inputs, {backtest_path(f"S{n}"): backtest_html([n]) for n in range(8)})
+    fetch, opened = reports.fetch_loose, []
+
+    def watched(listed, folder):
+        opened.extend(rows_of(listed.select("file_path")))
+        return fetch(listed, folder)
+
+    monkeypatch.setattr(reports, "fetch_loose", watched)
+    store = load_backtests(spark, archive, output, n_portions=4, stop_after=1)
+    assert 0 < len(opened) < 8
+    assert_rows(store.read("finished").select("file_path"), opened)
+
+
 def test_a_load_survives_a_crash_and_redoes_nothing(spark, inputs, output, monkeypatch):
     files = {backtest_path(f"S{n}"): backtest_html([100 * n]) for n in range(1, 9)}
     files |= {backtest_path("Cut"): "<table>", backtest_path("Idle"): backtest_html([])}
@@ -170,6 +241,7 @@ def test_a_rerun_replaces_or_empties_its_run_and_a_rejected_one_keeps_it(spark,
         upserts.merge_backtest_reports(store, arrivals)
         inventory = upserts.event_inventory(store).select("strategy", "origin", "profit_sum")
         assert_rows(inventory, [("A", "replaced", 5), ("C", "added", 3)])
+    assert len(store.live_batches()) == len(open_quarantine(spark, output).live_batches()) == 2
     rejected = open_quarantine(spark, output).read("rejected_files")
     assert_rows(rejected.select("file_path", "verdict"), [(backtest_path("C"), "incomplete")])
 
@@ -190,6 +262,7 @@ def test_merging_a_period_twice_renumbers_its_sweep_and_leaves_others(spark, inp
     summary = store.read("summary").select("strategy", "idx", "param_values", "profit_sum")
     assert_rows(summary, [("S", 0, [1], 1), ("S", 1, [5], 22), ("T", 0, [5], 30)])
     assert store.read("passes").count() == 4
+    assert len(store.live_batches()) == 2
     with pytest.raises(FileExistsError):
         upserts.seed_passes(store, builders.frame(spark, "sweep_passes", passes), names)
 
@@ -200,8 +273,14 @@ def test_merging_logs_twice_keeps_repeated_ticks_as_they_are(spark, inputs, outp
     for _ in range(2):
         upserts.merge_tracker_logs(store, logs)
     assert_rows(store.read("ticks").select("pl"), [(5,), (5,)])
+    assert_rows(store.read("runs").select("origin"), [("added",)])
+    assert len(store.live_batches()) == len(open_quarantine(spark, output).live_batches()) == 1
     assert_rows(open_quarantine(spark, output).read("bad_lines").select("bad_line"), [("cut,",)])
 
+    write_files(inputs, {log_path("A", "more"): "2,1,60,7\n"})
+    upserts.merge_tracker_logs(store, logs)
+    assert_rows(store.read("ticks").select("pl"), [(5,), (5,), (7,)])
+
 
 def test_exported_runs_come_back_exactly_and_in_key_order(spark, odd_archive, output):
     events = read_table(spark, odd_archive, "order_events")
@@ -232,3 +311,18 @@ def test_command_line_runs_a_job_with_its_own_dates_and_shows_it(spark, inputs,
 def test_command_line_saves_a_query(spark, odd_archive, output):
     cli.main(["query", "swept_parameters", "--data", odd_archive, "--save", output])
     assert spark.read.parquet(output).where("strategy = 'Plain'").count() == 2
+
+
+def test_command_line_keeps_the_rerun_list_where_it_is_told(spark, inputs, output):
+    bodies = {"Ready": backtest_html([1]), "Cut": "<table>", "Stray": "<table>"}
+    tables = builders.write_archive(
+        inputs,
+        experiments=[experiment("backtest", name) for name in ("Loaded", "Ready", "Cut", "Absent")],
+        test_runs=[builders.listed_run(1, "Loaded")],
+        report_files=[
+            builders.delivery(n, backtest_path(name), bodies[name]) for n, name in enumerate(bodies)
+        ],
+    )
+    cli.main(["query", "run_coverage", "--data", tables, "--keep", output])
+    reruns = ResultStore.open(spark, output).read("rerun_list").select("strategy", "status")
+    assert_rows(reruns, [("Cut", "rejected"), ("Absent", "missing")])

@@ -8,6 +8,7 @@ from pipmill.jobs.packing import pack_reports
 from pipmill.keys import RUN
 from pipmill.operators import cohorts
 from pipmill.sources import reports, set_files, tracker_logs
+from pipmill.sources.files import list_loose, strategy_folders
 from pipmill.sources.settings import read_experiments
 from pipmill.sources.tables import table_path
 from tests.support import builders
@@ -29,10 +30,12 @@ def test_reports(spark, data_dir, unpack):
     assert_rows(reports.scan_rows(loose), reports.scan_rows(packed))
 
 
-def test_tracker_logs_keep_their_line_order_across_splits(spark, odd_archive, unpack, configure):
-    locations = unpack(odd_archive, "tracker_logs")
-    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
-    loose, packed = (tracker_logs.read_logs(spark, at) for at in locations)
+@pytest.mark.parametrize("block_bytes", [7, 300])
+def test_tracker_logs_keep_their_line_order_across_splits(spark, odd_archive, unpack, block_bytes):
+    loose, packed = (
+        tracker_logs.fetch_lines(tracker_logs.list_logs(spark, at), at, block_bytes)
+        for at in unpack(odd_archive, "tracker_logs")
+    )
 
     def views(lines):
         ticks = tracker_logs.ticks(lines)
@@ -50,7 +53,7 @@ def test_only_the_folders_of_chosen_strategies_are_read(spark, tmp_path, chosen)
     files |= {builders.log_path(name): "1,1,1,1" for name in ("*", "B")}
     folder, expected = write_files(tmp_path / "[1]", files), [("*",)] * chosen.count("*")
     found = reports.read_reports(spark, folder, chosen)
-    assert len(found.inputFiles()) == len(expected)
+    assert list_loose(spark, folder, strategy_folders(chosen, "BKT_")).count() == len(expected)
     assert_rows(found.select("strategy"), expected)
     assert_rows(tracker_logs.read_logs(spark, folder, chosen).select("strategy"), expected)
 
@@ -62,6 +65,21 @@ def test_parameter_files(spark, odd_archive, tmp_path):
     assert_rows(set_files.swept_parameters(loose), set_files.swept_parameters(packed))
 
 
+def test_parameter_files_in_any_charset_and_with_any_name(spark, tmp_path):
+    charsets = {"_a": "cp932", ".b": "utf-8", "c": "utf-8-sig"}
+    files = {f"{name}.set": "期間,F=1\r\n".encode(charset) for name, charset in charsets.items()}
+    folder = write_files(tmp_path, files)
+    found = set_files.swept_parameters(set_files.read_set_files(spark, folder))
+    assert_rows(found, [(name, 0, "期間") for name in charsets])
+
+
+def test_logs_with_names_that_look_hidden_are_read(spark, tmp_path):
+    names = ("p1", "_p2", ".p3")
+    files = {builders.log_path("A", name): f"{n},1,60,5" for n, name in enumerate(names)}
+    lines = tracker_logs.read_logs(spark, write_files(tmp_path, files))
+    assert_rows(lines.select("order_no"), [(0,), (1,), (2,)])
+
+
 @pytest.mark.parametrize("charset", ["cp932", "utf-8"])
 def test_undecodable_bytes_become_replacement_characters(spark, tmp_path, charset):
     # A made-up report with one byte corrupted on purpose.

@@ -1,5 +1,6 @@
 """The shared plan shapes give plain answers, and really divide a dominant key among tasks."""
 
+import os
 from random import Random
 from types import SimpleNamespace
 
@@ -8,12 +9,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pipmill.jobs.scope import JobScope
+from pipmill.operators import cohorts, ledger, moves
 from pipmill.plans import scans, staging
 from pipmill.plans.components import label_components
 from pipmill.plans.joins import enrich_stream, lookup
 from pipmill.plans.quantiles import aggregate_with_quantiles
-from pipmill.queries import archive, backtests, entries, parameters
+from pipmill.queries import archive, backtests, entries, inputs, parameters
 from pipmill.session import scoped_settings
+from pipmill.sources.tables import read_table, table_path
 from tests.support.compare import assert_rows
 
 
@@ -164,6 +168,49 @@ def test_scans_read_only_what_a_query_needs(spark, small_archive, plan_of):
     assert "body" not in plan_of(archive.report_run_keys(spark, small_archive), "formatted")
 
 
+def shuffled_columns(frame) -> list[str]:
+    """For each shuffle in the plan, the columns that it moves."""
+    pending, found = [frame._jdf.queryExecution().executedPlan().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found.append(node.output().mkString(" "))
+    return found
+
+
+@pytest.mark.parametrize("n_splits", [1, 50])
+def test_jobs_choose_files_before_they_move_a_body(spark, small_archive, configure, n_splits):
+    archive, logs = (table_path(small_archive, name) for name in ("report_files", "tracker_logs"))
+    split = str(min(map(os.path.getsize, (archive, logs))) // n_splits) if n_splits > 1 else "1g"
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.files.maxPartitionBytes": split})
+    experiments = read_table(spark, small_archive, "experiments")
+    files = JobScope.of(experiments, "backtest", None).read_reports(archive, "backtest", None)
+    lines = JobScope.of(experiments, "validation", None).read_logs(logs, None)
+    for moved in map(shuffled_columns, (files, lines)):
+        assert sum("body" in columns for columns in moved) == 1
+        assert not any("line" in columns or "order_no" in columns for columns in moved)
+
+
+def test_a_tick_is_shuffled_once_for_all_its_sheets(spark, small_archive):
+    ticks = read_table(spark, small_archive, "tracker_ticks")
+    moved = shuffled_columns(moves.move_sheets(ticks, staging.stage(cohorts.entries(ticks))))
+    assert len(moved) == 1 and "sheet" not in moved[0]
+
+
+def test_inputs_of_several_branches_are_staged_first(spark, small_archive, as_if_huge, plan_of):
+    events = read_table(spark, small_archive, "order_events")
+    trades = plan_of(ledger.trade_table(events), "formatted")
+    assert "order_events" not in trades and trades.count(") Exchange") <= 4
+    assert "tracker_ticks" not in plan_of(entries.move_by_hour(spark, small_archive), "formatted")
+
+
+def test_parameter_texts_are_cut_down_before_passes_are_shuffled(spark, small_archive):
+    moved = shuffled_columns(inputs.swept_passes(spark, small_archive))
+    assert not any("params" in columns for columns in moved)
+
+
 def test_scoped_settings_are_given_back_after_an_error(spark):
     names = ("spark.sql.legacy.javaCharsets", "spark.sql.shuffle.partitions")
     before = [spark.conf.get(name) for name in names]

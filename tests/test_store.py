@@ -39,6 +39,22 @@ def test_a_key_can_be_emptied_and_filled_again(store, rows):
     assert_rows(store.read("detail").where("sweep = 'b'"), [("b", 1, 31)])
 
 
+def test_a_commit_touches_only_the_tables_that_it_writes_or_clears(store, rows):
+    new = rows(("a", 1, 12))
+    store.replace(new, {"detail": new})
+    assert_rows(store.read("summary"), [("a", 41), ("b", 30)])
+    store.replace(new, {"detail": new}, clears=["summary"])
+    assert_rows(store.read("summary"), [("b", 30)])
+
+
+def test_a_table_written_ahead_appears_only_with_its_commit(store, rows):
+    ahead = store.write_ahead("detail", rows(("b", 1, 31)))
+    assert_rows(store.read("detail").where("sweep = 'b'"), [("b", 1, 30)])
+    store.replace(ahead, {"summary": ahead.drop("period")})
+    assert_rows(store.read("detail").where("sweep = 'b'"), [("b", 1, 31)])
+    assert_rows(store.read("summary"), [("a", 41), ("b", 31)])
+
+
 def test_a_failed_write_leaves_nothing_visible(store, rows):
     before = store.read("detail").collect()
     new = rows(("a", 1, 12))

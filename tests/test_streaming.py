@@ -79,6 +79,22 @@ def test_a_late_tick_revises_the_later_shifts_of_its_order(feed, deliver_twice):
     assert_rows(ratios.read("ratios", *columns), [(1, 1, 1, 1), (1, 2, 2, 3), (2, 1, 0, None)])
 
 
+def test_a_batch_reads_only_the_history_of_its_own_buckets(feed):
+    alerts = feed("order_events", revisions.maintain_drawdown_alerts)
+    alerts.deliver(*[event(1, 1, "close", 0.0, 100.0, run_id=run) for run in (1, 5120, 10**9)])
+    # The history of the run in between is corrupted on purpose, so that reading it would fail.
+    Path(alerts.output, "history", "bucket=20", "unreadable.parquet").write_text("junk")
+    alerts.deliver(*[event(2, 2, "close", 0.0, 94.0, run_id=run) for run in (1, 10**9)])
+    assert_rows(alerts.read("alerts", "run_id", "peak"), [(1, 100), (10**9, 100)])
+
+
+def test_state_has_as_many_partitions_as_the_session_shuffles_into(feed, configure):
+    configure({"spark.sql.shuffle.partitions": "3"})
+    trades = feed("order_events", aggregates.maintain_trades)
+    trades.deliver(event(1, 1, "buy"))
+    assert len(list(Path(trades.output, "checkpoint", "state", "0").glob("[0-9]*"))) == 3
+
+
 def test_a_late_peak_moves_an_alert_without_repeating_it(feed, deliver_twice):
     alerts = feed("order_events", revisions.maintain_drawdown_alerts)
     columns = ("level_pct", "event_no", "peak")
