@@ -2,7 +2,8 @@
 
 Nothing else in the library depends on this package. Documents are rows with an integer ``doc_id``
 and a ``text``. Where an operator adds columns to its input, they replace input columns of the same
-name and all other columns pass through. An empty table gives an empty result with the usual schema.
+name and all other columns pass through, except that names starting with an underscore are reserved
+and may be dropped. An empty table gives an empty result with the usual schema.
 """
 
 import sys

@@ -48,7 +48,7 @@ def read_ranks(spark: SparkSession, path: str) -> Ranks:
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
-def encode(docs: DataFrame, ranks: Ranks, leaf_size: int = 2048) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, leaf_size: int = 256) -> DataFrame:
     """Add ``token_ids``, the encoding of each row's whole ``text`` without special tokens.
 
     A null or empty text has no tokens. ``leaf_size`` is in bytes and changes no result.
@@ -62,7 +62,7 @@ def encode(docs: DataFrame, ranks: Ranks, leaf_size: int = 2048) -> DataFrame:
     return docs.withColumn("token_ids", _coded(docs, ranks, leaf_size, kernel, "array<int>", texts))
 
 
-def decode(docs: DataFrame, ranks: Ranks, leaf_size: int = 2048) -> DataFrame:
+def decode(docs: DataFrame, ranks: Ranks, leaf_size: int = 256) -> DataFrame:
     """Add ``decoded``, the bytes of each row's ``token_ids``.
 
     It is null where the list is null, or holds a null or an id outside the vocabulary.

@@ -27,7 +27,7 @@ from pipmill.llm.batches import (
 )
 from pipmill.llm.hyperminhash import BUCKETS, JaccardEstimator, sketch
 from pipmill.llm.linking import PairTest, connect_groups
-from pipmill.llm.tables import ROW_NO, numbered_copy, saved, scratch_tables
+from pipmill.llm.tables import ROW_NO, join_by_row, numbered_copy, saved, scratch_tables
 from pipmill.llm.words import Words, lower_ascii, split_words, word_hashes, word_numbers
 from pipmill.plans.components import label_components
 from pipmill.plans.joins import lookup
@@ -66,7 +66,7 @@ def find_near_duplicates(
         links = connect_groups(clusters, by_sets, block_bytes, scratch)
         verdicts = saved(_verdicts(sketches, texts, links))
     plain = corpus.drop("n_shingles", "component_id", "kept")
-    return plain.join(verdicts.hint("shuffle_hash"), ROW_NO).drop(ROW_NO)
+    return join_by_row(plain, verdicts).drop(ROW_NO)
 
 
 def band_width(threshold: float, miss_chance: float) -> int:
@@ -156,11 +156,11 @@ def _estimate_test(lowest: float, rows: pa.Table, group: np.ndarray) -> PairTest
 def _clusters(corpus: DataFrame, edges: DataFrame) -> DataFrame:
     """The texts that ``edges`` touch, with their connected component as the ``group``."""
     edges = edges.where(F.col("a") != F.col("b")).distinct()
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    bodies = corpus.select(F.col(ROW_NO).alias("node"), text_bytes().alias("body"))
-    members = label_components(nodes, "node", edges, "group").hint("shuffle_hash")
+    nodes = edges.select(F.explode(F.array("a", "b")).alias(ROW_NO)).distinct()
+    bodies = corpus.select(ROW_NO, text_bytes().alias("body"))
+    members = join_by_row(bodies, label_components(nodes, ROW_NO, edges, "group"))
     weight = F.greatest(F.octet_length("body"), F.lit(_LIGHTEST_MEMBER))
-    return bodies.join(members, "node").withColumn("weight", weight)
+    return members.withColumnRenamed(ROW_NO, "node").withColumn("weight", weight)
 
 
 def _shingle_sets(rows: pa.Table, group: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

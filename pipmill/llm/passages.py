@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pipmill.llm.arrays import run_starts, window_hashes, window_minima
 from pipmill.llm.batches import binary_column, flat_bytes, flat_fields, pieces, text_bytes
-from pipmill.llm.tables import ROW_NO, shard_count
+from pipmill.llm.tables import ROW_NO, join_by_row, shard_count
 from pipmill.plans.joins import lookup
 
 _WINDOWS_AT_ONCE = 1 << 15
@@ -134,7 +134,7 @@ def deal_to_shards(corpus: DataFrame, shared: DataFrame, shard_passages: int) ->
                 )
 
     texts = corpus.select(ROW_NO, F.col("doc_id").cast("long"), text_bytes().alias("body"))
-    return texts.join(per_row(routed, "passages").hint("shuffle_hash"), ROW_NO).mapInArrow(
+    return join_by_row(texts, per_row(routed, "passages")).mapInArrow(
         cut, f"shard long, split boolean, {ROW_NO} long, doc_id long, start int, passage binary"
     )
 

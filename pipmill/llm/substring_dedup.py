@@ -33,7 +33,7 @@ from pipmill.llm.passages import (
     verdict_rows,
     winnow,
 )
-from pipmill.llm.tables import ROW_NO, numbered_copy, saved, scratch_tables
+from pipmill.llm.tables import ROW_NO, join_by_row, numbered_copy, saved, scratch_tables
 from pipmill.llm.words import split_words, word_hashes, word_numbers
 from pipmill.plans.joins import lookup
 
@@ -69,7 +69,7 @@ def remove_repeated_words(
         later = lookup(undecided, holders, ["digest"]).where(F.col("first_id") < F.col("doc_id"))
         spans = verdicts.where(F.col("digest").isNull()).unionByName(later.drop("first_id"))
         removals = saved(per_row(spans.select(ROW_NO, "start", "end"), "removed"))
-    marked = corpus.drop("removed").join(removals.hint("shuffle_hash"), ROW_NO, "left")
+    marked = join_by_row(corpus.drop("removed"), removals, "left")
     return with_fields(marked, _drop_words, _RESULT, text_bytes(), F.col("removed")).drop(ROW_NO)
 
 

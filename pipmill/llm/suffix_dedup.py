@@ -48,7 +48,7 @@ from pipmill.llm.passages import (
     verdict_rows,
     winnow,
 )
-from pipmill.llm.tables import ROW_NO, Scratch, numbered_copy, saved, scratch_tables
+from pipmill.llm.tables import ROW_NO, Scratch, join_by_row, numbered_copy, saved, scratch_tables
 from pipmill.plans.joins import lookup
 
 _RESULT = {"n_bytes": "long", "n_removed": "long", "removed": SPANS, "kept_bytes": "binary"}
@@ -78,7 +78,7 @@ def remove_repeated_bytes(
         dealt = scratch.save(deal_to_shards(corpus, edges, shard_passages))
         spans = repeats.unionByName(_repeated_windows(dealt, min_bytes, scratch))
         removals = saved(per_row(spans, "removed"))
-    marked = corpus.drop("removed").join(removals.hint("shuffle_hash"), ROW_NO, "left")
+    marked = join_by_row(corpus.drop("removed"), removals, "left")
     return with_fields(marked, _drop_bytes, _RESULT, text_bytes(), F.col("removed")).drop(ROW_NO)
 
 
@@ -96,7 +96,7 @@ def repeated_prefixes(phrases: DataFrame, min_bytes: int, scratch: Scratch) -> D
     while not (growing := ranked.where(is_short)).isEmpty():
         level += 1
         onward = growing.unionByName(finished).toDF(ROW_NO, "end", "next_end", "next_rank")
-        pairs = growing.join(onward.hint("shuffle_hash"), [ROW_NO, "end"])
+        pairs = growing.join(onward.hint("merge"), [ROW_NO, "end"])
         doubled = pairs.withColumn("end", F.col("next_end"))
         ranked = scratch.save(_rank(doubled, ["rank", "next_rank"], level))
         finished = finished.unionByName(ranked.where(~is_short))
@@ -139,9 +139,9 @@ def _phrases(corpus: DataFrame, shared: DataFrame, reach: int) -> DataFrame:
                 }
             )
 
-    wanted = per_row(shared.drop("key"), "spans").hint("shuffle_hash")
-    texts = corpus.select(ROW_NO, text_bytes().alias("body"))
-    return texts.join(wanted, ROW_NO).mapInArrow(cut, f"{ROW_NO} long, start long, phrase binary")
+    wanted = per_row(shared.drop("key"), "spans")
+    texts = join_by_row(corpus.select(ROW_NO, text_bytes().alias("body")), wanted)
+    return texts.mapInArrow(cut, f"{ROW_NO} long, start long, phrase binary")
 
 
 def _local_minima(data: np.ndarray, regions: np.ndarray, reach: int) -> np.ndarray:

@@ -60,6 +60,11 @@ def numbered_copy(docs: DataFrame) -> DataFrame:
     return saved(docs.withColumn(ROW_NO, F.monotonically_increasing_id()))
 
 
+def join_by_row(texts: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``ROW_NO`` by sorting, which can spill: both sides grow with the corpus."""
+    return texts.join(facts.hint("merge"), ROW_NO, how)
+
+
 def shard_count(spark: SparkSession, total: int, per_shard: int) -> int:
     """Enough shards to keep each within its size and every core busy."""
     return max(ceil(total / per_shard), 4 * spark.sparkContext.defaultParallelism)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = ("body", "count", "digest", "end", "group", "key", "node", "shard", "start", "a.b")
+# Names of results and reserved names, which an operator may replace or drop but must survive.
+TAKEN = ("kept", "leaks", "removed", "score", "secrets", "token_ids", "_row_no", "_fields")
 
 
 @pytest.fixture
@@ -24,7 +26,7 @@ def make_docs(spark):
             }
         )
         docs = spark.createDataFrame(table).coalesce(3)
-        return docs.withColumns({name: F.lit("mine") for name in CLASHING})
+        return docs.withColumns({name: F.lit("mine") for name in CLASHING + TAKEN})
 
     return build
 
