@@ -3,24 +3,43 @@
 Each batch emits only the groups that it changed, and these are upserted.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pipmill.functions.statistics import sum_or_zero
 from pipmill.functions.times import month_label
-from pipmill.keys import PARAMETER_SET, RUN_ID
+from pipmill.keys import PARAMETER_SET, RUN_ID, Keys
 from pipmill.operators import ledger, sweeps
 from pipmill.plans.joins import enrich_stream
 from pipmill.sinks.store import ResultStore
 from pipmill.streaming.runner import CATCH_UP, StreamOptions, start
 
 _EVENT_KEY = ["run_id", "event_no"]
+_EVENT_FACTS = ["event_time", "event_type", "profit"]
 _SET_STATISTICS = ("cnt", "last_period_end", "profit_sum", "profit_min", "profit_max", "sr")
 
 
+def without_copies(rows: DataFrame, key: Keys, others: Keys) -> DataFrame:
+    """The given columns of each row the first time that its ``key`` arrives.
+
+    Spark's streaming deduplication has no step before its shuffle. Copies are therefore thinned out
+    where they are read, so that a row that arrives very often does not flood the task of its key.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    narrow = rows.select(*key, *others)
+    return narrow.mapInArrow(thin, narrow.schema).dropDuplicates(list(key))
+
+
 def trade_store(spark: SparkSession, output: str) -> ResultStore:
     """The store with the live table ``trades``."""
     return ResultStore(spark, output, ["run_id", "order_no"])
@@ -34,7 +53,7 @@ def maintain_trades(
     last_type, profit = ledger.at_last_event("event_type"), ledger.last_recorded("profit")
     status = F.when(last_type == "delete", "deleted").when(profit.isNotNull(), "closed")
     trades = (
-        events.dropDuplicates(_EVENT_KEY)
+        without_copies(events, _EVENT_KEY, ["order_no", "lots", *_EVENT_FACTS])
         .groupBy(*store.keys)
         .agg(
             ledger.at_first_event("event_type").alias("open_type"),
@@ -62,9 +81,10 @@ def maintain_monthly_activity(
     """Keep event counts and realized profit per strategy and month, for the static ``runs``."""
     store = activity_store(events.sparkSession, output)
     kind, profit = F.col("event_type"), F.col("profit")
+    once = without_copies(events, _EVENT_KEY, _EVENT_FACTS)
     strategies = runs.select("run_id", "strategy")
     months = (
-        enrich_stream(events.dropDuplicates(_EVENT_KEY), strategies, RUN_ID, _EVENT_KEY)
+        enrich_stream(once, strategies, RUN_ID, _EVENT_KEY)
         .groupBy("strategy", month_label(F.col("event_time")).alias("event_month"))
         .agg(
             F.count("*").alias("n_events"),
@@ -92,7 +112,7 @@ def maintain_set_statistics(
     One new set would renumber its whole sweep, so ``idx`` is left to ``sweeps.indexed`` on reading.
     """
     store = set_store(passes.sparkSession, output)
-    once = passes.dropDuplicates(list(sweeps.PASS_KEY))
+    once = without_copies(passes, sweeps.PASS_KEY, ["params", "profit"])
     marked = enrich_stream(once, sweeps.swept_markers(swept_names), ["strategy"], sweeps.PASS_KEY)
     sets = sweeps.set_statistics(sweeps.read_param_values(marked), _SET_STATISTICS)
     return start(sets, store, partial(store.upsert, "sets"), options)
