@@ -1,8 +1,8 @@
 """Byte-level BPE as a monoid: encode the halves of a text, then mend the seam between them.
 
-Only short leaves and seam windows go through the merge loop, for which ``tiktoken`` is used, so a
-megabyte without a space costs no more than prose. A seam is mended by encoding a window of tokens
-around it again. The window grows until two facts prove that no token outside it can change:
+Only short leaves and seam windows go through the merge loop, for which ``tiktoken`` is used. A seam
+is mended by encoding a window of tokens around it again. The window grows until two facts prove
+that no token outside it can change:
 
 1. Both edges are neutral cuts: splitting the text there leaves all matches of the split pattern as
    they are, except that the match under the cut falls in two.
@@ -15,6 +15,8 @@ This needs a vocabulary in which merging a token's bytes gives that token, as BP
 
 import base64
 import re
+from functools import cached_property
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ MAX_VOCABULARY = 1_000_000
 # The characters with Unicode's White_Space property, which is what \s means in that pattern.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _END_OF_SPACE = re.compile(f"[{_SPACE}][^{_SPACE}]")
+_LONG_MATCH = 1024
+_LONG_SPACE = re.compile(f"([{_SPACE}]{{{_LONG_MATCH},}}(?![^{_SPACE}]))")
 _CONTRACTION = re.compile(rb"'[stmdrvl]")
 
 Ranks = dict[bytes, int]
@@ -99,10 +103,8 @@ class TreeCodec:
     def __init__(self, ranks: Ranks, leaf_size: int):
         if leaf_size < 8:
             raise ValueError("A leaf must have room for two characters, that is 8 bytes.")
-        self._leaf_size = leaf_size
-        self._merger = tiktoken.Encoding(
-            "leaves", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
+        self._ranks, self._leaf_size = ranks, leaf_size
+        self._merger = _merger(ranks, SPLIT_PATTERN)
         self._lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self._lengths[list(ranks.values())] = [len(token) for token in ranks]
 
@@ -128,7 +130,16 @@ class TreeCodec:
         return self._concatenate(ids[:middle]) + self._concatenate(ids[middle:])
 
     def _merge(self, text: bytes) -> np.ndarray:
-        return np.array(self._merger.encode_ordinary(text.decode()), np.uint32)
+        if len(text) < _LONG_MATCH:
+            return np.array(self._merger.encode_ordinary(text.decode()), np.uint32)
+        # A window can grow over so much white space that the split pattern's stack would overflow.
+        parts = zip(cycle([self._merger, self._space_merger]), _LONG_SPACE.split(text.decode()))
+        ids = [token for merger, part in parts for token in merger.encode_ordinary(part)]
+        return np.array(ids, np.uint32)
+
+    @cached_property
+    def _space_merger(self) -> tiktoken.Encoding:
+        return _merger(self._ranks, r"\s+")
 
     def _join(self, text: bytes, seam: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The encoding of ``text`` from those of its parts before and after ``seam``."""
@@ -148,6 +159,10 @@ class TreeCodec:
             reach *= 2
 
 
+def _merger(ranks: Ranks, pattern: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("merger", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 def _is_continuation(byte: int) -> bool:
     return byte & 0xC0 == 0x80
 

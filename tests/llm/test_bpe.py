@@ -51,6 +51,12 @@ def test_odd_rows_encode_and_decode(make_docs, in_order, ranks, in_one_piece, pr
     assert in_order(bpe.decode(bpe.encode(make_docs([]), ranks), ranks)) == []
 
 
+def test_a_seam_can_shift_every_token_of_a_huge_run_of_white_space():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"\n\n": 256}
+    ids = bpe.TreeCodec(ranks, 256).encode(b"\n" * 2_400_001 + b"x")
+    assert ids.tolist() == [256] * 1_200_000 + [ord("\n"), ord("x")]
+
+
 def test_ids_outside_the_vocabulary_decode_to_null(spark, ranks):
     lists = [[ranks[b"a"]], [], None, [None], [-1], [len(ranks)]]
     ids = spark.createDataFrame(list(enumerate(lists)), "place int, token_ids array<int>")
