@@ -3,11 +3,12 @@
 Every window of every document gets a 64-bit SimHash of its word shingles, at each of the window
 sizes that the items need. A multi-index over the items' fingerprints (Norouzi et al., "Fast Search
 in Hamming Space with Multi-Index Hashing", 2012) returns all of them within the Hamming radius, and
-the exact weighted similarity of the shingle sets decides. Documents are scanned, never shuffled.
+the exact weighted similarity of the shingle sets decides.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil, log
 from typing import NamedTuple
 
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from pipmill.llm.arrays import offsets_of, owners, run_starts
 from pipmill.llm.batches import flat_bytes, list_column, piecewise, text_or_empty, with_costly
+from pipmill.llm.tables import ROW_NO, join_by_row, numbered_copy, per_row, saved, scratch_tables
 from pipmill.llm.words import shingle_hashes, split_words
-from pipmill.plans.staging import stage
 
 _BLOCKS = 4
 _WINDOWS_AT_ONCE = 1 << 15
@@ -57,25 +58,28 @@ def find_leaks(
     those shorter than a shingle match nothing, repeated items count once, and an item without an id
     is reported with a null one. Documents are independent of each other.
     """
-    context = docs.sparkSession.sparkContext
+    spark = docs.sparkSession
     items = items.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
     n_items, n_bytes = items.agg(F.count("*"), F.sum(F.octet_length("text") + 64)).first()
     n_portions = ceil((n_bytes or 1) / index_bytes)
     shingled = items.select("item_id", _shingle_lists(matching.shingle_words).alias("shingles"))
-    if n_portions > 1:
-        shingled = stage(shingled)
     weights = _template_weights(shingled, n_items)
 
-    def leaks_in(portion: int) -> Column:
-        chosen = shingled.where(F.pmod(F.xxhash64("item_id", "shingles"), n_portions) == portion)
-        index = context.broadcast(cloudpickle.dumps(ItemIndex(chosen.toArrow(), weights, matching)))
+    def leaks_of(portion: DataFrame) -> Column:
+        pickled = cloudpickle.dumps(ItemIndex(portion.toArrow(), weights, matching))
+        index = spark.sparkContext.broadcast(pickled)
         return piecewise(lambda: cloudpickle.loads(index.value).search, _LEAKS, text_or_empty())
 
-    found = with_costly(docs, leaks=F.sort_array(leaks_in(0)))
-    for portion in range(1, n_portions):
-        more = F.sort_array(F.concat("leaks", leaks_in(portion)))
-        found = stage(found).withColumn("leaks", more)
-    return found
+    if n_portions == 1:
+        return with_costly(docs, leaks=F.sort_array(leaks_of(shingled)))
+    corpus, lot = numbered_copy(docs), F.pmod(F.xxhash64("item_id", "shingles"), n_portions)
+    with scratch_tables(spark) as scratch:
+        shingled = scratch.save(shingled)
+        searches = (F.inline(leaks_of(shingled.where(lot == n))) for n in range(n_portions))
+        hits = [scratch.save(corpus.select(ROW_NO, search)) for search in searches]
+        found = saved(per_row(reduce(DataFrame.union, hits), "leaks"))
+    marked = join_by_row(corpus.drop("leaks"), found, "left").drop(ROW_NO)
+    return marked.withColumn("leaks", F.sort_array(F.coalesce("leaks", F.array())))
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -47,6 +47,7 @@ class GraphSettings:
     degree: int = 20
     beam: int = 24
     crowd_links: int = 64
+    sample_vectors: int = 8192
 
 
 def find_similar_vectors(
@@ -162,7 +163,9 @@ def _united_graph(
     def united(lists: str) -> Column:
         return F.array_distinct(F.flatten(F.collect_list(lists))).alias(lists)
 
-    shards = overlapping_shards(nodes, settings.shard_vectors, settings.overlap, scratch)
+    shards = overlapping_shards(
+        nodes, settings.shard_vectors, settings.overlap, settings.sample_vectors, scratch
+    )
     graph = scratch.save(
         fan_out(shards, ["shard"])
         .groupBy("shard")

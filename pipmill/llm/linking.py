@@ -29,7 +29,8 @@ def connect_groups(
 ) -> DataFrame:
     """Edges ``a``, ``b`` with the same components as all linked pairs within groups would have.
 
-    ``members`` is a saved table of ``group``, ``node``, ``weight`` and whatever the test reads.
+    ``members`` is a saved table of ``group``, ``node``, ``weight``, ``centrality`` and whatever the
+    test reads. The most central member leads a heavy group; a good guess only saves work.
     """
     spark, fields = members.sparkSession, members.columns
 
@@ -46,7 +47,7 @@ def connect_groups(
         members.groupBy("group")
         .agg(
             blocks_for(F.sum("weight")).alias("n_blocks"),
-            F.min_by("node", F.xxhash64("node", "group")).alias("leader"),
+            F.max_by("node", F.struct("centrality", F.xxhash64("node", "group"))).alias("leader"),
         )
         .where(F.col("n_blocks") > 1)
     )

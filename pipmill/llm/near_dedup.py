@@ -13,7 +13,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipmill.llm.arrays import ODD, mix, offsets_of, owners, ranges, run_starts, window_hashes
@@ -61,7 +61,7 @@ def find_near_duplicates(
         buckets = scratch.save(_buckets(texts, band_width(threshold, miss_chance)))
         by_estimate = partial(_estimate_test, lowest_estimate(threshold, miss_chance))
         likely = connect_groups(buckets, by_estimate, block_bytes, scratch)
-        clusters = scratch.save(_clusters(corpus, likely))
+        clusters = scratch.save(_clusters(corpus, buckets, likely))
         by_sets = partial(_exact_test, Fraction(threshold).limit_denominator(), shingle_words)
         links = connect_groups(clusters, by_sets, block_bytes, scratch)
         verdicts = saved(_verdicts(sketches, texts, links))
@@ -141,10 +141,12 @@ def _buckets(texts: DataFrame, width: int) -> DataFrame:
         .groupBy("size", "members")
         .agg(F.min("group").alias("group"))
     )
-    members = lookup(keyed, wanted.select("group"), ["group"], "left_semi")
-    return members.join(texts, "node").select(
-        "group", "node", F.lit(_LIGHTEST_MEMBER).alias("weight"), "n_shingles", "registers"
-    )
+    members = lookup(keyed, wanted.select("group", "size"), ["group"])
+    # The original of a crowd of edited copies is the one that is in all of its large buckets.
+    centrality = F.sum("size").over(Window.partitionBy("node")).alias("centrality")
+    weight = F.lit(_LIGHTEST_MEMBER).alias("weight")
+    sketches = texts.select("node", "n_shingles", "registers").hint("merge")
+    return members.select("group", "node", weight, centrality).join(sketches, "node")
 
 
 def _estimate_test(lowest: float, rows: pa.Table, group: np.ndarray) -> PairTest:
@@ -153,14 +155,15 @@ def _estimate_test(lowest: float, rows: pa.Table, group: np.ndarray) -> PairTest
     return lambda pivots, members: estimator.estimate(pivots, members) >= lowest
 
 
-def _clusters(corpus: DataFrame, edges: DataFrame) -> DataFrame:
+def _clusters(corpus: DataFrame, buckets: DataFrame, edges: DataFrame) -> DataFrame:
     """The texts that ``edges`` touch, with their connected component as the ``group``."""
     edges = edges.where(F.col("a") != F.col("b")).distinct()
-    nodes = edges.select(F.explode(F.array("a", "b")).alias(ROW_NO)).distinct()
-    bodies = corpus.select(ROW_NO, text_bytes().alias("body"))
-    members = join_by_row(bodies, label_components(nodes, ROW_NO, edges, "group"))
-    weight = F.greatest(F.octet_length("body"), F.lit(_LIGHTEST_MEMBER))
-    return members.withColumnRenamed(ROW_NO, "node").withColumn("weight", weight)
+    touched = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    centralities = buckets.groupBy("node").agg(F.max("centrality").alias("centrality"))
+    nodes = touched.join(centralities, "node")
+    labelled = label_components(nodes, "node", edges, "group").withColumn(ROW_NO, F.col("node"))
+    members = join_by_row(corpus.select(ROW_NO, text_bytes().alias("body")), labelled).drop(ROW_NO)
+    return members.withColumn("weight", F.greatest(F.octet_length("body"), F.lit(_LIGHTEST_MEMBER)))
 
 
 def _shingle_sets(rows: pa.Table, group: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pipmill.llm.arrays import run_starts, window_hashes, window_minima
 from pipmill.llm.batches import binary_column, flat_bytes, flat_fields, pieces, text_bytes
-from pipmill.llm.tables import ROW_NO, join_by_row, shard_count
+from pipmill.llm.tables import ROW_NO, join_by_row, per_row, shard_count
 from pipmill.plans.joins import lookup
 
 _WINDOWS_AT_ONCE = 1 << 15
@@ -92,12 +92,6 @@ def shared_passages(
     return listed.withColumn("votes", all_votes).where(F.col("votes") != 1).drop("votes")
 
 
-def per_row(spans: DataFrame, name: str) -> DataFrame:
-    """Gather the other columns into one list per ``ROW_NO``, which that text's length bounds."""
-    fields = [column for column in spans.columns if column != ROW_NO]
-    return spans.groupBy(ROW_NO).agg(F.collect_list(F.struct(*fields)).alias(name))
-
-
 def deal_to_shards(corpus: DataFrame, shared: DataFrame, shard_passages: int) -> DataFrame:
     """Cut each of the ``shared`` passages out of its text and give it a ``shard``.
 

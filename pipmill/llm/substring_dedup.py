@@ -28,12 +28,11 @@ from pipmill.llm.passages import (
     VERDICTS,
     Passages,
     deal_to_shards,
-    per_row,
     shared_passages,
     verdict_rows,
     winnow,
 )
-from pipmill.llm.tables import ROW_NO, join_by_row, numbered_copy, saved, scratch_tables
+from pipmill.llm.tables import ROW_NO, join_by_row, numbered_copy, per_row, saved, scratch_tables
 from pipmill.llm.words import split_words, word_hashes, word_numbers
 from pipmill.plans.joins import lookup
 

@@ -40,15 +40,16 @@ from pipmill.llm.batches import (
     text_bytes,
     with_fields,
 )
-from pipmill.llm.passages import (
-    VERDICTS,
-    deal_to_shards,
+from pipmill.llm.passages import VERDICTS, deal_to_shards, shared_passages, verdict_rows, winnow
+from pipmill.llm.tables import (
+    ROW_NO,
+    Scratch,
+    join_by_row,
+    numbered_copy,
     per_row,
-    shared_passages,
-    verdict_rows,
-    winnow,
+    saved,
+    scratch_tables,
 )
-from pipmill.llm.tables import ROW_NO, Scratch, join_by_row, numbered_copy, saved, scratch_tables
 from pipmill.plans.joins import lookup
 
 _RESULT = {"n_bytes": "long", "n_removed": "long", "removed": SPANS, "kept_bytes": "binary"}

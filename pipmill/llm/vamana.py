@@ -25,7 +25,7 @@ def cosines(vectors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def centroids(vectors: np.ndarray, k: int) -> np.ndarray:
-    """The centres of a few rounds of spherical k-means, started from evenly spaced rows."""
+    """The centres of a few steps of spherical k-means, started from evenly spaced rows."""
     centres = vectors[np.arange(k) * len(vectors) // k]
     for _ in range(5):
         nearest = (vectors @ centres.T).argmax(axis=1)

@@ -13,8 +13,6 @@ from pipmill.llm.tables import Scratch
 from pipmill.llm.vamana import centroids
 from pipmill.plans.joins import lookup
 
-# A cell's centroids are fitted to about this many of its vectors.
-SAMPLE_VECTORS = 8192
 _MOST_CHILDREN = 256
 _BLOCK_VECTORS = 2048
 
@@ -33,12 +31,13 @@ def unit_vectors(rows: pa.Table) -> np.ndarray:
 
 
 def overlapping_shards(
-    nodes: DataFrame, shard_vectors: int, overlap: int, scratch: Scratch
+    nodes: DataFrame, shard_vectors: int, overlap: int, sample_vectors: int, scratch: Scratch
 ) -> DataFrame:
     """Rows of ``shard``, ``node`` and ``vector``, with at most ``shard_vectors`` in any shard.
 
-    Each ``scope`` starts as one cell. A cell that is too large is clustered, and each of its
-    vectors goes to the ``overlap`` nearest clusters that have room, so even a dense clump is split.
+    Each ``scope`` starts as one cell. A cell that is too large is clustered on a sample of about
+    ``sample_vectors``, and each of its vectors goes to the ``overlap`` nearest clusters that have
+    room, so even a dense clump is split.
     """
     if shard_vectors < 16 * overlap:
         raise ValueError("A shard must hold at least 16 times as many vectors as the overlap.")
@@ -67,7 +66,7 @@ def overlapping_shards(
         if large.isEmpty():
             return reduce(DataFrame.unionByName, shards, cells)
         shards.append(lookup(cells, large, ["shard"], "left_anti"))
-        n_parts = F.ceil(F.col("count") / SAMPLE_VECTORS)
+        n_parts = F.ceil(F.col("count") / sample_vectors)
         part = F.pmod(F.xxhash64("node", "shard"), n_parts)
         parts = lookup(cells, large, ["shard"]).withColumn("part", part)
         fitted = scratch.save(

@@ -46,7 +46,8 @@ def test_items_of_every_length_are_found_wherever_they_are(spark, make_docs, in_
         [{"item_id": n, "similarity": 1.0, "first_word": n % 3 * 40, "n_words": len(item.split())}]
         for n, item in enumerate(items)
     ]
-    assert in_order(find_leaks(docs, table, index_bytes=9000)) == rows
+    in_portions = in_order(find_leaks(docs, table, index_bytes=9000))
+    assert [row["leaks"] for row in in_portions] == [row["leaks"] for row in rows]
 
 
 def test_restyled_and_edited_items_are_found_but_no_clean_text(spark, make_docs, in_order, prose):

@@ -61,7 +61,7 @@ def test_the_range_search_finds_the_pairs_of_a_shard(planted):
 def test_even_a_dense_crowd_is_split_into_overlapping_shards(spark, planted):
     nodes = as_table(spark, planted, np.zeros(len(planted), int)).toDF("node", "vector", "scope")
     with scratch_tables(spark) as scratch:
-        shards = overlapping_shards(nodes, 32, 2, scratch).select("shard", "node").toPandas()
+        shards = overlapping_shards(nodes, 32, 2, 1000, scratch).select("shard", "node").toPandas()
     assert shards.groupby("shard").size().max() <= 32
     assert (shards.groupby("node").shard.nunique() >= 2).sum() == len(planted)
 
