@@ -5,6 +5,8 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that
 given.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from pipmill.llm.quality import score_quality
 from pipmill.llm.queries import multilingual_ranks, quality_model, read_table
 from pipmill.llm.secret_scan import find_secrets, redact_secrets
 from pipmill.llm.tables import saved, scratch_tables
+from pipmill.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +80,11 @@ def _packed(docs: DataFrame) -> DataFrame:
 def _unpacked(docs: DataFrame) -> list[Column]:
     others = F.col("others")
     return [F.col(name) if name == "text" else others[name].alias(name) for name in docs.columns]
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder that holds the tables")
+    parser.add_argument("--save", required=True, help="new Parquet folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.save)
