@@ -186,12 +186,15 @@ def _deviations(
     group_of = np.zeros(len(holders), np.int64)
     group_of[shingle] = group[row]
     is_usual = 2 * holders > np.bincount(group)[group_of]
+
+    # Each row gets a checklist of its group's usual shingles, and ticks off those that it has.
     usual, place = np.flatnonzero(is_usual), np.cumsum(is_usual) - 1
     n_usual = np.bincount(group_of[usual], minlength=group[-1] + 1)
     expected, first = n_usual[group], offsets_of(n_usual)[group]
     lacking = np.ones(expected.sum(), bool)
     has = is_usual[shingle]
     lacking[(offsets_of(expected)[:-1] - first)[row[has]] + place[shingle[has]]] = False
+
     missing = owners(expected)[lacking] << 32 | usual[ranges(first, expected)[lacking]]
     both = np.sort(np.concatenate([missing, row[~has] << 32 | shingle[~has]]))
     return both >> 32, both & 0xFFFFFFFF

@@ -186,6 +186,7 @@ def _repeated_windows(dealt: DataFrame, width: int, scratch: Scratch) -> DataFra
 
 def _compare_shard(shard: pa.Table, width: int) -> pa.Table:
     """Report the repeated windows, and pass on one copy of each window of a split key."""
+    # Passages with the same spelling are compared once, and then share their spans.
     spellings = shard["passage"].combine_chunks().dictionary_encode()
     spelling = spellings.indices.to_numpy()
     _, holder, copies = np.unique(spelling, return_index=True, return_counts=True)
@@ -194,6 +195,7 @@ def _compare_shard(shard: pa.Table, width: int) -> pa.Table:
     owner, start = owners(n_windows), ranges(0, n_windows)
     first = _first_equal(data, offsets[owner] + start, width)
     repeated = np.bincount(first, copies[owner])[first] > 1
+
     held_by, opens, closes = merge_spans(owner[repeated], start[repeated], start[repeated] + width)
     n_spans = np.bincount(held_by, minlength=len(copies))
     span = ranges(offsets_of(n_spans)[spelling], n_spans[spelling])

@@ -66,6 +66,11 @@ def test_any_nesting_is_unwrapped_and_mapped_back(names):
     assert (9, 9 + len(hidden)) in spans
 
 
+def test_a_layer_that_decodes_to_itself_or_by_two_routes_is_visited_once():
+    texts = [layer.text for layer in unwrap("&nosuch; %41 \\u0042", 1000)]
+    assert sorted(texts) == [f"&nosuch; {a} {b}" for a in ("%41", "A") for b in ("B", "\\u0042")]
+
+
 def test_plain_secrets_and_near_misses(scan):
     misses = ["token: 1234567", ACCESS[:-1], "f" * 31, "A" * 32, "secret=token: 12345678"]
     assert scan([*misses, "paſſword=12345678", None, ""]) == [[]] * 8
