@@ -185,15 +185,20 @@ def with_measures(
 def with_carried_balance(ledger: DataFrame, run: Keys = RUN_ID) -> DataFrame:
     """Give each deleted order the balance of the nearest lower order that was not deleted.
 
-    The carry reads the trades twice, so they are built once beforehand.
+    The carry reads the trades twice, so they should have been staged.
     """
     own_balance = F.when(F.col("filled") == 1, F.col("balance"))
-    return scans.scan_serial(stage(ledger), run, "order_no", balance=scans.latest(own_balance))
+    return scans.scan_serial(ledger, run, "order_no", balance=scans.latest(own_balance))
 
 
 def trade_table(events: DataFrame, run: Keys = RUN_ID) -> DataFrame:
     """The full trade sheet: legs, measures, calendar keys and carried balance."""
-    complete = with_measures(with_carried_balance(trades(events, run), run))
+    return as_trade_table(stage(trades(events, run)), run)
+
+
+def as_trade_table(ledger: DataFrame, run: Keys = RUN_ID) -> DataFrame:
+    """The ``trade_table`` of trades that are staged already."""
+    complete = with_measures(with_carried_balance(ledger, run))
     return complete.select(
         *run,
         "order_no",

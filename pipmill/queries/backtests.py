@@ -16,6 +16,7 @@ from pipmill.operators import (
     timelines,
 )
 from pipmill.operators.excursions import STANDARD_HORIZON, excursions_at
+from pipmill.plans.staging import materialize
 from pipmill.queries.inputs import closings, swept_passes, trades
 from pipmill.sources.tables import read_table
 
@@ -50,9 +51,8 @@ def trade_measures_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account balance at each trade, carried over deleted orders."""
-    carried = ledger.with_carried_balance(
-        trades(spark, data_dir).select("run_id", "order_no", "filled", "balance")
-    )
+    balances = trades(spark, data_dir).select("run_id", "order_no", "filled", "balance")
+    carried = ledger.with_carried_balance(materialize(balances))
     return carried.select("run_id", "order_no", (F.col("filled") == 0).alias("deleted"), "balance")
 
 

@@ -1,5 +1,6 @@
 """The jobs on folders of made-up files: what they store, and what a rerun or a stop does to it."""
 
+from base64 import b64decode
 from datetime import date
 from pathlib import Path
 
@@ -308,6 +309,23 @@ def test_command_line_runs_a_job_with_its_own_dates_and_shows_it(spark, inputs,
     assert "123.45" in capsys.readouterr().out
 
 
+def test_every_table_of_a_job_saves_as_csv(spark, inputs, output):
+    experiments = builders.frame(spark, "experiments", [experiment("backtest", "A")])
+    report = backtest_html([3, -1, 2])
+    store = run_backtest_job(experiments, write_files(inputs, {backtest_path("A"): report}), output)
+    sheets = {table: saved_as_csv(table, output) for table in store.table_names()}
+    assert all(len(sheet) == store.read(table).count() for table, sheet in sheets.items())
+    assert sheets["trans"].profit.tolist() == [3, -1, 2]
+    assert set(sheets["trans"].open_time) == {"2021-05-10 09:00:00"}
+    assert b64decode(sheets["source_reports"].body[0]).decode() == report
+
+
+def test_command_line_saves_lists_in_csv_as_json(spark, inputs, output):
+    tables = builders.write_archive(inputs, tracker_ticks=builders.path_ticks(1, 1, [5.0]))
+    cli.main(["query", "cohort_domain", "--data", tables, "--save", output, "--format", "csv"])
+    assert spark.read.csv(output, header=True).first().entry_years == "[2021]"
+
+
 def test_command_line_saves_a_query(spark, odd_archive, output):
     cli.main(["query", "swept_parameters", "--data", odd_archive, "--save", output])
     assert spark.read.parquet(output).where("strategy = 'Plain'").count() == 2

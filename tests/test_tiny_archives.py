@@ -49,7 +49,7 @@ def test_no_rows_give_no_rows(spark, empty_archive, query):
         (learned.next_period_profit_model, "predicted_profit", [5, 5]),
         (learned.path_shape_clusters, "cluster", [0] * 8),
         (learned.next_sweep_proposals, "predicted_profit", [5]),
-        (learned.performance_regimes, "regime", [0]),
+        (learned.performance_regimes, "regime", [None]),
     ],
 )
 def test_with_nothing_to_learn_a_model_repeats_what_it_saw(
