@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pipmill.jobs.backtest import trade_sheets
 from pipmill.jobs.scope import report_outcomes
 from pipmill.keys import RUN
-from pipmill.plans.staging import materialize
+from pipmill.plans.staging import materialize, stage
 from pipmill.sinks.store import ResultStore
 from pipmill.sources import reports
 
@@ -28,7 +28,7 @@ def load_backtests(
     """
     store = ResultStore(spark, output, RUN)
     portion_of = F.pmod(F.xxhash64("file_path"), n_portions)
-    outstanding = materialize(_outstanding(store, archive))
+    outstanding = stage(_outstanding(store, archive))
     portions = outstanding.agg(F.sort_array(F.collect_set(portion_of))).first()[0]
     if not portions and not store.table_names():
         # An archive without backtests still gets its tables, so that readers need no special case.

@@ -127,9 +127,9 @@ def _signatures(files: DataFrame) -> DataFrame:
 def _unmerged(store: ResultStore, listed: DataFrame) -> DataFrame | None:
     """All listed files of the runs that have any news, or None if a merge would change nothing."""
     if "merged" not in store.table_names():
-        return materialize(listed)
+        return stage(listed)
     changed = _signatures(listed).join(store.read("merged"), [*RUN, "signature"], "left_anti")
-    files = materialize(lookup(listed, changed, RUN, "left_semi"))
+    files = stage(lookup(listed, changed, RUN, "left_semi"))
     return None if files.isEmpty() else files
 
 

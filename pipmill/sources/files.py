@@ -140,7 +140,8 @@ def fetch_packed(listed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The deliveries behind rows of ``list_packed``, with any columns that these have gained.
 
     Each is fetched by its unique id, so a path that was delivered very often never gathers its
-    bodies in one task, and no body is shuffled more than once.
+    bodies in one task, and no body is shuffled more than once. None is shuffled at all if
+    ``listed`` is a staged table that Spark finds small enough to broadcast.
     """
     gained = [name for name in listed.columns if name not in deliveries.columns]
     bodies, chosen = spread(deliveries, "file_id"), listed.select("file_id", *gained)

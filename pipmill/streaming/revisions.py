@@ -7,7 +7,7 @@ operators. These ignore repeated rows, so appending a batch twice after a failur
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +28,7 @@ _RUNS_PER_BUCKET = 256
 
 def ratio_store(spark: SparkSession, output: str) -> ResultStore:
     """The store with the live table ``ratios`` and the ``block_sums`` that it is added up from."""
-    return ResultStore(spark, output, ["run_id", "block"])
+    return ResultStore(spark, output, ["run_id", "block"], partition_by=["bucket"])
 
 
 def maintain_edge_ratios(
@@ -38,11 +38,13 @@ def maintain_edge_ratios(
     store = ratio_store(ticks.sparkSession, output)
 
     def revise(batch: DataFrame) -> None:
-        touched, history = _extend_history(store, batch, batch.select(*store.keys).distinct())
-        paths = excursions(history, store.keys)
-        sums = revised = materialize(edge.excursion_sums(paths, [*store.keys, "shift"]))
+        blocks = batch.select(*store.keys).distinct()
+        touched, buckets, history = _extend_history(store, batch, blocks)
+        paths = excursions(history, store.keys).withColumn("bucket", _bucket())
+        sums = revised = materialize(edge.excursion_sums(paths, [*store.keys, "bucket", "shift"]))
         if store.table_names():
-            of_touched_runs = lookup(store.read("block_sums"), touched, RUN_ID, "left_semi")
+            nearby = store.read("block_sums").where(F.col("bucket").isin(buckets))
+            of_touched_runs = lookup(nearby, touched, RUN_ID, "left_semi")
             sums = revised.unionByName(of_touched_runs.join(touched, store.keys, "left_anti"))
         ratios = sums.groupBy("run_id", "shift").agg(
             F.sum("n_observed").alias("n_observed"),
@@ -76,7 +78,7 @@ def maintain_drawdown_alerts(
 
     def revise(batch: DataFrame) -> None:
         earliest = batch.groupBy("run_id").agg(F.min("event_no").alias("first_new"))
-        touched, history = _extend_history(store, batch, earliest)
+        touched, _, history = _extend_history(store, batch, earliest)
         position = F.greatest("event_no", F.col("first_new") - 1).alias("event_no")
         recent = history.groupBy("run_id", position).agg(
             F.max("event_time").alias("event_time"), F.max("balance").alias("balance")
@@ -91,20 +93,25 @@ def maintain_drawdown_alerts(
     return start(balances, store, revise, options)
 
 
+def _bucket() -> Column:
+    return F.expr(f"run_id div {_RUNS_PER_BUCKET}")
+
+
 def _extend_history(
     store: ResultStore, batch: DataFrame, batch_keys: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Append a batch to the history; return its keys, and all rows ever seen joined to them.
+) -> tuple[DataFrame, list[int], DataFrame]:
+    """Append a batch to the history; return its keys, their buckets, and all their rows ever seen.
 
     Only the buckets that the batch touches are listed and read.
     """
-    path, bucket = f"{store.root}/history", F.expr(f"run_id div {_RUNS_PER_BUCKET}")
-    filed = batch.withColumn("bucket", bucket).sortWithinPartitions("bucket", *store.keys)
+    path = f"{store.root}/history"
+    filed = batch.withColumn("bucket", _bucket()).sortWithinPartitions("bucket", *store.keys)
     _, touched = concurrently(
         store.spark,
         lambda: filed.write.mode("append").partitionBy("bucket").parquet(path),
         lambda: materialize(batch_keys),
     )
-    folders = [f"{path}/bucket={n}" for n in touched.agg(F.collect_set(bucket)).first()[0]]
+    buckets = touched.agg(F.collect_set(_bucket())).first()[0]
+    folders = [f"{path}/bucket={bucket}" for bucket in buckets]
     history = store.spark.read.schema(batch.schema).parquet(*folders)
-    return touched, lookup(history, touched, store.keys)
+    return touched, buckets, lookup(history, touched, store.keys)

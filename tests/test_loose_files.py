@@ -33,7 +33,7 @@ def test_reports(spark, data_dir, unpack):
 @pytest.mark.parametrize("block_bytes", [7, 300])
 def test_tracker_logs_keep_their_line_order_across_splits(spark, odd_archive, unpack, block_bytes):
     loose, packed = (
-        tracker_logs.fetch_lines(tracker_logs.list_logs(spark, at), at, block_bytes)
+        tracker_logs.fetch_lines(tracker_logs.list_logs(spark, at), at, block_bytes=block_bytes)
         for at in unpack(odd_archive, "tracker_logs")
     )
 
