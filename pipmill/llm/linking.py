@@ -18,6 +18,9 @@ from pipmill.llm.tables import Scratch, shard_count
 from pipmill.plans.joins import lookup
 from pipmill.plans.staging import fan_out
 
+# Small blocks spread a hot group at no cost in the first pass; only tiles gain from being large.
+_FINER_FIRST = 8
+
 # Tells for pivots and members, as row numbers, which are linked. A group has one pivot at a time.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Prepares the test for the rows of one task, given the group of each as a number from 0.
@@ -46,7 +49,7 @@ def connect_groups(
     heavy = (
         members.groupBy("group")
         .agg(
-            blocks_for(F.sum("weight")).alias("n_blocks"),
+            blocks_for(F.sum("weight") * _FINER_FIRST).alias("n_blocks"),
             F.max_by("node", F.struct("centrality", F.xxhash64("node", "group"))).alias("leader"),
         )
         .where(F.col("n_blocks") > 1)
