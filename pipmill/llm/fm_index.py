@@ -87,16 +87,19 @@ class FMIndex:
         self._documents = RangeMinimum(np.repeat(documents, lengths + 1)[order])
 
     def matching_statistics(
-        self, symbols: np.ndarray, lengths: np.ndarray, documents: np.ndarray
+        self, symbols: np.ndarray, lengths: np.ndarray, documents: np.ndarray, threshold: int = 1
     ) -> np.ndarray:
-        """For each symbol, the longest stretch ending with it that a lower document holds."""
+        """For each symbol, the longest stretch ending with it that a lower document holds.
+
+        Lengths under ``threshold`` are given as 0, which spares the searches that cannot reach it.
+        """
         passage, room = owners(lengths), ranges(1, lengths)
         lasts = offsets_of(lengths)[1:] - 1
         # If a passage matches as a whole, so does each of its prefixes.
         whole = self._search(symbols, lasts, lengths, documents) == lengths
-        ends = np.flatnonzero(~whole[passage])
+        ends = np.flatnonzero(~whole[passage] & (room >= threshold))
         room[ends] = self._search(symbols, ends, room[ends], documents[passage[ends]])
-        return room
+        return np.where(room >= threshold, room, 0)
 
     def _search(
         self, symbols: np.ndarray, ends: np.ndarray, room: np.ndarray, limits: np.ndarray

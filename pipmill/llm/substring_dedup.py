@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipmill.llm.arrays import covered, merge_spans, owners, ranges, run_starts
+from pipmill.llm.arrays import covered, merge_spans, offsets_of, owners, ranges, run_starts
 from pipmill.llm.batches import (
     SPANS,
     binary_column,
@@ -89,9 +89,14 @@ def _match_shard(shard: pa.Table, min_words: int) -> pa.Table:
     np.minimum.at(earliest, spelling, doc_ids)
     index = FMIndex(symbols, lengths, earliest)
 
-    streamed = lengths[spelling]
-    passage, word = owners(streamed), ranges(words.offsets[spelling], streamed)
-    matched = index.matching_statistics(symbols[word], streamed, doc_ids)
+    # All later holders of one spelling would get the same answer, so one of them asks for all.
+    question = 2 * spelling + (doc_ids > earliest[spelling])
+    _, asker, answer = np.unique(question, return_index=True, return_inverse=True)
+    first_word, streamed = words.offsets[spelling], lengths[spelling]
+    asked = symbols[ranges(first_word[asker], streamed[asker])]
+    answers = index.matching_statistics(asked, streamed[asker], doc_ids[asker], min_words)
+    matched = answers[ranges(offsets_of(streamed[asker])[answer], streamed)]
+    passage, word = owners(streamed), ranges(first_word, streamed)
 
     def spans(ends: np.ndarray, n_words: np.ndarray | int) -> tuple[np.ndarray, ...]:
         base, last = offsets[spelling[passage[ends]]], word[ends]
