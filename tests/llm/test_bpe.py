@@ -41,6 +41,16 @@ def test_joining_halves_equals_encoding_the_whole(codecs, in_one_piece, runs):
         assert codec.decode(ids) == text.encode()
 
 
+def test_merging_reaches_every_token_as_the_joins_assume(ranks):
+    for token in ranks:
+        parts = [bytes([byte]) for byte in token]
+        while len(parts) > 1:
+            pairs = [parts[n] + parts[n + 1] for n in range(len(parts) - 1)]
+            best = min(range(len(pairs)), key=lambda n: ranks.get(pairs[n], len(ranks)))
+            assert pairs[best] in ranks
+            parts[best : best + 2] = [pairs[best]]
+
+
 def test_odd_rows_encode_and_decode(make_docs, in_order, ranks, in_one_piece, prose):
     long = ["a" * 30_001, " " * 20_000 + "x", prose(5000).replace(" ", ""), prose(100_000)]
     texts = [None, "", " ", "same", "same", *long]
