@@ -60,7 +60,8 @@ def _sweep(spark: SparkSession, args: Arguments) -> None:
 
 def _validate_entries(spark: SparkSession, args: Arguments) -> None:
     """Store edge-ratio matrices and move distributions from tracker logs."""
-    _validate(validation.run_entry_validation_job, spark, args)
+    job = partial(validation.run_entry_validation_job, blank_shifts=not args.no_blank_shifts)
+    _validate(job, spark, args)
 
 
 def _validate_moves(spark: SparkSession, args: Arguments) -> None:
@@ -173,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         "--date-to": {"type": _day, "help": "last day, instead of that in the settings"},
         "--periods": {"nargs": "+", "choices": list(TABLE_NAMES), "default": ["year", "month"]},
         "--zone": {"default": "UTC", "help": "time zone of entry years and hours"},
+        "--no-blank-shifts": {"action": "store_true", "help": "no columns for unobserved shifts"},
         "--portions": {"type": int, "default": 8, "help": "how often progress is saved"},
         "--stop-after": {"type": int, "help": "stop after this many portions"},
         "--where": {"help": "SQL condition on the rows"},
@@ -194,7 +196,10 @@ def _parser() -> argparse.ArgumentParser:
             "--settings --archive --output --strategy --date-from --date-to --periods",
         ),
         "sweep": (_sweep, "--settings --archive --parameter-files --output --strategy"),
-        "validate-entries": (_validate_entries, "--settings --logs --output --strategy --zone"),
+        "validate-entries": (
+            _validate_entries,
+            "--settings --logs --output --strategy --zone --no-blank-shifts",
+        ),
         "validate-moves": (_validate_moves, "--settings --logs --output --strategy --zone"),
         "load": (_load, "--archive --output --portions --stop-after"),
         "merge-events": (_merge_events, "--archive --output"),

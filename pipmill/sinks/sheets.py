@@ -28,6 +28,18 @@ def shift_columns(matrix: DataFrame) -> DataFrame:
     return matrix.selectExpr(*matrix.drop("first_shift", "edge_ratios").columns, *cells)
 
 
+def pivot_shifts(cells: DataFrame, blank_shifts: bool = True) -> DataFrame:
+    """Turn rows of ``shift`` and ``edge_ratio`` into one column per shift, in numeric order.
+
+    Without ``blank_shifts``, a shift that no row has gets no column; no value is lost by that.
+    """
+    shifts = sorted(shift for (shift,) in cells.select("shift").distinct().collect())
+    if blank_shifts and shifts:
+        shifts = list(range(shifts[0], shifts[-1] + 1))
+    row = cells.drop("shift", "edge_ratio").columns
+    return cells.repartition(*row).groupBy(*row).pivot("shift", shifts).max("edge_ratio")
+
+
 def with_parameter_map(sets: DataFrame, swept_names: DataFrame) -> DataFrame:
     """Add ``parameters``, which shows each of ``param_values`` under its name.
 
@@ -63,6 +75,8 @@ def write_sheet(rows: DataFrame, folder: str) -> None:
             return F.to_json(value).alias(field.name)
         return F.base64(value).alias(field.name) if field.dataType == BinaryType() else value
 
+    if {"sheet", "cohort", "shift", "edge_ratio"} <= set(rows.columns):
+        rows = pivot_shifts(rows, blank_shifts=False)
     order = [name for name in _SHEET_ORDER if name in rows.columns]
     if order:
         as_stored = F.monotonically_increasing_id()

@@ -4,6 +4,7 @@ import itertools
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pipmill.operators import cohorts, edge, moves, signals
 from pipmill.queries import entries
@@ -115,3 +116,16 @@ def test_a_family_follows_a_long_chain_and_counts_its_copies(spark):
     found = signals.families(*entries_and_runs(spark, {**chain, **copies, 7: {500}}))
     links = {**dict.fromkeys(chain, 2), 11: 1, 39: 302, 40: 301, **dict.fromkeys(copies, 301)}
     assert_rows(found, [(7, 7, 1, 0), *((run, 11, 330, n) for run, n in links.items())])
+
+
+def test_blank_cells_fill_gaps_of_any_length(spark):
+    top = 2**31 - 1
+    rows = [(1, "S", "a", 3, 2, 0.5), (1, "S", "b", 200_002, 1, 4.0), (2, "S", "a", top, 1, 1.5)]
+    schema = "run_id long, sheet string, cohort string, shift int, n_orders long, edge_ratio double"
+    cells = edge.matrix_cells(spark.createDataFrame(rows, schema))
+    assert_rows(cells.where("edge_ratio IS NOT NULL"), rows)
+    extents = cells.groupBy("run_id", "cohort").agg(
+        F.min("shift"), F.max("shift"), F.count("*"), F.count_distinct("shift")
+    )
+    whole_range = (3, 200_002, 200_000, 200_000)
+    assert_rows(extents, [(1, "a", *whole_range), (1, "b", *whole_range), (2, "a", top, top, 1, 1)])

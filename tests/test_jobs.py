@@ -160,6 +160,19 @@ def test_validating_moves_leaves_the_edge_tables_in_the_same_output(spark, input
     assert sheet.values.tolist() == [[name, 1, 2] for name in names]
 
 
+def test_a_stray_huge_shift_costs_one_cell_per_sheet(spark, inputs, output):
+    settings = [experiment("validation", name) for name in ("A", "B")]
+    files = {log_path("A"): "1,1,0,-2\n1,999999999,60,6\n", log_path("B"): "1,1,0,-2\n1,2,60,4\n"}
+    experiments, logs = builders.frame(spark, "experiments", settings), write_files(inputs, files)
+    store = run_entry_validation_job(experiments, logs, output, blank_shifts=False)
+    sheet = store.read("ER_Year")
+    assert sheet.columns[-4:] == ["n_orders", "1", "2", "999999999"]
+    assert_rows(
+        sheet.select("strategy", *sheet.columns[-3:]), [("A", 1, None, 3), ("B", 1, 2, None)]
+    )
+    assert store.read("edge_matrix").count() == 12
+
+
 def test_empty_files_have_the_same_status_loose_and_packed(spark, inputs, output, tmp_path):
     kinds = ("backtest", "validation")
     experiments = builders.frame(spark, "experiments", [experiment(kind, "A") for kind in kinds])
