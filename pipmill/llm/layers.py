@@ -30,15 +30,16 @@ class Layer(NamedTuple):
 # One percent-encoded character: a UTF-8 lead byte with its continuation bytes, or a single byte.
 _PERCENT = re.compile(r"%(?:[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3}|[0-9a-fA-F]{2})")
 # Backslash escapes, character references, invisible characters, and full-width and styled letters.
+# Zero bytes count as invisible, which turns ASCII in UTF-16 or UTF-32 back into plain text.
 _UNICODE = re.compile(
     r"""\\(?:u[0-9a-fA-F]{4}|U000[0-9a-fA-F]{5}|u\{[0-9a-fA-F]{1,5}\}|x[0-9a-fA-F]{2}|[\\"'/])"""
     r"|&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z]{2,8});"
-    "|[\xa0\xad\u200b-\u200d\u2060\u3000\ufeff\uff01-\uff5e\U0001d400-\U0001d7ff]"
+    "|\x00+|[\xa0\xad\u200b-\u200d\u2060\u3000\ufeff\uff01-\uff5e\U0001d400-\U0001d7ff]"
 )
-_ESCAPE_HINT = re.compile("[%\\\\&\xa0\xad\u200b-\u200d\u2060\u3000\ufeff-\U0010ffff]")
+_ESCAPE_HINT = re.compile("[%\\\\&\x00\xa0\xad\u200b-\u200d\u2060\u3000\ufeff-\U0010ffff]")
 _BASE64_LINE = re.compile(r"[\w+/-]{16,}={0,2}", re.ASCII)
 _BASE64_BLOCK = re.compile(r"(?:[\w+/-]{60,}+\r?\n)+[\w+/-]*={0,2}", re.ASCII)
-_READABLE = re.compile(rb"[\x20-\x7e]{14}")
+_READABLE = re.compile(rb"(?:[\x20-\x7e]\x00{0,3}){14}")
 # The leading bytes of each compressed format, as characters.
 _COMPRESSED = {
     "gzip": (re.compile("\x1f\x8b\x08"), lambda: zlib.decompressobj(31)),
@@ -97,7 +98,8 @@ def _character(escape: str) -> str:
         return html.unescape(escape)
     if escape[0] == "\\":
         return escape[1] if len(escape) == 2 else chr(int(escape[2:].strip("{}"), 16))
-    return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
+    is_invisible = unicodedata.category(escape[0]) in ("Cc", "Cf")
+    return "" if is_invisible else unicodedata.normalize("NFKC", escape)
 
 
 def _substituted(

@@ -100,6 +100,17 @@ def test_hidden_secrets_say_how_they_were_hidden(scan, prose):
     assert found[5][:1] == [("assign", texts[5], ["url"] * 1501)]
 
 
+@pytest.mark.parametrize("charset", ["utf-16", "utf-16-le", "utf-16-be", "utf-32"])
+def test_secrets_in_wide_charsets_are_found(scan, charset):
+    wide = f"connect {SECRET}".encode(charset)
+    encoded, zipped = (base64.b64encode(data).decode() for data in (wide, gzip.compress(wide)))
+    assert scan([f"run {encoded}", f"run {zipped}", "\0".join(f"id {ACCESS} end")]) == [
+        [("assign", encoded, ["base64", "unicode"])],
+        [("assign", zipped, ["base64", "gzip", "unicode"])],
+        [("access", "\0".join(ACCESS), ["unicode"])],
+    ]
+
+
 def test_a_plain_secret_is_reported_once_however_many_layers_show_it(scan):
     assert scan([f"a%20b &amp; \\u0041 {ACCESS}"]) == [[("access", ACCESS, [])]]
 
