@@ -1,15 +1,18 @@
 """Find benchmark items inside documents, verbatim or lightly edited.
 
-Every window of every document gets a 64-bit SimHash of its word shingles, at each of the window
-sizes that the items need. A multi-index over the items' fingerprints (Norouzi et al., "Fast Search
-in Hamming Space with Multi-Index Hashing", 2012) returns all of them within the Hamming radius, and
-the exact weighted similarity of the shingle sets decides.
+Item-sized windows of the documents get 64-bit SimHashes of their word shingles. A multi-index over
+the items' fingerprints (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing",
+2012) returns all of them within the Hamming radius, and the exact weighted similarity of the
+shingle sets decides.
+
+One fingerprint often strays beyond the radius after a few edits, so each window gets several
+independent ones. A window is passed over only if a bound proves that it would fail verification.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from math import ceil, log
+from math import ceil, fsum, log
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +22,15 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipmill.llm.arrays import offsets_of, owners, run_starts
+from pipmill.llm.arrays import mix, offsets_of, owners, portions, ranges
 from pipmill.llm.batches import flat_bytes, list_column, piecewise, text_or_empty, with_costly
 from pipmill.llm.tables import ROW_NO, join_by_row, numbered_copy, per_row, saved, scratch_tables
 from pipmill.llm.words import shingle_hashes, split_words
 
 _BLOCKS = 4
-_WINDOWS_AT_ONCE = 1 << 15
+_WINDOWS_AT_ONCE = 1 << 10
+_PAIRS_AT_ONCE = 1 << 18
+_SLOT_MASK = (1 << 22) - 1
 _LEAKS = "array<struct<item_id: long, similarity: double, first_word: long, n_words: long>>"
 _LEAK = pa.struct(
     {"item_id": "int64", "similarity": "float64", "first_word": "int64", "n_words": "int64"}
@@ -35,13 +40,14 @@ _LEAK = pa.struct(
 class Matching(NamedTuple):
     """When a window of a document counts as an item.
 
-    Its fingerprint must lie within ``radius`` bits of one of the item's, and the weighted Jaccard
-    similarity of their sets of ``shingle_words``-word shingles must reach ``min_similarity``.
+    One of its ``n_fingerprints`` must lie within ``radius`` bits of the item's, and the weighted
+    Jaccard similarity of their ``shingle_words``-word shingles must reach ``min_similarity``.
     """
 
     shingle_words: int = 3
     radius: int = 11
     min_similarity: float = 0.6
+    n_fingerprints: int = 6
 
 
 def find_leaks(
@@ -146,38 +152,80 @@ class BitCounts:
         return np.packbits(votes > size // 2).view(np.uint64)
 
 
+def fingerprints(hashes: np.ndarray, size: int, seed: int) -> np.ndarray:
+    """The SimHash of every ``size`` consecutive hashes. Different seeds give independent ones."""
+    return BitCounts(mix(hashes.view(np.uint64) + np.uint64(seed)), size).simhashes(size)
+
+
 class HammingIndex:
-    """Finds all fingerprints within a radius: one of their four blocks is within a quarter."""
-
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._radius = radius
-        self._fingerprints = fingerprints
-        self._tables = []
-        all_blocks = np.arange(1 << 16, dtype=np.uint16)
-        flips = all_blocks[np.bitwise_count(all_blocks) <= radius // _BLOCKS]
-        for block in fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T:
-            keys = (block[:, None] ^ flips).ravel()
-            order = np.argsort(keys, kind="stable")
-            opens = run_starts(keys[order])
-            first_slot = np.full(1 << 16, -1, np.int32)
-            first_slot[keys[order[opens]]] = np.flatnonzero(opens)
-            entries = (order // len(flips)).astype(np.int32)
-            self._tables.append((first_slot, entries, ~np.roll(opens, -1)))
+    """Finds all fingerprints within a radius: one of their four blocks is within a quarter.
+
+    Half of that quarter's bit flips are tried when indexing and half when searching, which keeps
+    both the tables and the probes few.
+    """
+
+    def __init__(self, prints: np.ndarray, radius: int):
+        self._radius, self._prints = radius, prints
+        reach = radius // _BLOCKS
+        self._probe_flips = _flips(reach // 2)
+        keys = _block_keys(prints, _flips(reach - reach // 2))
+        self._entries = (np.argsort(keys, axis=None) // keys.shape[1]).astype(np.int32)
+        sizes = np.bincount(keys.ravel(), minlength=_BLOCKS << 16)
+        self._bounds = offsets_of(sizes).astype(np.min_scalar_type(keys.size))
 
     def within_radius(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The places of queries and of fingerprints near them; a pair may come more than once."""
-        blocks = queries.view(np.uint16).reshape(-1, _BLOCKS).T
-        for block, (first_slot, entries, has_next) in zip(blocks, self._tables, strict=True):
-            slot = first_slot.take(block)
-            query = np.flatnonzero(slot >= 0)
-            slot = slot[query].astype(np.intp)
-            while len(query):
-                entry = entries[slot]
-                distance = np.bitwise_count(queries[query] ^ self._fingerprints.take(entry))
-                if distance.min() <= self._radius:
-                    yield query[distance <= self._radius], entry[distance <= self._radius]
-                more = has_next[slot].nonzero()
-                query, slot = query[more], slot[more] + 1
+        keys = _block_keys(queries, self._probe_flips)
+        first, end = self._bounds.take(keys.ravel()), self._bounds[1:].take(keys.ravel())
+        probe = np.flatnonzero(first < end)
+        first = first[probe].astype(np.int64)
+        sizes = end[probe] - first
+        for part in portions(sizes, _PAIRS_AT_ONCE):
+            query = np.repeat(probe[part] // keys.shape[1], sizes[part])
+            entry = self._entries.take(ranges(first[part], sizes[part]))
+            near = np.bitwise_count(queries.take(query) ^ self._prints.take(entry)) <= self._radius
+            yield query[near], entry[near]
+
+
+def _flips(n_bits: int) -> np.ndarray:
+    """All masks that flip at most ``n_bits`` of a block."""
+    return np.flatnonzero(np.bitwise_count(np.arange(1 << 16)) <= n_bits)
+
+
+def _block_keys(prints: np.ndarray, flips: np.ndarray) -> np.ndarray:
+    """For each fingerprint, its numbered blocks under each of the ``flips``."""
+    blocks = prints.view(np.uint16).reshape(-1, _BLOCKS) | np.arange(_BLOCKS) << 16
+    return (blocks[:, :, None] ^ flips).reshape(len(prints), -1)
+
+
+class WindowIndex:
+    """All windows of one ``size`` within some items, under each of the independent fingerprints."""
+
+    def __init__(self, items: dict[int, np.ndarray], size: int, matching: Matching):
+        self.largest_shift = max(map(len, items.values())) - size
+        shifts = [np.unique(fingerprints(item, size, 0), True)[1] for item in items.values()]
+        self._item = np.repeat(list(items), list(map(len, shifts)))
+        self._shift = np.concatenate(shifts)
+        self._indexes = []
+        for seed in range(matching.n_fingerprints):
+            prints = (fingerprints(item, size, seed) for item in items.values())
+            distinct = np.concatenate(list(map(np.take, prints, shifts)))
+            self._indexes.append(HammingIndex(distinct, matching.radius))
+
+    def near(
+        self, hashes: np.ndarray, starts: np.ndarray, length: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The ascending ``starts`` whose windows are near an item's; that item, and where in it."""
+        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+            some = starts[first : first + _WINDOWS_AT_ONCE]
+            steps = np.minimum(np.diff(some, append=some[-1] + length), length)
+            stretches, places = hashes[ranges(some, steps)], offsets_of(steps)[:-1]
+            is_near = np.zeros((len(some), len(self._item)), bool)
+            for seed, index in enumerate(self._indexes):
+                for pairs in index.within_radius(fingerprints(stretches, length, seed)[places]):
+                    is_near[pairs] = True
+            query, entry = np.divmod(np.flatnonzero(is_near), len(self._item))
+            yield some[query], self._item[entry], self._shift[entry]
 
 
 class ItemIndex:
@@ -187,16 +235,18 @@ class ItemIndex:
         self._matching, self._weights = matching, weights
         self._ids = items["item_id"].to_pylist()
         self._shingles = [row.values.to_numpy() for row in items["shingles"]]
-        windows = defaultdict(list)
+        self._in_any_item = np.zeros(_SLOT_MASK + 1, bool)
+        by_size = defaultdict(dict)
         for item, shingles in enumerate(self._shingles):
             if len(shingles):
-                size = window_size(len(shingles))
-                prints, shifts = np.unique(BitCounts(shingles, size).simhashes(size), True)
-                windows[size].append((prints, np.full(len(prints), item), shifts))
+                by_size[window_size(len(shingles))][item] = shingles
+                self._in_any_item[shingles & _SLOT_MASK] = True
         self._by_size = {}
-        for size, entries in windows.items():
-            prints, item, shift = map(np.concatenate, zip(*entries, strict=True))
-            self._by_size[size] = HammingIndex(prints, matching.radius), item, shift
+        for size, members in by_size.items():
+            # No shingle weighs more than 1, so a match shares at least this many with its item.
+            lightest = min(self._weight(set(shingles.tolist())) for shingles in members.values())
+            least_shared = max(int(matching.min_similarity * lightest), 1)
+            self._by_size[size] = WindowIndex(members, size, matching), least_shared
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The list of leaks of each text."""
@@ -220,26 +270,29 @@ class ItemIndex:
         self, hashes: np.ndarray, counts: np.ndarray, offsets: np.ndarray
     ) -> Iterator[tuple[int, int, int]]:
         """Text, item, and the shingle of the text at which the item would start."""
-        text_of, longest = owners(counts), max(self._by_size, default=1)
-        for base in range(0, len(hashes), _WINDOWS_AT_ONCE):
-            bits = BitCounts(hashes[base : base + _WINDOWS_AT_ONCE + longest - 1], longest)
-            for size, (index, item, shift) in self._by_size.items():
-                for window, entry in index.within_radius(bits.simhashes(size)[:_WINDOWS_AT_ONCE]):
-                    text = text_of[base + window]
-                    start = base + window - offsets[text]
-                    found = np.column_stack([text, item[entry], start - shift[entry]])
-                    yield from map(tuple, found[start + size <= counts[text]].tolist())
-        # A text that is a little shorter than a window is compared as a whole.
-        for size, (index, item, _) in self._by_size.items():
-            short = np.flatnonzero((counts < size) & (2 * counts >= size))
-            if len(short):
-                whole = [BitCounts(hashes[offsets[t] : offsets[t + 1]], size) for t in short]
-                prints = np.concatenate(list(map(BitCounts.simhashes, whole, counts[short])))
-                for query, entry in index.within_radius(prints):
-                    found = np.column_stack([short[query], item[entry], np.zeros_like(query)])
-                    yield from map(tuple, found.tolist())
+        text_of = owners(counts)
+        n_known = offsets_of(self._in_any_item[hashes.view(np.int64) & _SLOT_MASK])
+        for size, (index, least_shared) in self._by_size.items():
+            # Wherever a window lies within an item, the item lies within this margin around it.
+            margin = index.largest_shift
+            padded = np.pad(n_known, (margin, size + margin - 1), "edge")
+            n_around = padded[size + 2 * margin :] - padded[: len(hashes)]
+            starts = np.flatnonzero(n_around >= least_shared)
+            windows = {size: starts[starts + size <= offsets[text_of[starts] + 1]]}
+            # A text that is a little shorter than a window is compared as a whole.
+            short = (counts < size) & (2 * counts >= size)
+            short &= np.diff(n_known[offsets]) >= least_shared
+            for length in np.unique(counts[short]).tolist():
+                windows[length] = offsets[:-1][short & (counts == length)]
+            for length, starts in windows.items():
+                for start, item, shift in index.near(hashes, starts, length):
+                    text = text_of[start]
+                    begins = start - offsets[text] - shift
+                    yield from zip(text.tolist(), item.tolist(), begins.tolist(), strict=True)
+
+    def _weight(self, shingles: set[int]) -> float:
+        return fsum(self._weights.get(shingle, 1.0) for shingle in shingles)
 
     def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
-        holders = Counter([*set(window.tolist()), *set(item.tolist())])
-        weighted = [(self._weights.get(shingle, 1.0), n) for shingle, n in holders.items()]
-        return sum(weight for weight, n in weighted if n == 2) / sum(w for w, _ in weighted)
+        seen, sought = set(window.tolist()), set(item.tolist())
+        return self._weight(seen & sought) / self._weight(seen | sought)

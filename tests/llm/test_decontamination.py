@@ -71,6 +71,20 @@ def test_restyled_and_edited_items_are_found_but_no_clean_text(spark, make_docs,
     assert share_found(reversed) == 0
 
 
+@pytest.mark.parametrize(("n_words", "changed"), [(17, [8]), (40, [8, 19, 30])])
+def test_items_just_above_the_threshold_are_found(
+    spark, make_docs, in_order, prose, n_words, changed
+):
+    items = [prose(n_words).split() for _ in range(200)]
+    table = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], ITEMS)
+    edited = [[prose(1) if n in changed else word for n, word in enumerate(item)] for item in items]
+    docs = make_docs([(None, " ".join([prose(30), *words, prose(30)])) for words in edited])
+    leaks = [leak for row in in_order(find_leaks(docs, table)) for leak in row["leaks"]]
+    n_shingles, n_lost = n_words - 2, 3 * len(changed)
+    assert {leak["similarity"] for leak in leaks} == {(n_shingles - n_lost) / (n_shingles + n_lost)}
+    assert len(leaks) >= 0.9 * len(items)
+
+
 def test_a_template_that_many_items_share_is_no_leak(spark, make_docs, in_order, prose):
     template, questions = prose(60), [prose(8) for _ in range(200)]
     items = spark.createDataFrame([(n, f"{template} {q}") for n, q in enumerate(questions)], ITEMS)
