@@ -10,12 +10,21 @@ from pipmill.keys import RUN
 DAYS_PER_MONTH = 30
 
 
-def validate(experiments: DataFrame, swept_names: DataFrame | None = None) -> DataFrame:
+def validate(
+    experiments: DataFrame,
+    swept_names: DataFrame | None = None,
+    undecodable: DataFrame | None = None,
+) -> DataFrame:
     """Each experiment's ``status``: ``ok``, or the first reason why it cannot run.
 
-    Parameter files are checked only if ``swept_names`` is given.
+    Parameter files are checked only if ``swept_names`` is given. ``undecodable`` lists each
+    ``strategy`` whose file is there but is no text.
     """
     problem = _settings_problem()
+    if undecodable is not None:
+        marks = undecodable.withColumn("undecodable", F.lit(True))
+        experiments = experiments.join(marks, "strategy", "left")
+        problem = problem.when(_is_sweep() & F.col("undecodable"), "undecodable_parameter_file")
     if swept_names is not None:
         experiments = experiments.join(swept_names, "strategy", "left")
         problem = problem.when(_is_sweep() & F.col("names").isNull(), "no_parameter_file")

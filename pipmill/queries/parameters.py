@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pipmill.operators import experiments, parameter_grid, selection, sketches, sweeps
+from pipmill.operators.grid_coverage import grid_coverage
 from pipmill.plans.staging import scratch_folder
 from pipmill.queries.inputs import Output, swept_passes
 from pipmill.sinks.store import ResultStore
@@ -26,6 +27,12 @@ def sweep_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweeps.summary(swept_passes(spark, data_dir))
 
 
+def sweep_grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its declared grid each sweep period tested, and if its winner is at a limit."""
+    ranges = set_files.swept_ranges(read_table(spark, data_dir, "set_files"))
+    return grid_coverage(read_table(spark, data_dir, "sweep_passes"), ranges)
+
+
 def sweep_top_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sweep's five steadiest sets among those tested in at least half of its periods."""
     return selection.steadiest_sets(swept_passes(spark, data_dir))

@@ -1,9 +1,12 @@
 """Parameter files, one ``<strategy>.set`` per strategy."""
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipmill.functions.text import SPACE
+from pipmill.functions.text import SPACE, bind, finite_number
+from pipmill.plans.staging import evaluated_once
 from pipmill.session import scoped_settings
 from pipmill.sources.files import LENIENT_DECODING, fetch_loose, is_packed, list_loose
 from pipmill.sources.tables import read_as
@@ -13,20 +16,35 @@ SUFFIX = ".set"
 # A line "Name,F=1" marks a parameter for optimization.
 _SWEPT_MARK = rf",F=1{SPACE}*\z"
 
+# What follows a parameter's name in the lines that give its range.
+_RANGE_MARKS = {"range_start": ",1=", "range_step": ",2=", "range_stop": ",3="}
+
 
-def read_set_files(spark: SparkSession, location: str) -> DataFrame:
+def read_set_files(
+    spark: SparkSession, location: str, charset: Literal["utf-8", "cp932"] | None = None
+) -> DataFrame:
     """``file_name`` and ``body`` of the parameter files in a folder or a packed table.
 
-    A loose file is read as UTF-8 if it is valid as such, and otherwise as Windows-31J.
+    Without a ``charset``, a loose file is read as UTF-8 if it is valid as such, and otherwise as
+    Windows-31J. One whose bytes do not fit is marked as ``undecodable`` and has no body.
     """
     if is_packed(location):
-        return read_as(spark, location, "set_files")
+        return read_as(spark, location, "set_files").withColumn("undecodable", F.lit(False))
     loose = fetch_loose(list_loose(spark, location, lambda name: name.endswith(SUFFIX)), location)
-    utf8 = F.col("body").cast("string")
-    unmarked = F.regexp_replace(utf8, "\\A\ufeff", "")
-    text = F.when(F.is_valid_utf8(utf8), unmarked).otherwise(F.decode("body", "windows-31j"))
+    utf8, japanese = F.col("body").cast("string"), F.decode("body", "windows-31j")
+    readings = {
+        "utf-8": F.when(F.is_valid_utf8(utf8), F.regexp_replace(utf8, "\\A\ufeff", "")),
+        "cp932": F.when(~japanese.contains("\ufffd"), japanese),
+    }
+    text = readings[charset] if charset else F.coalesce(*readings.values())
     with scoped_settings(spark, LENIENT_DECODING):
-        return loose.select(F.col("file_path").alias("file_name"), text.alias("body"))
+        decoded = loose.select(F.col("file_path").alias("file_name"), text.alias("body"))
+        return decoded.withColumn("undecodable", F.isnull("body"))
+
+
+def undecodable_strategies(set_files: DataFrame) -> DataFrame:
+    """Each ``strategy`` whose file ``read_set_files`` could not decode."""
+    return set_files.where("undecodable").select(_strategy())
 
 
 def marked_names(body: Column) -> Column:
@@ -37,14 +55,59 @@ def marked_names(body: Column) -> Column:
 
 def swept_names(set_files: DataFrame) -> DataFrame:
     """One row per strategy that has a parameter file, with the possibly empty array ``names``."""
-    readable = set_files.where(F.col("file_name").endswith(SUFFIX) & F.col("body").isNotNull())
-    return readable.select(
-        F.left("file_name", F.length("file_name") - len(SUFFIX)).alias("strategy"),
-        marked_names(F.col("body")).alias("names"),
-    )
+    return _readable(set_files).select(_strategy(), marked_names(F.col("body")).alias("names"))
 
 
 def swept_parameters(set_files: DataFrame) -> DataFrame:
     """One row per strategy and swept ``name``, with its ``position`` from 0."""
     each_name = F.posexplode("names").alias("position", "name")
     return swept_names(set_files).select("strategy", each_name)
+
+
+def swept_ranges(set_files: DataFrame) -> DataFrame:
+    """One row per strategy that has a parameter file, with its ``parameter_ranges`` as a list."""
+
+    def ranges_in(lines: Column) -> Column:
+        return F.transform(marked_names(lines), lambda name: _range_of(name, lines))
+
+    ranges = bind(F.concat(F.lit("\n"), "body"), ranges_in)
+    return evaluated_once(_readable(set_files), ranges=ranges).select(_strategy(), "ranges")
+
+
+def parameter_ranges(set_files: DataFrame) -> DataFrame:
+    """``swept_parameters`` with the start, step, stop and ``n_values`` that each is to cover.
+
+    Of repeated lines the last counts, and a missing or malformed number is null. ``n_values`` is
+    null unless the steps lead from the start towards the stop.
+    """
+    each_range = F.posexplode("ranges").alias("position", "range")
+    listed = swept_ranges(set_files).select("strategy", each_range)
+    return listed.select("strategy", "position", "range.*")
+
+
+def _readable(set_files: DataFrame) -> DataFrame:
+    return set_files.where(F.col("file_name").endswith(SUFFIX) & F.col("body").isNotNull())
+
+
+def _strategy() -> Column:
+    return F.left("file_name", F.length("file_name") - len(SUFFIX)).alias("strategy")
+
+
+def _range_of(name: Column, lines: Column) -> Column:
+    """The range of one parameter, from a text in which a line break precedes every line."""
+
+    def number_after(mark: str) -> Column:
+        # Without such a line this is all of the text, whose first line is empty.
+        start = F.concat(F.lit("\n"), name, F.lit(mark))
+        rest = F.call_function("substring_index", lines, start, F.lit(-1))
+        line = F.regexp_replace(F.substring_index(rest, "\n", 1), rf"(?<!{SPACE}){SPACE}++\z", "")
+        return bind(line, finite_number)
+
+    def counted(span: Column) -> Column:
+        # The millionth keeps a stop such as 0.3 from being lost to the rounding of steps of 0.1.
+        steps = F.try_divide(span["range_stop"] - span["range_start"], span["range_step"]) + 1e-6
+        n_values = F.when((steps >= 0) & (steps < 2.0**63), F.floor(steps) + 1)
+        return span.withField("n_values", n_values)
+
+    numbers = [number_after(mark).alias(field) for field, mark in _RANGE_MARKS.items()]
+    return bind(F.struct(name.alias("name"), *numbers), counted)
