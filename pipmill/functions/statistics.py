@@ -61,3 +61,19 @@ def steadiness(value: Column, window: WindowSpec | None = None) -> Column:
         for statistic in (F.min, F.max, F.avg, F.stddev_samp)
     )
     return F.when(low < high, F.try_divide(mean, deviation))
+
+
+def student_tail(t: Column, degrees_of_freedom: Column) -> Column:
+    """The probability that Student's t exceeds ``t``; null for null."""
+
+    def incomplete_beta(x: Column, a: Column, b: Column) -> Column:
+        # Spark has no such function of its own, but ships with Commons Math.
+        method = (F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta"))
+        return F.reflect(*method, x, a, b).cast("double")
+
+    square, half, shape = t * t, F.lit(0.5), degrees_of_freedom / 2
+    # Each form keeps the digits that the other loses: the first near 0, the second far out.
+    near = 1 - incomplete_beta(square / (degrees_of_freedom + square), half, shape)
+    far = incomplete_beta(degrees_of_freedom / (degrees_of_freedom + square), shape, half)
+    beyond = F.when(square < 1, near).otherwise(far) / 2
+    return F.when(t >= 0, beyond).when(t < 0, 1 - beyond)

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipmill.operators import (
+    allocation,
     audits,
     drawdowns,
     execution,
     ledger,
     portfolio,
     resampling,
+    significance,
     sizing,
     summaries,
     sweeps,
@@ -132,6 +134,11 @@ def optimal_risk_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizing.optimal_risk_fraction(closings(spark, data_dir))
 
 
+def run_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which runs earn more than luck would explain, given how many the archive has tried."""
+    return significance.run_significance(closings(spark, data_dir))
+
+
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten runs of each market with the most profit per unit of drawdown."""
     runs = read_table(spark, data_dir, "test_runs")
@@ -155,6 +162,12 @@ def run_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.run_correlations(closings(spark, data_dir), runs)
 
 
+def portfolio_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights at which each of a strategy's runs adds the same risk to its monthly result."""
+    runs = read_table(spark, data_dir, "test_runs")
+    return allocation.equal_risk_weights(closings(spark, data_dir), runs)
+
+
 def strategy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest, sweep and entry validation results of each strategy and market, side by side."""
     return portfolio.scorecard(
