@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pipmill.functions.times import wall_clock
 from pipmill.keys import RUN
-from pipmill.operators import audits, experiments, ledger, sweeps
+from pipmill.operators import audits, experiments, ledger, sweeps, versions
 from pipmill.plans.staging import materialize, scratch_folder, stage
 from pipmill.queries.inputs import Output, swept_names
 from pipmill.sinks.quarantine import quarantine_lines, quarantine_reports
@@ -86,6 +86,13 @@ def report_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.trade_table(materialize(report_order_events(spark, data_dir)), RUN)
 
 
+def backtest_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which trades appeared, vanished or changed each time that a backtest was rerun."""
+    reruns = reports.rerun_reports(read_table(spark, data_dir, "report_files"), "backtest")
+    sound = stage(reports.accepted(reports.parse(reruns), "backtest").drop("header"))
+    return versions.trade_changes(sound, reports.order_events(sound, ["file_id"]))
+
+
 def sweep_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test conditions at the top of each accepted sweep report."""
     return headers.sweep_headers(_parsed(spark, data_dir))

@@ -13,6 +13,7 @@ from pipmill.functions import markup
 from pipmill.functions.text import matches, or_null
 from pipmill.functions.times import printed_date, printed_time
 from pipmill.keys import RUN, Keys, Strategies
+from pipmill.plans.joins import lookup
 from pipmill.plans.staging import evaluated_once
 from pipmill.session import scoped_settings
 from pipmill.sources.files import (
@@ -25,6 +26,7 @@ from pipmill.sources.files import (
     list_packed,
     of_strategies,
     strategy_folders,
+    version_index,
 )
 from pipmill.sources.tables import read_as
 
@@ -93,6 +95,17 @@ def fetch_reports(listed: DataFrame, location: str, charset: str | None = None)
     return with_run_keys(files)
 
 
+def rerun_reports(deliveries: DataFrame, job_kind: str) -> DataFrame:
+    """Every version of the packed reports that were delivered more than once, with run keys.
+
+    The paths are chosen from metadata, so no other report is parsed.
+    """
+    listed = of_kind(with_run_keys(deliveries.select(*VERSION_COLUMNS)), job_kind)
+    repeated = version_index(listed).where(F.col("n_versions") > 1).select("file_path")
+    wanted = lookup(listed.select(*VERSION_COLUMNS), repeated, ["file_path"], "left_semi")
+    return of_kind(with_run_keys(fetch_packed(wanted, deliveries)), job_kind)
+
+
 def with_charset(loose: DataFrame, charset: str | None = None) -> DataFrame:
     """Give loose files the columns of a packed archive, with the charset that each declares."""
     meta_tag = r"""(?i)<meta[^>]*charset\s*=\s*["']?([\w-]+)"""
