@@ -98,6 +98,11 @@ def edge_across_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge.edge_across_symbols(_ticks(spark, data_dir), runs)
 
 
+def entry_hour_walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the entry hours that had an edge in earlier years still have it in the next."""
+    return edge.hour_walk_forward(*_ticks_and_entries(spark, data_dir))
+
+
 def edge_ratio_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 90% bootstrap interval for each run's edge ratio ten bars after entry."""
     observed = excursions.excursions_at(_ticks(spark, data_dir), excursions.STANDARD_HORIZON)
