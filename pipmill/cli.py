@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pipmill.jobs import archive_load, backtest, export, packing, sweep, upserts, validation
+from pipmill.jobs.spreadsheets import export_sheets, list_sheets
 from pipmill.operators.summaries import TABLE_NAMES
 from pipmill.queries.catalog import all_queries
 from pipmill.queries.inputs import swept_names
@@ -100,6 +101,16 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     export.export_results(read_as(spark, args.events, "order_events"), args.output)
 
 
+def _sheets(spark: SparkSession, args: Arguments) -> None:
+    """Save a job's stored results as a folder of CSV sheets for each run or sweep."""
+    export_sheets(ResultStore.open(spark, args.results), args.output, args.strategy)
+
+
+def _find_sheets(spark: SparkSession, args: Arguments) -> None:
+    """List the current CSV sheets of an output by run or sweep, workbook and name."""
+    _deliver(list_sheets(spark, args.output).drop("n_fixed"), args)
+
+
 def _pack(spark: SparkSession, args: Arguments) -> None:
     """Append a folder of loose reports to a packed table."""
     packing.pack_reports(spark, args.archive, args.output)
@@ -167,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         "--parameter-files": _required("folder of .set files, or packed .parquet table"),
         "--logs": _required("folder of tracker logs, or packed .parquet table"),
         "--events": _required("Parquet table of order events"),
+        "--results": _required("output folder of a backtest, sweep or validation job"),
         "--data": _required("folder that holds the archive's tables"),
         "--output": _required("folder of the results"),
         "--strategy": {"nargs": "+", "help": "only these strategies (default: all)"},
@@ -206,6 +218,8 @@ def _parser() -> argparse.ArgumentParser:
         "merge-passes": (_merge_passes, "--archive --parameter-files --output"),
         "merge-ticks": (_merge_ticks, "--logs --output"),
         "export": (_export, "--events --output"),
+        "sheets": (_sheets, "--results --output --strategy"),
+        "find-sheets": (_find_sheets, "--output --where --save --format"),
         "pack": (_pack, "--archive --output"),
         "compact": (_compact, "--output"),
         "watch": (

@@ -46,7 +46,7 @@ def list_loose(
 
     Only the entries of ``folder`` whose name is ``wanted`` are visited, each by one task.
     """
-    address = _address(spark, folder)
+    address = arrow_address(spark, folder)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(address)
@@ -76,7 +76,7 @@ def fetch_loose(listed: DataFrame, folder: str, block_bytes: int | None = None)
     With ``block_bytes``, a file gives one row per ``block_start``, holding the whole lines that
     begin in that block. One huge file is then shared among many tasks.
     """
-    address, batch_bytes = _address(listed.sparkSession, folder), _BODY_BYTES_PER_BATCH
+    address, batch_bytes = arrow_address(listed.sparkSession, folder), _BODY_BYTES_PER_BATCH
 
     def read(stream: io.BufferedReader, start: int) -> bytes:
         if block_bytes is None:
@@ -153,6 +153,6 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
     return fetch_packed(list_packed(deliveries), deliveries)
 
 
-def _address(spark: SparkSession, folder: str) -> str:
+def arrow_address(spark: SparkSession, folder: str) -> str:
     """The folder as Arrow names it, which knows Hadoop's ``s3a`` as ``s3``."""
     return quote(re.sub(r"\As3a:", "s3:", Folder(spark, folder).qualified), safe=":/@")

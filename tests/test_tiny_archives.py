@@ -2,7 +2,7 @@
 
 import pytest
 
-from pipmill.queries import entries, learned, live, parameters, stored
+from pipmill.queries import archive, backtests, entries, learned, live, parameters, stored
 from tests.support import builders
 
 
@@ -27,10 +27,14 @@ def uniform_archive(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize(
     "query",
     [
+        archive.backtest_version_diff,
+        backtests.portfolio_allocation,
+        backtests.run_significance,
         entries.edge_matrix,
         entries.signal_families,
         parameters.sweep_summary,
         stored.backtest_job_restart,
+        stored.job_sheets_export,
         stored.result_tables_export,
         live.stream_drawdown_alerts,
         learned.trade_filter_model,
