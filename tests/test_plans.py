@@ -147,6 +147,8 @@ def test_top_limits_each_group_before_the_shuffle(spark, plan_of):
         parameters.sweep_detail,
         entries.horizon_grid,
         entries.stop_target_grid,
+        entries.entry_hour_walk_forward,
+        parameters.sweep_grid_coverage,
     ],
 )
 def test_core_plans_stay_in_the_jvm_and_join_on_keys(spark, small_archive, plan_of, query):
