@@ -9,9 +9,11 @@
 
 The pairs within a crowd of near copies are never listed. The search only connects a crowd, and its
 links are then counted exactly: wholesale where geometry proves them, and in blocks for the rest.
+That includes its links with every other vector that its centre and radius cannot rule out.
 """
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ from pipmill.llm.vector_shards import (
     in_node_order,
     overlapping_shards,
     unit_vectors,
+    within_reach,
 )
 from pipmill.plans.components import label_components
 from pipmill.plans.joins import lookup
@@ -134,12 +137,28 @@ def _link(
     others = labelled.selectExpr("node AS other", "copies AS n_links", "in_crowd AS other_in_crowd")
     listed = lookup(lookup(ends, others, ["other"]), labelled.select("node", "in_crowd"), ["node"])
     counts = listed.where(~(F.col("in_crowd") & F.col("other_in_crowd"))).select("node", "n_links")
-    if not (crowds := labelled.where("in_crowd")).isEmpty():
-        counts = counts.unionByName(_links_within_crowds(crowds, threshold, scratch))
+    if not labelled.where("in_crowd").isEmpty():
+        exact = scratch.save(_links_of_crowds(labelled, threshold, scratch))
+        counts = counts.unionByName(exact.select("node", "n_links"))
+        labelled = _joined_to_crowds(labelled, exact, scratch)
     totals = counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     return labelled.join(totals, "node", "left").fillna({"n_links": 0})
 
 
+def _joined_to_crowds(labelled: DataFrame, exact: DataFrame, scratch: Scratch) -> DataFrame:
+    """Unite each node's ``component`` with that of every ``crowd`` that it links with."""
+    bridges = scratch.save(
+        lookup(exact, labelled.select("node", "component"), ["node"])
+        .where(F.col("component") != F.col("crowd"))
+        .selectExpr("component AS a", "crowd AS b")
+        .distinct()
+    )
+    if bridges.isEmpty():
+        return labelled
+    united = label_components(labelled, "component", bridges, "united")
+    return united.drop("component").withColumnRenamed("united", "component")
+
+
 def _united_graph(
     nodes: DataFrame, threshold: float, settings: GraphSettings, scratch: Scratch
 ) -> DataFrame:
@@ -225,46 +244,74 @@ def _lowest_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def _links_within_crowds(crowds: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-    """Rows of ``node`` and ``n_links`` that add up to its links with its component's other crowded.
+def _links_of_crowds(labelled: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Rows of ``crowd``, ``node`` and ``n_links`` that count the links of crowds at both ends.
 
-    Any two nodes within half the threshold's angle of the crowd's centre are linked, so that core
-    is only counted. Nodes outside it are compared with all others.
+    A crowd is the crowded nodes of one component. Any two within half the threshold's angle of its
+    centre are linked, so that core is only counted. The rim around the core is compared with the
+    whole crowd, and so are its visitors: other nodes within that angle of the crowd's radius.
     """
-
-    def dot(a: Column, b: Column) -> Column:
-        products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
-        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-    centres = (
-        crowds.select("component", F.posexplode("vector").alias("axis", "value"))
-        .groupBy("component", "axis")
-        .agg(F.avg("value").alias("value"))
-        .groupBy("component")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    angle = float(np.arccos(np.clip(threshold, -1, 1)))
+    members = labelled.where("in_crowd").withColumnRenamed("component", "crowd")
+    centres = scratch.save(_centres(members))
+    columns = ["crowd", "node", "vector", "copies"]
+    offset = _angle(F.col("vector"), F.col("centre")).alias("offset")
+    members = scratch.save(lookup(members, centres, ["scope", "crowd"]).select(*columns, offset))
+
+    reaches = members.groupBy("crowd").agg((F.max("offset") + angle + _ROUNDING).alias("reach"))
+    balls = centres.join(reaches, "crowd").selectExpr(
+        "scope", "crowd AS centre", "centre AS vector", "reach"
     )
-    vector, centre = F.col("vector"), F.col("centre")
-    cosine = F.try_divide(dot(vector, centre), F.sqrt(dot(vector, vector) * dot(centre, centre)))
-    is_central = cosine.between(((1 + threshold) / 2) ** 0.5 + 1e-9, 2)
-    crowds = scratch.save(
-        lookup(crowds, centres, ["component"]).select(
-            "component", "node", "vector", "copies", is_central.eqNullSafe(True).alias("in_core")
-        )
+    nearby = within_reach(balls, labelled, scratch).withColumnRenamed("centre", "crowd")
+    crowd, component = F.col("crowd"), F.col("component")
+    # Two linked crowds are within each other's reach, and must meet only once.
+    visits = F.when(F.col("in_crowd"), component > crowd).otherwise(component != crowd)
+    visitors = scratch.save(lookup(nearby, labelled, ["node"]).where(visits).select(columns))
+
+    in_core = F.col("offset") <= angle / 2 - _ROUNDING
+    core, rim = members.where(in_core), members.where(~in_core)
+    sizes = core.groupBy("crowd").agg(F.sum("copies").alias("size"))
+    counts = lookup(core, sizes, ["crowd"]).select(
+        "crowd", "node", (F.col("size") - F.col("copies")).alias("n_links")
     )
-    core, rim = crowds.where("in_core"), crowds.where(~F.col("in_core"))
-    sizes = core.groupBy("component").agg(F.sum("copies").alias("size"))
-    wholesale = lookup(core, sizes, ["component"]).select(
-        "node", (F.col("size") - F.col("copies")).alias("n_links")
+
+    def meetings(*sides: DataFrame) -> DataFrame:
+        numbered = (
+            side.select(*columns, (3 * crowd + number).alias("scope"))
+            for number, side in enumerate(sides)
+        )
+        return reduce(DataFrame.union, numbered)
+
+    if not (outer := rim.select(columns).union(visitors)).isEmpty():
+        queries, targets = meetings(outer, core, rim), meetings(members, outer, visitors)
+        compared = count_links_exactly(queries, targets, threshold, scratch)
+        counts = counts.union(compared.selectExpr("scope DIV 3", "node", "n_links"))
+    return counts.where(F.col("n_links") > 0)
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """Each crowd's mean vector as its ``centre``. Where that is zero, any direction serves."""
+    mean = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"]
+    centre = F.when(F.exists(mean, lambda x: x != 0), mean)
+    return (
+        members.select("scope", "crowd", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("scope", "crowd", "axis")
+        .agg(F.avg("value").alias("value"))
+        .groupBy("scope", "crowd")
+        .agg(centre.otherwise(F.array_repeat(F.lit(1.0), F.size(mean))).alias("centre"))
     )
-    if rim.isEmpty():
-        return wholesale
 
-    def meeting(rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumn("scope", 2 * F.col("component") + number)
 
-    queries = meeting(rim, 0).union(meeting(core, 1))
-    targets = meeting(crowds, 0).union(meeting(rim, 1))
-    return wholesale.unionByName(count_links_exactly(queries, targets, threshold, scratch))
+def _angle(a: Column, b: Column) -> Column:
+    """The angle between two vectors, or the widest possible if it cannot be computed."""
+
+    def dot(a: Column, b: Column) -> Column:
+        products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    cosine = F.try_divide(dot(a, b), F.sqrt(dot(a, a) * dot(b, b)))
+    known = F.coalesce(F.nanvl(cosine, F.lit(-1.0)), F.lit(-1.0))
+    return F.acos(F.greatest(F.least(known, F.lit(1.0)), F.lit(-1.0)))
 
 
 def _audit(linked: DataFrame, threshold: float, audit_vectors: int, scratch: Scratch) -> float:

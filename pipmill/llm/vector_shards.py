@@ -1,5 +1,6 @@
 """Deal vectors into overlapping clusters, and compare stated sets of them exactly, in blocks."""
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -100,12 +101,46 @@ def _nearest_with_room(scores: np.ndarray, overlap: int) -> tuple[np.ndarray, np
 def count_links_exactly(
     queries: DataFrame, targets: DataFrame, threshold: float, scratch: Scratch
 ) -> DataFrame:
-    """Per query ``node``, ``n_links``: the ``copies`` of its other targets that reach the cosine.
+    """Per query ``scope`` and ``node``, ``n_links``: the ``copies`` of other targets in range.
 
     Queries meet the targets of their own ``scope``, one block of each at a time.
     """
-    sides = queries.select("scope", "node", "vector", "copies", F.lit(True).alias("asks")).union(
-        targets.select("scope", "node", "vector", "copies", F.lit(False))
+
+    def count(asking: pa.Table, asked: pa.Table) -> pa.Table:
+        linked = unit_vectors(asking) @ unit_vectors(asked).T >= threshold
+        linked &= asking["node"].to_numpy()[:, None] != asked["node"].to_numpy()
+        n_links = linked @ asked["copies"].to_numpy()
+        return pa.table({"scope": asking["scope"], "node": asking["node"], "n": n_links})
+
+    sides = (side.select("scope", "node", "vector", "copies") for side in (queries, targets))
+    counts = _in_tiles(*sides, count, "scope long, node long, n long", scratch)
+    return counts.groupBy("scope", "node").agg(F.sum("n").alias("n_links"))
+
+
+def within_reach(centres: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``centre`` with every ``node`` of its ``scope`` at an angle of at most its ``reach``."""
+
+    def pairs(asking: pa.Table, asked: pa.Table) -> pa.Table:
+        reach = asking["reach"].to_numpy()[:, None]
+        least = np.where(reach < np.pi, np.cos(reach), -np.inf)
+        centre, node = np.nonzero(unit_vectors(asking) @ unit_vectors(asked).T >= least)
+        return pa.table({"centre": asking["node"].take(centre), "node": asked["node"].take(node)})
+
+    centres = centres.select("scope", F.col("centre").alias("node"), "vector", "reach")
+    nodes = nodes.select("scope", "node", F.col("vector").cast("array<double>"))
+    return _in_tiles(centres, nodes, pairs, "centre long, node long", scratch)
+
+
+def _in_tiles(
+    queries: DataFrame,
+    targets: DataFrame,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    scratch: Scratch,
+) -> DataFrame:
+    """Apply ``compare`` to every block of queries with every block of targets of its ``scope``."""
+    sides = queries.withColumn("asks", F.lit(True)).unionByName(
+        targets.withColumn("asks", F.lit(False)), allowMissingColumns=True
     )
     layout = sides.groupBy("scope").agg(
         F.ceil(F.count_if("asks") / _BLOCK_VECTORS).alias("n_asking"),
@@ -119,12 +154,9 @@ def count_links_exactly(
         lambda other: F.when(asks, own * n_asked + other).otherwise(other * n_asked + own),
     )
 
-    def count(tile: pa.Table) -> pa.Table:
-        vectors, node, asking = unit_vectors(tile), tile["node"].to_numpy(), tile["asks"].to_numpy()
-        linked = vectors[asking] @ vectors[~asking].T >= threshold
-        linked &= node[asking, None] != node[~asking]
-        return pa.table({"node": node[asking], "n": linked @ tile["copies"].to_numpy()[~asking]})
+    def meet(tile: pa.Table) -> pa.Table:
+        asking = tile["asks"].to_numpy()
+        return compare(tile.filter(asking), tile.filter(~asking))
 
     tiled = lookup(sides, layout, ["scope"]).withColumn("tile", F.explode(tiles))
-    counts = tiled.groupBy("scope", "tile").applyInArrow(count, "node long, n long")
-    return counts.groupBy("node").agg(F.sum("n").alias("n_links"))
+    return tiled.groupBy("scope", "tile").applyInArrow(meet, schema)

@@ -10,6 +10,8 @@ from pipmill.llm.vamana import build_graph, range_search, robust_prune
 from pipmill.llm.vector_shards import overlapping_shards
 from tests.llm.brute_force import cosine_links, lowest_reachable
 
+NO_DIFFERENCE = {"link_ends": 0, "components": 0}
+
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
@@ -82,6 +84,30 @@ def test_links_are_true_and_nearly_all_are_found(spark, planted):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def differences(spark, vectors: np.ndarray, settings: GraphSettings) -> dict[str, int]:
+    """How many link ends and components differ from brute force, without a wider search."""
+    labels = np.zeros(len(vectors), np.int32)
+    linked = cosine_links(vectors, labels, 0.93)
+    result = find_similar_vectors(as_table(spark, vectors, labels), 0.93, settings, min_recall=0)
+    found = result.orderBy("vec_id").toPandas()
+    return {
+        "link_ends": int((found.n_links - linked.sum(axis=1)).abs().sum()),
+        "components": int((found.component_id != lowest_reachable(linked)).sum()),
+    }
+
+
+def test_two_crowds_are_joined_by_their_closest_pair(spark):
+    generator = np.random.default_rng(2)
+    groups = []
+    for centre in unit(generator.normal(size=(3, 64)))[:, None]:
+        twins = centre, around(centre, 0.915, generator)
+        left, right = (around(twin.repeat(400, axis=0), 0.99, generator) for twin in twins)
+        while (left @ right.T).max() < 0.9301:
+            right = unit(right + 0.001 * centre)
+        groups += [left, right]
+    assert differences(spark, np.vstack(groups), GraphSettings(256)) == NO_DIFFERENCE
+
+
 def test_a_recall_that_cannot_be_reached_is_an_error(spark, planted):
     with pytest.raises(RuntimeError, match="audited recall"):
         find_similar_vectors(as_table(spark, planted[:9], np.zeros(9)), min_recall=1.1)
