@@ -43,7 +43,11 @@ _ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """The shape of the index. A node with ``crowd_links`` links in one shard is part of a crowd."""
+    """The shape of the index.
+
+    A node is part of a crowd if, in one shard, it has ``crowd_links`` links or half its ``degree``
+    in edges that are links.
+    """
 
     shard_vectors: int = 2048
     overlap: int = 2
@@ -134,9 +138,10 @@ def _link(
 
     pairs = found.where(~F.col("in_crowd"))
     ends = pairs.select("a", "b").union(pairs.select("b", "a")).toDF("node", "other").distinct()
-    others = labelled.selectExpr("node AS other", "copies AS n_links", "in_crowd AS other_in_crowd")
-    listed = lookup(lookup(ends, others, ["other"]), labelled.select("node", "in_crowd"), ["node"])
-    counts = listed.where(~(F.col("in_crowd") & F.col("other_in_crowd"))).select("node", "n_links")
+    outside = labelled.where(~F.col("in_crowd"))
+    others = outside.selectExpr("node AS other", "copies AS n_links")
+    listed = lookup(lookup(ends, others, ["other"]), outside.select("node"), ["node"])
+    counts = listed.select("node", "n_links")
     if not labelled.where("in_crowd").isEmpty():
         exact = scratch.save(_links_of_crowds(labelled, threshold, scratch))
         counts = counts.unionByName(exact.select("node", "n_links"))
@@ -171,13 +176,14 @@ def _united_graph(
         row, slot = np.nonzero(graph >= 0)
         neighbour = graph[row, slot]
         close = cosines(vectors, row, neighbour) >= threshold - _ROUNDING
-        # A crowd is connected by the overlap of its shards, and would only multiply the guests.
-        close &= (2 * np.bincount(row, close) < settings.degree)[row]
+        # So many guests would swell the shards. Such a node is counted exactly, as part of a crowd.
+        is_dense = 2 * np.bincount(row, close, len(node)) >= settings.degree
+        close &= ~is_dense[row]
         lists = {
             name: list_column(node[neighbour[kept]], np.bincount(row[kept], minlength=len(node)))
             for name, kept in (("edges", slice(None)), ("close", close))
         }
-        return pa.table({"shard": shard["shard"], "node": node} | lists)
+        return pa.table({"shard": shard["shard"], "node": node, "is_dense": is_dense} | lists)
 
     def united(lists: str) -> Column:
         return F.array_distinct(F.flatten(F.collect_list(lists))).alias(lists)
@@ -188,9 +194,16 @@ def _united_graph(
     graph = scratch.save(
         fan_out(shards, ["shard"])
         .groupBy("shard")
-        .applyInArrow(build, "shard long, node long, edges array<long>, close array<long>")
+        .applyInArrow(
+            build, "shard long, node long, is_dense boolean, edges array<long>, close array<long>"
+        )
         .groupBy("node")
-        .agg(F.collect_list("shard").alias("shards"), united("edges"), united("close"))
+        .agg(
+            F.collect_list("shard").alias("shards"),
+            F.bool_or("is_dense").alias("is_dense"),
+            united("edges"),
+            united("close"),
+        )
     )
     present = (
         graph.withColumn("shard", F.explode("shards"))
@@ -198,7 +211,7 @@ def _united_graph(
         .groupBy("shard", "node")
         .agg((F.min("nth") > 0).alias("is_guest"))
     )
-    facts = nodes.select("node", "vector").join(graph.select("node", "edges"), "node")
+    facts = nodes.select("node", "vector").join(graph.select("node", "edges", "is_dense"), "node")
     return lookup(present, facts, ["node"])
 
 
@@ -219,7 +232,7 @@ def _search_shard(shard: pa.Table, threshold: float, settings: GraphSettings) ->
         enough=settings.crowd_links,
     )
     n_found = np.maximum(*(np.bincount(end, minlength=len(shard)) for end in (a, b)))
-    crowded = n_found >= settings.crowd_links
+    crowded = (n_found >= settings.crowd_links) | shard["is_dense"].to_numpy()
     verified = cosines(vectors, a, b) >= threshold
     within = crowded[a] & crowded[b]
     lowest = _lowest_reachable(len(shard), a[verified & within], b[verified & within])
@@ -263,9 +276,9 @@ def _links_of_crowds(labelled: DataFrame, threshold: float, scratch: Scratch) ->
         "scope", "crowd AS centre", "centre AS vector", "reach"
     )
     nearby = within_reach(balls, labelled, scratch).withColumnRenamed("centre", "crowd")
-    crowd, component = F.col("crowd"), F.col("component")
+    crowd = F.col("crowd")
     # Two linked crowds are within each other's reach, and must meet only once.
-    visits = F.when(F.col("in_crowd"), component > crowd).otherwise(component != crowd)
+    visits = ~F.col("in_crowd") | (F.col("component") > crowd)
     visitors = scratch.save(lookup(nearby, labelled, ["node"]).where(visits).select(columns))
 
     in_core = F.col("offset") <= angle / 2 - _ROUNDING

@@ -108,6 +108,14 @@ def test_two_crowds_are_joined_by_their_closest_pair(spark):
     assert differences(spark, np.vstack(groups), GraphSettings(256)) == NO_DIFFERENCE
 
 
+def test_vectors_at_the_edge_of_a_crowd_of_many_shards_have_all_their_links(spark):
+    generator = np.random.default_rng(3)
+    centre = unit(generator.normal(size=(1, 64)))
+    rings = [(2000, 0.99), (20, 0.925), (20, 0.918)]
+    vectors = np.vstack([around(centre.repeat(n, axis=0), cos, generator) for n, cos in rings])
+    assert differences(spark, vectors, GraphSettings(256)) == NO_DIFFERENCE
+
+
 def test_a_recall_that_cannot_be_reached_is_an_error(spark, planted):
     with pytest.raises(RuntimeError, match="audited recall"):
         find_similar_vectors(as_table(spark, planted[:9], np.zeros(9)), min_recall=1.1)
