@@ -39,6 +39,7 @@ from pipmill.plans.staging import fan_out
 # The search runs in single precision, and must not lose a pair to its rounding.
 _ROUNDING = 1e-4
 _ATTEMPTS = 3
+_AUDIT_ONE_IN = 20
 
 
 @dataclass(frozen=True)
@@ -68,9 +69,11 @@ def find_similar_vectors(
 
     Adds ``n_links``, the other rows at ``threshold`` or more; ``component_id``, the smallest
     ``vec_id`` that links reach; ``kept``, whether that is the row's own; and the ``audited_recall``
-    of the whole run. No link is false. The audit takes about ``audit_vectors`` queries against all
-    rows, and averages the share of links found over those that have any. If three ever wider
-    searches stay below ``min_recall``, a RuntimeError is raised.
+    of the whole run. No link is false. The audit takes a twentieth of the distinct vectors, and at
+    least about ``audit_vectors``, as queries against all rows. It averages the share of links found
+    over those that have any; if none has, the recall is null, or 1 if all vectors were audited.
+    Vectors in crowds, at their edges and away from them must each reach ``min_recall``. If three
+    ever wider searches fall short, a RuntimeError is raised.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths never link. Each row counts as a vector,
@@ -93,12 +96,12 @@ def find_similar_vectors(
         )
         for _ in range(_ATTEMPTS):
             linked = scratch.save(_link(nodes, threshold, settings, scratch))
-            recall = _audit(linked, threshold, audit_vectors, scratch)
-            if recall >= min_recall:
+            recall, lowest = _audit(linked, threshold, audit_vectors, scratch)
+            if lowest >= min_recall:
                 break
             settings = replace(settings, overlap=settings.overlap + 1, beam=2 * settings.beam)
         else:
-            raise RuntimeError(f"The audited recall is only {recall:.3f}; try larger shards.")
+            raise RuntimeError(f"The audited recall is only {lowest:.3f}; try larger shards.")
         firsts = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
         verdicts = saved(
             lookup(linked, firsts, ["component"]).select(
@@ -115,7 +118,7 @@ def find_similar_vectors(
             "n_links": F.zeroifnull("n_links"),
             "component_id": component_id,
             "kept": component_id.eqNullSafe(F.col("vec_id")),
-            "audited_recall": F.lit(recall),
+            "audited_recall": F.lit(recall).cast("double"),
         }
     )
 
@@ -123,7 +126,10 @@ def find_similar_vectors(
 def _link(
     nodes: DataFrame, threshold: float, settings: GraphSettings, scratch: Scratch
 ) -> DataFrame:
-    """Add each node's ``component``, and ``n_links`` to the copies of other nodes."""
+    """Add each node's ``component``, and ``n_links`` to the copies of other nodes.
+
+    ``in_crowd`` marks the members of crowds, and ``at_crowd`` the ends of their links.
+    """
     found = scratch.save(
         fan_out(_united_graph(nodes, threshold, settings, scratch), ["shard"])
         .groupBy("shard")
@@ -141,13 +147,15 @@ def _link(
     outside = labelled.where(~F.col("in_crowd"))
     others = outside.selectExpr("node AS other", "copies AS n_links")
     listed = lookup(lookup(ends, others, ["other"]), outside.select("node"), ["node"])
-    counts = listed.select("node", "n_links")
+    counts = listed.select("node", "n_links", F.lit(False).alias("at_crowd"))
     if not labelled.where("in_crowd").isEmpty():
         exact = scratch.save(_links_of_crowds(labelled, threshold, scratch))
-        counts = counts.unionByName(exact.select("node", "n_links"))
+        counts = counts.unionByName(exact.select("node", "n_links", F.lit(True).alias("at_crowd")))
         labelled = _joined_to_crowds(labelled, exact, scratch)
-    totals = counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    return labelled.join(totals, "node", "left").fillna({"n_links": 0})
+    totals = counts.groupBy("node").agg(
+        F.sum("n_links").alias("n_links"), F.bool_or("at_crowd").alias("at_crowd")
+    )
+    return labelled.join(totals, "node", "left").fillna({"n_links": 0, "at_crowd": False})
 
 
 def _joined_to_crowds(labelled: DataFrame, exact: DataFrame, scratch: Scratch) -> DataFrame:
@@ -327,9 +335,24 @@ def _angle(a: Column, b: Column) -> Column:
     return F.acos(F.greatest(F.least(known, F.lit(1.0)), F.lit(-1.0)))
 
 
-def _audit(linked: DataFrame, threshold: float, audit_vectors: int, scratch: Scratch) -> float:
-    """The mean share of their true links that a sample of the nodes has; 1 if they have none."""
-    sample = linked.where(F.pmod(F.xxhash64("vector"), max(linked.count(), 1)) < audit_vectors)
-    truth = count_links_exactly(sample, linked, threshold, scratch).toDF("node", "n_true")
-    shares = sample.join(truth.where(F.col("n_true") > 0), "node")
-    return shares.agg(F.coalesce(F.avg(F.col("n_links") / F.col("n_true")), F.lit(1.0))).first()[0]
+def _audit(
+    linked: DataFrame, threshold: float, audit_vectors: int, scratch: Scratch
+) -> tuple[float | None, float]:
+    """The mean share of their true links that a sample of the nodes has, and its lowest by kind.
+
+    Links with crowds are exact, and in a common mean would hide what the search loses elsewhere.
+    """
+    n_nodes = max(linked.count(), 1)
+    n_audited = max(audit_vectors, n_nodes / _AUDIT_ONE_IN)
+    sample = linked.where(F.pmod(F.xxhash64("vector"), n_nodes) < n_audited)
+    truth = count_links_exactly(sample, linked, threshold, scratch).where(F.col("n_links") > 0)
+    kinds = (
+        sample.join(truth.selectExpr("node", "n_links AS n_true"), "node")
+        .groupBy("in_crowd", "at_crowd")
+        .agg(F.sum(F.col("n_links") / F.col("n_true")).alias("found"), F.count("*").alias("n"))
+        .collect()
+    )
+    if not kinds:
+        return 1.0 if n_audited >= n_nodes else None, 1.0
+    recall = sum(kind.found for kind in kinds) / sum(kind.n for kind in kinds)
+    return recall, min(kind.found / kind.n for kind in kinds)

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pipmill.llm import queries
+from pipmill.llm import embedding_dedup, queries
 from pipmill.llm.embedding_dedup import GraphSettings, find_similar_vectors
 from pipmill.llm.tables import scratch_tables
 from pipmill.llm.vamana import build_graph, range_search, robust_prune
@@ -116,6 +116,40 @@ def test_vectors_at_the_edge_of_a_crowd_of_many_shards_have_all_their_links(spar
     assert differences(spark, vectors, GraphSettings(256)) == NO_DIFFERENCE
 
 
+def test_a_crowd_does_not_hide_lost_pairs_from_the_audit(spark, monkeypatch):
+    generator = np.random.default_rng(4)
+    base = unit(generator.normal(size=(11, 64)))
+    crowd = around(base[:1].repeat(300, axis=0), 0.995, generator)
+    vectors = np.vstack([crowd, base[1:], around(base[1:], 0.95, generator)])
+
+    def link_only_the_crowd(nodes, *_):
+        in_crowd = F.col("first_id") < len(crowd)
+        n_links = F.when(in_crowd, len(crowd) - 1).otherwise(0)
+        flags = dict.fromkeys(["in_crowd", "at_crowd"], in_crowd)
+        return nodes.withColumns(flags | {"component": F.col("node"), "n_links": n_links})
+
+    monkeypatch.setattr(embedding_dedup, "_link", link_only_the_crowd)
+    with pytest.raises(RuntimeError, match="audited recall is only 0.000"):
+        find_similar_vectors(as_table(spark, vectors, np.zeros(len(vectors))))
+
+
+def test_the_audit_grows_with_the_table_and_claims_nothing_unseen(spark, monkeypatch):
+    generator = np.random.default_rng(5)
+    base = unit(generator.normal(size=(400, 64)))
+    pairs = np.vstack([base, around(base, 0.95, generator)])
+
+    def link_nothing(nodes, *_):
+        flags = dict.fromkeys(["in_crowd", "at_crowd"], F.lit(False))
+        return nodes.withColumns(flags | {"component": F.col("node"), "n_links": F.lit(0)})
+
+    def recall(vectors: np.ndarray) -> float | None:
+        table = as_table(spark, vectors, np.zeros(len(vectors)))
+        return find_similar_vectors(table, min_recall=0, audit_vectors=0).first().audited_recall
+
+    monkeypatch.setattr(embedding_dedup, "_link", link_nothing)
+    assert (recall(pairs), recall(base)) == (0, None)
+
+
 def test_a_recall_that_cannot_be_reached_is_an_error(spark, planted):
     with pytest.raises(RuntimeError, match="audited recall"):
         find_similar_vectors(as_table(spark, planted[:9], np.zeros(9)), min_recall=1.1)
