@@ -7,6 +7,9 @@ shingle sets decides.
 
 One fingerprint often strays beyond the radius after a few edits, so each window gets several
 independent ones. A window is passed over only if a bound proves that it would fail verification.
+
+Fingerprints say little about a text that is shorter than the item, or about an item whose shingles
+differ in weight. These are also looked up by the item's key shingles, of which every match has one.
 """
 
 from collections import defaultdict
@@ -31,6 +34,7 @@ _BLOCKS = 4
 _WINDOWS_AT_ONCE = 1 << 10
 _PAIRS_AT_ONCE = 1 << 18
 _SLOT_MASK = (1 << 22) - 1
+_ROUNDING = 1e-9
 _LEAKS = "array<struct<item_id: long, similarity: double, first_word: long, n_words: long>>"
 _LEAK = pa.struct(
     {"item_id": "int64", "similarity": "float64", "first_word": "int64", "n_words": "int64"}
@@ -123,6 +127,21 @@ def _template_weights(shingled: DataFrame, n_items: int) -> dict[int, float]:
     return {shingle: log(1 + n_items / count) / full for shingle, count in common.collect()}
 
 
+def _key_shingles(
+    item: np.ndarray, weights: dict[int, float], rest: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of an item's heaviest distinct shingles, and their shares of its weight.
+
+    Those left out have a share of less than ``rest`` together.
+    """
+    distinct, places = np.unique(item, return_index=True)
+    weight = np.array([weights.get(shingle, 1.0) for shingle in distinct.tolist()])
+    order = np.argsort(weight, kind="stable")
+    shares = weight[order] / weight.sum()
+    is_key = np.cumsum(shares) >= rest - _ROUNDING
+    return places[order][is_key], shares[is_key]
+
+
 def window_size(n_shingles: int) -> int:
     """An item's size rounded down to a ladder whose steps grow by a quarter.
 
@@ -228,6 +247,29 @@ class WindowIndex:
             yield some[query], self._item[entry], self._shift[entry]
 
 
+class KeyIndex:
+    """The key shingles of some items: without any of an item's, no window is similar enough."""
+
+    def __init__(self, items: list[np.ndarray], weights: dict[int, float], min_similarity: float):
+        shifts = [_key_shingles(item, weights, min_similarity)[0] for item in items]
+        none = np.zeros(0, np.int64)
+        keys = np.concatenate([none, *map(np.take, items, shifts)])
+        order = np.argsort(keys)
+        self._keys, self._shift = keys[order], np.concatenate([none, *shifts])[order]
+        self._item = owners(np.fromiter(map(len, shifts), np.int64))[order]
+
+    def hits(
+        self, hashes: np.ndarray, places: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The ``places`` that hold a key of an item; that item, and where in it."""
+        sought = hashes.view(np.int64)[places]
+        first = np.searchsorted(self._keys, sought)
+        sizes = np.searchsorted(self._keys, sought, "right") - first
+        for part in portions(sizes, _PAIRS_AT_ONCE):
+            entry = ranges(first[part], sizes[part])
+            yield np.repeat(places[part], sizes[part]), self._item[entry], self._shift[entry]
+
+
 class ItemIndex:
     """One portion of the benchmark, ready to be searched for in documents."""
 
@@ -241,12 +283,17 @@ class ItemIndex:
             if len(shingles):
                 by_size[window_size(len(shingles))][item] = shingles
                 self._in_any_item[shingles & _SLOT_MASK] = True
-        self._by_size = {}
-        for size, members in by_size.items():
-            # No shingle weighs more than 1, so a match shares at least this many with its item.
-            lightest = min(self._weight(set(shingles.tolist())) for shingles in members.values())
-            least_shared = max(int(matching.min_similarity * lightest), 1)
-            self._by_size[size] = WindowIndex(members, size, matching), least_shared
+        sets = [set(shingles.tolist()) for shingles in self._shingles]
+        # No shingle weighs more than 1, so a match shares at least this many with its item.
+        least = [max(int(matching.min_similarity * self._weight(item)), 1) for item in sets]
+        self._least_shared = np.array(least, np.int64)
+        self._lengths = np.fromiter(map(len, self._shingles), np.int64)
+        self._is_templated = np.array([not weights.keys().isdisjoint(item) for item in sets], bool)
+        self._keys = KeyIndex(self._shingles, weights, matching.min_similarity)
+        self._by_size = {
+            size: (WindowIndex(members, size, matching), min(least[item] for item in members))
+            for size, members in by_size.items()
+        }
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The list of leaks of each text."""
@@ -271,24 +318,28 @@ class ItemIndex:
     ) -> Iterator[tuple[int, int, int]]:
         """Text, item, and the shingle of the text at which the item would start."""
         text_of = owners(counts)
-        n_known = offsets_of(self._in_any_item[hashes.view(np.int64) & _SLOT_MASK])
+        is_known = self._in_any_item[hashes.view(np.int64) & _SLOT_MASK]
+        n_known = offsets_of(is_known)
         for size, (index, least_shared) in self._by_size.items():
             # Wherever a window lies within an item, the item lies within this margin around it.
             margin = index.largest_shift
             padded = np.pad(n_known, (margin, size + margin - 1), "edge")
             n_around = padded[size + 2 * margin :] - padded[: len(hashes)]
             starts = np.flatnonzero(n_around >= least_shared)
-            windows = {size: starts[starts + size <= offsets[text_of[starts] + 1]]}
-            # A text that is a little shorter than a window is compared as a whole.
-            short = (counts < size) & (2 * counts >= size)
-            short &= np.diff(n_known[offsets]) >= least_shared
-            for length in np.unique(counts[short]).tolist():
-                windows[length] = offsets[:-1][short & (counts == length)]
-            for length, starts in windows.items():
-                for start, item, shift in index.near(hashes, starts, length):
-                    text = text_of[start]
-                    begins = start - offsets[text] - shift
-                    yield from zip(text.tolist(), item.tolist(), begins.tolist(), strict=True)
+            starts = starts[starts + size <= offsets[text_of[starts] + 1]]
+            for start, item, shift in index.near(hashes, starts, size):
+                text = text_of[start]
+                begins = start - offsets[text] - shift
+                yield from zip(text.tolist(), item.tolist(), begins.tolist(), strict=True)
+        for place, item, shift in self._keys.hits(hashes, np.flatnonzero(is_known)):
+            text, length = text_of[place], self._lengths[item]
+            # A text that is shorter than the item is compared as a whole.
+            is_short = counts[text] < length
+            begins = np.where(is_short, 0, place - offsets[text] - shift)
+            first, end = offsets[text] + np.clip([begins, begins + length], 0, counts[text])
+            possible = n_known[end] - n_known[first] >= self._least_shared[item]
+            possible &= is_short | self._is_templated[item]
+            yield from map(tuple, np.column_stack([text, item, begins])[possible].tolist())
 
     def _weight(self, shingles: set[int]) -> float:
         return fsum(self._weights.get(shingle, 1.0) for shingle in shingles)

@@ -92,6 +92,17 @@ def test_a_template_that_many_items_share_is_no_leak(spark, make_docs, in_order,
     assert ids_found(in_order(find_leaks(docs, items))) == [[], [5]]
 
 
+def test_a_question_is_found_without_its_template_or_in_another(spark, make_docs, in_order, prose):
+    templates = prose(60), prose(60)
+    questions = [prose(20) for _ in range(500)] + [prose(40) for _ in range(500)]
+    rows = [(n, f"{templates[n % 2]} {question}") for n, question in enumerate(questions)]
+    texts = questions[:50] + [f"{templates[1 - n % 2]} {questions[n]}" for n in range(500, 550)]
+    docs, items = make_docs(list(enumerate(texts))), spark.createDataFrame(rows, ITEMS)
+    found = ids_found(in_order(find_leaks(docs, items)))
+    assert sum(map(len, found)) == 100
+    assert found == [[n] for n in (*range(50), *range(500, 550))]
+
+
 def test_odd_documents_and_items(spark, make_docs, in_order, prose):
     item, nameless = prose(30), prose(30)
     rows = [(1, item), (1, item), (2, item), (None, nameless), (3, None), (4, ""), (5, "so short")]
