@@ -14,7 +14,6 @@ differ in weight. These are also looked up by the item's key shingles, of which
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from math import ceil, fsum, log
 from typing import NamedTuple
 
@@ -22,18 +21,30 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pipmill.llm.arrays import mix, offsets_of, owners, portions, ranges
-from pipmill.llm.batches import flat_bytes, list_column, piecewise, text_or_empty, with_costly
+from pipmill.llm.batches import (
+    flat_bytes,
+    list_column,
+    pieces,
+    piecewise,
+    struct_column,
+    text_or_empty,
+    with_costly,
+)
 from pipmill.llm.tables import ROW_NO, join_by_row, numbered_copy, per_row, saved, scratch_tables
 from pipmill.llm.words import shingle_hashes, split_words
+from pipmill.plans.joins import lookup
+from pipmill.plans.staging import fan_out
 
 _BLOCKS = 4
 _WINDOWS_AT_ONCE = 1 << 10
 _PAIRS_AT_ONCE = 1 << 18
 _SLOT_MASK = (1 << 22) - 1
+_MOST_FILTER_WORDS = 1 << 21
+_TEXT_BYTES_AT_ONCE = 1 << 23
 _ROUNDING = 1e-9
 _LEAKS = "array<struct<item_id: long, similarity: double, first_word: long, n_words: long>>"
 _LEAK = pa.struct(
@@ -63,10 +74,11 @@ def find_leaks(
     ``n_words``), and they are sorted by ``item_id``. Case and punctuation are ignored. A shingle
     weighs less the more items hold it, so that a template which many items share proves little.
 
-    Items are indexed and broadcast in portions of about ``index_bytes`` of text, with one scan of
-    the documents per portion; the result does not depend on the portions. Null and empty texts and
-    those shorter than a shingle match nothing, repeated items count once, and an item without an id
-    is reported with a null one. Documents are independent of each other.
+    Items with up to ``index_bytes`` of text are indexed once and broadcast. More are indexed by
+    tasks, in portions of that size, and a join brings each portion the documents that may match it;
+    the result does not depend on the portions. Null and empty texts and those shorter than a
+    shingle match nothing, repeated items count once, and an item without an id is reported with a
+    null one. Documents are independent of each other.
     """
     spark = docs.sparkSession
     items = items.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
@@ -75,23 +87,83 @@ def find_leaks(
     shingled = items.select("item_id", _shingle_lists(matching.shingle_words).alias("shingles"))
     weights = _template_weights(shingled, n_items)
 
-    def leaks_of(portion: DataFrame) -> Column:
-        pickled = cloudpickle.dumps(ItemIndex(portion.toArrow(), weights, matching))
-        index = spark.sparkContext.broadcast(pickled)
-        return piecewise(lambda: cloudpickle.loads(index.value).search, _LEAKS, text_or_empty())
-
     if n_portions == 1:
-        return with_costly(docs, leaks=F.sort_array(leaks_of(shingled)))
+        pickled = cloudpickle.dumps(ItemIndex(shingled.toArrow(), weights, matching))
+        shared = spark.sparkContext.broadcast(pickled)
+        leaks = piecewise(lambda: cloudpickle.loads(shared.value).search, _LEAKS, text_or_empty())
+        return with_costly(docs, leaks=F.sort_array(leaks))
+
+    def search(rows: pa.Table, portion: pa.Table) -> pa.Table:
+        index, texts = ItemIndex(portion, weights, matching), rows["text"].combine_chunks()
+        leaks = pa.chunked_array([index.search(texts[piece]) for piece in pieces(texts)])
+        return pa.table({ROW_NO: rows[ROW_NO], "leaks": leaks})
+
     corpus, lot = numbered_copy(docs), F.pmod(F.xxhash64("item_id", "shingles"), n_portions)
+    texts = corpus.select(ROW_NO, text_or_empty().alias("text"))
     with scratch_tables(spark) as scratch:
-        shingled = scratch.save(shingled)
-        searches = (F.inline(leaks_of(shingled.where(lot == n))) for n in range(n_portions))
-        hits = [scratch.save(corpus.select(ROW_NO, search)) for search in searches]
-        found = saved(per_row(reduce(DataFrame.union, hits), "leaks"))
+        numbers = {"lot": lot, "item": F.monotonically_increasing_id()}
+        shingled = scratch.save(shingled.withColumns(numbers))
+        # A match shares the similarity's part of its item's weight, half of it within these keys.
+        half = matching.min_similarity / 2
+        keys = scratch.save(shingled.select("lot", "item", F.inline(_key_lists(weights, half))))
+        routes = scratch.save(_routes(texts, keys, matching.shingle_words, half))
+        routed = scratch.save(join_by_row(texts, routes))
+        n_parts = F.ceil(F.sum(F.octet_length("text") + 64) / _TEXT_BYTES_AT_ONCE)
+        layout = scratch.save(routed.groupBy("lot").agg(n_parts.alias("n_parts")))
+
+        def in_parts(rows: DataFrame, part: Column) -> GroupedData:
+            parted = lookup(rows, layout, ["lot"]).withColumn("part", part).drop("n_parts")
+            return fan_out(parted, ["lot", "part"]).groupBy("lot", "part")
+
+        both = in_parts(routed, F.pmod(F.xxhash64(ROW_NO), "n_parts")).cogroup(
+            in_parts(shingled, F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        )
+        hits = both.applyInArrow(search, f"{ROW_NO} long, leaks {_LEAKS}")
+        found = saved(per_row(hits.select(ROW_NO, F.inline("leaks")), "leaks"))
     marked = join_by_row(corpus.drop("leaks"), found, "left").drop(ROW_NO)
     return marked.withColumn("leaks", F.sort_array(F.coalesce("leaks", F.array())))
 
 
+def _key_lists(weights: dict[int, float], rest: float) -> Column:
+    def kernel(lists: pa.Array) -> pa.Array:
+        items = [row.values.to_numpy() for row in lists]
+        places, shares = zip(*(_key_shingles(item, weights, rest) for item in items), strict=True)
+        shingles = np.concatenate(list(map(np.take, items, places)))
+        keys = struct_column(shingle=shingles, share=np.concatenate(shares))
+        return list_column(keys, list(map(len, places)))
+
+    keys_type = "array<struct<shingle: long, share: double>>"
+    return piecewise(lambda: kernel, keys_type, F.col("shingles"))
+
+
+def _routes(texts: DataFrame, keys: DataFrame, width: int, least_share: float) -> DataFrame:
+    """Each text's row with every ``lot`` in which it holds ``least_share`` of an item in keys.
+
+    A bit filter of bounded size keeps most shingles that are no key out of the join.
+    """
+    bits = np.zeros(min(keys.count() + 1, _MOST_FILTER_WORDS), np.int64)
+    word = F.pmod(F.shiftright("shingle", 6), len(bits)).alias("word")
+    words = keys.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63)))")).toArrow()
+    bits[words[0].to_numpy()] = words[1].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(bits)
+
+    def kernel(piece: pa.Array) -> pa.Array:
+        hashes, counts = _shingles(piece, width)
+        hashes, bits = hashes.view(np.int64), shared.value
+        passes = bits[(hashes >> 6) % len(bits)] >> (hashes & 63) & 1 == 1
+        return list_column(hashes[passes], np.diff(offsets_of(passes)[offsets_of(counts)]))
+
+    held = F.array_distinct(piecewise(lambda: kernel, "array<long>", F.col("text")))
+    return (
+        lookup(texts.select(ROW_NO, F.explode(held).alias("shingle")), keys, ["shingle"])
+        .groupBy(ROW_NO, "lot", "item")
+        .agg(F.sum("share").alias("share"))
+        .where(F.col("share") >= least_share - _ROUNDING)
+        .select(ROW_NO, "lot")
+        .distinct()
+    )
+
+
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingle hashes over lower-cased runs of letters and digits, and their number per text."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))

@@ -1,12 +1,13 @@
 """The benchmark items in this file are made up for the tests."""
 
+import os
 import re
 
 import numpy as np
 import pytest
 
 from pipmill.llm import queries
-from pipmill.llm.decontamination import BitCounts, HammingIndex, Matching, find_leaks
+from pipmill.llm.decontamination import BitCounts, HammingIndex, ItemIndex, Matching, find_leaks
 
 ITEMS = "item_id long, text string"
 
@@ -103,6 +104,25 @@ def test_a_question_is_found_without_its_template_or_in_another(spark, make_docs
     assert found == [[n] for n in (*range(50), *range(500, 550))]
 
 
+def test_a_large_benchmark_is_indexed_only_in_tasks(spark, make_docs, in_order, prose, monkeypatch):
+    template, questions = prose(30), [prose(30) for _ in range(60)]
+    rows = [(n or None, f"{template} {question}") for n, question in enumerate(questions)]
+    items = spark.createDataFrame([*rows, (70, None), (71, "so short")], ITEMS)
+    edited = [text.replace(text.split()[45], "changed") for _, text in rows]
+    docs = make_docs([(None, text) for text in (None, "", prose(99), *questions, *edited)])
+    at_once = [row["leaks"] for row in in_order(find_leaks(docs, items))]
+    assert sum(map(len, at_once)) == 120
+    build, caller = ItemIndex.__init__, os.getpid()
+
+    def build_elsewhere(*arguments):
+        if os.getpid() == caller:
+            raise AssertionError("indexed outside a task")
+        build(*arguments)
+
+    monkeypatch.setattr(ItemIndex, "__init__", build_elsewhere)
+    assert [row["leaks"] for row in in_order(find_leaks(docs, items, index_bytes=5000))] == at_once
+
+
 def test_odd_documents_and_items(spark, make_docs, in_order, prose):
     item, nameless = prose(30), prose(30)
     rows = [(1, item), (1, item), (2, item), (None, nameless), (3, None), (4, ""), (5, "so short")]
