@@ -57,6 +57,7 @@ class Matching(NamedTuple):
 
     One of its ``n_fingerprints`` must lie within ``radius`` bits of the item's, and the weighted
     Jaccard similarity of their ``shingle_words``-word shingles must reach ``min_similarity``.
+    Inside other text, 0.6 takes three quarters of an item's shingles; shorter excerpts are no leak.
     """
 
     shingle_words: int = 3

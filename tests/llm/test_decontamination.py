@@ -123,6 +123,19 @@ def test_a_large_benchmark_is_indexed_only_in_tasks(spark, make_docs, in_order,
     assert [row["leaks"] for row in in_order(find_leaks(docs, items, index_bytes=5000))] == at_once
 
 
+def test_an_excerpt_within_other_text_needs_three_quarters(spark, make_docs, in_order, prose):
+    items = [prose(59).split() for _ in range(50)]
+    table = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], ITEMS)
+
+    def similarities(n_words: int) -> set[float]:
+        texts = [" ".join([prose(60), *item[:n_words], prose(60)]) for item in items]
+        rows = in_order(find_leaks(make_docs(list(enumerate(texts))), table))
+        return {leak["similarity"] for row in rows for leak in row["leaks"]}
+
+    assert similarities(45) == {43 / 71}
+    assert similarities(44) == set()
+
+
 def test_odd_documents_and_items(spark, make_docs, in_order, prose):
     item, nameless = prose(30), prose(30)
     rows = [(1, item), (1, item), (2, item), (None, nameless), (3, None), (4, ""), (5, "so short")]
