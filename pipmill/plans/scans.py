@@ -138,8 +138,9 @@ def _scan(rows: DataFrame, keys: Keys, order: Keys, columns: dict[str, Running])
             for name, running in columns.items()
         }
     )
+    others = [name for name in rows.columns if name != CHUNK and name not in columns]
     return within.join(inherited, chunk, "left").select(
-        *[name for name in rows.columns if name != CHUNK and name not in columns],
+        *["`" + name.replace("`", "``") + "`" for name in others],
         *[
             running.merge(F.col(f"_inherited_{name}"), F.col(f"_own_{name}")).alias(name)
             for name, running in columns.items()

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +16,9 @@ from pipmill.keys import Keys
 
 T = TypeVar("T")
 
+# The folders that the innermost ``scratch_scope`` of this thread has made.
+_made: ContextVar[list[str]] = ContextVar("made")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
@@ -34,16 +39,43 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A ``scratch_folder`` that is deleted when the enclosing ``scratch_scope`` ends, if any."""
+    path = scratch_folder(spark, label)
+    _made.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables that the library makes within the block, when it ends.
+
+    Operators return lazy results that may read such tables, so write or collect them inside the
+    block. Tables made outside it, or by other threads, are not touched.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    if _made.get(None) is not None:
+        _made.get().append(kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return kept
 
 
 def stage(rows: DataFrame, partition_by: Keys = ()) -> DataFrame:
     """Like ``materialize``, but as Parquet: for wide rows of which each reader wants a part."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, "staged")
+    path = temporary_folder(spark, "staged")
     rows.write.partitionBy(list(partition_by)).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -75,5 +107,8 @@ def fan_out(rows: DataFrame, keys: Keys) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in pending]
