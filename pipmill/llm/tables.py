@@ -1,5 +1,6 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from math import ceil
@@ -7,11 +8,15 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipmill.plans.staging import scratch_folder
+from pipmill.plans.staging import scratch_folder, temporary_folder
 
 ROW_NO = "_row_no"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session with writes under way: how many, and its own value of the setting.
+_writing: dict[SparkSession, tuple[int, str]] = {}
+_writing_lock = threading.Lock()
+
 
 class Scratch:
     """Writes tables that are only needed for a while, and deletes them again."""
@@ -20,18 +25,13 @@ class Scratch:
         self._spark = spark
         self._paths: list[str] = []
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, and free the shuffle files that went into them."""
-        path = scratch_folder(self._spark, "corpus")
-        self._paths.append(path)
-        settings = self._spark.conf
-        before = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            rows.write.option("parquet.block.size", 1 << 25).parquet(path, compression="zstd")
-        finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
-        return self._spark.read.schema(rows.schema).parquet(path)
+    def save(self, rows: DataFrame, large_rows: bool = False) -> DataFrame:
+        """Compute ``rows`` once, and free the shuffle files that went into them.
+
+        With ``large_rows``, Parquet checks the size of its buffers after every row, not every 100.
+        """
+        self._paths.append(scratch_folder(self._spark, "corpus"))
+        return _written(rows, self._paths[-1], large_rows)
 
     def delete_saved(self) -> None:
         """Delete the folders that ``save`` made, and nothing else."""
@@ -51,8 +51,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Scratch]:
 
 
 def saved(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table that stays."""
-    return Scratch(rows.sparkSession).save(rows)
+    """Compute ``rows`` once into a table that stays until the caller's ``scratch_scope`` ends."""
+    return _written(rows, temporary_folder(rows.sparkSession, "corpus"))
 
 
 def numbered_copy(docs: DataFrame) -> DataFrame:
@@ -74,3 +74,30 @@ def join_by_row(texts: DataFrame, facts: DataFrame, how: str = "inner") -> DataF
 def shard_count(spark: SparkSession, total: int, per_shard: int) -> int:
     """Enough shards to keep each within its size and every core busy."""
     return max(ceil(total / per_shard), 4 * spark.sparkContext.defaultParallelism)
+
+
+def _written(rows: DataFrame, path: str, large_rows: bool = False) -> DataFrame:
+    options = {"parquet.block.size": 1 << 25}
+    if large_rows:
+        options |= {f"parquet.page.size.row.check.{bound}": 1 for bound in ("min", "max")}
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.options(**options).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the cleanup on, which changes no result. The last of overlapping writes restores it."""
+    with _writing_lock:
+        n_writes, own = _writing.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _writing[spark] = n_writes + 1, own
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _writing_lock:
+            n_writes, own = _writing.pop(spark)
+            if n_writes > 1:
+                _writing[spark] = n_writes - 1, own
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, own)
