@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipmill.llm import bpe, quality
+from pipmill.llm import bpe, importance, quality, toxicity
 from pipmill.llm.batches import piecewise
 from pipmill.llm.chat import rotate_perspectives
+from pipmill.llm.collocations import mine_collocations
 from pipmill.llm.decontamination import find_leaks
 from pipmill.llm.embedding_dedup import find_similar_vectors
 from pipmill.llm.licenses import scan_licenses
@@ -143,6 +144,27 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id", kept)
 
 
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is in the drawn quarter."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    weighed = importance.weigh(docs.select("doc_id", "text"), importance.fit_gains(docs, items))
+    drawn = importance.draw(weighed.drop("text"), percent=25, min_words=20, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, and whether its label was held out from the fit."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.fit_toxicity_model(docs, labels.where(~is_held_out()))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of each language, among those that occur 30 times."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))
+
+
 def _listed(structs: Column, *fields: str) -> Column:
     """The fields of each struct joined by colons, and the structs by commas."""
     entries = F.transform(structs, lambda entry: F.concat_ws(":", *[entry[f] for f in fields]))

@@ -1,8 +1,11 @@
 """The plainest way to compute what each operator promises, for small inputs."""
 
+import hashlib
 import re
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 from fractions import Fraction
+from math import floor, log
 
 import numpy as np
 
@@ -82,3 +85,69 @@ def cosine_links(vectors: np.ndarray, labels: np.ndarray, threshold: float) -> n
     linked = (units @ units.T >= threshold) & (labels[:, None] == labels)
     np.fill_diagonal(linked, False)
     return linked
+
+
+def lower_ascii(text: str | None) -> str:
+    return (text or "").encode().lower().decode()
+
+
+def importance_draw(
+    docs: list[Doc], target: list[str | None], max_words: int = 2, percent: int = 25
+) -> list[tuple]:
+    """``doc_id``, ``n_features``, ``weight``, ``score`` and ``rank`` of each document."""
+
+    def words(text: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
+
+    def buckets(text: str | None) -> list[int]:
+        grams = (gram for n in range(max_words) for gram in windows(words(text), n + 1))
+        return [zlib.crc32(" ".join(gram).encode()) % 10_000 for gram in grams]
+
+    features = [buckets(text) for _, text in docs]
+    s = Counter(bucket for own in features for bucket in own)
+    t = Counter(bucket for text in target for bucket in buckets(text))
+    big_s, big_t = s.total() + 10_000, t.total() + 10_000
+    gains = [floor(1000 * log((t[b] + 1) * big_s / ((s[b] + 1) * big_t))) for b in range(10_000)]
+    rows = []
+    for (doc_id, _), own in zip(docs, features, strict=True):
+        weight = sum(gains[bucket] for bucket in own) // max(len(own), 1)
+        name = f"7:{'' if doc_id is None else doc_id}"
+        h = int(hashlib.sha256(name.encode()).hexdigest()[:8], 16)
+        noise = floor(-1000 * log(-log((h + 0.5) / 2**32)))
+        rows.append((doc_id, len(own), weight, weight + noise))
+    eligible = [place for place, (_, text) in enumerate(docs) if len(words(text)) >= 20]
+    eligible.sort(key=lambda place: (-rows[place][3], rows[place][0] is not None, rows[place][0]))
+    drawn = eligible[: percent * len(eligible) // 100]
+    ranks = {place: rank for rank, place in enumerate(drawn, 1)}
+    return [(*row, ranks.get(place)) for place, row in enumerate(rows)]
+
+
+def collocations(
+    docs: list[tuple[str | None, str | None]], min_count: int, max_words: int = 4, top: int = 2000
+) -> list[tuple]:
+    """``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score``, in that order."""
+    counts = defaultdict(Counter)
+    for lang, text in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower_ascii(text)):
+            words = tuple(re.findall(r"[^\x20\x09]+", piece))
+            for size in range(1, max_words + 1):
+                counts["und" if lang is None else lang].update(windows(words, size))
+    rows = []
+    for lang, f in sorted(counts.items()):
+        n = sum(count for phrase, count in f.items() if len(phrase) == 1)
+        candidates = {phrase for phrase, a in f.items() if len(phrase) > 1 and a >= min_count}
+        absorbed = {
+            inner
+            for longer in candidates
+            for size in range(2, len(longer))
+            for inner in windows(longer, size)
+            if 100 * f[longer] >= 80 * f[inner]
+        }
+        found = []
+        for phrase in candidates - absorbed:
+            a, cuts = f[phrase], [(f[phrase[:k]], f[phrase[k:]]) for k in range(1, len(phrase))]
+            score, _, parts = min((2_000_000 * a // sum(c), k, c) for k, c in enumerate(cuts))
+            found.append((" ".join(phrase), a, *parts, n, score))
+        found.sort(key=lambda row: (-row[5], -row[1], row[0].encode()))
+        rows += [(lang, rank, *row) for rank, row in enumerate(found[:top], 1)]
+    return rows
