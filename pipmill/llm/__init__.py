@@ -5,10 +5,3 @@ and a ``text``. Where an operator adds columns to its input, they replace input
 name and all other columns pass through, except that names starting with an underscore are reserved
 and may be dropped. An empty table gives an empty result with the usual schema.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with its tasks, so that executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
