@@ -5,37 +5,37 @@ the items' fingerprints (Norouzi et al., "Fast Search in Hamming Space with Mult
 2012) returns all of them within the Hamming radius, and the exact weighted similarity of the
 shingle sets decides.
 
-One fingerprint often strays beyond the radius after a few edits, so each window gets several
-independent ones. A window is passed over only if a bound proves that it would fail verification.
+One fingerprint often strays beyond the radius after a few edits, so each window gets as many
+independent ones as the wanted recall takes. A window is passed over only if a bound proves that it
+would fail verification.
 
 Fingerprints say little about a text that is shorter than the item, or about an item whose shingles
 differ in weight. These are also looked up by the item's key shingles, of which every match has one.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
-from math import ceil, fsum, log
+from collections.abc import Iterator, Sequence
+from math import acos, ceil, comb, fsum, log, pi
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pipmill.llm.arrays import mix, offsets_of, owners, portions, ranges
 from pipmill.llm.batches import (
-    flat_bytes,
     list_column,
     pieces,
     piecewise,
     struct_column,
     text_or_empty,
     with_costly,
+    with_fields,
 )
 from pipmill.llm.tables import ROW_NO, join_by_row, numbered_copy, per_row, saved, scratch_tables
-from pipmill.llm.words import shingle_hashes, split_words
+from pipmill.llm.words import Words, natural_words, shingle_hashes
 from pipmill.plans.joins import lookup
 from pipmill.plans.staging import fan_out
 
@@ -61,41 +61,54 @@ class Matching(NamedTuple):
     """
 
     shingle_words: int = 3
-    radius: int = 11
+    radius: int = 15
     min_similarity: float = 0.6
-    n_fingerprints: int = 6
+    recall: float = 0.99
+
+    @property
+    def n_fingerprints(self) -> int:
+        """Enough for a window right at ``min_similarity`` to be found with the chance ``recall``.
+
+        Two SimHashes differ in a bit with a chance of the angle between their sets, over pi.
+        """
+        flip = acos(2 * self.min_similarity / (1 + self.min_similarity)) / pi
+        beyond = range(self.radius + 1, 65)
+        miss = fsum(comb(64, bits) * flip**bits * (1 - flip) ** (64 - bits) for bits in beyond)
+        return max(ceil(log(1 - self.recall) / log(miss)), 1) if miss else 1
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, matching: Matching = Matching(), index_bytes: int = 1 << 20
+    docs: DataFrame, items: DataFrame, matching: Matching = Matching(), index_bytes: int = 1 << 19
 ) -> DataFrame:
     """Add ``leaks``: the ``items`` (``item_id``, ``text``) found in each row's whole ``text``.
 
     Each has its best ``similarity``, the earliest window that reaches it (``first_word`` from 0,
-    ``n_words``), and they are sorted by ``item_id``. Case and punctuation are ignored. A shingle
-    weighs less the more items hold it, so that a template which many items share proves little.
+    ``n_words``), and they are sorted by ``item_id``. Case and punctuation are ignored, and in
+    scripts without spaces each character is a word. An item with fewer words than a shingle is one
+    shingle, found wherever these words stand together. A shingle weighs less the more items hold
+    it, so that a template which many items share proves little.
 
     Items with up to ``index_bytes`` of text are indexed once and broadcast. More are indexed by
     tasks, in portions of that size, and a join brings each portion the documents that may match it;
-    the result does not depend on the portions. Null and empty texts and those shorter than a
-    shingle match nothing, repeated items count once, and an item without an id is reported with a
-    null one. Documents are independent of each other.
+    the result does not depend on the portions. Texts without a word, null ones included, match
+    nothing. Repeated items count once, and an item without an id is reported with a null one.
+    Documents are independent of each other.
     """
     spark = docs.sparkSession
     items = items.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
     n_items, n_bytes = items.agg(F.count("*"), F.sum(F.octet_length("text") + 64)).first()
     n_portions = ceil((n_bytes or 1) / index_bytes)
-    shingled = items.select("item_id", _shingle_lists(matching.shingle_words).alias("shingles"))
+    shingled = _shingled(items, matching.shingle_words)
     weights = _template_weights(shingled, n_items)
 
     if n_portions == 1:
-        pickled = cloudpickle.dumps(ItemIndex(shingled.toArrow(), weights, matching))
+        pickled = cloudpickle.dumps(Portion(shingled.toArrow(), weights, matching))
         shared = spark.sparkContext.broadcast(pickled)
         leaks = piecewise(lambda: cloudpickle.loads(shared.value).search, _LEAKS, text_or_empty())
         return with_costly(docs, leaks=F.sort_array(leaks))
 
     def search(rows: pa.Table, portion: pa.Table) -> pa.Table:
-        index, texts = ItemIndex(portion, weights, matching), rows["text"].combine_chunks()
+        index, texts = Portion(portion, weights, matching), rows["text"].combine_chunks()
         leaks = pa.chunked_array([index.search(texts[piece]) for piece in pieces(texts)])
         return pa.table({ROW_NO: rows[ROW_NO], "leaks": leaks})
 
@@ -107,7 +120,8 @@ def find_leaks(
         # A match shares the similarity's part of its item's weight, half of it within these keys.
         half = matching.min_similarity / 2
         keys = scratch.save(shingled.select("lot", "item", F.inline(_key_lists(weights, half))))
-        routes = scratch.save(_routes(texts, keys, matching.shingle_words, half))
+        widths = [width for (width,) in shingled.select("width").distinct().collect()]
+        routes = scratch.save(_routes(texts, keys, widths, half))
         routed = scratch.save(join_by_row(texts, routes))
         n_parts = F.ceil(F.sum(F.octet_length("text") + 64) / _TEXT_BYTES_AT_ONCE)
         layout = scratch.save(routed.groupBy("lot").agg(n_parts.alias("n_parts")))
@@ -137,7 +151,7 @@ def _key_lists(weights: dict[int, float], rest: float) -> Column:
     return piecewise(lambda: kernel, keys_type, F.col("shingles"))
 
 
-def _routes(texts: DataFrame, keys: DataFrame, width: int, least_share: float) -> DataFrame:
+def _routes(texts: DataFrame, keys: DataFrame, widths: list[int], least_share: float) -> DataFrame:
     """Each text's row with every ``lot`` in which it holds ``least_share`` of an item in keys.
 
     A bit filter of bounded size keeps most shingles that are no key out of the join.
@@ -149,10 +163,9 @@ def _routes(texts: DataFrame, keys: DataFrame, width: int, least_share: float) -
     shared = texts.sparkSession.sparkContext.broadcast(bits)
 
     def kernel(piece: pa.Array) -> pa.Array:
-        hashes, counts = _shingles(piece, width)
-        hashes, bits = hashes.view(np.int64), shared.value
-        passes = bits[(hashes >> 6) % len(bits)] >> (hashes & 63) & 1 == 1
-        return list_column(hashes[passes], np.diff(offsets_of(passes)[offsets_of(counts)]))
+        hashes, text, _ = _shingles(natural_words(piece), widths)
+        passes = shared.value[(hashes >> 6) % len(shared.value)] >> (hashes & 63) & 1 == 1
+        return list_column(hashes[passes], np.bincount(text[passes], minlength=len(piece)))
 
     held = F.array_distinct(piecewise(lambda: kernel, "array<long>", F.col("text")))
     return (
@@ -165,23 +178,28 @@ def _routes(texts: DataFrame, keys: DataFrame, width: int, least_share: float) -
     )
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle hashes over lower-cased runs of letters and digits, and their number per text."""
-    data, offsets = flat_bytes(pc.utf8_lower(texts))
-    in_word = (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
-    # In UTF-8, Latin-1 punctuation starts with C2, and General Punctuation with E2 80 or E2 81.
-    latin, general = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
-    general = general[data[general + 1] <= 0x81]
-    in_word[np.concatenate([latin, latin + 1, general, general + 1, general + 2])] = False
-    return shingle_hashes(split_words(data, offsets, in_word), width)
+def _shingles(words: Words, widths: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, text and width of all shingles of the given widths, text by text."""
+    hashes, counts = zip(*(shingle_hashes(words, width) for width in widths), strict=True)
+    text, width = np.concatenate(list(map(owners, counts))), np.repeat(widths, np.sum(counts, 1))
+    order = np.argsort(text, kind="stable")
+    return np.concatenate(hashes).view(np.int64)[order], text[order], width[order]
 
 
-def _shingle_lists(width: int) -> Column:
+def _shingled(items: DataFrame, shingle_words: int) -> DataFrame:
+    """Each item's ``shingles`` and their ``width``, which is less if it has fewer words."""
+
     def kernel(texts: pa.Array) -> pa.Array:
-        hashes, counts = _shingles(texts, width)
-        return list_column(hashes.view(np.int64), counts)
+        words = natural_words(texts)
+        own = np.diff(words.offsets)
+        own[(own == 0) | (own > shingle_words)] = shingle_words
+        hashes, text, width = _shingles(words, np.unique(own))
+        fits = width == own[text]
+        lists = list_column(hashes[fits], np.bincount(text[fits], minlength=len(texts)))
+        return struct_column(shingles=lists, width=own)
 
-    return piecewise(lambda: kernel, "array<long>", F.col("text"))
+    types = {"shingles": "array<long>", "width": "long"}
+    return with_fields(items, kernel, types, F.col("text")).drop("text")
 
 
 def _template_weights(shingled: DataFrame, n_items: int) -> dict[int, float]:
@@ -261,7 +279,8 @@ class HammingIndex:
         reach = radius // _BLOCKS
         self._probe_flips = _flips(reach // 2)
         keys = _block_keys(prints, _flips(reach - reach // 2))
-        self._entries = (np.argsort(keys, axis=None) // keys.shape[1]).astype(np.int32)
+        entries = np.argsort(keys, axis=None) // keys.shape[1]
+        self._entries = entries.astype(np.min_scalar_type(len(prints)))
         sizes = np.bincount(keys.ravel(), minlength=_BLOCKS << 16)
         self._bounds = offsets_of(sizes).astype(np.min_scalar_type(keys.size))
 
@@ -343,9 +362,28 @@ class KeyIndex:
             yield np.repeat(places[part], sizes[part]), self._item[entry], self._shift[entry]
 
 
-class ItemIndex:
+class Portion:
     """One portion of the benchmark, ready to be searched for in documents."""
 
+    def __init__(self, items: pa.Table, weights: dict[int, float], matching: Matching):
+        widths = items["width"].to_numpy()
+        self._indexes = [
+            ItemIndex(items.filter(widths == n), weights, matching._replace(shingle_words=n))
+            for n in np.unique(widths).tolist()
+        ]
+
+    def search(self, texts: pa.Array) -> pa.Array:
+        """The list of leaks of each text."""
+        words, leaks = natural_words(texts), [[] for _ in range(len(texts))]
+        for index in self._indexes:
+            for text, leak in index.leaks(words):
+                leaks[text].append(leak)
+        return pa.array(leaks, pa.list_(_LEAK))
+
+
+class ItemIndex:
+    """The items of a portion whose shingles have the same number of words."""
+
     def __init__(self, items: pa.Table, weights: dict[int, float], matching: Matching):
         self._matching, self._weights = matching, weights
         self._ids = items["item_id"].to_pylist()
@@ -368,9 +406,9 @@ class ItemIndex:
             for size, members in by_size.items()
         }
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        """The list of leaks of each text."""
-        hashes, counts = _shingles(texts, self._matching.shingle_words)
+    def leaks(self, words: Words) -> Iterator[tuple[int, tuple]]:
+        """Each leak in some texts, after the number of its text."""
+        hashes, counts = shingle_hashes(words, self._matching.shingle_words)
         offsets = offsets_of(counts)
         best = {}
         for text, item, start in sorted(set(self._candidates(hashes, counts, offsets))):
@@ -380,11 +418,9 @@ class ItemIndex:
             if similarity > best.get((text, item), (0,))[0]:
                 n_words = len(window) + self._matching.shingle_words - 1
                 best[text, item] = similarity, max(start, 0), n_words
-        leaks = [[] for _ in counts]
         for (text, item), found in best.items():
             if found[0] >= self._matching.min_similarity:
-                leaks[text].append((self._ids[item], *found))
-        return pa.array(leaks, pa.list_(_LEAK))
+                yield text, (self._ids[item], *found)
 
     def _candidates(
         self, hashes: np.ndarray, counts: np.ndarray, offsets: np.ndarray

@@ -3,9 +3,22 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from pipmill.llm.arrays import ODD, eight_bytes, mix, offsets_of, ranges, window_hashes
-from pipmill.llm.batches import binary_column, dense_numbers
+from pipmill.llm.batches import binary_column, dense_numbers, flat_bytes
+
+# First and last code points of the Latin-1, general, CJK and full-width punctuation.
+_PUNCTUATION = (
+    *((0x0080, 0x00BF), (0x2000, 0x207F), (0x3000, 0x303F), (0xFE30, 0xFE4F)),
+    *((0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)),
+)
+# The same for scripts written without spaces: Thai to Myanmar, Khmer, kana and Han characters.
+_UNSPACED = (
+    *((0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x2FFF), (0x3040, 0x9FFF)),
+    *((0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)),
+)
 
 
 class Words(NamedTuple):
@@ -29,6 +42,30 @@ def split_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray | Non
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
+def natural_words(texts: pa.Array) -> Words:
+    """The lower-cased words of valid texts without their punctuation, in any script.
+
+    Where a script has no spaces, each character is a word.
+    """
+    data, offsets = flat_bytes(pc.utf8_lower(texts))
+    in_word = (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
+    starts = np.flatnonzero(data >= 0xC0)
+    sizes = 2 + (data[starts] >= 0xE0).astype(np.int64) + (data[starts] >= 0xF0)
+    codes = data[starts] & 0x7F >> sizes
+    for place in range(1, 4):
+        longer = sizes > place
+        codes[longer] = codes[longer] << 6 | data[starts[longer] + place] & 0x3F
+
+    def within(blocks: tuple[tuple[int, int], ...]) -> np.ndarray:
+        return np.searchsorted((np.array(blocks) + [0, 1]).ravel(), codes, "right") % 2 == 1
+
+    is_mark, is_alone = within(_PUNCTUATION), within(_UNSPACED)
+    in_word[ranges(starts[is_mark], sizes[is_mark])] = False
+    cuts = np.concatenate([offsets, starts[is_alone], (starts + sizes)[is_alone]])
+    words = split_words(data, cuts, in_word)
+    return words._replace(offsets=words.offsets[: len(offsets)])
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """Turn A to Z into a to z and leave all other bytes alone."""
     return data | (((data >= ord("A")) & (data <= ord("Z"))).view(np.uint8) << 5)

@@ -151,3 +151,21 @@ def collocations(
         found.sort(key=lambda row: (-row[5], -row[1], row[0].encode()))
         rows += [(lang, rank, *row) for rank, row in enumerate(found[:top], 1)]
     return rows
+
+
+def best_similarities(texts: list[str], items: list[str]) -> dict[tuple[int, int], float]:
+    """The best weighted Jaccard of any item-sized window, for texts and items that overlap."""
+    of_items = [windows(tuple(item.split()), 3) for item in items]
+    holders = Counter(shingle for shingles in of_items for shingle in set(shingles))
+
+    def weight(shingles: set) -> float:
+        return sum(log(1 + len(items) / max(holders[shingle], 1)) for shingle in shingles)
+
+    best = {}
+    for place, text in enumerate(texts):
+        shingles = windows(tuple(text.split()), 3)
+        for number, sought in enumerate(map(set, of_items)):
+            if not sought.isdisjoint(shingles):
+                seen = map(set, windows(shingles, len(of_items[number])))
+                best[place, number] = max(weight(s & sought) / weight(s | sought) for s in seen)
+    return best

@@ -8,6 +8,7 @@ import pytest
 
 from pipmill.llm import queries
 from pipmill.llm.decontamination import BitCounts, HammingIndex, ItemIndex, Matching, find_leaks
+from tests.llm.brute_force import best_similarities
 
 ITEMS = "item_id long, text string"
 
@@ -86,6 +87,38 @@ def test_items_just_above_the_threshold_are_found(
     assert len(leaks) >= 0.9 * len(items)
 
 
+@pytest.mark.parametrize("n_words", [20, 50, 100, 400])
+def test_recall_against_all_windows_at_the_threshold(spark, make_docs, in_order, prose, n_words):
+    template, items, texts = prose(3), [], []
+    for n in range(100):
+        words = f"{template * (n < 10)} {prose(n_words)}".split()[:n_words]
+        items.append(" ".join(words))
+        # A text loses a quarter of the shingles, the most that can match; each tenth one more.
+        n_changed, n_cut = divmod((n_words - 2) // 4 + (n % 10 == 9), 3)
+        for place in range(n_changed):
+            words[4 + place * (n_words - 8) // n_changed] = prose(1)
+        texts.append(" ".join([prose(20), *words[: n_words - n_cut], prose(20)]))
+    table = spark.createDataFrame(enumerate(items), ITEMS)
+    rows = in_order(find_leaks(make_docs(list(enumerate(texts))), table))
+    found = {(row["doc_id"], leak["item_id"]): leak for row in rows for leak in row["leaks"]}
+    expected = {pair: s for pair, s in best_similarities(texts, items).items() if s >= 0.6}
+    assert 80 <= len(expected) < 100 and max(expected.values()) < 0.65
+    assert found.keys() <= expected.keys() and len(found) >= 0.97 * len(expected)
+    assert all(leak["similarity"] <= expected[pair] + 1e-12 for pair, leak in found.items())
+
+
+@pytest.mark.parametrize("index_bytes", [1 << 19, 150])
+def test_short_items_and_scripts_without_spaces(spark, make_docs, in_order, prose, index_bytes):
+    exam = "小明有三个苹果。他又买了五个，送给妹妹两个。请问他现在还有多少个苹果？"
+    items = ["Quux9", "blue walrus", exam, "猫", "ภาษาไทยไม่มีช่องว่าง", "?!"]
+    texts = [*items, f"{prose(9)} (QUUX9) a Blue, walrus {prose(9)}", "quux99 walrus blue"]
+    texts += [f"今天的作业是：{exam.replace('五', '六').replace('，', ', ')}答案见下页", "他有三个苹果"]
+    table, docs = spark.createDataFrame(enumerate(items), ITEMS), make_docs(list(enumerate(texts)))
+    rows = in_order(find_leaks(docs, table, index_bytes=index_bytes))
+    assert ids_found(rows) == [[0], [1], [2], [3], [4], [], [0, 1], [], [2], []]
+    assert [(leak["first_word"], leak["n_words"]) for leak in rows[6]["leaks"]] == [(9, 1), (11, 2)]
+
+
 def test_a_template_that_many_items_share_is_no_leak(spark, make_docs, in_order, prose):
     template, questions = prose(60), [prose(8) for _ in range(200)]
     items = spark.createDataFrame([(n, f"{template} {q}") for n, q in enumerate(questions)], ITEMS)
@@ -142,7 +175,7 @@ def test_odd_documents_and_items(spark, make_docs, in_order, prose):
     items, halves = spark.createDataFrame(rows, ITEMS), (item[:90], item[90:])
     texts = [None, "", "so short", *halves, nameless, f"{prose(32_760)} {item} {prose(70_000)}"]
     docs = make_docs([(None, text) for text in texts])
-    assert ids_found(in_order(find_leaks(docs, items))) == [[], [], [], [], [], [None], [1, 2]]
+    assert ids_found(in_order(find_leaks(docs, items))) == [[], [], [5], [], [], [None], [1, 2]]
     assert ids_found(in_order(find_leaks(docs, items.limit(0)))) == [[]] * len(texts)
     assert in_order(find_leaks(make_docs([]), items)) == []
 
