@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pipmill.llm.batches import SPANS, text_or_empty, with_costly
 from pipmill.plans.joins import lookup
-from pipmill.plans.scans import numbered
+from pipmill.plans.scans import numbered, so_far
 from pipmill.plans.staging import materialize
 
 # The markers of the ChatML format.
@@ -18,9 +18,9 @@ SYSTEM, UNKNOWN = "system", "unknown"
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker: str = "role", turns_per_part: int = 256
+    turns: DataFrame, speaker: str = "role", turns_per_part: int = 256, keep_parts: bool = False
 ) -> DataFrame:
-    """One row per ``conv_id``, ``perspective`` and ``part`` of the rows ``conv_id, turn, text``.
+    """One row per ``conv_id`` and ``perspective`` of the rows ``conv_id, turn, text``.
 
     Everyone named in the ``speaker`` column is a participant, except ``system``. In ``messages``
     the perspective's turns have the role ``assistant``, system turns keep theirs, and all others
@@ -28,8 +28,9 @@ def rotate_perspectives(
     the spans to train on, in code points: each assistant turn with its closing marker. ``<|``
     within a message becomes ``< |``, so that nobody can forge a turn.
 
-    No turn is cut or left out. A conversation of more than ``turns_per_part`` turns continues in
-    further parts, whose texts in order make up the whole; so its length is not limited by a task.
+    No turn is cut or left out, and the result does not depend on ``turns_per_part``. A longer
+    conversation is sorted and rendered across tasks, in parts of that many turns, which are then
+    joined. For conversations too large to be a row, ``keep_parts`` gives one per numbered ``part``.
 
     Turns are ordered by number, those without one last, and ties by speaker and text. Repeated rows
     count once. A null text is empty, a null or blank speaker is ``unknown``, and rows without a
@@ -47,10 +48,12 @@ def rotate_perspectives(
     )
     long = materialize(rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
     if long.isEmpty():
-        return _render(_whole_dialogues(rows))
-    whole = _whole_dialogues(lookup(rows, long, ["conv_id"], "left_anti"))
-    parts = _dialogue_parts(lookup(rows, long, ["conv_id"], "left_semi"), turns_per_part)
-    return _render(whole.unionByName(parts))
+        views = _render(_whole_dialogues(rows))
+    else:
+        whole = _render(_whole_dialogues(lookup(rows, long, ["conv_id"], "left_anti")))
+        parts = _dialogue_parts(lookup(rows, long, ["conv_id"], "left_semi"), turns_per_part)
+        views = whole.unionByName(_render(parts) if keep_parts else _joined(_render(parts)))
+    return views if keep_parts else views.drop("part")
 
 
 def _defused(text: Column) -> Column:
@@ -82,6 +85,30 @@ def _dialogue_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     return lookup(seated, seats, ["conv_id", "seat"]).drop("seat", "last_seat")
 
 
+def _joined(parts: DataFrame) -> DataFrame:
+    """Put rendered parts end to end, moving each mask by the length of the text before it."""
+    view = ["conv_id", "perspective"]
+    before = F.zeroifnull(F.sum(F.length("text")).over(so_far(view, ["part"], inclusive=False)))
+
+    def moved(span: Column) -> Column:
+        return F.struct(*[(span[edge] + F.col("before")).alias(edge) for edge in ("start", "end")])
+
+    part = F.struct("part", "messages", "text", F.transform("mask", moved).alias("mask"))
+    in_order = F.sort_array(F.collect_list(part)).alias("parts")
+    return (
+        parts.withColumn("before", before)
+        .groupBy(*view)
+        .agg(F.min("part").alias("part"), in_order)
+        .select(
+            *view,
+            "part",
+            F.flatten("parts.messages").alias("messages"),
+            F.array_join("parts.text", "").alias("text"),
+            F.flatten("parts.mask").alias("mask"),
+        )
+    )
+
+
 def _render(views: DataFrame) -> DataFrame:
     def as_message(turn: Column) -> Column:
         role = (

@@ -13,7 +13,7 @@ TURNS = "conv_id long, turn long, role string, text string, part string, said st
 def views(spark, rows, **options) -> dict:
     turns = spark.createDataFrame([(*row, "mine", "mine") for row in rows], TURNS)
     found = rotate_perspectives(turns, **options).collect()
-    return {(row.conv_id, row.perspective, row.part): row for row in found}
+    return {(row.conv_id, row.perspective, row.asDict().get("part", 0)): row for row in found}
 
 
 def trained(view) -> list[str]:
@@ -61,13 +61,38 @@ def test_the_parts_of_a_long_conversation_make_up_the_whole(spark):
     rows = [(1, turn // 2 * 1000, f"p{turn % 3}", f"line {turn}") for turn in range(40)]
     rows += [(1, None, "late", "only once"), *rows[:9], *[(2, 0, "ann", "again")] * 20]
     whole, joined = views(spark, rows), defaultdict(lambda: ["", []])
-    for key, part in sorted(views(spark, rows, turns_per_part=7).items()):
+    for key, part in sorted(views(spark, rows, turns_per_part=7, keep_parts=True).items()):
         assert len(part.messages) <= 7
         joined[key[:2]][0] += part.text
         joined[key[:2]][1] += trained(part)
     assert joined == {key[:2]: [view.text, trained(view)] for key, view in whole.items()}
 
 
+def plainly_rendered(said: list[tuple[str, str]], perspective: str) -> tuple[str, list[tuple]]:
+    text, mask = "", []
+    for speaker, content in said:
+        role = {"system": "system", perspective: "assistant"}.get(speaker, f"user name={speaker}")
+        text += f"<|im_start|>{role}\n"
+        start, text = len(text), f"{text}{content}<|im_end|>\n"
+        mask += [(start, len(text) - 1)] * (speaker == perspective)
+    return text, mask
+
+
+def test_a_dialogue_of_any_length_is_one_row_per_participant(spark):
+    dialogues = {
+        size: [("system", "Be kind."), *((f"p{n % 3}", f"😀 line {n}") for n in range(1, size))]
+        for size in (4, 256, 257, 5000)
+    }
+    rows = [(size, n, *line) for size, said in dialogues.items() for n, line in enumerate(said)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = rotate_perspectives(turns).collect()
+    assert sorted((v.conv_id, v.perspective, len(v.messages), v.text, v.mask) for v in found) == [
+        (size, who, size, *plainly_rendered(said, who))
+        for size, said in dialogues.items()
+        for who in ("p0", "p1", "p2")
+    ]
+
+
 def test_the_report_trains_on_every_turn_exactly_once(spark, small_archive):
     turns = queries.read_table(spark, small_archive, "conversations").where("role != 'system'")
     learned = [
