@@ -1,17 +1,21 @@
-"""Unwrap the encodings in which text hides, and remember where each character came from."""
+"""Unwrap the encodings in which text hides, and remember where each character came from.
+
+Memory stays small without limiting what is read. Of the text around an escape, only the stretch
+that a secret could span is decoded, and compressed content is handed on in overlapping chunks.
+"""
 
 import base64
-import bz2
 import html
-import lzma
 import re
 import unicodedata
-import zlib
 from bisect import bisect_right
-from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
+from itertools import chain
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import unquote_to_bytes
+
+from pipmill.llm.inflation import BLOCK_BYTES, MAGIC, inflated, is_raw_deflate
 
 Span = tuple[int, int]
 
@@ -19,7 +23,7 @@ Span = tuple[int, int]
 class Layer(NamedTuple):
     """Decoded ``text``, the ``decodings`` that led to it, and a map of its spans to the document's.
 
-    The text is None if it would have exceeded the allowance for decoded text.
+    The text is None for something that could not be read in full.
     """
 
     text: str | None
@@ -27,52 +31,68 @@ class Layer(NamedTuple):
     locate: Callable[[int, int], Span]
 
 
-# One percent-encoded character: a UTF-8 lead byte with its continuation bytes, or a single byte.
-_PERCENT = re.compile(r"%(?:[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3}|[0-9a-fA-F]{2})")
+CHUNK_BYTES = 1 << 20
+LONGEST_CHUNK = 1 << 25
+
+# One percent-encoded character: a percent sign under thousands of encodings, which would take
+# quadratic time to peel one by one; a UTF-8 lead byte with its continuation bytes; or any one byte.
+_PERCENT = re.compile(
+    r"%(?:(?:25){2048,}|[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3}|[0-9a-fA-F]{2})"
+)
+_FORM = re.compile(rf"{_PERCENT.pattern}|\+")
+_URL_VALUE = re.compile(r"[!#-%'-;=?-~]+")
 # Backslash escapes, character references, invisible characters, and full-width and styled letters.
 # Zero bytes count as invisible, which turns ASCII in UTF-16 or UTF-32 back into plain text.
 _UNICODE = re.compile(
     r"""\\(?:u[0-9a-fA-F]{4}|U000[0-9a-fA-F]{5}|u\{[0-9a-fA-F]{1,5}\}|x[0-9a-fA-F]{2}|[\\"'/])"""
-    r"|&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z]{2,8});"
+    r"|&(?:amp;){2048,}|&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z]{2,8});"
     "|\x00+|[\xa0\xad\u200b-\u200d\u2060\u3000\ufeff\uff01-\uff5e\U0001d400-\U0001d7ff]"
 )
+_ESCAPE = re.compile(f"{_PERCENT.pattern}|{_UNICODE.pattern}")
 _ESCAPE_HINT = re.compile("[%\\\\&\x00\xa0\xad\u200b-\u200d\u2060\u3000\ufeff-\U0010ffff]")
+# A secret is at most three terms with spaces between: a name, a sign and a value. So from within a
+# term, in either direction, it reaches no further than this: no secret holds what ends it.
+_REACH = re.compile(r"[^\s<>\[\]|`]*+(?: ++[^\s<>\[\]|`]*+){0,2}", re.ASCII)
 _BASE64_LINE = re.compile(r"[\w+/-]{16,}={0,2}", re.ASCII)
-_BASE64_BLOCK = re.compile(r"(?:[\w+/-]{60,}+\r?\n)+[\w+/-]*={0,2}", re.ASCII)
+_BASE64_BLOCK = re.compile(r"(?:[\w+/-]{60,}+\r?\n)++[\w+/-]*={0,2}", re.ASCII)
+_BASE64_BLOCK_BACKWARDS = re.compile(r"(?:\n?\r?[\w+/-]{60,}+)*+", re.ASCII)
 _READABLE = re.compile(rb"(?:[\x20-\x7e]\x00{0,3}){14}")
-# The leading bytes of each compressed format, as characters.
-_COMPRESSED = {
-    "gzip": (re.compile("\x1f\x8b\x08"), lambda: zlib.decompressobj(31)),
-    "zlib": (re.compile("\x78[\x01\x5e\x9c\xda]"), zlib.decompressobj),
-    "bzip2": (re.compile("BZh[1-9]1AY"), bz2.BZ2Decompressor),
-    "xz": (re.compile("\xfd7zXZ\x00"), lambda: lzma.LZMADecompressor(memlimit=1 << 27)),
-}
+_CONTROL = re.compile("[\x01-\x08\x0e-\x1a]")
+_FILLING = re.compile(rb"(?<=\x20)\x20+|(?<=\x00{4})\x00+")
 
 
-def unwrap(text: str, allowance: int) -> Iterator[Layer]:
-    """The text itself and all that can be decoded from it, shallowest first.
+def unwrap(text: str, allowance: int | None = None) -> Iterator[Layer]:
+    """The text itself and all that can be decoded from it.
 
     The worklist runs until no decoder yields anything new. A layer is new unless the same text came
-    from the same place before, which ends cycles and merges decodings that commute. Once the layers
-    add up to ``allowance`` characters, each further one is returned without its text.
+    from the same place before, which ends cycles and merges decodings that lead to the same result.
+    If an ``allowance`` is given, a payload is left unread from where the layers exceed it.
     """
-    worklist = deque([Layer(text, (), lambda start, end: (start, end))])
-    seen = {(text, (0, len(text)))}
+    document = Layer(text, (), lambda start, end: (start, end))
+    yield document
+    worklist, seen, spent = [_decoders(document)], set(), 0
     while worklist:
-        layer = worklist.popleft()
-        yield layer
-        if layer.text is None:
-            continue
-        for inner in (*_unescaped(layer), *_from_base64(layer), *_inflated(layer, allowance)):
-            identity = (inner.text, inner.text and inner.locate(0, len(inner.text)))
-            if not inner.text or identity in seen:
-                continue
-            if len(inner.text) > allowance:
-                worklist.append(Layer(None, inner.decodings, _everywhere(identity[1])))
-            else:
+        layer = next(worklist[-1], None)
+        if layer is None:
+            worklist.pop()
+        elif layer.text is None:
+            yield layer
+        elif layer.text:
+            origin, spent = layer.locate(0, len(layer.text)), spent + len(layer.text)
+            identity = origin, blake2b(layer.text.encode(errors="surrogatepass")).digest()
+            if allowance is not None and spent > allowance:
+                yield Layer(None, layer.decodings, _everywhere(origin))
+                del worklist[1:]
+            elif identity not in seen:
                 seen.add(identity)
-                allowance -= len(inner.text)
-                worklist.append(inner)
+                yield layer
+                worklist.append(_decoders(layer))
+
+
+def _decoders(layer: Layer) -> Iterator[Layer]:
+    # Percent escapes that were read as characters have lost their bytes; see ``_binary_values``.
+    is_exact = layer.decodings[-1:] not in (("url",), ("form",))
+    return chain(_from_base64(layer), _from_streams(layer) if is_exact else (), _unescaped(layer))
 
 
 def _everywhere(span: Span) -> Callable[[int, int], Span]:
@@ -81,21 +101,49 @@ def _everywhere(span: Span) -> Callable[[int, int], Span]:
 
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
-    """Each line that holds escapes, with those of one family replaced."""
-    text = layer.text
-    if not _ESCAPE_HINT.search(text):
+    """Each stretch around escapes, with those of one family replaced.
+
+    Percent signs go first and the others wait for a later layer, so the depths of the two families
+    add up instead of multiplying. A plus sign is read both as itself and as a form's space.
+    """
+    for stretch in _stretches(layer.text):
+        if not _PERCENT.search(layer.text, *stretch):
+            yield from _substituted(layer, stretch, "unicode", _UNICODE, _character)
+            continue
+        yield from _binary_values(layer, stretch)
+        yield from _substituted(layer, stretch, "url", _PERCENT, _unquoted)
+        if layer.text.find("+", *stretch) >= 0:
+            yield from _substituted(layer, stretch, "form", _FORM, _unquoted)
+
+
+def _stretches(text: str) -> Iterator[Span]:
+    """What a secret that touches an escape could span. Stretches that overlap are one."""
+    escape = _ESCAPE_HINT.search(text) and _ESCAPE.search(text)
+    if not escape:
         return
-    for name, pattern, replace in (("url", _PERCENT, unquote), ("unicode", _UNICODE, _character)):
-        end = 0
-        while escape := pattern.search(text, end):
-            start = text.rfind("\n", 0, escape.start()) + 1
-            end = text.find("\n", escape.end()) + 1 or len(text)
-            yield _substituted(layer, (start, end), name, pattern, replace)
+    backwards = text[::-1]
+
+    def reach_back(place: int) -> int:
+        return len(text) - _REACH.match(backwards, len(text) - place).end()
+
+    start = reach_back(escape.start())
+    while escape:
+        end = _REACH.match(text, escape.end()).end()
+        # Further escapes in the same term reach no further.
+        escape = _ESCAPE.search(text, text.find(" ", escape.end(), end) + 1 or end)
+        following = reach_back(escape.start()) if escape else len(text) + 1
+        if following > end:
+            yield start, end
+            start = following
+
+
+def _unquoted(escape: str) -> str:
+    return " " if escape == "+" else _as_text(unquote_to_bytes(re.sub(r"\A%(25)+", "%25", escape)))
 
 
 def _character(escape: str) -> str:
     if escape[0] == "&":
-        return html.unescape(escape)
+        return html.unescape(escape[: escape.index(";") + 1])
     if escape[0] == "\\":
         return escape[1] if len(escape) == 2 else chr(int(escape[2:].strip("{}"), 16))
     is_invisible = unicodedata.category(escape[0]) in ("Cc", "Cf")
@@ -103,14 +151,14 @@ def _character(escape: str) -> str:
 
 
 def _substituted(
-    layer: Layer, line: Span, name: str, pattern: re.Pattern, replace: Callable[[str], str]
-) -> Layer:
-    """Rewrite a line as parts that are copied and replaced in turn, keeping the bounds of each."""
-    parts, outer, inner = [], [line[0]], [0]
-    for escape in pattern.finditer(layer.text, *line):
+    layer: Layer, stretch: Span, name: str, pattern: re.Pattern, replace: Callable[[str], str]
+) -> Iterator[Layer]:
+    """Rewrite a stretch as parts that are copied and replaced in turn, if that changes it."""
+    parts, outer, inner = [], [stretch[0]], [0]
+    for escape in pattern.finditer(layer.text, *stretch):
         parts += [layer.text[outer[-1] : escape.start()], replace(escape[0])]
         outer += escape.span()
-    parts.append(layer.text[outer[-1] : line[1]])
+    parts.append(layer.text[outer[-1] : stretch[1]])
     for part in parts[:-1]:
         inner.append(inner[-1] + len(part))
 
@@ -124,7 +172,10 @@ def _substituted(
     def step_out(start: int, end: int) -> Span:
         return source(start)[0], source(end - 1)[1]
 
-    return Layer("".join(parts), (*layer.decodings, name), _Chain(step_out, layer.locate))
+    text = "".join(parts)
+    del parts
+    if text != layer.text[slice(*stretch)]:
+        yield Layer(text, (*layer.decodings, name), _Chain(step_out, layer.locate))
 
 
 class _Chain(NamedTuple):
@@ -140,28 +191,42 @@ class _Chain(NamedTuple):
         return link(start, end)
 
 
+def _binary_values(layer: Layer, stretch: Span) -> Iterator[Layer]:
+    """The exact bytes of percent-encoded values, from where a compressed stream begins in them."""
+    for value in _URL_VALUE.finditer(layer.text, *stretch):
+        readings = {value[0].replace("+", " "): "form", value[0]: "url"} if "%" in value[0] else {}
+        for reading, name in readings.items():
+            payload = unquote_to_bytes(reading).decode("latin-1")
+            if magic := MAGIC.search(payload):
+                lead = re.match(rf"(?:%[0-9a-fA-F]{{2}}|.){{{magic.start()}}}+", reading).end()
+                whole = _everywhere(layer.locate(value.start() + lead, value.end()))
+                exact = Layer(payload[magic.start() :], (*layer.decodings, name), whole)
+                yield from _from_streams(exact)
+
+
 def _from_base64(layer: Layer) -> Iterator[Layer]:
     """The payloads of base64 runs in either alphabet, and of blocks of wrapped lines."""
-    block_end = 0
+    block_end, decodings = 0, (*layer.decodings, "base64")
     for run in _BASE64_LINE.finditer(layer.text):
         block = run.start() >= block_end and _BASE64_BLOCK.match(layer.text, run.start())
         if block:
             block_end = block.end()
         for match in (block, run) if block else (run,):
-            for payload in _payloads(match[0]):
-                span = layer.locate(match.start(), match.start() + len(match[0].rstrip()))
-                yield Layer(payload, (*layer.decodings, "base64"), _everywhere(span))
+            whole = _everywhere(layer.locate(match.start(), match.start() + len(match[0].rstrip())))
+            for data in _payloads(match[0]):
+                payload = Layer(_as_text(data), decodings, whole)
+                if _READABLE.search(data) or len(payload.text) < len(data) or _has_stream(data):
+                    yield payload
+                if is_raw_deflate(data):
+                    yield from _content(payload._replace(text=data.decode("latin-1")), 0, "deflate")
 
 
-def _payloads(encoded: str) -> Iterator[str]:
+def _payloads(encoded: str) -> Iterator[bytes]:
     """What the digits mean from each of the four alignments, as a path or name may precede them."""
     digits = "".join(encoded.split()).rstrip("=").replace("-", "+").replace("_", "/")
     for skipped in range(4):
         whole = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
-        data = base64.b64decode(whole + "==")
-        text = _as_text(data)
-        if _READABLE.search(data) or len(text) < len(data) or _format_of(text):
-            yield text
+        yield base64.b64decode(whole + "==")
 
 
 def _as_text(data: bytes) -> str:
@@ -172,21 +237,59 @@ def _as_text(data: bytes) -> str:
         return data.decode("latin-1")
 
 
-def _format_of(text: str) -> str | None:
-    return next((name for name, (magic, _) in _COMPRESSED.items() if magic.match(text)), None)
+def _has_stream(data: bytes) -> bool:
+    return MAGIC.search(data.decode("latin-1")) is not None
 
 
-def _inflated(layer: Layer, allowance: int) -> Iterator[Layer]:
-    """The content of a compressed layer, even if it is cut short, and whatever follows its end."""
-    name = _format_of(layer.text)
-    if name is None:
-        return
-    inflater = _COMPRESSED[name][1]()
+def _from_streams(layer: Layer) -> Iterator[Layer]:
+    """The content of each compressed stream in a decoded layer, or at the start of a document."""
+    for magic in MAGIC.finditer(layer.text, 0, len(layer.text) if layer.decodings else 7):
+        yield from _content(layer, magic.start(), magic.lastgroup)
+
+
+def _content(layer: Layer, start: int, form: str) -> Iterator[Layer]:
+    text, decodings = layer.text, (*layer.decodings, form)
+    whole = _everywhere(layer.locate(start, len(text)))
+    blocks = (
+        text[place : place + BLOCK_BYTES].encode("latin-1", "replace")
+        for place in range(start, len(text), BLOCK_BYTES)
+    )
     try:
-        data = inflater.decompress(layer.text.encode("latin-1"), allowance + 1)
-    except (UnicodeEncodeError, OSError, zlib.error, lzma.LZMAError):
-        return
-    whole = _everywhere(layer.locate(0, len(layer.text)))
-    content = data.decode("latin-1") if len(data) > allowance else _as_text(data)
-    yield Layer(content, (*layer.decodings, name), whole)
-    yield Layer(_as_text(inflater.unused_data), layer.decodings, whole)
+        for chunk in _chunks(inflated(form, blocks)):
+            yield Layer(None if chunk is None else _as_text(chunk), decodings, whole)
+    except MemoryError:
+        yield Layer(None, decodings, whole)
+
+
+def _chunks(steps: Iterable[bytes]) -> Iterator[bytes | None]:
+    """Cut content so that whatever is open at the end of one chunk is whole in a later one.
+
+    A single run of more than ``LONGEST_CHUNK`` bytes is cut all the same, with a little overlap. A
+    None then says that something compressed within it may have been missed.
+    """
+    held, due = bytearray(), CHUNK_BYTES
+    for step in steps:
+        held += step
+        if len(held) < due:
+            continue
+        n_open = _n_open(held.decode("latin-1"))
+        if 2 * n_open < len(held):
+            yield bytes(held).rstrip(bytes(range(0x80, 0x100)))
+            del held[: len(held) - n_open]
+        elif not _has_stream(held):
+            held = bytearray(_FILLING.sub(b"", held))
+        if len(held) > LONGEST_CHUNK:
+            yield from (bytes(held), None)
+            del held[:-BLOCK_BYTES]
+        due = min(max(2 * len(held), CHUNK_BYTES), LONGEST_CHUNK + CHUNK_BYTES)
+    yield bytes(held)
+
+
+def _n_open(text: str) -> int:
+    """How many of the last characters may belong to a secret, run or stream that is not over."""
+    for magic in MAGIC.finditer(text):
+        # The two bytes of zlib also occur in ordinary text.
+        if magic.lastgroup != "zlib" or magic.start() == 0 or _CONTROL.search(text[-256:]):
+            return len(text)
+    backwards = text[::-1]
+    return _BASE64_BLOCK_BACKWARDS.match(backwards, _REACH.match(backwards).end()).end()

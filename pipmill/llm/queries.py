@@ -67,7 +67,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     views = rotate_perspectives(read_table(spark, data_dir, "conversations"))
     n_turns = F.size("messages").cast("long").alias("n_turns")
     mask = _listed(F.col("mask"), "start", "end").alias("mask")
-    return views.select("conv_id", "perspective", "part", n_turns, "text", mask)
+    return views.select("conv_id", "perspective", n_turns, "text", mask)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +108,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_listed(plain, "kind", "start", "end"), 256).alias("base_sha256"),
         _listed(F.col("secrets"), "kind", "start", "end").alias("spans"),
         (F.size("secrets") - F.size(plain)).cast("long").alias("n_hidden"),
+        F.size("unread").cast("long").alias("n_unread"),
     )
 
 

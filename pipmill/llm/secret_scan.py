@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipmill.llm.batches import piecewise, text_or_empty, with_costly
-from pipmill.llm.layers import unwrap
+from pipmill.llm.batches import SPANS, piecewise, text_or_empty, with_fields
+from pipmill.llm.layers import Span, unwrap
 
 # The shapes of secrets: a value assigned to a telling name, a cloud access key and a long hex key.
 _ASSIGN = re.compile(
@@ -19,38 +19,43 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _SHORTEST_VALUE = 8
 
-KINDS = ("assign", "access", "hex", "oversized")
+KINDS = ("assign", "access", "hex")
 
 _FINDINGS = "array<struct<kind: string, start: int, end: int, decodings: array<string>>>"
 _FINDING = pa.struct(
     {"kind": "string", "start": "int32", "end": "int32", "decodings": pa.list_(pa.string())}
 )
+_RESULT = pa.struct(
+    {"secrets": pa.list_(_FINDING), "unread": pa.list_(pa.struct({"start": "i8", "end": "i8"}))}
+)
 
 
-def find_secrets(docs: DataFrame, allowance: int = 1 << 24) -> DataFrame:
+def find_secrets(docs: DataFrame, allowance: int | None = None) -> DataFrame:
     """Add ``secrets``: the findings in each row's whole ``text``, by ``start`` and then ``KINDS``.
 
     ``start`` and ``end`` count code points of the text, the end exclusive. ``decodings`` lists what
     had to be unwrapped, outermost first, and is empty for a secret in plain sight. A secret behind
-    escapes maps to exactly those escapes, and one inside base64 to the whole base64 run.
-
-    A text may unfold into 16 times its length plus ``allowance`` characters. Whatever would exceed
-    that, such as a decompression bomb, is reported as a finding of the kind ``oversized``, so that
-    nothing passes unread. A null or empty text has no findings, and rows are independent.
+    escapes maps to exactly those escapes, and one inside a payload to the whole encoded run. A null
+    or empty text has no findings, and rows are independent.
+
+    Texts and payloads of any length and depth are read to their end. ``unread`` lists the spans for
+    which that cannot be vouched; they are no findings. These are xz streams that demand too much
+    memory, and compressed content with a single run longer than ``LONGEST_CHUNK``, in which only
+    further compression can be missed. Against hostile input, ``allowance`` limits the characters
+    that one text may unfold into, and what lies beyond is ``unread`` too.
     """
 
     def kernel(texts: pa.Array) -> pa.Array:
-        found = [_findings(text, 16 * len(text) + allowance) for text in texts.to_pylist()]
-        return pa.array(found, pa.list_(_FINDING))
+        return pa.array([_findings(text, allowance) for text in texts.to_pylist()], _RESULT)
 
-    return with_costly(docs, secrets=piecewise(lambda: kernel, _FINDINGS, text_or_empty()))
+    return with_fields(docs, kernel, {"secrets": _FINDINGS, "unread": SPANS}, text_or_empty())
 
 
 def redact_secrets(scanned: DataFrame, placeholder: str = "<redacted>") -> DataFrame:
     """Replace each stretch of ``text`` that the ``secrets`` of ``find_secrets`` cover.
 
     Findings that overlap share one placeholder. Texts without findings, null ones too, stay as they
-    are.
+    are, and so does anything that is merely ``unread``.
     """
 
     def kernel(texts: pa.Array, secrets: pa.Array) -> pa.Array:
@@ -71,15 +76,21 @@ def _matches(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("hex", *match.span()) for match in _HEX.finditer(text))
 
 
-def _findings(text: str, allowance: int) -> list[tuple]:
+def _findings(text: str, allowance: int | None) -> tuple[list[tuple], list[Span]]:
     """Scan every layer. A secret that several layers show keeps its shallowest decodings."""
-    found = {}
+    found, unread = {}, set()
     for layer in unwrap(text, allowance):
-        matches = [("oversized", 0, 0)] if layer.text is None else _matches(layer.text)
-        for kind, start, end in matches:
-            found.setdefault((kind, *layer.locate(start, end)), layer.decodings)
+        if layer.text is None:
+            unread.add(layer.locate(0, 0))
+            continue
+        for kind, start, end in _matches(layer.text):
+            key = (kind, *layer.locate(start, end))
+            found[key] = min(found.get(key, layer.decodings), layer.decodings, key=len)
     in_order = sorted(found, key=lambda key: (key[1], KINDS.index(key[0]), key[2]))
-    return [(*key, found[key]) for key in in_order]
+    # One reading of a hidden secret may end sooner than another, which is no second secret.
+    longest = {key[:2]: key for key in in_order}
+    kept = [key for key in in_order if not found[key] or longest[key[:2]] == key]
+    return [(*key, found[key]) for key in kept], sorted(unread)
 
 
 def _redacted(text: str, secrets: list[dict], placeholder: str) -> str:

@@ -5,16 +5,17 @@ import bz2
 import gzip
 import json
 import lzma
+import random
 import re
 import zlib
 from hashlib import sha256
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pipmill.llm import queries
+from pipmill.llm import layers, queries
 from pipmill.llm.layers import unwrap
 from pipmill.llm.secret_scan import find_secrets, redact_secrets
 
@@ -37,6 +38,9 @@ WRAPPERS = {
     "zlib twice": packed(lambda data: zlib.compress(zlib.compress(data))),
     "bzip2": packed(bz2.compress),
     "xz": packed(lzma.compress),
+    "raw deflate": packed(lambda data: zlib.compress(data, wbits=-15)),
+    "form": quote_plus,
+    "percent-encoded gzip": lambda text: quote_plus(gzip.compress(text.encode(), mtime=0)),
 }
 
 
@@ -60,15 +64,22 @@ def test_any_nesting_is_unwrapped_and_mapped_back(names):
         hidden = WRAPPERS[name](hidden)
     spans = {
         layer.locate(*match.span())
-        for layer in unwrap(f"😀 before {hidden} after", 1 << 24)
+        for layer in unwrap(f"😀 before {hidden} after")
         for match in re.finditer(re.escape(SECRET), layer.text)
     }
     assert (9, 9 + len(hidden)) in spans
 
 
 def test_a_layer_that_decodes_to_itself_or_by_two_routes_is_visited_once():
-    texts = [layer.text for layer in unwrap("&nosuch; %41 \\u0042", 1000)]
-    assert sorted(texts) == [f"&nosuch; {a} {b}" for a in ("%41", "A") for b in ("B", "\\u0042")]
+    texts = [layer.text for layer in unwrap("&nosuch; %2541+\\u0042")]
+    inner = [f"%41{plus}\\u0042" for plus in "+ "]
+    inner += [f"A{plus}{letter}" for plus in "+ " for letter in ("B", "\\u0042")]
+    assert sorted(texts[1:]) == sorted(f"&nosuch; {text}" for text in inner)
+
+
+def test_a_stream_that_holds_itself_ends(monkeypatch):
+    monkeypatch.setattr(layers, "inflated", lambda form, blocks: blocks)
+    assert len(list(unwrap("BZh91AY and so on"))) == 2
 
 
 def test_plain_secrets_and_near_misses(scan):
@@ -115,9 +126,78 @@ def test_a_plain_secret_is_reported_once_however_many_layers_show_it(scan):
     assert scan([f"a%20b &amp; \\u0041 {ACCESS}"]) == [[("access", ACCESS, [])]]
 
 
-def test_a_decompression_bomb_is_reported_and_not_unpacked(scan):
-    bomb = WRAPPERS["xz"](" " * 20_000_000)
-    assert scan([f"see {bomb}"], allowance=1000) == [[("oversized", bomb, ["base64", "xz"])]]
+def xz_with_dictionary(text: str, size_code: int) -> str:
+    """A sound stream whose header is rewritten to demand a dictionary of 2 ** (code / 2 + 12)."""
+    stream = bytearray(lzma.compress(text.encode()))
+    stream[16] = size_code
+    stream[20:24] = zlib.crc32(stream[12:20]).to_bytes(4, "little")
+    return base64.b64encode(stream).decode()
+
+
+def test_a_long_harmless_line_with_deep_escapes_stays_as_it_is(make_docs, in_order):
+    deep = f"%{'25' * 11}41&{'amp;' * 11}lt;"
+    texts = [f"{'so it goes ' * 100_000}{deep}{' on and on' * 100_000}", "x." * 300_000 + deep]
+    assert sum(len(layer.text) for layer in unwrap(texts[0])) < len(texts[0]) + 2000
+    rows = in_order(redact_secrets(find_secrets(make_docs(list(enumerate(texts))))))
+    assert [(row["text"], row["secrets"], row["unread"]) for row in rows] == [
+        (text, [], []) for text in texts
+    ]
+
+
+def test_secrets_in_huge_damaged_and_unusual_streams(scan):
+    def damaged(compress, place: int):
+        def flip(data: bytes) -> bytes:
+            stream = bytearray(compress(data))
+            stream[place] ^= 0xFF
+            return bytes(stream)
+
+        return packed(flip)(f"{SECRET}\n")
+
+    hidden = {
+        WRAPPERS["gzip"](" " * 20_000_000 + SECRET): ["base64", "gzip"],
+        WRAPPERS["gzip"]("so it goes, and " * 200_000 + SECRET): ["base64", "gzip"],
+        damaged(gzip.compress, -6): ["base64", "gzip"],
+        damaged(bz2.compress, 11): ["base64", "bzip2"],
+        xz_with_dictionary(f"{SECRET} " * 9, 32): ["base64", "xz"],
+        WRAPPERS["raw deflate"](SECRET): ["base64", "deflate"],
+        quote(gzip.compress(SECRET.encode())): ["url", "gzip"],
+        quote_plus(SECRET): ["form"],
+    }
+    # The base64 of very regular data can itself look like a plain hex key.
+    found = scan([f"see ?q={text}&more" for text in hidden])
+    assert [[secret for secret in secrets if secret[2]] for secrets in found] == [
+        [("assign", text, decodings)] for text, decodings in hidden.items()
+    ]
+
+
+def test_no_secret_is_lost_where_content_is_cut_into_chunks(monkeypatch, prose):
+    chance, secrets = random.Random(1), [f"token  =  'madeup{n:04}" for n in range(300)]
+    wrappers = [*WRAPPERS.values(), str, lambda text: base64.encodebytes(text.encode()).decode()]
+    wrappers += [lambda text: base64.encodebytes(bz2.compress(text.encode())).decode()]
+    wrapped = [chance.choice(wrappers)(f"{prose(20)} {secret}") for secret in secrets]
+    content = "".join(f"{text} {prose(30)} é " for text in wrapped).encode()
+    monkeypatch.setattr(layers, "CHUNK_BYTES", 200)
+    chunks = list(layers._chunks(content[at : at + 7] for at in range(0, len(content), 7)))
+    assert len(chunks) > 300
+    seen = "\n".join(layer.text for chunk in chunks for layer in unwrap(chunk.decode()))
+    assert [secret for secret in secrets if secret not in seen] == []
+
+
+def test_what_cannot_be_read_is_reported_but_is_no_secret(make_docs, in_order):
+    payloads = [xz_with_dictionary("harmless " * 9, 38), WRAPPERS["gzip"]("la " * 2_000_000)]
+    docs = make_docs([(1, f"see {payload} {ACCESS}") for payload in payloads])
+    rows = in_order(redact_secrets(find_secrets(docs, allowance=100_000)))
+    for row, payload in zip(rows, payloads, strict=True):
+        assert row["unread"] == [{"start": 4, "end": 4 + len(payload)}]
+        assert row["text"] == f"see {payload} <redacted>"
+
+
+def test_a_run_too_long_to_hold_is_still_scanned_and_reported(monkeypatch):
+    monkeypatch.setattr(layers, "CHUNK_BYTES", 1 << 16)
+    monkeypatch.setattr(layers, "LONGEST_CHUNK", 1 << 17)
+    texts = [layer.text for layer in unwrap(WRAPPERS["gzip"]("x." * 300_000 + ACCESS))]
+    assert None in texts and any(ACCESS in text for text in filter(None, texts))
+    assert max(map(len, filter(None, texts))) <= 1 << 18
 
 
 def test_redaction_leaves_nothing_to_find(make_docs, in_order):
@@ -139,7 +219,7 @@ def test_the_report_matches_plain_patterns(spark, small_archive, sample_docs):
         ]
         spans = sorted(sum(found, []), key=lambda span: span[0])
         listed = ",".join(f"{kind}:{start}:{end}" for start, kind, end in spans)
-        return doc_id, *map(len, found), sha256(listed.encode()).hexdigest(), listed, 0
+        return doc_id, *map(len, found), sha256(listed.encode()).hexdigest(), listed, 0, 0
 
     expected = [report(*doc) for doc in sample_docs]
     assert sorted(queries.secret_findings(spark, small_archive).collect()) == expected
