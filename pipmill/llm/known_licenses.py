@@ -1,4 +1,6 @@
-"""The built-in catalogue: short licences in full, standard headers, and common one-line notices."""
+"""The built-in catalogue: short licences, headers and notices, and digests of long ones."""
+
+RESERVATION = "All-Rights-Reserved"
 
 # The wording of licences and of their standard file headers, as their stewards publish it.
 _BSD_TERMS = """
@@ -92,6 +94,7 @@ _LICENSES = (
     ("0BSD", "permissive", ["BSD Zero Clause License"]),
     ("AGPL-3.0", "copyleft", ["GNU Affero General Public License, version 3", "AGPLv3"]),
     ("Apache-2.0", "permissive", ["Apache License, Version 2.0", "Apache License 2.0"]),
+    ("Artistic-1.0-Perl", "copyleft", []),
     ("BSD-2-Clause", "permissive", ["BSD 2-Clause License"]),
     ("BSD-3-Clause", "permissive", ["BSD 3-Clause License"]),
     ("CC-BY-4.0", "permissive", ["Creative Commons Attribution 4.0 International License"]),
@@ -101,21 +104,79 @@ _LICENSES = (
     ("CC-BY-ND-4.0", "restricted", []),
     ("CC-BY-SA-4.0", "copyleft", []),
     ("CC0-1.0", "permissive", ["CC0"]),
+    ("GFDL-1.2", "copyleft", []),
+    ("GFDL-1.3", "copyleft", []),
+    ("GPL-1.0", "copyleft", []),
     ("GPL-2.0", "copyleft", ["GNU General Public License, version 2", "GPLv2"]),
     ("GPL-3.0", "copyleft", ["GNU General Public License, version 3", "GPLv3"]),
     ("ISC", "permissive", ["ISC License"]),
+    ("LGPL-2.0", "copyleft", []),
+    ("LGPL-2.1", "copyleft", []),
     ("LGPL-3.0", "copyleft", ["GNU Lesser General Public License, version 3", "LGPLv3"]),
     ("MIT", "permissive", ["MIT License", "MIT License (MIT)"]),
+    ("MPL-1.1", "copyleft", []),
     ("MPL-2.0", "copyleft", ["Mozilla Public License 2.0"]),
 )
 
+# The published texts of long licences, as ``licenses.digested`` gives them: each one's opening, and
+# the length and SHA-256 of the whole text and, if it has an appendix, of the terms before that.
+_DIGESTS = {
+    ("Apache-2.0", "apache license version 2 0 janua"): {
+        9860: "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2",
+        8816: "d4660dd61c430428a5a8a94b10068fbbbf015ab69577e38e518d54f2a6b291c6",
+    },
+    ("Artistic-1.0-Perl", "the artistic license preamble th"): {
+        5796: "b06eda62b7e0c69e6f8a5960610095b69349654af941a79eca834edcd5e64e49",
+    },
+    ("CC0-1.0", "creative commons legal code cc0 "): {
+        6671: "888ab175b43ed137ae3c3f8f32a1f0e1677fe31f7a9f09890c39b11b1934ad6c",
+    },
+    ("GFDL-1.2", "gnu free documentation license v"): {
+        19530: "7bd3a9b625b0b9c72d575e34948a31aa1d9a92600e54323c0abd84a9844ce82d",
+        18333: "6e3dcf0a9df58b4aba1321dbbaab4f7c8e66a8b3fec9d4d894754144d919612f",
+    },
+    ("GFDL-1.3", "gnu free documentation license v"): {
+        21960: "3e03599855be6f5154c1bba1c4189768a3518f5863527559438fa78fa2262af5",
+        20763: "5b2b15c38f39851abc0a07da330bcd6ea11f87c9a862bf373f503ca2027d015c",
+    },
+    ("GPL-1.0", "gnu general public license versi"): {
+        11726: "ac910954c3184907f3947de0193b0169b8c69656ff2de7f3330438f6ba4fb746",
+        9348: "e865a0dda2da3969652b87fd53fdbacbc9c971447325f465df48971826e5f97c",
+    },
+    ("GPL-2.0", "gnu general public license versi"): {
+        17074: "2e8e378a3d24393c0f3fd1439ffbe84e750886c09715e622426a6a0e54fa1bee",
+        14412: "724499132592c4e4c95c8d0a0a79e0045822f797839536a7338312694e3341bc",
+    },
+    ("GPL-3.0", "gnu general public license versi"): {
+        33328: "3695e90f7fe4b461853cec533de5675ab2b6b1fcafcb504d6c64ded76f675d64",
+        30862: "a7d16b580457c566303df373fd362c5bfbfbc013734bed4e4cf732a569a5598e",
+    },
+    ("LGPL-2.0", "gnu library general public licen"): {
+        24069: "4a1b1cb15d45262f049457ae26945909d0e5af93e2e3fb5de82c9f72ac6bebe2",
+        22188: "9445838f80c534db1f71155f4c93f1464bf680d2a091792f3f2146f5cefef806",
+    },
+    ("LGPL-2.1", "gnu lesser general public licens"): {
+        25154: "f2755dc4b609b314faab32d30ca6d0466b60adc931cece2ea4f0b61f483bfc98",
+        23274: "70a277553f5f0e974016dfc6aed9adda07c554792c5f1f3d75acb63053de3f89",
+    },
+    ("LGPL-3.0", "gnu lesser general public licens"): {
+        7064: "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45",
+    },
+    ("MPL-1.1", "mozilla public license version 1"): {
+        22401: "7fcaac32312210767b01934480f2c1afc84c501aec47c0afcabc349bf87e5f05",
+    },
+    ("MPL-2.0", "mozilla public license version 2"): {
+        14298: "8dce888cb942d93cebeb8e0fea8afac43e084f54254ac4d9b99cfde68a62468b",
+    },
+}
+
 # The usual ways to open a one-line notice.
 _OPENINGS = ("Distributed under", "Licensed under", "Released under", "This work is licensed under")
 
 
 def known_texts() -> list[tuple[str, str, str]]:
     """The identifier, category and text of every wording, with and without a title."""
-    entries = [("All-Rights-Reserved", "proprietary", "All rights reserved.")]
+    entries = [(RESERVATION, "proprietary", "All rights reserved.")]
     for identifier, category, names in _LICENSES:
         titles = [f"{article}{name}" for name in (identifier, *names) for article in ("", "the ")]
         texts = [
@@ -125,3 +186,13 @@ def known_texts() -> list[tuple[str, str, str]]:
         ]
         entries += [(identifier, category, text) for text in texts]
     return entries
+
+
+def known_digests() -> list[tuple[str, str, str, int, str]]:
+    """The identifier, category, opening, length and digest of each form of the long licences."""
+    categories = {identifier: category for identifier, category, _ in _LICENSES}
+    return [
+        (identifier, categories[identifier], opening, length, digest)
+        for (identifier, opening), forms in _DIGESTS.items()
+        for length, digest in forms.items()
+    ]

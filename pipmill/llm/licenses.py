@@ -1,8 +1,11 @@
 """Recognize licences by the digest of their canonical text, with Spark's own functions alone.
 
 Two texts are the same licence if they are equal once case, punctuation, list markers, copyright
-lines and equivalent spellings are levelled, in the spirit of the SPDX matching guidelines. A single
-changed word is no match, since it may change the terms.
+lines, holders' names and equivalent spellings are levelled, in the spirit of the SPDX matching
+guidelines. Any other changed word is no match, since it may change the terms.
+
+A licence within a longer text, such as a header above code, is a run of whole lines. Not all runs
+need a digest: the opening of a known wording says where one starts, and its length where it ends.
 """
 
 import json
@@ -12,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipmill.llm.batches import text_or_empty, with_costly
-from pipmill.llm.known_licenses import known_texts
+from pipmill.llm.known_licenses import RESERVATION, known_digests, known_texts
 from pipmill.llm.tables import saved
 from pipmill.plans.joins import lookup
 from pipmill.session import group_rows
@@ -60,56 +63,140 @@ _SPELLINGS = {
 
 _LINE_START = r"(?md)^[^\p{L}\p{N}\n©]*+"
 _COPYRIGHT = (
-    r"(?:©|c\) *+\d{4}|copyright\b(?= *+(?:\(c\)|©|<|\[)|.{0,60}\b\d{4}\b)).*+"
+    r"(?:©|c\) *+\d{4}|copyright\b(?= *+(?:\(c\)|[©<\[{])|.{0,60}\b\d{4}\b)).*+"
     r"(?:\n[^\p{L}\n]*+all rights reserved\b)?"
 )
-_LIST_MARKER = r"(?:\d{1,2}|[a-z])[.)](?= )"
+_LIST_MARKER = r"(?:\d{1,2}|[a-z])[.)](?!\S)"
+
+# The words before and after the places at which a licence names its holder.
+_AROUND_HOLDER = (
+    ("neither the name of", "may be used to endorse"),
+    ("software is provided by", "as is"),
+    ("in no event shall", "be liable"),
+)
+# Words by which a text grants rights, whether or not its licence is known.
+_GRANT = r"hereby\sgrant|permission\s(?:to|is\sgranted)|redistribution\sand\suse|licensed\sunder"
+
+_OPENING_CHARS = 32
+_OPENING_SLOTS = 1 << 16
 
 
 def builtin_catalog(spark: SparkSession) -> DataFrame:
-    """The known wordings as ``license_id``, ``category`` and ``text``; add your own by a union."""
-    entries = F.from_json(F.lit(json.dumps(known_texts())), "array<array<string>>")
-    listed = spark.range(1, numPartitions=1).select(F.explode(entries).alias("entry"))
-    names = ("license_id", "category", "text")
-    return listed.select(*[F.col("entry")[place].alias(name) for place, name in enumerate(names)])
+    """The known wordings, with the columns of ``digested``; add your own by a union."""
+
+    def table(rows: list[tuple], *names: str) -> DataFrame:
+        entries = F.from_json(F.lit(json.dumps(rows)), "array<array<string>>")
+        listed = spark.range(1, numPartitions=1).select(F.explode(entries).alias("entry"))
+        return listed.select(*[F.col("entry")[n].alias(name) for n, name in enumerate(names)])
+
+    worded = digested(table(known_texts(), "license_id", "category", "text"))
+    long = table(known_digests(), *worded.columns)
+    return worded.union(long.withColumn("length", F.col("length").cast("int")))
+
+
+def digested(wordings: DataFrame) -> DataFrame:
+    """Catalogue entries for rows of ``license_id``, ``category`` and ``text``.
+
+    An entry keeps only the ``opening``, ``length`` and ``digest`` of the canonical text. A text
+    without words gives none.
+    """
+    canonical = _canonical(wordings.select("license_id", "category", "text"))
+    text = _on_one_line(F.col("text"))
+    return canonical.where(text != "").select(
+        "license_id",
+        "category",
+        F.substring(text, 1, _OPENING_CHARS).alias("opening"),
+        F.length(text).alias("length"),
+        F.col("canonical_sha256").alias("digest"),
+    )
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Look up each entire text in the ``catalog``, and each of its entire paragraphs and lines.
+    """Look up each entire text in the ``catalog``, and each of its paragraphs and runs of lines.
 
     Returns ``doc_id``, the ``canonical_sha256`` of the text, ``whole_text_license`` if the text is
     nothing but a licence, the sorted ``licenses`` found anywhere, and the strictest ``category`` of
-    ``CATEGORIES`` among them, or null.
+    ``CATEGORIES`` among them, or null. "All rights reserved" makes a text proprietary only if it
+    grants nothing. A catalogue with a ``text`` column is ``digested`` first.
 
     A null text is empty and matches nothing. Rows with the same id, null included, and the same
     canonical text give one row. A wording that is listed for several licences reports them all, and
     the first by name as the licence of a whole text.
     """
-    known = _digests(builtin_catalog(docs.sparkSession) if catalog is None else catalog)
-    texts = _canonical(docs.select("doc_id", "text"))
-    paragraphs = F.transform(F.split("text", "\n\n"), _on_one_line)
-    units = F.concat(
-        F.when(F.col("text").contains("\n\n"), paragraphs).otherwise(F.array()),
-        F.split("text", "\n"),
-    )
-    digests = F.array_prepend(F.transform(units, _digest), F.col("canonical_sha256"))
-    probes = texts.select("doc_id", "canonical_sha256", F.explode(digests).alias("digest"))
-    if known.count() <= group_rows(docs.sparkSession):
-        matched = probes.join(F.broadcast(known), "digest", "left")
+    catalog = builtin_catalog(docs.sparkSession) if catalog is None else catalog
+    known = saved(_keyed(digested(catalog) if "text" in catalog.columns else catalog))
+    slots = F.collect_set(F.when(F.col("key") != F.col("digest"), _slot(F.col("key"))))
+    n_known, longest, slots = known.agg(F.count("*"), F.max("length"), slots).first()
+    probes = _probes(_canonical(docs.select("doc_id", "text")), slots, longest or 0)
+    if n_known <= group_rows(docs.sparkSession):
+        matched = probes.join(F.broadcast(known), "key", "left")
     else:
-        matched = lookup(probes, known, ["digest"], "left")
-    is_whole = F.col("digest") == F.col("canonical_sha256")
+        matched = lookup(probes, known, ["key"], "left")
+
+    rest, length = F.col("rest"), F.col("length")
+    ends_a_line = F.substr(rest, length + 1, F.lit(1)).isin("", "\n")
+    is_same = ends_a_line & (_digest(_on_one_line(F.left(rest, length))) == F.col("digest"))
+    is_whole, found = F.col("key") == F.col("canonical_sha256"), F.col("license_id")
+    strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("category")).cast("int")
+    strictest = F.coalesce(
+        F.max(F.when(found != RESERVATION, strictness)), F.max(F.when(~F.col("grants"), strictness))
+    )
     return (
-        matched.where(is_whole | F.col("license_id").isNotNull())
+        matched.where(is_whole | (found.isNotNull() & (rest.isNull() | is_same)))
         .groupBy("doc_id", "canonical_sha256")
         .agg(
-            F.min(F.when(is_whole, F.col("license_id"))).alias("whole_text_license"),
-            F.sort_array(F.collect_set("license_id")).alias("licenses"),
-            F.get(F.lit(list(CATEGORIES)), F.max("strictness") - 1).alias("category"),
+            F.min(F.when(is_whole, found)).alias("whole_text_license"),
+            F.sort_array(F.collect_set(found)).alias("licenses"),
+            F.get(F.lit(list(CATEGORIES)), strictest - 1).alias("category"),
         )
     )
 
 
+def _keyed(catalog: DataFrame) -> DataFrame:
+    """Each entry under its digest as the ``key``, and under its opening if it has a full one."""
+    opening = F.when(F.col("length") >= _OPENING_CHARS, F.col("opening"))
+    keys = F.explode(F.array_compact(F.array("digest", opening))).alias("key")
+    return catalog.select("license_id", "category", "length", "digest", keys).distinct()
+
+
+def _slot(opening: Column) -> Column:
+    """A short hash, so that the slots of all openings are a small set for any catalogue."""
+    return F.pmod(F.hash(opening), _OPENING_SLOTS)
+
+
+def _probes(texts: DataFrame, slots: list[int], longest: int) -> DataFrame:
+    """The ``key`` of all that is looked up for each text, and whether the text ``grants`` rights.
+
+    The key of the text, of a paragraph and of a line is its digest. Where a line may begin a known
+    wording, the opening is a key too, and comes with as much of the ``rest`` as that can take up.
+    """
+    text, lines = F.col("text"), F.col("lines")
+
+    def from_line(start: Column, parts: Column, n_chars: int) -> Column:
+        # A line and its line break take at least two characters.
+        return F.substring(F.array_join(F.slice(parts, start, n_chars // 2 + 1), "\n"), 1, n_chars)
+
+    def opening(_: Column, place: Column) -> Column:
+        words = F.translate(from_line(place + 1, F.col("heads"), _OPENING_CHARS), "\n", " ")
+        return F.struct(words.alias("key"), (place + 1).alias("line"))
+
+    def probe(key: Column, rest: Column) -> Column:
+        return F.struct(key.alias("key"), rest.alias("rest"))
+
+    grants = F.when(text.contains("reserved"), text.rlike(_GRANT)).otherwise(False)
+    texts = with_costly(texts, lines=F.array_remove(F.split(text, "\n"), ""), grants=grants)
+    texts = with_costly(texts, heads=F.transform(lines, lambda one: one.substr(1, _OPENING_CHARS)))
+    paragraphs = F.transform(F.split(text, "\n\n"), _on_one_line)
+    units = F.concat(F.when(text.contains("\n\n"), paragraphs).otherwise(F.array()), lines)
+    digests = F.array_prepend(F.transform(units, _digest), F.col("canonical_sha256"))
+    starts = F.filter(F.transform(lines, opening), lambda start: _slot(start["key"]).isin(slots))
+    probes = F.concat(
+        F.transform(digests, lambda digest: probe(digest, F.lit(None).cast("string"))),
+        F.transform(starts, lambda at: probe(at["key"], from_line(at["line"], lines, longest + 1))),
+    )
+    return texts.select("doc_id", "canonical_sha256", "grants", F.inline(probes))
+
+
 def _canonical(rows: DataFrame) -> DataFrame:
     """Reduce ``text`` to lower-case words, single spaces and line breaks, and add its digest."""
     text = F.col("text")
@@ -120,6 +207,9 @@ def _canonical(rows: DataFrame) -> DataFrame:
     spaced = F.regexp_replace(worded, r"[^\p{L}\p{N}\n]+", " ")
     lines = F.array_join(F.transform(F.split(spaced, "\n"), lambda line: F.trim(line)), "\n")
     variants = {variant.replace(" ", r"\s"): usual for variant, usual in _SPELLINGS.items()}
+    for before, after in _AROUND_HOLDER:
+        named = rf"{before}(?: \S++){{1,24}}? {after}".replace(" ", r"\s++")
+        variants[named] = f"{before} the holder {after}"
     respelled = reduce(
         lambda done, variant: F.regexp_replace(done, rf"(?<!\S){variant}(?!\S)", variants[variant]),
         variants,
@@ -138,13 +228,3 @@ def _on_one_line(text: Column) -> Column:
 
 def _digest(text: Column) -> Column:
     return F.sha2(text, 256)
-
-
-def _digests(catalog: DataFrame) -> DataFrame:
-    strictness = F.array_position(F.lit(list(CATEGORIES)), F.col("category")).cast("int")
-    wordings = _canonical(catalog.select("license_id", strictness.alias("strictness"), "text"))
-    return saved(
-        wordings.where(F.col("text").rlike(r"\S"))
-        .select(F.col("canonical_sha256").alias("digest"), "license_id", "strictness")
-        .distinct()
-    )

@@ -1,6 +1,10 @@
 """The copyright holders and the house licence in this file are made up for the tests."""
 
+import re
 import textwrap
+from hashlib import sha256
+from importlib import metadata
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +12,15 @@ from pipmill.llm import queries
 from pipmill.llm.known_licenses import known_texts
 from pipmill.llm.licenses import scan_licenses
 
+# Where Debian and its relatives keep the licences as their stewards published them.
+PUBLISHED = Path("/usr/share/common-licenses")
+OFFICIAL = {"Apache-2.0": "Apache-2.0", "CC0-1.0": "CC0-1.0", "MPL-2.0": "MPL-2.0"}
+OFFICIAL |= {"GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "BSD": "BSD-3-Clause"}
+
+
+def shipped_with(package: str) -> str:
+    return next(file for file in metadata.files(package) if file.name == "LICENSE").read_text()
+
 
 def wording(identifier: str) -> str:
     """The longest known text of a licence, without a title."""
@@ -56,6 +69,50 @@ def test_paragraphs_and_lines_are_found_and_the_strictest_counts(make_docs, pros
     ]
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="needs the system's licence texts")
+def test_official_texts_match_as_wholes_and_within_other_text(make_docs):
+    texts = [(PUBLISHED / name).read_text() for name in OFFICIAL]
+    rewrapped = [text.replace(" and ", "\nand ").replace("http:", "https:") for text in texts]
+    bundled = [f"Third-party notices\n{text}\nThat is all." for text in texts]
+    found = [row[:2] for row in verdicts(make_docs, texts + rewrapped + bundled)]
+    names = list(OFFICIAL.values())
+    assert found == [(name, [name]) for name in names * 2] + [(None, [name]) for name in names]
+
+
+def test_headers_of_several_paragraphs_are_found_above_code(make_docs):
+    named = wording("BSD-3-Clause").replace("the copyright holder", "Example, Inc.")
+    named = named.replace("THE COPYRIGHT HOLDERS AND", "EXAMPLE AND ITS")
+    texts = [
+        "#!/bin/sh\n# Copyright 2020 Ann Example\n#\n# All rights reserved.\n#\n"
+        + textwrap.indent(body.replace(".\n", ".\n\n"), "# ", lambda line: True)
+        + "\necho done\n"
+        for body in (wording("MIT"), named, named.replace("must retain", "may drop"))
+    ]
+    assert verdicts(make_docs, texts) == [
+        (None, ["All-Rights-Reserved", "MIT"], "permissive"),
+        (None, ["All-Rights-Reserved", "BSD-3-Clause"], "permissive"),
+        (None, ["All-Rights-Reserved"], None),
+    ]
+
+
+def test_the_licence_files_of_installed_packages(make_docs):
+    found = verdicts(make_docs, map(shipped_with, ("pandas", "python-dateutil", "pytest")))
+    assert [category for _, _, category in found] == ["permissive"] * 3
+    assert {"Apache-2.0", "BSD-3-Clause"} <= {*found[0][1]} & {*found[1][1]}
+    assert found[2][0] == "MIT"
+
+
+def test_digests_equal_those_of_a_plain_normalizer(spark, small_archive, sample_docs):
+    def digest(text: str) -> str:
+        lines = [re.sub(r"^\W*(\d\d?|[a-z])[.)]( |$)", "", one) for one in text.lower().split("\n")]
+        lines = [line for line in lines if not re.match(r"\W*copyright.*\d{4}", line)]
+        words = re.findall(r"[^\W_]+", " ".join(lines).replace("&", " and "))
+        return sha256(" ".join(words).encode()).hexdigest()
+
+    found = sorted(row[:2] for row in queries.document_licenses(spark, small_archive).collect())
+    assert found == [(doc_id, digest(text)) for doc_id, text in sample_docs]
+
+
 def test_nulls_repeats_and_an_empty_table(make_docs):
     rows = [(1, None), (2, ""), (None, "All rights reserved"), (None, "ALL RIGHTS RESERVED.")]
     found = scan_licenses(make_docs(rows)).orderBy("doc_id").collect()
