@@ -3,7 +3,8 @@
 Within a task, a member is only tested against members that nothing has reached yet, so a group of
 copies takes one test each. A group too heavy for one task is cut into blocks that all get the same
 leader. Members that reach the leader are connected already; only the others need to meet the other
-blocks, which they do in tiles of two blocks. No pair that could join two components goes untested.
+blocks, which they do in tiles of two blocks. That is quadratic if these strays are many, so the
+caller may name another way for such groups. No pair that could join two components goes untested.
 """
 
 from collections.abc import Callable
@@ -28,12 +29,18 @@ TestFactory = Callable[[pa.Table, np.ndarray], PairTest]
 
 
 def connect_groups(
-    members: DataFrame, make_test: TestFactory, block_weight: int, scratch: Scratch
+    members: DataFrame,
+    make_test: TestFactory,
+    block_weight: int,
+    scratch: Scratch,
+    connect_crowds: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Edges ``a``, ``b`` with the same components as all linked pairs within groups would have.
 
     ``members`` is a saved table of ``group``, ``node``, ``weight``, ``centrality`` and whatever the
     test reads. The most central member leads a heavy group; a good guess only saves work.
+    ``connect_crowds`` gets the members of the groups whose strays fill more than a small block,
+    each marked as ``stray`` or not, and returns the edges for these in place of the tiles.
     """
     spark, fields = members.sparkSession, members.columns
 
@@ -67,6 +74,13 @@ def connect_groups(
 
     mixed = lookup(members, strays.select("group").distinct(), ["group"], "left_semi")
     mixed = scratch.save(mixed.join(strays, ["group", "node"], "left"))
+    found = edges.select("a", "b")
+    if connect_crowds is not None:
+        burdens = mixed.where("stray").groupBy("group").agg(F.sum("weight").alias("burden"))
+        crowded = burdens.where(F.col("burden") * _FINER_FIRST > block_weight).select("group")
+        if not crowded.isEmpty():
+            found = found.union(connect_crowds(lookup(mixed, crowded, ["group"], "left_semi")))
+            mixed = scratch.save(lookup(mixed, crowded, ["group"], "left_anti"))
     layout = mixed.groupBy("group").agg(
         blocks_for(F.sum(F.when(F.col("stray"), F.col("weight")))).alias("n_stray"),
         blocks_for(F.sum(F.when(F.isnull("stray"), F.col("weight")))).alias("n_led"),
@@ -83,8 +97,8 @@ def connect_groups(
     tiled = lookup(mixed, layout, ["group"]).select(
         *fields, F.explode(tiles).alias("tile"), F.lit(False).alias("leads")
     )
-    n_tiles = layout.agg(F.sum(n_stray * n_all)).first()[0]
-    return edges.unionByName(connect(tiled, n_tiles * block_weight)).select("a", "b")
+    n_tiles = layout.agg(F.sum(n_stray * n_all)).first()[0] or 0
+    return found.union(connect(tiled, n_tiles * block_weight).select("a", "b"))
 
 
 def grow_trees(group: np.ndarray, is_linked: PairTest) -> np.ndarray:

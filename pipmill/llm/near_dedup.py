@@ -4,6 +4,9 @@
 2. Sketches that agree on a whole band of registers share a bucket.
 3. Within buckets, the collision-corrected Jaccard estimate joins texts into candidate clusters.
 4. Within clusters, the full shingle sets decide. Each text travels to its one cluster only.
+
+A large bucket or cluster whose members are alike, yet not linked to its centre, is not compared in
+pairs. The bucket joins a cluster as a whole, and a prefix filter finds what can link in that.
 """
 
 from collections.abc import Callable
@@ -21,13 +24,17 @@ from pipmill.llm.batches import (
     binary_column,
     dense_numbers,
     flat_bytes,
+    list_column,
+    piecewise,
     struct_column,
     text_bytes,
+    with_costly,
     with_fields,
 )
 from pipmill.llm.hyperminhash import BUCKETS, JaccardEstimator, sketch
 from pipmill.llm.linking import PairTest, connect_groups
-from pipmill.llm.tables import ROW_NO, join_by_row, numbered_copy, saved, scratch_tables
+from pipmill.llm.prefix_filter import distinct_groups, meeting_places
+from pipmill.llm.tables import ROW_NO, Scratch, join_by_row, numbered_copy, saved, scratch_tables
 from pipmill.llm.words import Words, lower_ascii, split_words, word_hashes, word_numbers
 from pipmill.plans.components import label_components
 from pipmill.plans.joins import lookup
@@ -60,10 +67,16 @@ def find_near_duplicates(
         texts = scratch.save(_distinct_texts(sketches))
         buckets = scratch.save(_buckets(texts, band_width(threshold, miss_chance)))
         by_estimate = partial(_estimate_test, lowest_estimate(threshold, miss_chance))
-        likely = connect_groups(buckets, by_estimate, block_bytes, scratch)
+        likely = connect_groups(buckets, by_estimate, block_bytes, scratch, _all_together)
         clusters = scratch.save(_clusters(corpus, buckets, likely))
-        by_sets = partial(_exact_test, Fraction(threshold).limit_denominator(), shingle_words)
-        links = connect_groups(clusters, by_sets, block_bytes, scratch)
+        exactly = Fraction(threshold).limit_denominator()
+        by_sets = partial(_exact_test, exactly, shingle_words)
+
+        def by_prefixes(crowds: DataFrame) -> DataFrame:
+            narrowed = scratch.save(_narrowed(crowds, exactly, shingle_words, scratch))
+            return connect_groups(narrowed, by_sets, block_bytes, scratch)
+
+        links = connect_groups(clusters, by_sets, block_bytes, scratch, by_prefixes)
         verdicts = saved(_verdicts(sketches, texts, links))
     plain = corpus.drop("n_shingles", "component_id", "kept")
     return join_by_row(plain, verdicts).drop(ROW_NO)
@@ -99,16 +112,22 @@ def _word_rows(
     return names, ranges(offsets_of(n_words + padding)[:-1], counts), owners(counts)
 
 
+def _distinct_shingles(bodies: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the text of each text's distinct shingles, in no order."""
+    words, starts, text = _word_rows(bodies, width, word_hashes)
+    hashes = window_hashes(words, width)[starts]
+    within_text = hashes + mix(text.view(np.uint64) * ODD)
+    order = np.argsort(within_text)
+    distinct = order[run_starts(within_text[order])]
+    return hashes[distinct], text[distinct]
+
+
 def _sketches(corpus: DataFrame, width: int) -> DataFrame:
     def kernel(bodies: pa.Array) -> pa.Array:
-        words, starts, text = _word_rows(bodies, width, word_hashes)
-        hashes = window_hashes(words, width)[starts]
-        within_text = hashes + mix(text.view(np.uint64) * ODD)
-        order = np.argsort(within_text)
-        distinct = order[run_starts(within_text[order])]
-        registers = sketch(hashes[distinct], text[distinct], len(bodies))
+        hashes, text = _distinct_shingles(bodies, width)
+        registers = sketch(hashes, text, len(bodies))
         return struct_column(
-            n_shingles=np.bincount(text[distinct], minlength=len(bodies)),
+            n_shingles=np.bincount(text, minlength=len(bodies)),
             registers=binary_column(registers, np.full(len(bodies), 2 * BUCKETS)),
         )
 
@@ -134,14 +153,7 @@ def _buckets(texts: DataFrame, width: int) -> DataFrame:
     band = F.substring("registers", F.col("band") * 2 * width + 1, 2 * width)
     banded = texts.select("*", F.explode(F.lit(list(range(BUCKETS // width)))).alias("band"))
     keyed = banded.select("node", F.xxhash64("band", band).alias("group"))
-    wanted = (
-        keyed.groupBy("group")
-        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
-        .where(F.col("size") > 1)
-        .groupBy("size", "members")
-        .agg(F.min("group").alias("group"))
-    )
-    members = lookup(keyed, wanted.select("group", "size"), ["group"])
+    members = distinct_groups(keyed)
     # The original of a crowd of edited copies is the one that is in all of its large buckets.
     centrality = F.sum("size").over(Window.partitionBy("node")).alias("centrality")
     weight = F.lit(_LIGHTEST_MEMBER).alias("weight")
@@ -155,6 +167,26 @@ def _estimate_test(lowest: float, rows: pa.Table, group: np.ndarray) -> PairTest
     return lambda pivots, members: estimator.estimate(pivots, members) >= lowest
 
 
+def _all_together(crowds: DataFrame) -> DataFrame:
+    """Edges that keep each bucket whole, which leaves the decision to the full sets."""
+    hubs = crowds.groupBy("group").agg(F.min("node").alias("b"))
+    return lookup(crowds, hubs, ["group"]).select(F.col("node").alias("a"), "b")
+
+
+def _narrowed(crowds: DataFrame, threshold: Fraction, width: int, scratch: Scratch) -> DataFrame:
+    """The members of crowded clusters, regrouped by the rare shingles at which they can link."""
+
+    def kernel(bodies: pa.Array) -> pa.Array:
+        hashes, text = _distinct_shingles(bodies, width)
+        sizes = np.bincount(text, minlength=len(bodies))
+        return list_column(hashes[np.argsort(text)].view(np.int64), sizes)
+
+    sets = with_costly(crowds, elements=piecewise(lambda: kernel, "array<long>", F.col("body")))
+    # Among pages of one template, the shortest is the nearest to all others.
+    texts = crowds.select("node", "weight", "body", (-F.octet_length("body")).alias("centrality"))
+    return meeting_places(sets, threshold, scratch).join(texts.hint("merge"), "node")
+
+
 def _clusters(corpus: DataFrame, buckets: DataFrame, edges: DataFrame) -> DataFrame:
     """The texts that ``edges`` touch, with their connected component as the ``group``."""
     edges = edges.where(F.col("a") != F.col("b")).distinct()
