@@ -6,8 +6,9 @@ that its content decides. Spark ranks the phrases. It then sorts the pairs of ea
 the rank at the offset where its ranked prefix ends, which doubles that offset, and ranks again
 until every suffix is unique or past the threshold. Equal ranks always prove equal bytes.
 
-That settles the inside of repeats. The windows at their edges, which start or end within a phrase,
-are compared byte by byte, so that the result is exactly that of a full suffix array.
+That settles the inside of repeats. Windows at their edges start or end within a phrase, and need a
+rank for each byte. Spark brings the passages that hold them together by their content, and the same
+doubling then runs on byte ranks within each shard. The result is that of a full suffix array.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +32,7 @@ from pipmill.llm.arrays import (
 from pipmill.llm.batches import (
     SPANS,
     binary_column,
+    dense_numbers,
     flat_bytes,
     flat_fields,
     pieces,
@@ -53,11 +54,11 @@ from pipmill.llm.tables import (
 from pipmill.plans.joins import lookup
 
 _RESULT = {"n_bytes": "long", "n_removed": "long", "removed": SPANS, "kept_bytes": "binary"}
-_BYTES_COMPARED_AT_ONCE = 1 << 23
+UNIQUE = -1
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 200, shard_passages: int = 1 << 14
+    docs: DataFrame, min_bytes: int = 200, shard_passages: int = 1 << 13
 ) -> DataFrame:
     """Drop each byte of a ``min_bytes``-byte string that also starts anywhere else.
 
@@ -193,7 +194,10 @@ def _compare_shard(shard: pa.Table, width: int) -> pa.Table:
     data, offsets = flat_bytes(spellings.dictionary)
     n_windows = np.diff(offsets) - width + 1
     owner, start = owners(n_windows), ranges(0, n_windows)
-    first = _first_equal(data, offsets[owner] + start, width)
+    rank, first = byte_ranks(data, offsets, width)[offsets[owner] + start], np.arange(len(owner))
+    shared = np.flatnonzero(rank != UNIQUE)
+    _, earliest, which = np.unique(rank[shared], return_index=True, return_inverse=True)
+    first[shared] = shared[earliest][which]
     repeated = np.bincount(first, copies[owner])[first] > 1
 
     held_by, opens, closes = merge_spans(owner[repeated], start[repeated], start[repeated] + width)
@@ -210,20 +214,28 @@ def _compare_shard(shard: pa.Table, width: int) -> pa.Table:
     )
 
 
-def _first_equal(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """For each window, the first with the same bytes. A checksum splits them into small lots."""
-    sums = np.append(np.uint16(0), np.cumsum(data * np.uint16(257) * data, dtype=np.uint16))
-    n_lots = len(starts) * width // _BYTES_COMPARED_AT_ONCE | 1
-    lot = (sums[starts + width] - sums[starts]) % n_lots
-    windows = sliding_window_view(data, width)
-    first = np.empty(len(starts), np.int64)
-    for members in np.split(np.argsort(lot, kind="stable"), np.cumsum(np.bincount(lot))[:-1]):
-        buffers = [None, pa.py_buffer(windows[starts[members]])]
-        spelled = pa.Array.from_buffers(pa.binary(width), len(members), buffers)
-        numbers = spelled.dictionary_encode().indices.to_numpy()
-        is_new = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
-        first[members] = members[is_new][numbers]
-    return first
+def byte_ranks(data: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """Rank the ``width`` bytes from each position of some passages, by doubling.
+
+    A position is ``UNIQUE``, and takes no further part, as soon as no other has its prefix or that
+    would run past the end of its passage.
+    """
+    room = (np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))).astype(np.int32)
+    length = min(8, width)
+    alive = np.flatnonzero(room >= length)
+    pairs = eight_bytes(data)[alive] << 64 - 8 * length
+    while True:
+        numbers = dense_numbers(pairs)
+        is_shared = (np.bincount(numbers) > 1)[numbers]
+        alive, rank = alive[is_shared], np.full(len(data), UNIQUE)
+        rank[alive] = numbers[is_shared]
+        if length == width:
+            return rank
+        offset = min(length, width - length)
+        length += offset
+        alive = alive[room[alive] >= length]
+        alive = alive[rank[alive + offset] != UNIQUE]
+        pairs = rank[alive] << 32 | rank[alive + offset]
 
 
 def _drop_bytes(bodies: pa.Array, removals: pa.Array) -> pa.Array:
