@@ -1,7 +1,8 @@
 """Deal vectors into overlapping clusters, and compare stated sets of them exactly, in blocks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,15 @@ from pipmill.llm.batches import list_column
 from pipmill.llm.tables import Scratch
 from pipmill.llm.vamana import centroids
 from pipmill.plans.joins import lookup
+from pipmill.plans.scans import scan_sorted, total
 
 _MOST_CHILDREN = 256
 _BLOCK_VECTORS = 2048
+# Tiles copy each side once per block of the other, so they serve only if one side has few blocks.
+_MOST_COPIES = 2
+_LOT_NUMBERS = 1 << 22
+
+Compare = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def in_node_order(rows: pa.Table) -> pa.Table:
@@ -103,17 +110,19 @@ def count_links_exactly(
 ) -> DataFrame:
     """Per query ``scope`` and ``node``, ``n_links``: the ``copies`` of other targets in range.
 
-    Queries meet the targets of their own ``scope``, one block of each at a time.
+    Queries meet the targets of their own ``scope``, one block of each at a time. A query without
+    links has no row.
     """
 
     def count(asking: pa.Table, asked: pa.Table) -> pa.Table:
         linked = unit_vectors(asking) @ unit_vectors(asked).T >= threshold
         linked &= asking["node"].to_numpy()[:, None] != asked["node"].to_numpy()
         n_links = linked @ asked["copies"].to_numpy()
-        return pa.table({"scope": asking["scope"], "node": asking["node"], "n": n_links})
+        counts = pa.table({"scope": asking["scope"], "node": asking["node"], "n": n_links})
+        return counts.filter(n_links > 0)
 
     sides = (side.select("scope", "node", "vector", "copies") for side in (queries, targets))
-    counts = _in_tiles(*sides, count, "scope long, node long, n long", scratch)
+    counts = _compared(*sides, count, "scope long, node long, n long", scratch)
     return counts.groupBy("scope", "node").agg(F.sum("n").alias("n_links"))
 
 
@@ -128,25 +137,66 @@ def within_reach(centres: DataFrame, nodes: DataFrame, scratch: Scratch) -> Data
 
     centres = centres.select("scope", F.col("centre").alias("node"), "vector", "reach")
     nodes = nodes.select("scope", "node", F.col("vector").cast("array<double>"))
-    return _in_tiles(centres, nodes, pairs, "centre long, node long", scratch)
+    return _compared(centres, nodes, pairs, "centre long, node long", scratch)
 
 
-def _in_tiles(
-    queries: DataFrame,
-    targets: DataFrame,
-    compare: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    scratch: Scratch,
+def _compared(
+    queries: DataFrame, targets: DataFrame, compare: Compare, schema: str, scratch: Scratch
 ) -> DataFrame:
-    """Apply ``compare`` to every block of queries with every block of targets of its ``scope``."""
+    """Apply ``compare`` to every block of queries with every block of targets of its ``scope``.
+
+    However large a scope is, what is shuffled stays in proportion to it.
+    """
     sides = queries.withColumn("asks", F.lit(True)).unionByName(
         targets.withColumn("asks", F.lit(False)), allowMissingColumns=True
     )
+    n_blocks = F.least("n_asking", "n_asked")
     layout = sides.groupBy("scope").agg(
         F.ceil(F.count_if("asks") / _BLOCK_VECTORS).alias("n_asking"),
         F.ceil(F.count_if(~F.col("asks")) / _BLOCK_VECTORS).alias("n_asked"),
     )
-    layout = scratch.save(layout.where(F.least("n_asking", "n_asked") > 0))
+    layout = scratch.save(layout.where(n_blocks > 0))
+    results = [_in_tiles(sides, layout.where(n_blocks <= _MOST_COPIES), compare, schema)]
+    if not (large := layout.where(n_blocks > _MOST_COPIES)).isEmpty():
+        for lot in _lots(lookup(queries, large, ["scope"], "left_semi"), scratch):
+            results.append(_in_place(lot, targets, compare, schema, scratch))
+    return reduce(DataFrame.union, results)
+
+
+def _lots(queries: DataFrame, scratch: Scratch) -> Iterator[pa.Table]:
+    """The queries by scope, as many at a time as have ``_LOT_NUMBERS`` components in all."""
+    pooled, size = queries.withColumn("pool", F.lit(0)), F.size("vector")
+    placed = scan_sorted(pooled, ["pool"], ["scope", "node"], reached=total(size))
+    lot = F.floor((F.col("reached") - size) / _LOT_NUMBERS).alias("lot")
+    dealt = scratch.save(placed.select(*queries.columns, lot))
+    for number in range(dealt.agg(F.max("lot")).first()[0] + 1):
+        yield dealt.where(F.col("lot") == number).toArrow()
+
+
+def _in_place(
+    lot: pa.Table, targets: DataFrame, compare: Compare, schema: str, scratch: Scratch
+) -> DataFrame:
+    """Broadcast a lot of queries, and scan the targets of its scopes past it without a shuffle."""
+    shared = targets.sparkSession.sparkContext.broadcast(lot)
+
+    def blocks(rows: pa.Table, scope: int) -> list[pa.Table]:
+        own = rows.filter(rows["scope"].to_numpy() == scope)
+        return [own.slice(start, _BLOCK_VECTORS) for start in range(0, len(own), _BLOCK_VECTORS)]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.table, batches):
+            for scope in rows["scope"].unique().to_pylist():
+                for asking, asked in product(blocks(shared.value, scope), blocks(rows, scope)):
+                    yield from compare(asking, asked).to_batches()
+
+    wanted = targets.where(F.col("scope").isin(lot["scope"].unique().to_pylist()))
+    found = scratch.save(wanted.mapInArrow(scan, schema))
+    shared.unpersist()
+    return found
+
+
+def _in_tiles(sides: DataFrame, layout: DataFrame, compare: Compare, schema: str) -> DataFrame:
+    """Shuffle each block of queries together with each block of targets of the same scope."""
     asks, n_asking, n_asked = F.col("asks"), F.col("n_asking"), F.col("n_asked")
     own = F.pmod(F.xxhash64("node", "asks"), F.when(asks, n_asking).otherwise(n_asked))
     tiles = F.transform(

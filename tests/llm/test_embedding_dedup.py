@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pipmill.llm import embedding_dedup, queries
+from pipmill.llm import embedding_dedup, queries, vector_shards
 from pipmill.llm.embedding_dedup import GraphSettings, find_similar_vectors
 from pipmill.llm.tables import scratch_tables
 from pipmill.llm.vamana import build_graph, range_search, robust_prune
@@ -69,6 +69,29 @@ def test_even_a_dense_crowd_is_split_into_overlapping_shards(spark, planted):
 
 
 @pytest.mark.usefixtures("as_if_huge")
+def test_exact_counts_of_a_large_scope_copy_no_target(spark, monkeypatch):
+    monkeypatch.setattr(vector_shards, "_BLOCK_VECTORS", 16)
+    monkeypatch.setattr(vector_shards, "_LOT_NUMBERS", 500)
+    tiled, lots = [], []
+    in_tiles, in_place = vector_shards._in_tiles, vector_shards._in_place
+    monkeypatch.setattr(
+        vector_shards, "_in_tiles", lambda *a: tiled.extend(a[1].collect()) or in_tiles(*a)
+    )
+    monkeypatch.setattr(vector_shards, "_in_place", lambda *a: lots.append(a[0]) or in_place(*a))
+    vectors, node = np.random.default_rng(0).normal(size=(1000, 3)), np.arange(1000)
+    scope = np.repeat([0, 1, 2], [600, 340, 60])
+    table = {"scope": scope, "node": node, "vector": list(vectors), "copies": node % 3 + 1}
+    targets = spark.createDataFrame(pa.table(table))
+
+    with scratch_tables(spark) as scratch:
+        asking = targets.where("node % 3 = 0")
+        found = vector_shards.count_links_exactly(asking, targets, 0.9, scratch).collect()
+
+    counts = cosine_links(vectors, scope, 0.9) @ table["copies"]
+    assert sorted(found) == [(scope[n], n, counts[n]) for n in node[::3] if counts[n]]
+    assert [row.scope for row in tiled] == [2] and list(map(len, lots)) == [167, 147]
+
+
 def test_links_are_true_and_nearly_all_are_found(spark, planted):
     labels = (np.arange(len(planted)) % 7 == 0).astype(np.int32)
     linked = cosine_links(planted, labels, 0.93)
