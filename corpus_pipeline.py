@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
-given.
+given, whatever their names and with their nulls. Every stage reads each text whole, however long,
+and gives an empty table for an empty one.
 """
 
 import argparse
@@ -17,29 +18,45 @@ from pipmill.llm.quality import score_quality
 from pipmill.llm.queries import multilingual_ranks, quality_model, read_table
 from pipmill.llm.secret_scan import find_secrets, redact_secrets
 from pipmill.llm.tables import saved, scratch_tables
+from pipmill.plans.staging import scratch_scope
 from pipmill.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the quality rules accept; all of it if there are no labels to learn from."""
+    """Keep what the quality rules accept; all of it if there are no labels to learn from.
+
+    A null text is judged as an empty one, by the same rules as any other. A score right at the
+    threshold is accepted, and repeated rows stay or go together.
+    """
     scored = score_quality(_packed(docs), quality_model(spark, docs, sf_dir))
     return scored.where(F.col("predicted") == 1).select(*_unpacked(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group that shares 80% of its five-word shingles, and wordless rows."""
+    """Keep one row of each group that shares 80% of its five-word shingles.
+
+    That is the row with the smallest ``doc_id``, null ids last, or any one of several with that id.
+    Rows without a word, null and empty texts among them, are in no group and all stay.
+    """
     grouped = find_near_duplicates(_packed(docs), threshold=0.8, shingle_words=5)
     return grouped.where("kept").select(*_unpacked(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that hold no benchmark item, null and empty texts among them."""
+    """Keep the rows that hold no benchmark item, null and empty texts among them.
+
+    A match right at the threshold counts, and repeated rows stay or go together.
+    """
     searched = find_leaks(_packed(docs), read_table(spark, sf_dir, "benchmark"))
     return searched.where(F.size("leaks") == 0).select(*_unpacked(docs))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets redacted and ``n_chars`` following any change."""
+    """Keep every row, with its secrets redacted and ``n_chars`` following any change.
+
+    Only what was recognized as a secret is replaced. All other texts, null and empty ones too, stay
+    exactly as they are, and so does a payload that could not be read.
+    """
     redacted = redact_secrets(find_secrets(_packed(docs)))
     if "n_chars" in docs.columns:
         length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
@@ -48,7 +65,11 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``; a null text has none."""
+    """Replace each text by its ``token_ids`` and ``n_tokens``.
+
+    These take the place of any columns with the same names. A null or empty text has no tokens, and
+    every row stays.
+    """
     encoded = encode(docs, multilingual_ranks(spark)).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -63,12 +84,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, handing each result on as a Parquet table."""
+    """Apply all stages to the folder's documents, handing each result on as a Parquet table.
+
+    Only the last table, which the returned rows are read from, is left in the shared folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     with scratch_tables(spark) as scratch:
         for _, stage in filters:
-            docs = scratch.save(stage(spark, docs, sf_dir))
+            with scratch_scope(spark):
+                docs = scratch.save(stage(spark, docs, sf_dir))
         return saved(last(spark, docs, sf_dir))
 
 
