@@ -1,4 +1,5 @@
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pipmill.llm import bpe, queries
 from pipmill.llm.tables import saved, scratch_tables
+from pipmill.plans.staging import concurrently, shared_folder
 
 
 @pytest.fixture
@@ -33,7 +35,11 @@ def corpus(spark, tmp_path, prose) -> tuple[str, dict[int, str]]:
 
 def test_every_stage_takes_effect_and_clean_documents_pass(spark, corpus):
     folder, expected = corpus
+    shared = shared_folder(spark).removeprefix("file:")
+    before = set(os.listdir(shared))
     encoded = corpus_pipeline.run(spark, folder)
+    [left] = set(os.listdir(shared)) - before
+    assert all(f"/{left}/" in file for file in encoded.inputFiles())
     rows = bpe.decode(encoded, queries.multilingual_ranks(spark)).collect()
     assert sorted((row.doc_id, row.decoded.decode()) for row in rows) == sorted(expected.items())
     assert all(row.n_chars == len(expected[row.doc_id]) for row in rows)
@@ -53,6 +59,27 @@ def test_stages_keep_the_columns_of_empty_and_null_tables(spark, corpus, n_rows)
     ] * n_rows
 
 
+def test_empty_and_very_long_texts_and_taken_names_pass_the_stages(spark, corpus, prose):
+    folder, _ = corpus
+    long = f"{prose(150_000)} %{'25' * 11}41 &{'amp;' * 11}lt; {prose(150_000)}"
+    # The token is made up for the test.
+    rows = [(900, ""), (900, ""), (901, f"{long} token:madeup12"), (902, f"{long} again")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = docs.withColumns({name: F.lit("mine") for name in ("n_tokens", "token_ids", "unread")})
+    for _, stage in corpus_pipeline.STAGES:
+        docs = saved(stage(spark, docs, folder))
+    found = bpe.decode(docs, queries.multilingual_ranks(spark)).collect()
+    expected = [(900, ""), (900, ""), (901, f"{long} <redacted>")]
+    assert sorted((row.doc_id, row.decoded.decode()) for row in found) == expected
+    assert all(row.n_tokens == len(row.token_ids) and row.unread == "mine" for row in found)
+
+
+def test_overlapping_writes_leave_the_settings_as_they_were(spark):
+    before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    concurrently(spark, *[partial(saved, spark.range(10**n)) for n in range(6)])
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before
+
+
 def test_scratch_tables_go_even_after_a_failure_and_results_stay(spark):
     with pytest.raises(ZeroDivisionError), scratch_tables(spark) as scratch:
         passing = scratch.save(spark.range(5))
