@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 from pipmill.folders import Folder
-from pipmill.sources.files import fetch_loose, list_loose
+from pipmill.sources.files import fetch_loose
+from pipmill.sources.listing import list_loose
 from pipmill.sources.reports import with_charset
 from pipmill.sources.tables import read_as
 

@@ -9,18 +9,16 @@ pass over empty files and over names that start with ``_`` or ``.``.
 """
 
 import io
-import re
 from collections.abc import Callable, Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipmill.folders import Folder
 from pipmill.keys import Strategies
-from pipmill.plans.staging import fan_out, materialize, spread
+from pipmill.plans.staging import fan_out, spread
+from pipmill.sources.listing import arrow_address
 
 VERSION_COLUMNS = ("file_id", "file_path", "modified_at")
 
@@ -39,42 +37,14 @@ def is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def list_loose(
-    spark: SparkSession, folder: str, wanted: Callable[[str], bool] | None = None
+def fetch_loose(
+    listed: DataFrame, folder: str, block_bytes: int | None = None, missing_ok: bool = False
 ) -> DataFrame:
-    """The ``VERSION_COLUMNS`` and ``length`` of every file under ``folder``, as of now.
-
-    Only the entries of ``folder`` whose name is ``wanted`` are visited, each by one task.
-    """
-    address = arrow_address(spark, folder)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(address)
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            entries = [file_system.get_file_info(path)]
-            if entries[0].type == FileType.Directory:
-                entries = file_system.get_file_info(FileSelector(path, recursive=True))
-            found = [
-                (entry.path[len(root) + 1 :], entry.mtime_ns // 1000, entry.size)
-                for entry in entries
-                if entry.is_file
-            ]
-            kinds = {"file_path": "string", "modified_at": "timestamp[us]", "length": "int64"}
-            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(kinds)))
-
-    file_system, root = FileSystem.from_uri(address)
-    top = file_system.get_file_info(FileSelector(root))
-    paths = [entry.path for entry in top if wanted is None or wanted(entry.base_name)]
-    starts = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    files = starts.mapInArrow(walk, "file_path string, modified_at timestamp_ntz, length bigint")
-    return materialize(files.select(F.xxhash64(*files.columns).alias("file_id"), "*"))
-
-
-def fetch_loose(listed: DataFrame, folder: str, block_bytes: int | None = None) -> DataFrame:
     """Add the binary ``body`` to rows of ``list_loose``. Only these files are opened.
 
     With ``block_bytes``, a file gives one row per ``block_start``, holding the whole lines that
-    begin in that block. One huge file is then shared among many tasks.
+    begin in that block. One huge file is then shared among many tasks. With ``missing_ok``, a file
+    that is not there has a null body and is no error.
     """
     address, batch_bytes = arrow_address(listed.sparkSession, folder), _BODY_BYTES_PER_BATCH
 
@@ -87,23 +57,32 @@ def fetch_loose(listed: DataFrame, folder: str, block_bytes: int | None = None)
         body = stream.read(start + block_bytes - stream.tell())
         return body + stream.readline() if body and not body.endswith(b"\n") else body
 
+    def body_of(file_system: FileSystem, path: str, start: int) -> bytes | None:
+        try:
+            with io.BufferedReader(file_system.open_input_file(path)) as stream:
+                return read(stream, start)
+        except FileNotFoundError:
+            if missing_ok:
+                return None
+            raise
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(address)
         for batch in batches:
             bodies, size = [], 0
             for done, block in enumerate(batch.select(["file_path", "block_start"]).to_pylist(), 1):
-                source = file_system.open_input_file(f"{root}/{block['file_path']}")
-                with io.BufferedReader(source) as stream:
-                    bodies.append(read(stream, block["block_start"]))
-                size += len(bodies[-1])
+                path, start = block.values()
+                bodies.append(body_of(file_system, f"{root}/{path}", start))
+                size += len(bodies[-1] or b"")
                 if size >= batch_bytes or done == len(batch):
-                    yield batch[done - len(bodies) : done].append_column("body", pa.array(bodies))
+                    column = pa.array(bodies, pa.binary())
+                    yield batch[done - len(bodies) : done].append_column("body", column)
                     bodies, size = [], 0
 
     last_byte = F.greatest(F.col("length") - 1, F.lit(0))
     starts = F.sequence(F.lit(0), last_byte, F.lit(block_bytes)) if block_bytes else F.lit([0])
     blocks = listed.withColumn("block_start", F.explode(starts)).drop("length")
-    schema = blocks.withColumn("body", F.lit(b"")).schema
+    schema = blocks.withColumn("body", F.lit(None).cast("binary")).schema
     return fan_out(blocks, ["file_id", "block_start"]).mapInArrow(fetch, schema)
 
 
@@ -151,8 +130,3 @@ def fetch_packed(listed: DataFrame, deliveries: DataFrame) -> DataFrame:
 def current_versions(deliveries: DataFrame) -> DataFrame:
     """The newest delivery of each path."""
     return fetch_packed(list_packed(deliveries), deliveries)
-
-
-def arrow_address(spark: SparkSession, folder: str) -> str:
-    """The folder as Arrow names it, which knows Hadoop's ``s3a`` as ``s3``."""
-    return quote(re.sub(r"\As3a:", "s3:", Folder(spark, folder).qualified), safe=":/@")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipmill.functions import markup
-from pipmill.functions.text import matches, or_null
+from pipmill.functions.text import matches, or_null, trimmed
 from pipmill.functions.times import printed_date, printed_time
 from pipmill.keys import RUN, Keys, Strategies
 from pipmill.plans.joins import lookup
@@ -22,12 +22,12 @@ from pipmill.sources.files import (
     fetch_loose,
     fetch_packed,
     is_packed,
-    list_loose,
     list_packed,
     of_strategies,
     strategy_folders,
     version_index,
 )
+from pipmill.sources.listing import list_loose
 from pipmill.sources.tables import read_as
 
 # BKT_<strategy>/RESULT-<symbol>-<date>-<timeframe>.html for a backtest, and
@@ -106,12 +106,25 @@ def rerun_reports(deliveries: DataFrame, job_kind: str) -> DataFrame:
     return of_kind(with_run_keys(fetch_packed(wanted, deliveries)), job_kind)
 
 
-def with_charset(loose: DataFrame, charset: str | None = None) -> DataFrame:
-    """Give loose files the columns of a packed archive, with the charset that each declares."""
+def with_charset(
+    loose: DataFrame, charset: str | None = None, charset_folder: str | None = None
+) -> DataFrame:
+    """Give loose files the columns of a packed archive, with the charset that each declares.
+
+    A ``charset`` overrides that for all files. Whoever delivers a file may also hand its charset
+    over, by first writing the name to the same path within ``charset_folder``.
+    """
+    given = F.lit(charset)
+    if charset_folder is not None:
+        noted = loose.select(*VERSION_COLUMNS, F.col("body").alias("report"))
+        loose = fetch_loose(noted, charset_folder, missing_ok=True).select(
+            *VERSION_COLUMNS, F.col("report").alias("body"), F.col("body").alias("note")
+        )
+        given = F.coalesce(or_null(trimmed(F.col("note").cast("string"))), given)
     meta_tag = r"""(?i)<meta[^>]*charset\s*=\s*["']?([\w-]+)"""
     declared = or_null(F.regexp_extract(F.decode("body", "ISO-8859-1"), meta_tag, 1))
     guessed = F.when(F.is_valid_utf8(F.col("body").cast("string")), "utf-8").otherwise("cp932")
-    name = F.lower(F.coalesce(F.lit(charset), declared, guessed))
+    name = F.lower(F.coalesce(given, declared, guessed))
     return loose.select(*VERSION_COLUMNS, name.alias("charset_name"), "body")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pipmill.functions.text import SPACE, bind, finite_number
 from pipmill.plans.staging import evaluated_once
 from pipmill.session import scoped_settings
-from pipmill.sources.files import LENIENT_DECODING, fetch_loose, is_packed, list_loose
+from pipmill.sources.files import LENIENT_DECODING, fetch_loose, is_packed
+from pipmill.sources.listing import list_loose
 from pipmill.sources.tables import read_as
 
 SUFFIX = ".set"
@@ -58,6 +59,32 @@ def swept_names(set_files: DataFrame) -> DataFrame:
     return _readable(set_files).select(_strategy(), marked_names(F.col("body")).alias("names"))
 
 
+def by_strategy(set_files: DataFrame) -> DataFrame:
+    """The rows of ``read_set_files`` under their ``strategy``, with their swept ``names``."""
+    named = set_files.where(F.col("file_name").endswith(SUFFIX))
+    names = marked_names(F.col("body")).alias("names")
+    return named.select(_strategy(), "body", "undecodable", names)
+
+
+def with_values(body: Column, values: Column) -> Column:
+    """A file's text with each swept parameter fixed at its text in the map ``values``.
+
+    The parameter's old value lines go, and each of its marks is turned off and gets the new value
+    before it. All other lines stay. Every line ends in CRLF, as the tester writes them.
+    """
+
+    def rewritten(line: Column) -> Column:
+        name = F.substring_index(line, ",", 1)
+        value = F.concat(name, F.lit("="), F.try_element_at(values, name))
+        fixed = F.concat(value, F.lit("\r\n"), F.regexp_replace(line, _SWEPT_MARK, ",F=0"))
+        is_old = F.exists(F.map_keys(values), lambda n: line.startswith(F.concat(n, F.lit("="))))
+        kept = F.when(line.rlike(_SWEPT_MARK), fixed).otherwise(line)
+        return F.when(~is_old, F.concat(kept, F.lit("\r\n")))
+
+    lines = F.split(F.regexp_replace(body, r"\r?\n\z", ""), r"\r?\n")
+    return F.array_join(F.transform(lines, rewritten), "")
+
+
 def swept_parameters(set_files: DataFrame) -> DataFrame:
     """One row per strategy and swept ``name``, with its ``position`` from 0."""
     each_name = F.posexplode("names").alias("position", "name")

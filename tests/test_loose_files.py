@@ -8,7 +8,8 @@ from pipmill.jobs.packing import pack_reports
 from pipmill.keys import RUN
 from pipmill.operators import cohorts
 from pipmill.sources import reports, set_files, tracker_logs
-from pipmill.sources.files import list_loose, strategy_folders
+from pipmill.sources.files import strategy_folders
+from pipmill.sources.listing import list_loose
 from pipmill.sources.settings import read_experiments
 from pipmill.sources.tables import table_path
 from tests.support import builders
