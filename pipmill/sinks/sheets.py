@@ -7,6 +7,9 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StructField, Struc
 from pipmill.keys import RUN, Keys
 from pipmill.plans.joins import lookup
 
+# What a spreadsheet opens. It also bounds the headings that a wide table needs on the driver.
+MOST_COLUMNS = 16_384
+
 # The columns that order the rows of any result table, as far as it has them.
 _SHEET_ORDER = (
     *RUN,
@@ -20,24 +23,33 @@ def in_key_order(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.sortWithinPartitions(*keys)
 
 
+def shift_headings(shifts: range) -> list[str]:
+    """The names of the columns for some shifts, unless no table could have that many."""
+    if len(shifts) > MOST_COLUMNS:
+        raise ValueError(
+            f"The shifts {shifts[0]} to {shifts[-1]} need more than {MOST_COLUMNS} columns. "
+            "Choose fewer runs or shifts, or export workbooks, where each run has its own columns."
+        )
+    return list(map(str, shifts))
+
+
 def shift_columns(matrix: DataFrame) -> DataFrame:
-    """Turn the ``edge_ratios`` of an edge matrix into one column per shift, in numeric order."""
+    """Turn the ``edge_ratios`` of some runs into one table with a column per shift of any."""
     first = F.col("first_shift")
     lowest, end = matrix.agg(F.min(first), F.max(first + F.size("edge_ratios"))).first()
-    cells = [f"get(edge_ratios, {n} - first_shift) AS `{n}`" for n in range(lowest or 0, end or 0)]
+    headings = shift_headings(range(lowest or 0, end or 0))
+    cells = [f"get(edge_ratios, {n} - first_shift) AS `{n}`" for n in headings]
     return matrix.selectExpr(*matrix.drop("first_shift", "edge_ratios").columns, *cells)
 
 
-def pivot_shifts(cells: DataFrame, blank_shifts: bool = True) -> DataFrame:
-    """Turn rows of ``shift`` and ``edge_ratio`` into one column per shift, in numeric order.
-
-    Without ``blank_shifts``, a shift that no row has gets no column; no value is lost by that.
-    """
-    shifts = sorted(shift for (shift,) in cells.select("shift").distinct().collect())
-    if blank_shifts and shifts:
-        shifts = list(range(shifts[0], shifts[-1] + 1))
+def pivot_shifts(cells: DataFrame) -> DataFrame:
+    """Like ``shift_columns``, for rows of ``shift`` and ``edge_ratio``. Blank shifts are kept."""
+    lowest, end = cells.agg(F.min("shift"), F.max("shift").cast("bigint") + 1).first()
+    headings = shift_headings(range(lowest or 0, end or 0))
     row = cells.drop("shift", "edge_ratio").columns
-    return cells.repartition(*row).groupBy(*row).pivot("shift", shifts).max("edge_ratio")
+    by_shift = F.map_from_entries(F.collect_list(F.struct("shift", "edge_ratio"))).alias("ratios")
+    columns = [f"try_element_at(ratios, {n}) AS `{n}`" for n in headings]
+    return cells.groupBy(*row).agg(by_shift).selectExpr(*row, *columns)
 
 
 def with_parameter_map(sets: DataFrame, swept_names: DataFrame) -> DataFrame:
@@ -58,7 +70,9 @@ def parameter_columns(rows: DataFrame, names: Keys | None = None, prefix: str =
     """
     if names is None:
         found = rows.select(F.explode(F.map_keys("parameters"))).distinct()
-        names = sorted(name for (name,) in found.collect())
+        names = sorted(name for (name,) in found.take(MOST_COLUMNS + 1))
+    if len(names) > MOST_COLUMNS:
+        raise ValueError(f"More than {MOST_COLUMNS} parameters; choose fewer strategies.")
     values = [F.try_element_at("parameters", F.lit(name)).alias(prefix + name) for name in names]
     return rows.select("*", *values).drop("parameters", "param_values")
 
@@ -76,7 +90,7 @@ def write_sheet(rows: DataFrame, folder: str) -> None:
         return F.base64(value).alias(field.name) if field.dataType == BinaryType() else value
 
     if {"sheet", "cohort", "shift", "edge_ratio"} <= set(rows.columns):
-        rows = pivot_shifts(rows, blank_shifts=False)
+        rows = pivot_shifts(rows)
     order = [name for name in _SHEET_ORDER if name in rows.columns]
     if order:
         as_stored = F.monotonically_increasing_id()

@@ -16,6 +16,7 @@ from pipmill.jobs.packing import pack_reports
 from pipmill.jobs.sweep import run_sweep_job
 from pipmill.jobs.validation import run_entry_validation_job, run_move_validation_job
 from pipmill.operators import ledger
+from pipmill.sinks.matrices import read_matrix
 from pipmill.sinks.quarantine import open_quarantine
 from pipmill.sinks.store import ResultStore
 from pipmill.sources import reports
@@ -129,10 +130,8 @@ def test_validation_jobs_use_the_log_order_and_the_chosen_zone(spark, inputs, ou
 
     run_entry_validation_job(experiments, logs, output)
     store = run_entry_validation_job(experiments, logs, output, ["A"], zone="Asia/Tokyo")
-    assert_rows(
-        store.read("ER_hour").select("strategy", "cohort", "1", "2", "3", "4"),
-        [("A", "19", 1, 2, None, None), ("B", "09", 1, None, None, 3)],
-    )
+    assert_rows(read_matrix(store, "ER_hour", strategy="A"), [("19", 1, 1, 2)])
+    assert_rows(read_matrix(store, "ER_hour", strategy="B"), [("09", 1, 1, None, None, 3)])
     assert_rows(
         store.read("runs").select("strategy", "status"),
         [("A", "ok"), ("B", "ok"), ("Junk", "no_ticks"), ("Absent", "missing")],
@@ -153,7 +152,7 @@ def test_validating_moves_leaves_the_edge_tables_in_the_same_output(spark, input
     write_files(inputs, {log_path("A"): "1,1,0,9\n"})
     store = run_move_validation_job(experiments, logs, output)
     assert_rows(store.read("moves").select("pl_max"), [(9,)] * 3)
-    assert_rows(store.read("ER_Year").select("1", "2"), [(1, 2)])
+    assert_rows(read_matrix(store, "ER_Year").select("1", "2"), [(1, 2)])
 
     sheet = saved_as_csv("edge_matrix", output)[["sheet", "1", "2"]]
     names = ("ER_Year", "ER_Year_hour", "ER_hour")
@@ -164,12 +163,12 @@ def test_a_stray_huge_shift_costs_one_cell_per_sheet(spark, inputs, output):
     settings = [experiment("validation", name) for name in ("A", "B")]
     files = {log_path("A"): "1,1,0,-2\n1,999999999,60,6\n", log_path("B"): "1,1,0,-2\n1,2,60,4\n"}
     experiments, logs = builders.frame(spark, "experiments", settings), write_files(inputs, files)
-    store = run_entry_validation_job(experiments, logs, output, blank_shifts=False)
-    sheet = store.read("ER_Year")
-    assert sheet.columns[-4:] == ["n_orders", "1", "2", "999999999"]
-    assert_rows(
-        sheet.select("strategy", *sheet.columns[-3:]), [("A", 1, None, 3), ("B", 1, 2, None)]
-    )
+    store = run_entry_validation_job(experiments, logs, output)
+    assert_rows(read_matrix(store, "ER_Year", strategy="B"), [("1970", 1, 1, 2)])
+    page = read_matrix(store, "ER_Year", range(999_999_998, 10**9), strategy="A")
+    assert page.columns == ["cohort", "n_orders", "999999998", "999999999"]
+    assert_rows(page, [("1970", 1, None, 3)])
+    assert store.read("matrix_files").count() == 9
     assert store.read("edge_matrix").count() == 12
 
 
