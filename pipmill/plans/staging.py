@@ -72,9 +72,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return kept
 
 
-def stage(rows: DataFrame, partition_by: Keys = ()) -> DataFrame:
-    """Like ``materialize``, but as Parquet: for wide rows of which each reader wants a part."""
-    spark = rows.sparkSession
+def stage(
+    rows: DataFrame, partition_by: Keys = (), reader: SparkSession | None = None
+) -> DataFrame:
+    """Like ``materialize``, but as Parquet: for wide rows of which each reader wants a part.
+
+    The result belongs to the session ``reader``, by default to that of the rows.
+    """
+    spark = reader or rows.sparkSession
     path = temporary_folder(spark, "staged")
     rows.write.partitionBy(list(partition_by)).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pipmill.plans.staging import scratch_scope
 from pipmill.session import scoped_settings
 from pipmill.sinks.store import ResultStore
 from pipmill.sources.tables import SCHEMAS
@@ -55,7 +56,8 @@ def start(
     spark = rows.sparkSession
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        apply(batch)
+        with scratch_scope(spark):
+            apply(batch)
         store.compact(options.max_batches)
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
