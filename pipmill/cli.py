@@ -9,17 +9,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pipmill.jobs import archive_load, backtest, export, packing, sweep, upserts, validation
-from pipmill.jobs.spreadsheets import export_sheets, list_sheets
+from pipmill.jobs.spreadsheets import WORKBOOKS, export_sheets, list_sheets
+from pipmill.jobs.tuning import run_tuning_job
+from pipmill.operators.edge import SHEETS
 from pipmill.operators.summaries import TABLE_NAMES
+from pipmill.plans.staging import scratch_scope
 from pipmill.queries.catalog import all_queries
 from pipmill.queries.inputs import swept_names
 from pipmill.session import build_session
+from pipmill.sinks.matrices import read_matrix
 from pipmill.sinks.sheets import write_sheet
 from pipmill.sinks.store import ResultStore
 from pipmill.sources import set_files
 from pipmill.sources.settings import read_experiments
 from pipmill.sources.tables import read_as, read_table
 from pipmill.streaming import aggregates, ingest, revisions
+from pipmill.streaming.archive import watch_archive
 from pipmill.streaming.runner import StreamOptions, read_stream
 
 Arguments = argparse.Namespace
@@ -42,7 +47,9 @@ _LIVE_TABLES = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand named in ``argv``."""
     arguments = _parser().parse_args(argv)
-    arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_scope(spark):
+        arguments.run(spark, arguments)
 
 
 def _backtest(spark: SparkSession, args: Arguments) -> None:
@@ -59,10 +66,17 @@ def _sweep(spark: SparkSession, args: Arguments) -> None:
     _show_outcome(sweep.run_sweep_job(experiments, *locations, args.strategy))
 
 
+def _tune(spark: SparkSession, args: Arguments) -> None:
+    """Write each sweep's steadiest set as a parameter file for the confirming backtest."""
+    passes = read_as(spark, args.passes, "sweep_passes")
+    store = run_tuning_job(passes, args.parameter_files, args.output, args.strategy, args.charset)
+    store.read("files").select("path", "sr").show(truncate=False)
+    store.read("skipped").groupBy("reason").count().show(truncate=False)
+
+
 def _validate_entries(spark: SparkSession, args: Arguments) -> None:
     """Store edge-ratio matrices and move distributions from tracker logs."""
-    job = partial(validation.run_entry_validation_job, blank_shifts=not args.no_blank_shifts)
-    _validate(job, spark, args)
+    _validate(validation.run_entry_validation_job, spark, args)
 
 
 def _validate_moves(spark: SparkSession, args: Arguments) -> None:
@@ -75,6 +89,22 @@ def _validate(job: Callable[..., ResultStore], spark: SparkSession, args: Argume
     _show_outcome(job(experiments, args.logs, args.output, args.strategy, args.zone))
 
 
+def _matrix(spark: SparkSession, args: Arguments) -> None:
+    """Read one run's stored edge matrix, with a column for each of its shifts."""
+    run = dict(pair.split("=", 1) for pair in args.keys)
+    shifts = args.shifts and range(args.shifts[0], args.shifts[1] + 1)
+    _deliver(read_matrix(ResultStore.open(spark, args.output), args.sheet, shifts, **run), args)
+
+
+def _watch_archive(spark: SparkSession, args: Arguments) -> None:
+    """Keep the backtest and sweep tables current from a folder that the tester writes to."""
+    backtests = read_experiments(spark, args.backtest_settings, "backtest")
+    sweeps = read_experiments(spark, args.sweep_settings, "sweep")
+    experiments = backtests.where("job_kind = 'backtest'").union(sweeps.where("job_kind = 'sweep'"))
+    locations = (args.folder, args.parameter_files, args.output)
+    watch_archive(experiments, *locations, StreamOptions(args.interval)).awaitTermination()
+
+
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load all backtest reports that are not finished yet; safe to stop and to restart."""
     archive_load.load_backtests(spark, args.archive, args.output, args.portions, args.stop_after)
@@ -103,7 +133,7 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _sheets(spark: SparkSession, args: Arguments) -> None:
     """Save a job's stored results as a folder of CSV sheets for each run or sweep."""
-    export_sheets(ResultStore.open(spark, args.results), args.output, args.strategy)
+    export_sheets(ResultStore.open(spark, args.results), args.output, args.strategy, args.workbooks)
 
 
 def _find_sheets(spark: SparkSession, args: Arguments) -> None:
@@ -178,6 +208,8 @@ def _parser() -> argparse.ArgumentParser:
         "--parameter-files": _required("folder of .set files, or packed .parquet table"),
         "--logs": _required("folder of tracker logs, or packed .parquet table"),
         "--events": _required("Parquet table of order events"),
+        "--passes": _required("Parquet table of sweep passes"),
+        "--charset": {"choices": ["utf-8", "cp932"], "default": "utf-8", "help": "of new files"},
         "--results": _required("output folder of a backtest, sweep or validation job"),
         "--data": _required("folder that holds the archive's tables"),
         "--output": _required("folder of the results"),
@@ -186,7 +218,12 @@ def _parser() -> argparse.ArgumentParser:
         "--date-to": {"type": _day, "help": "last day, instead of that in the settings"},
         "--periods": {"nargs": "+", "choices": list(TABLE_NAMES), "default": ["year", "month"]},
         "--zone": {"default": "UTC", "help": "time zone of entry years and hours"},
-        "--no-blank-shifts": {"action": "store_true", "help": "no columns for unobserved shifts"},
+        "--keys": {"nargs": "+", "default": [], "metavar": "KEY=VALUE", "help": "of the run"},
+        "--shifts": {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST"), "help": "only these"},
+        "--workbooks": {"nargs": "+", "choices": WORKBOOKS, "default": WORKBOOKS},
+        "--backtest-settings": _required("INI file or Parquet table of backtest experiments"),
+        "--sweep-settings": _required("INI file or Parquet table of sweep experiments"),
+        "--folder": _required("folder in which the tester writes its reports"),
         "--portions": {"type": int, "default": 8, "help": "how often progress is saved"},
         "--stop-after": {"type": int, "help": "stop after this many portions"},
         "--where": {"help": "SQL condition on the rows"},
@@ -200,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
         "--state-partitions": {"type": int, "help": "default: the session's shuffle partitions"},
         "live": {"choices": list(_LIVE_TABLES)},
         "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of those below"},
+        "sheet": {"choices": list(SHEETS)},
         "table": {"help": "name of the stored table"},
     }
     commands = {
@@ -208,17 +246,20 @@ def _parser() -> argparse.ArgumentParser:
             "--settings --archive --output --strategy --date-from --date-to --periods",
         ),
         "sweep": (_sweep, "--settings --archive --parameter-files --output --strategy"),
-        "validate-entries": (
-            _validate_entries,
-            "--settings --logs --output --strategy --zone --no-blank-shifts",
-        ),
+        "tune": (_tune, "--passes --parameter-files --output --strategy --charset"),
+        "validate-entries": (_validate_entries, "--settings --logs --output --strategy --zone"),
         "validate-moves": (_validate_moves, "--settings --logs --output --strategy --zone"),
+        "matrix": (_matrix, "sheet --output --keys --shifts --where --save --format"),
+        "watch-archive": (
+            _watch_archive,
+            "--backtest-settings --sweep-settings --parameter-files --folder --output --interval",
+        ),
         "load": (_load, "--archive --output --portions --stop-after"),
         "merge-events": (_merge_events, "--archive --output"),
         "merge-passes": (_merge_passes, "--archive --parameter-files --output"),
         "merge-ticks": (_merge_ticks, "--logs --output"),
         "export": (_export, "--events --output"),
-        "sheets": (_sheets, "--results --output --strategy"),
+        "sheets": (_sheets, "--results --output --strategy --workbooks"),
         "find-sheets": (_find_sheets, "--output --where --save --format"),
         "pack": (_pack, "--archive --output"),
         "compact": (_compact, "--output"),
