@@ -67,24 +67,28 @@ def earliest_per_level(breaches: DataFrame, run: Keys = RUN_ID) -> DataFrame:
 
 def curve_totals(closings: DataFrame, run: Keys = RUN_ID) -> DataFrame:
     """``n_trades``, ``net_profit`` and ``max_fall`` of each run's profit curve, starting at 0."""
-    chunk = [*run, scans.CHUNK]
-    so_far = scans.so_far(chunk, ["event_no"])
-    stretches = (
-        scans.serial_chunks(closings, "event_no")
-        .withColumn("level", F.sum("profit").over(so_far))
+    chunked = scans.serial_chunks(closings, "event_no")
+    stretches = curve_stretches(chunked, [*run, scans.CHUNK], "event_no")
+    return join_stretches(stretches, run, [scans.CHUNK]).select(
+        *run, "n_trades", F.col("gain").alias("net_profit"), F.col("fall").alias("max_fall")
+    )
+
+
+def curve_stretches(steps: DataFrame, stretch: Keys, order: str) -> DataFrame:
+    """Sum up each ``stretch`` of bounded size, along which ``profit`` is added in ``order``."""
+    so_far = scans.so_far(stretch, [order])
+    return (
+        steps.withColumn("level", F.sum("profit").over(so_far))
         .withColumn("peak", F.greatest(F.max("level").over(so_far), F.lit(0.0)))
-        .groupBy(*chunk)
+        .groupBy(*stretch)
         .agg(
             F.count("*").alias("n_trades"),
-            F.max_by("level", "event_no").alias("gain"),
+            F.max_by("level", order).alias("gain"),
             F.max("peak").alias("high"),
             F.min("level").alias("low"),
             F.max(F.col("peak") - F.col("level")).alias("fall"),
         )
     )
-    return join_stretches(stretches, run, [scans.CHUNK]).select(
-        *run, "n_trades", F.col("gain").alias("net_profit"), F.col("fall").alias("max_fall")
-    )
 
 
 def join_stretches(stretches: DataFrame, keys: Keys, order: Keys) -> DataFrame:

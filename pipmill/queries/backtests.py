@@ -10,6 +10,7 @@ from pipmill.operators import (
     execution,
     ledger,
     portfolio,
+    position_limits,
     resampling,
     significance,
     sizing,
@@ -18,8 +19,9 @@ from pipmill.operators import (
     timelines,
 )
 from pipmill.operators.excursions import STANDARD_HORIZON, excursions_at
-from pipmill.plans.staging import materialize
-from pipmill.queries.inputs import closings, swept_passes, trades
+from pipmill.plans.staging import materialize, scratch_folder
+from pipmill.queries.inputs import Output, closings, swept_passes, trades
+from pipmill.sinks.store import ResultStore
 from pipmill.sources.tables import read_table
 
 
@@ -156,6 +158,15 @@ def peak_open_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.peak_exposure(events, read_table(spark, data_dir, "test_runs"))
 
 
+def position_limit_replay(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+    """What each strategy keeps with at most 1, 2 or 5 open positions. Writes each trade's fate."""
+    store = ResultStore(spark, output or scratch_folder(spark, "position-limits"))
+    runs = read_table(spark, data_dir, "test_runs")
+    offered = position_limits.offered_trades(trades(spark, data_dir), runs)
+    store.overwrite({"decisions": position_limits.decisions(offered)})
+    return position_limits.account_results(store.read("decisions"))
+
+
 def run_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the monthly profits of a strategy's runs move together, given six shared months."""
     runs = read_table(spark, data_dir, "test_runs")
