@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pipmill.keys import RUN_ID
 from pipmill.operators import (
     audits,
     cohorts,
+    drift,
     edge,
     excursions,
     exits,
+    floating,
     moves,
     resampling,
     signals,
@@ -15,6 +18,7 @@ from pipmill.operators import (
 )
 from pipmill.plans.staging import materialize, scratch_folder
 from pipmill.queries.inputs import Output
+from pipmill.sinks import matrices
 from pipmill.sinks.sheets import shift_columns
 from pipmill.sinks.store import ResultStore
 from pipmill.sources.tables import read_table
@@ -80,10 +84,11 @@ def edge_ratio_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edge_matrix(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Each cohort's edge ratios as an array. The form with one column per shift is written too."""
+    """Each cohort's edge ratios as an array. Each run's wide matrices are written too."""
     output = output or scratch_folder(spark, "edge")
     matrix = materialize(edge.edge_matrix(*_ticks_and_entries(spark, data_dir)))
-    ResultStore(spark, output).overwrite({"wide": shift_columns(matrix)})
+    files = matrices.matrix_files(edge.listed_cells(matrix), RUN_ID, output)
+    ResultStore(spark, output).overwrite({matrices.INDEX: files})
     return matrix
 
 
@@ -124,6 +129,17 @@ def move_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.cohort_distribution(*_ticks_and_entries(spark, data_dir), ["entry_hour"])
 
 
+def move_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the distribution of open profit at each step changed from the previous entry year."""
+    ticks = _ticks(spark, data_dir)
+    return drift.yearly_drift(ticks, cohorts.entries(ticks))
+
+
+def floating_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's daily equity, drawdown and open loss, with open orders valued at every tick."""
+    return floating.daily_floating_equity(_ticks(spark, data_dir))
+
+
 def approx_move_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open-profit quantiles per market and horizon over all runs, to within 1% in rank."""
     runs = read_table(spark, data_dir, "test_runs")
