@@ -44,6 +44,7 @@ _WINDOWS_AT_ONCE = 1 << 10
 _PAIRS_AT_ONCE = 1 << 18
 _SLOT_MASK = (1 << 22) - 1
 _MOST_FILTER_WORDS = 1 << 21
+_MOST_TEMPLATE_SHINGLES = 1 << 20
 _TEXT_BYTES_AT_ONCE = 1 << 23
 _ROUNDING = 1e-9
 _LEAKS = "array<struct<item_id: long, similarity: double, first_word: long, n_words: long>>"
@@ -206,16 +207,20 @@ def _template_weights(shingled: DataFrame, n_items: int) -> dict[int, float]:
     """Inverse item frequencies, scaled to below 1, of the shingles that many items hold.
 
     Any shingle in at most a thousandth of the items, or in only one, has the full weight of 1. So
-    there are at most a thousand times as many entries as an average item has shingles.
+    there are at most a thousand times as many entries as an average item has shingles. Every task
+    needs them all, so a benchmark of books that would have too many is refused.
     """
     common = (
         shingled.select(F.explode(F.array_distinct("shingles")).alias("shingle"))
         .groupBy("shingle")
         .count()
         .where(F.col("count") > max(1, n_items / 1000))
+        .take(_MOST_TEMPLATE_SHINGLES + 1)
     )
+    if len(common) > _MOST_TEMPLATE_SHINGLES:
+        raise ValueError("The items share too much text; search for fewer of them at a time.")
     full = log(1 + min(n_items, 1000))
-    return {shingle: log(1 + n_items / count) / full for shingle, count in common.collect()}
+    return {shingle: log(1 + n_items / count) / full for shingle, count in common}
 
 
 def _key_shingles(
