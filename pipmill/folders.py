@@ -26,6 +26,10 @@ class Folder:
         listing = self._apache.commons.lang3.ArrayUtils.toString(paths)
         return sorted(entry[:-1] for entry in listing.split(f"{self.qualified}/")[1:])
 
+    def n_bytes(self) -> int:
+        """The size of all files in and under the folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._path_type(self._path, name))

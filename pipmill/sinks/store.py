@@ -10,8 +10,8 @@ No file is ever changed or deleted here.
 
 import json
 import uuid
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,34 +100,73 @@ class ResultStore:
     def table_names(self) -> list[str]:
         """The tables that can be read."""
         written = {name for commit in self._live_commits() for name in commit["tables"]}
-        return sorted(written - {_REPLACED_KEYS})
+        return sorted(name for name in written if not name.startswith(_REPLACED_KEYS))
 
     def read(self, name: str) -> DataFrame:
         """A table as of now. Later writes do not change the returned rows."""
-        commits = self._live_commits()
-        holders = [commit for commit in commits if name in commit["tables"]]
-        if not holders:
-            raise KeyError(f"{self.root} holds no table {name!r}")
-        rows = self._scan(name, holders)
-        later = [
-            commit
-            for commit in commits[commits.index(holders[0]) + 1 :]
-            if name in (*commit["tables"], *commit.get("clears", ()))
-        ]
-        for key_table in sorted({commit["key_table"] for commit in later} - {None}):
-            replacing = [commit for commit in later if commit["key_table"] == key_table]
-            rows = self._without_replaced(rows, self._scan(key_table, replacing))
-        return rows.drop("batch")
+        return self._rows(name, self._live_commits())
 
     def compact(self, max_batches: int = 1) -> None:
-        """Rewrite the content as one batch if it now consists of more than ``max_batches``."""
-        if len(self._live_commits()) > max_batches:
+        """If there are more than ``max_batches`` batches, merge the newest ones into one.
+
+        An older batch is left alone while it is larger than all later ones together. So a stream of
+        small changes does not rewrite a large store again and again.
+        """
+        commits = self._live_commits()
+        if len(commits) <= max_batches:
+            return
+        sizes = list(map(self._n_bytes, commits)) if max_batches > 1 else []
+        n_kept = 0
+        while n_kept < max_batches // 2 and sizes[n_kept] > sum(sizes[n_kept + 1 :]):
+            n_kept += 1
+        if n_kept:
+            self._merge(commits[n_kept:])
+        else:
             self.overwrite({name: self.read(name) for name in self.table_names()})
 
     def live_batches(self) -> list[str]:
         """The batches that readers need. A retention job may remove the folders of older ones."""
         return [commit["batch"] for commit in self._live_commits()]
 
+    def _rows(self, name: str, commits: list[dict]) -> DataFrame:
+        """What some consecutive commits leave of the rows that they wrote to a table."""
+        holders = [commit for commit in commits if name in commit["tables"]]
+        if not holders:
+            raise KeyError(f"{self.root} holds no table {name!r}")
+        rows = self._scan(name, holders)
+        for replaced in self._replaced_keys(name, commits[commits.index(holders[0]) + 1 :]):
+            rows = self._without_replaced(rows, replaced)
+        return rows.drop("batch")
+
+    def _replaced_keys(self, name: str, commits: list[dict]) -> Iterator[DataFrame]:
+        """The keys that these commits have replaced in a table, with the ``batch`` that did so."""
+        for key_table in sorted({_key_table(commit, name) for commit in commits} - {None}):
+            replacing = [commit for commit in commits if _key_table(commit, name) == key_table]
+            yield self._scan(key_table, replacing)
+
+    def _merge(self, commits: list[dict]) -> None:
+        """Publish one commit that has the effect of the newest ``commits``, in place of them."""
+        tables, key_tables, by_history = {}, {}, {}
+        for name in self.table_names():
+            if any(name in commit["tables"] for commit in commits):
+                tables[name] = self._rows(name, commits)
+            # Tables that the same commits have changed share one table of keys.
+            history = tuple(_key_table(commit, name) for commit in commits)
+            if any(history):
+                key_tables[name] = by_history.setdefault(history, f"{_REPLACED_KEYS}_of_{name}")
+                parts = [
+                    keys.select([key for key in self.keys if key in keys.columns])
+                    for keys in self._replaced_keys(name, commits)
+                ]
+                united = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+                tables[key_tables[name]] = united.distinct()
+        oldest = commits[0].get("absorbs_from", commits[0]["batch"])
+        self._commit(tables, key_tables=key_tables, absorbs_from=oldest)
+
+    def _n_bytes(self, commit: dict) -> int:
+        paths = (self._batch_path(name, commit["batch"]) for name in commit["tables"])
+        return sum(Folder(self.spark, path).n_bytes() for path in paths)
+
     def _layout(self) -> dict:
         return {name: getattr(self, name) for name in ("keys", "file_format", "partition_by")}
 
@@ -144,6 +183,7 @@ class ResultStore:
         key_table: str | None = None,
         is_snapshot: bool = False,
         clears: Keys = (),
+        **merging: object,
     ) -> None:
         (batch, schemas), self._draft = self._draft or (self._new_batch(), {}), None
         writes = [partial(self._write, name, rows, batch) for name, rows in tables.items()]
@@ -155,6 +195,7 @@ class ResultStore:
             "key_table": key_table,
             "clears": list(clears),
             "tables": schemas | {name: rows.schema.jsonValue() for name, rows in tables.items()},
+            **merging,
         }
         self._commit_folder.publish_text(f"{batch}.json", json.dumps(commit))
 
@@ -164,14 +205,15 @@ class ResultStore:
         writer.partitionBy(folders).save(self._batch_path(name, batch))
 
     def _live_commits(self) -> list[dict]:
-        """The published commits from the latest snapshot on, oldest first."""
-        live = []
+        """The published commits from the latest snapshot on that none absorbs, oldest first."""
+        live, absorbed_from = [], None
         for name in reversed(self._commit_folder.names()):
-            if not name.endswith(".json"):
+            if not name.endswith(".json") or (absorbed_from and name > absorbed_from):
                 continue
             if name not in self._known_commits:
                 self._known_commits[name] = json.loads(self._commit_folder.read_text(name))
             live.append(self._known_commits[name])
+            absorbed_from = live[-1].get("absorbs_from")
             if live[-1]["is_snapshot"]:
                 break
         return live[::-1]
@@ -196,3 +238,10 @@ class ResultStore:
 
     def _batch_path(self, name: str, batch: str) -> str:
         return f"{self.root}/{name}/batch={batch}"
+
+
+def _key_table(commit: dict, name: str) -> str | None:
+    """The commit's table with the keys that it replaces in the table ``name``, if it does."""
+    if "key_tables" in commit:
+        return commit["key_tables"].get(name)
+    return commit["key_table"] if name in (*commit["tables"], *commit.get("clears", ())) else None

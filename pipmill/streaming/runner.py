@@ -27,8 +27,8 @@ class StreamOptions:
 
     ``interval`` such as ``"1 minute"`` keeps it running; without one it works off what has arrived
     and stops. ``state_partitions`` is fixed at the first start and defaults to the session's
-    shuffle partitions. The output is compacted whenever it consists of more than ``max_batches``
-    batches.
+    shuffle partitions. Whenever the output consists of more than ``max_batches`` batches, the
+    newest ones are merged.
     """
 
     interval: str | None = None

@@ -75,6 +75,24 @@ def test_compacting_keeps_the_content_and_does_not_disturb_readers(store, rows):
     assert opened_earlier.count() == 4
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_batch(spark, store, rows):
+    bulk = spark.range(30_000).selectExpr("'c' sweep", "int(id) period", "hash(id) x")
+    store.overwrite({"detail": store.read("detail").union(bulk), "summary": store.read("summary")})
+    [large] = store.live_batches()
+    store.upsert("detail", rows(("a", 1, 12), ("a", 3, 5)))
+    store.replace(rows(("b", 1, 0)), {}, clears=["summary"])
+    store.compact(max_batches=2)
+    store.replace(rows(("a", 2, 0), ("a", 3, 0)), {"detail": rows(("a", 3, 6))})
+    store.compact(max_batches=2)
+
+    reopened = ResultStore.open(spark, store.root)
+    assert len(reopened.live_batches()) == 2 and reopened.live_batches()[0] == large
+    assert reopened.table_names() == ["detail", "summary"]
+    assert_rows(reopened.read("detail").exceptAll(bulk), [("a", 1, 12), ("a", 3, 6), ("b", 1, 30)])
+    assert reopened.read("detail").count() == 30_003
+    assert_rows(reopened.read("summary"), [("a", 41)])
+
+
 def test_a_later_batch_may_add_columns(store, rows):
     store.upsert("detail", rows(("a", 1, 12)).withColumn("y", F.lit(5)))
     assert_rows(store.read("detail").select("x", "y"), [(12, 5), (20, None), (30, None)])
