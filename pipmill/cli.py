@@ -138,7 +138,7 @@ def _sheets(spark: SparkSession, args: Arguments) -> None:
 
 def _find_sheets(spark: SparkSession, args: Arguments) -> None:
     """List the current CSV sheets of an output by run or sweep, workbook and name."""
-    _deliver(list_sheets(spark, args.output).drop("n_fixed"), args)
+    _deliver(list_sheets(spark, args.output).drop("n_fixed", "lengths"), args)
 
 
 def _pack(spark: SparkSession, args: Arguments) -> None:

@@ -54,7 +54,7 @@ def run_tuning_job(
         name = F.concat(path_name("strategy"), F.lit(set_files.SUFFIX))
         path = F.concat_ws("/", F.lit(dated_folder("sets")), market, name)
         ready = tuned.where(F.isnull("reason"))
-        written = write_files(ready, SWEEP, [], path, F.col("content"), output)
+        written = write_files(ready, SWEEP, [], path, F.col("content"), output).drop("lengths")
         files = ready.select(*SWEEP, "names", "param_values", "sr").join(written, list(SWEEP))
         skipped = tuned.where(F.col("reason").isNotNull()).select(*SWEEP, "reason")
         files = files.withColumn("charset_name", F.lit(charset))
