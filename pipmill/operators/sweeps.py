@@ -15,7 +15,7 @@ from pipmill.plans import scans
 from pipmill.plans.joins import lookup
 from pipmill.plans.quantiles import aggregate_with_quantiles
 from pipmill.plans.sizes import largest_group
-from pipmill.plans.staging import evaluated_once, materialize
+from pipmill.plans.staging import evaluated_once, materialize, spread
 
 PASS_KEY = (*RUN, "pass_no")
 PASS_MEASURES = (
@@ -76,7 +76,8 @@ def swept_passes(passes: DataFrame, swept_names: DataFrame) -> DataFrame:
     """Loaded passes with their ``param_values``, each once however often it is stored."""
     # Unlike distinct(), aggregates that a query does not use are pruned from its scan.
     once = [F.min(name).alias(name) for name in PASS_MEASURES]
-    return with_param_values(passes, swept_names).groupBy(*PASS_KEY, "param_values").agg(*once)
+    valued = with_param_values(spread(passes, *PASS_KEY), swept_names)
+    return valued.groupBy(*PASS_KEY, "param_values").agg(*once)
 
 
 def detail(swept: DataFrame, periods: DataFrame) -> DataFrame:

@@ -95,10 +95,10 @@ def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Share the rows of a ``scan`` out by a unique key if it would leave most cores idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def fan_out(rows: DataFrame, keys: Keys) -> DataFrame:

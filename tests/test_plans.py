@@ -208,7 +208,11 @@ def test_inputs_of_several_branches_are_staged_first(spark, small_archive, as_if
     assert "tracker_ticks" not in plan_of(entries.move_by_hour(spark, small_archive), "formatted")
 
 
-def test_parameter_texts_are_cut_down_before_passes_are_shuffled(spark, small_archive):
+def test_parameter_texts_are_cut_down_before_passes_are_shuffled(spark, small_archive, configure):
+    one_split = shuffled_columns(inputs.swept_passes(spark, small_archive))
+    assert sum("profit" in columns for columns in one_split) == 1
+    split = os.path.getsize(table_path(small_archive, "sweep_passes")) // 50
+    configure({"spark.sql.files.maxPartitionBytes": str(split)})
     moved = shuffled_columns(inputs.swept_passes(spark, small_archive))
     assert not any("params" in columns for columns in moved)
 
@@ -221,6 +225,19 @@ def test_scoped_settings_are_given_back_after_an_error(spark):
     assert [spark.conf.get(name) for name in names] == before
 
 
+def test_a_scope_deletes_what_was_staged_within_it_and_nothing_else(spark):
+    shared, rows = staging.shared_folder(spark).removeprefix("file:"), spark.range(3)
+    earlier = staging.stage(rows), staging.materialize(rows)
+    before = set(os.listdir(shared))
+    with pytest.raises(KeyError), staging.scratch_scope(spark):
+        staging.concurrently(spark, lambda: staging.stage(rows), lambda: staging.materialize(rows))
+        output = staging.scratch_folder(spark, "output")
+        rows.write.parquet(output)
+        raise KeyError
+    assert set(os.listdir(shared)) - before == {os.path.basename(output)}
+    assert [table.count() for table in earlier] == [3, 3]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
