@@ -21,10 +21,13 @@ from pipmill.sinks.matrices import read_matrix
 from pipmill.sinks.sheets import write_sheet
 from pipmill.sinks.store import ResultStore
 from pipmill.sources import set_files
+from pipmill.sources.inventory import inventory
+from pipmill.sources.listing import list_loose
 from pipmill.sources.settings import read_experiments
 from pipmill.sources.tables import read_as, read_table
 from pipmill.streaming import aggregates, ingest, revisions
 from pipmill.streaming.archive import watch_archive
+from pipmill.streaming.logs import watch_logs
 from pipmill.streaming.runner import StreamOptions, read_stream
 
 Arguments = argparse.Namespace
@@ -105,6 +108,18 @@ def _watch_archive(spark: SparkSession, args: Arguments) -> None:
     watch_archive(experiments, *locations, StreamOptions(args.interval)).awaitTermination()
 
 
+def _watch_logs(spark: SparkSession, args: Arguments) -> None:
+    """Keep the entry validation tables current from a folder that trackers write to."""
+    experiments = read_experiments(spark, args.settings, "validation")
+    options = StreamOptions(args.interval)
+    watch_logs(experiments, args.folder, args.output, args.zone, options).awaitTermination()
+
+
+def _inventory(spark: SparkSession, args: Arguments) -> None:
+    """Count the runs, files and bytes of each strategy in a folder, without opening a file."""
+    _deliver(inventory(list_loose(spark, args.folder)), args)
+
+
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load all backtest reports that are not finished yet; safe to stop and to restart."""
     archive_load.load_backtests(spark, args.archive, args.output, args.portions, args.stop_after)
@@ -223,7 +238,7 @@ def _parser() -> argparse.ArgumentParser:
         "--workbooks": {"nargs": "+", "choices": WORKBOOKS, "default": WORKBOOKS},
         "--backtest-settings": _required("INI file or Parquet table of backtest experiments"),
         "--sweep-settings": _required("INI file or Parquet table of sweep experiments"),
-        "--folder": _required("folder in which the tester writes its reports"),
+        "--folder": _required("folder in which the tester writes its reports or logs"),
         "--portions": {"type": int, "default": 8, "help": "how often progress is saved"},
         "--stop-after": {"type": int, "help": "stop after this many portions"},
         "--where": {"help": "SQL condition on the rows"},
@@ -254,6 +269,8 @@ def _parser() -> argparse.ArgumentParser:
             _watch_archive,
             "--backtest-settings --sweep-settings --parameter-files --folder --output --interval",
         ),
+        "watch-logs": (_watch_logs, "--settings --folder --output --zone --interval"),
+        "inventory": (_inventory, "--folder --where --save --format"),
         "load": (_load, "--archive --output --portions --stop-after"),
         "merge-events": (_merge_events, "--archive --output"),
         "merge-passes": (_merge_passes, "--archive --parameter-files --output"),

@@ -4,8 +4,8 @@ Files come either loose, in a folder tree, or packed into a Parquet table with o
 delivered version of a path. A location that ends in ``.parquet`` is such a table. Either way they
 are listed first and chosen by their metadata, and only the chosen bodies are fetched.
 
-Loose files are listed and opened by the executors through Arrow, because Spark's own file sources
-pass over empty files and over names that start with ``_`` or ``.``.
+Loose files are found by ``listing`` and opened by the executors through Arrow, because Spark's own
+file sources pass over empty files and over names that start with ``_`` or ``.``.
 """
 
 import io

@@ -19,7 +19,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,12 +54,15 @@ class Entry(NamedTuple):
 
 def list_loose(spark: SparkSession, folder: str, wanted: Wanted = None) -> DataFrame:
     """``file_id``, ``file_path``, ``modified_at`` and ``length`` of every file, as of now."""
-    levels, pending = [], roots(spark.range(1, numPartitions=1), folder)
-    while not levels or not pending.isEmpty():
-        dealt = fan_out(pending, ["file_path"]) if levels else pending
-        levels.append(materialize(next_level(dealt, folder, wanted)))
-        pending = levels[-1].where(F.isnull("length"))
-    return found_files(reduce(DataFrame.union, levels)).drop("changed_micros")
+    return _listed(roots(spark.range(1, numPartitions=1), folder), folder, wanted)
+
+
+def list_under(starts: DataFrame, folder: str) -> DataFrame:
+    """Like ``list_loose``, for just the parts of the tree that the column ``file_path`` names.
+
+    None of them may lie within another. One that does not exist has no files.
+    """
+    return _listed(fan_out(_pending(starts, F.col("file_path")), ["file_path"]), folder)
 
 
 def roots(rows: DataFrame, folder: str) -> DataFrame:
@@ -67,8 +70,7 @@ def roots(rows: DataFrame, folder: str) -> DataFrame:
     file_system, root = FileSystem.from_uri(arrow_address(rows.sparkSession, folder))
     if file_system.get_file_info(root).type != FileType.Directory:
         raise FileNotFoundError(f"{folder} is no folder")
-    values = [F.lit(value).alias(name) for name, value in Entry("")._asdict().items()]
-    return rows.select(values).to(StructType.fromDDL(_ENTRIES))
+    return _pending(rows, F.lit(""))
 
 
 def next_level(
@@ -124,6 +126,18 @@ def arrow_address(spark: SparkSession, folder: str) -> str:
     return quote(re.sub(r"\As3a:", "s3:", Folder(spark, folder).qualified), safe=":/@")
 
 
+def _pending(rows: DataFrame, path: Column) -> DataFrame:
+    unknown = [F.lit(None).alias(name) for name in Entry._fields[1:]]
+    return rows.select(path.alias("file_path"), *unknown).to(StructType.fromDDL(_ENTRIES))
+
+
+def _listed(starts: DataFrame, folder: str, wanted: Wanted = None) -> DataFrame:
+    levels = [materialize(next_level(starts, folder, wanted))]
+    while not (pending := levels[-1].where(F.isnull("length"))).isEmpty():
+        levels.append(materialize(next_level(fan_out(pending, ["file_path"]), folder)))
+    return found_files(reduce(DataFrame.union, levels)).drop("changed_micros")
+
+
 def _objects(file_system: FileSystem, root: str, folder: str) -> Iterator[Entry]:
     """A folder of a remote store, whose listing describes the files in it."""
     inside = FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True)
