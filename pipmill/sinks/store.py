@@ -26,6 +26,9 @@ Tables = Mapping[str, DataFrame]
 
 _REPLACED_KEYS = "replaced_keys"
 
+# A batch is rewritten once the later ones add up to its size divided by this.
+_TIER_RATIO = 4
+
 _CSV = {"header": "true", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _WRITE_OPTIONS = {
     "parquet": {},
@@ -109,15 +112,15 @@ class ResultStore:
     def compact(self, max_batches: int = 1) -> None:
         """If there are more than ``max_batches`` batches, merge the newest ones into one.
 
-        An older batch is left alone while it is larger than all later ones together. So a stream of
-        small changes does not rewrite a large store again and again.
+        An older batch is left alone while it is far larger than all later ones together. So a
+        stream of small changes does not rewrite a large store again and again.
         """
         commits = self._live_commits()
         if len(commits) <= max_batches:
             return
         sizes = list(map(self._n_bytes, commits)) if max_batches > 1 else []
         n_kept = 0
-        while n_kept < max_batches // 2 and sizes[n_kept] > sum(sizes[n_kept + 1 :]):
+        while n_kept < max_batches // 2 and sizes[n_kept] > _TIER_RATIO * sum(sizes[n_kept + 1 :]):
             n_kept += 1
         if n_kept:
             self._merge(commits[n_kept:])
