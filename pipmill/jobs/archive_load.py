@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pipmill.jobs.backtest import trade_sheets
 from pipmill.jobs.scope import report_outcomes
 from pipmill.keys import RUN
-from pipmill.plans.staging import materialize, stage
+from pipmill.plans.staging import materialize, scratch_scope, stage
 from pipmill.sinks.store import ResultStore
 from pipmill.sources import reports
 
@@ -40,9 +40,10 @@ def load_backtests(
 
 
 def _load(store: ResultStore, files: DataFrame) -> None:
-    parsed = materialize(reports.parse(files).drop("header"))
-    tables = trade_sheets(reports.order_events(parsed), RUN, ["year"])
-    store.replace(parsed, {**tables, "finished": report_outcomes(parsed)})
+    with scratch_scope(store.spark):
+        parsed = materialize(reports.parse(files).drop("header"))
+        tables = trade_sheets(reports.order_events(parsed), RUN, ["year"], has_copies=False)
+        store.replace(parsed, {**tables, "finished": report_outcomes(parsed)})
 
 
 def _outstanding(store: ResultStore, archive: str) -> DataFrame:

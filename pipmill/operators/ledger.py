@@ -102,18 +102,22 @@ def modify_counts(events: DataFrame, run: Keys = RUN_ID) -> DataFrame:
     return changes.groupBy(*run, "order_no").agg(F.count_distinct("event_no").alias("n_modify"))
 
 
-def trades(events: DataFrame, run: Keys = RUN_ID) -> DataFrame:
+def trades(events: DataFrame, run: Keys = RUN_ID, has_copies: bool = True) -> DataFrame:
     """One row per order with both legs, its number of changes and its ``fill_time``, if any.
 
     ``is_long`` and ``filled`` are aggregated as flags instead of being read from the types, so
     queries that drop the two text columns get Spark's hash aggregation. Changes are counted apart
     from the legs, which would otherwise ride along through the extra shuffle of a distinct count.
-    Spark leaves that join out when ``n_modify`` is not used.
+    Spark leaves that join out when ``n_modify`` is not used. Events without copies, such as those
+    that come straight from reports, need neither and are read only once.
     """
     order = [*run, "order_no"]
     fill_time = at_first_event("event_time", is_fill()).alias("fill_time")
-    legs = events.groupBy(*order).agg(*open_leg(), *close_leg(), fill_time)
-    counted = legs.join(modify_counts(events, run), order, "left")
+    legs = [*open_leg(), *close_leg(), fill_time]
+    if not has_copies:
+        n_modify = F.count_if(F.col("event_type") == "modify").alias("n_modify")
+        return events.groupBy(*order).agg(*legs, n_modify)
+    counted = events.groupBy(*order).agg(*legs).join(modify_counts(events, run), order, "left")
     return counted.withColumn("n_modify", F.zeroifnull("n_modify"))
 
 

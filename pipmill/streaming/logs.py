@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pipmill.jobs.scope import JobScope
-from pipmill.jobs.validation import validate_entries
+from pipmill.jobs.validation import validate_runs
 from pipmill.keys import RUN
 from pipmill.plans.staging import materialize, stage
 from pipmill.sinks.store import ResultStore
@@ -49,7 +49,7 @@ def watch_logs(
         verdicts = whole.settings.join(named, "strategy", "left_semi")
         scope = JobScope(verdicts.select(*whole.settings.columns), grid, retired)
         logs = tracker_logs.list_run_logs(grid, folder)
-        validate_entries(scope, scope.fetch_logs(logs, folder), store, zone)
+        validate_runs(scope, scope.fetch_logs(logs, folder), store, zone)
         if followed.is_pending:
             followed.record()
 
