@@ -39,7 +39,8 @@ LONGEST_CHUNK = 1 << 25
 _PERCENT = re.compile(
     r"%(?:(?:25){2048,}|[c-fC-F][0-9a-fA-F](?:%[89abAB][0-9a-fA-F]){1,3}|[0-9a-fA-F]{2})"
 )
-_FORM = re.compile(rf"{_PERCENT.pattern}|\+")
+# In a form a plus sign is a space, but the one in a program's ``+=`` is not.
+_FORM = re.compile(rf"{_PERCENT.pattern}|\+(?!=[^+])")
 _URL_VALUE = re.compile(r"[!#-%'-;=?-~]+")
 # Backslash escapes, character references, invisible characters, and full-width and styled letters.
 # Zero bytes count as invisible, which turns ASCII in UTF-16 or UTF-32 back into plain text.

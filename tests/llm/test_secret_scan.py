@@ -85,6 +85,7 @@ def test_a_stream_that_holds_itself_ends(monkeypatch):
 def test_plain_secrets_and_near_misses(scan):
     misses = ["token: 1234567", ACCESS[:-1], "f" * 31, "A" * 32, "secret=token: 12345678"]
     assert scan([*misses, "paſſword=12345678", None, ""]) == [[]] * 8
+    assert scan(["token+=String.fromCharCode(i%26)"]) == [[]]
     assert scan([f'é "API_KEY" : "{"0" * 32}" x{ACCESS}']) == [
         [("assign", f'API_KEY" : "{"0" * 32}', []), ("hex", "0" * 32, []), ("access", ACCESS, [])]
     ]
