@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pipmill.operators import ledger, sweeps
+from pipmill.plans.staging import spread
 from pipmill.sources import set_files
 from pipmill.sources.tables import read_table
 
@@ -27,5 +28,5 @@ def swept_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def swept_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded passes that have a number for every swept parameter, each once."""
-    passes = read_table(spark, data_dir, "sweep_passes")
+    passes = spread(read_table(spark, data_dir, "sweep_passes"), *sweeps.PASS_KEY)
     return sweeps.swept_passes(passes, swept_names(spark, data_dir))
