@@ -81,6 +81,8 @@ def connect_groups(
         if not crowded.isEmpty():
             found = found.union(connect_crowds(lookup(mixed, crowded, ["group"], "left_semi")))
             mixed = scratch.save(lookup(mixed, crowded, ["group"], "left_anti"))
+            if mixed.isEmpty():
+                return found
     layout = mixed.groupBy("group").agg(
         blocks_for(F.sum(F.when(F.col("stray"), F.col("weight")))).alias("n_stray"),
         blocks_for(F.sum(F.when(F.isnull("stray"), F.col("weight")))).alias("n_led"),
@@ -97,7 +99,7 @@ def connect_groups(
     tiled = lookup(mixed, layout, ["group"]).select(
         *fields, F.explode(tiles).alias("tile"), F.lit(False).alias("leads")
     )
-    n_tiles = layout.agg(F.sum(n_stray * n_all)).first()[0] or 0
+    n_tiles = layout.agg(F.sum(n_stray * n_all)).first()[0]
     return found.union(connect(tiled, n_tiles * block_weight).select("a", "b"))
 
 
