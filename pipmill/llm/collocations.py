@@ -4,13 +4,13 @@ A phrase is only as cohesive as its weakest cut. So each way of cutting it in tw
 coefficient of the two parts, and the lowest one is the phrase's score.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipmill.llm.phrase_counts import Frequent, Sizing, count_phrases
 from pipmill.llm.tables import saved, scratch_tables
 from pipmill.plans.joins import lookup
-from pipmill.plans.scans import numbered
+from pipmill.plans.scans import numbered, scan_sorted, total
 
 # The score of a phrase whose parts occur nowhere else.
 PERFECT = 1_000_000
@@ -82,15 +82,13 @@ def _wide(count: str) -> Column:
 
 
 def _contenders(scored: DataFrame, top: int) -> DataFrame:
-    """The phrases that fewer than ``top`` outscore. A language has at most a million scores."""
-    higher = Window.partitionBy("lang").orderBy(F.desc("score"))
+    """The phrases that fewer than ``top`` of their language outscore."""
+    tally = scored.groupBy("lang", (-F.col("score")).alias("falling")).count()
     lowest = (
-        scored.groupBy("lang", "score")
-        .count()
-        .withColumn("n_ahead", F.sum("count").over(higher) - F.col("count"))
-        .where(F.col("n_ahead") < top)
+        scan_sorted(tally, ["lang"], ["falling"], reached=total(F.col("count")))
+        .where(F.col("reached") - F.col("count") < top)
         .groupBy("lang")
-        .agg(F.min("score").alias("lowest"))
+        .agg((-F.max("falling")).alias("lowest"))
     )
     return lookup(scored, lowest, ["lang"]).where(F.col("score") >= F.col("lowest")).drop("lowest")
 
