@@ -4,6 +4,7 @@ All repeats in the patterns are possessive, so matching needs neither backtracki
 space, whatever the length of a report.
 """
 
+import json
 from html.entities import name2codepoint
 
 from pyspark.sql import Column
@@ -19,9 +20,7 @@ _FIRST_CELL_TITLE = (
     rf"(?:(?!\stitle\s*=)(?:[^>=]|=\s*+{_QUOTED}?+))*+"
     rf"\stitle\s*(=\s*+(?:{_QUOTED}|[^\s>]*+))"
 )
-_NAMED_ENTITIES = ",".join(
-    f"{name}:{code}" for name, code in {**name2codepoint, "apos": ord("'")}.items()
-)
+_NAMED_ENTITIES = json.dumps({**name2codepoint, "apos": ord("'")})
 
 
 def _element(tag: str, ended_by: str) -> str:
@@ -83,10 +82,12 @@ def decode_entities(text: Column) -> Column:
 
 
 def _code_point(name: Column) -> Column:
+    # Unlike str_to_map, this does not make each JVM build its Unicode case tables first.
+    named = F.from_json(F.lit(_NAMED_ENTITIES), "map<string, string>")
     digits = (
         F.when(name.rlike(r"\A#[xX]\p{XDigit}{1,8}\z"), F.conv(name.substr(3, 8), 16, 10))
         .when(name.startswith("#"), F.substr(name, F.lit(2)))
-        .otherwise(F.try_element_at(F.str_to_map(F.lit(_NAMED_ENTITIES)), name))
+        .otherwise(F.try_element_at(named, name))
     )
     return digits.try_cast("int")
 

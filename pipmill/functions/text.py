@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,14 @@ def trimmed(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z lower-cased.
+
+    Spark's ``lower`` first builds case tables for all of Unicode, which takes seconds in each JVM.
+    """
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def or_null(text: Column) -> Column:
     """Null in place of an empty text."""
     return F.when(text != "", text)

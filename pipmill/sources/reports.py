@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipmill.functions import markup
-from pipmill.functions.text import matches, or_null, trimmed
+from pipmill.functions.text import ascii_lower, matches, or_null, trimmed
 from pipmill.functions.times import printed_date, printed_time
 from pipmill.keys import RUN, Keys, Strategies
 from pipmill.plans.joins import lookup
@@ -124,7 +124,7 @@ def with_charset(
     meta_tag = r"""(?i)<meta[^>]*charset\s*=\s*["']?([\w-]+)"""
     declared = or_null(F.regexp_extract(F.decode("body", "ISO-8859-1"), meta_tag, 1))
     guessed = F.when(F.is_valid_utf8(F.col("body").cast("string")), "utf-8").otherwise("cp932")
-    name = F.lower(F.coalesce(given, declared, guessed))
+    name = ascii_lower(F.coalesce(given, declared, guessed))
     return loose.select(*VERSION_COLUMNS, name.alias("charset_name"), "body")
 
 
@@ -221,7 +221,7 @@ def sweep_passes(parsed: DataFrame, keys: Keys = RUN) -> DataFrame:
 
 
 def _with_tables(files: DataFrame) -> DataFrame:
-    is_japanese = F.lower("charset_name").isin(*_JAPANESE_CHARSETS)
+    is_japanese = ascii_lower(F.col("charset_name")).isin(*_JAPANESE_CHARSETS)
     page = F.when(is_japanese, F.decode("body", "windows-31j")).otherwise(F.decode("body", "UTF-8"))
     tables = F.when(F.col("job_kind") != "other", markup.closed_tables(page))
     with scoped_settings(files.sparkSession, LENIENT_DECODING):

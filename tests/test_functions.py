@@ -122,6 +122,17 @@ def test_entities_are_decoded_once_like_python_does(check, pieces):
     check(markup.decode_entities, {"".join(p): html.unescape("".join(p)) for p in pieces})
 
 
+def test_the_table_of_named_entities_is_parsed_once_per_plan(spark):
+    decoded = spark.range(1).selectExpr("string(id) AS cell")
+    decoded = decoded.select(markup.decode_entities(decoded.cell).alias("text"))
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert "nbsp" in plan and "json" not in plan.lower()
+
+
+def test_only_ascii_letters_are_lower_cased(check):
+    check(text.ascii_lower, {"Shift_JIS": "shift_jis", "ÄB-31J": "Äb-31j", "": ""})
+
+
 def test_duration_label_rounds_down(check):
     check(times.duration_label, {347400: "4D/0H/30M", -60: "-1D/23H/59M", 59: "0D/0H/0M"}, "long")
 
