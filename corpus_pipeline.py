@@ -16,7 +16,7 @@ from pipmill.llm.decontamination import find_leaks
 from pipmill.llm.near_dedup import find_near_duplicates
 from pipmill.llm.quality import score_quality
 from pipmill.llm.queries import multilingual_ranks, quality_model, read_table
-from pipmill.llm.secret_scan import find_secrets, redact_secrets
+from pipmill.llm.secret_scan import scrub_secrets
 from pipmill.llm.tables import saved, scratch_tables
 from pipmill.plans.staging import scratch_scope
 from pipmill.session import build_session
@@ -57,7 +57,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Only what was recognized as a secret is replaced. All other texts, null and empty ones too, stay
     exactly as they are, and so does a payload that could not be read.
     """
-    redacted = redact_secrets(find_secrets(_packed(docs)))
+    redacted = scrub_secrets(_packed(docs))
     if "n_chars" in docs.columns:
         length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
         redacted = redacted.withColumn("others", F.col("others").withField("n_chars", length))

@@ -1,13 +1,13 @@
 """Find and redact credentials, in plain text and under any nesting of encodings."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipmill.llm.batches import SPANS, piecewise, text_or_empty, with_fields
+from pipmill.llm.batches import SPANS, piecewise, text_or_empty, with_costly, with_fields
 from pipmill.llm.layers import Span, unwrap
 
 # The shapes of secrets: a value assigned to a telling name, a cloud access key and a long hex key.
@@ -55,11 +55,13 @@ def redact_secrets(scanned: DataFrame, placeholder: str = "<redacted>") -> DataF
     """Replace each stretch of ``text`` that the ``secrets`` of ``find_secrets`` cover.
 
     Findings that overlap share one placeholder. Texts without findings, null ones too, stay as they
-    are, and so does anything that is merely ``unread``.
+    are, and so does anything that is merely ``unread``. This is for findings that were stored or
+    filtered in between; ``scrub_secrets`` does both steps at once.
     """
 
     def kernel(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), secrets.to_pylist(), strict=True)
+        spans = ([(one["start"], one["end"]) for one in found] for found in secrets.to_pylist())
+        rows = zip(texts.to_pylist(), spans, strict=True)
         return pa.array([_redacted(text, found, placeholder) for text, found in rows], pa.string())
 
     affected = F.size("secrets") > 0
@@ -68,6 +70,30 @@ def redact_secrets(scanned: DataFrame, placeholder: str = "<redacted>") -> DataF
     return scanned.withColumn("text", F.when(affected, redacted).otherwise(F.col("text")))
 
 
+def scrub_secrets(
+    docs: DataFrame, placeholder: str = "<redacted>", allowance: int | None = None
+) -> DataFrame:
+    """The result of ``find_secrets`` and then ``redact_secrets``, from one pass over the texts.
+
+    Chained, these two keep two Python workers alive per task, and each worker later grows with
+    whatever else the executor runs. Here there is one, and only changed texts travel back from it.
+    """
+    result = pa.struct([*_RESULT, pa.field("text", pa.string())])
+
+    def scrubbed(text: str) -> tuple:
+        secrets, unread = _findings(text, allowance)
+        spans = [(start, end) for _, start, end, _ in secrets]
+        return secrets, unread, _redacted(text, spans, placeholder) if spans else None
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        return pa.array([scrubbed(text) for text in texts.to_pylist()], result)
+
+    kind, fields = f"secrets {_FINDINGS}, unread {SPANS}, text string", F.col("_fields")
+    scanned = with_costly(docs, _fields=piecewise(lambda: kernel, kind, text_or_empty()))
+    found = {name: fields[name] for name in ("secrets", "unread")}
+    return scanned.withColumns(found | {"text": F.coalesce(fields["text"], "text")}).drop("_fields")
+
+
 def _matches(text: str) -> Iterator[tuple[str, int, int]]:
     for match in _ASSIGN.finditer(text) if ":" in text or "=" in text else ():
         if len(match[2]) >= _SHORTEST_VALUE:
@@ -93,10 +119,10 @@ def _findings(text: str, allowance: int | None) -> tuple[list[tuple], list[Span]
     return [(*key, found[key]) for key in kept], sorted(unread)
 
 
-def _redacted(text: str, secrets: list[dict], placeholder: str) -> str:
+def _redacted(text: str, spans: Iterable[Span], placeholder: str) -> str:
     parts, done = [], 0
-    for secret in secrets:
-        if secret["start"] >= done:
-            parts += [text[done : secret["start"]], placeholder]
-        done = max(done, secret["end"])
+    for start, end in spans:
+        if start >= done:
+            parts += [text[done:start], placeholder]
+        done = max(done, end)
     return "".join(parts) + text[done:]

@@ -74,6 +74,13 @@ def test_empty_and_very_long_texts_and_taken_names_pass_the_stages(spark, corpus
     assert all(row.n_tokens == len(row.token_ids) and row.unread == "mine" for row in found)
 
 
+def test_the_stages_that_stream_texts_need_one_python_worker_per_task(spark, small_archive):
+    docs = queries.read_table(spark, small_archive, "documents")
+    for name, stage in corpus_pipeline.STAGES[2:]:
+        plan = stage(spark, docs, small_archive)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("EvalPython") == 1, name
+
+
 def test_overlapping_writes_leave_the_settings_as_they_were(spark):
     before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
     concurrently(spark, *[partial(saved, spark.range(10**n)) for n in range(6)])

@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 
 from pipmill.llm import layers, queries
 from pipmill.llm.layers import unwrap
-from pipmill.llm.secret_scan import find_secrets, redact_secrets
+from pipmill.llm.secret_scan import find_secrets, redact_secrets, scrub_secrets
 
 SECRET = "password = 'made/up+value"
 ACCESS = "AKIA" + "MADEUP012345"
@@ -209,6 +209,19 @@ def test_redaction_leaves_nothing_to_find(make_docs, in_order):
     assert [row["secrets"] for row in rows] == [[]] * 3
 
 
+def test_scrubbing_equals_finding_and_then_redacting(make_docs, in_order):
+    hidden = f"😀 token={'a' * 40}, {WRAPPERS['base64'](SECRET)}."
+    too_large = f"{WRAPPERS['gzip']('la ' * 200_000)} {ACCESS}"
+    texts = [hidden, hidden, too_large, ACCESS, f"{ACCESS} é " * 20_000, "clean %41", "", None]
+    docs = make_docs([*enumerate(texts), (None, hidden)])
+    scrubbed = scrub_secrets(docs, "", allowance=100_000)
+    stepwise = redact_secrets(find_secrets(docs, allowance=100_000), "")
+    rows = in_order(scrubbed)
+    assert (scrubbed.dtypes, rows) == (stepwise.dtypes, in_order(stepwise))
+    assert [row["text"] for row in rows[3:8]] == ["", " é " * 20_000, "clean %41", "", None]
+    assert scrub_secrets(make_docs([])).count() == 0
+
+
 def test_the_report_matches_plain_patterns(spark, small_archive, sample_docs):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = {"assign": (assign, 8), "access": ("(AKIA[A-Z0-9]+)", 16), "hex": ("([0-9a-f]+)", 32)}
