@@ -124,7 +124,12 @@ def fetch_packed(listed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     gained = [name for name in listed.columns if name not in deliveries.columns]
     bodies, chosen = spread(deliveries, "file_id"), listed.select("file_id", *gained)
-    return bodies.join(chosen, "file_id", "inner" if gained else "left_semi")
+    if not gained:
+        return bodies.join(chosen, "file_id", "left_semi")
+    # An inner join would broadcast bodies that compress well, and parse them in the listing's task.
+    mark = F.xxhash64(F.col("file_id").cast("long"))
+    joined = bodies.join(chosen.withColumn("_listed", mark), "file_id", "left")
+    return joined.where(mark.eqNullSafe(F.col("_listed"))).drop("_listed")
 
 
 def current_versions(deliveries: DataFrame) -> DataFrame:

@@ -131,6 +131,14 @@ def test_facts_for_a_stream_are_broadcast_only_if_they_are_few(spark, as_if_huge
         assert_rows(joined, rows)
 
 
+def test_a_job_splits_logs_where_they_are_and_never_broadcasts_them(spark, sample_archive, plan_of):
+    scope = JobScope.of(read_table(spark, sample_archive, "experiments"), "validation", None)
+    lines = scope.read_logs(table_path(sample_archive, "tracker_logs"), None)
+    assert "BuildLeft" not in plan_of(lines)
+    n_tasks = lines.select(F.spark_partition_id()).distinct().count()
+    assert n_tasks >= min(spark.sparkContext.defaultParallelism, 2)
+
+
 def test_top_limits_each_group_before_the_shuffle(spark, plan_of):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id")
     assert "row_number(), 3, Partial" in plan_of(scans.top(rows, ["key"], [F.col("id")], 3))
