@@ -57,3 +57,8 @@ def portioned(spark, configure, ticks):
 def test_excursions_are_found_in_portions(portioned, tick_archive, configure, name):
     configure({GROUP_ROWS: "60"})
     assert_rows(portioned(getattr(entries, name), tick_archive), select(tick_archive, name))
+
+
+def test_entry_hours_are_chosen_in_portions(portioned, tick_archive):
+    found = portioned(entries.entry_hour_walk_forward, tick_archive)
+    assert_rows(found, select(tick_archive, "entry_hour_walk_forward"))
