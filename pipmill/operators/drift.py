@@ -1,12 +1,14 @@
 """Whether an entry signal still behaves as it did, by two-sample Kolmogorov-Smirnov tests."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pipmill.keys import RUN_ID, Keys
+from pipmill.operators.cohorts import tick_counts
 from pipmill.plans import scans
 from pipmill.plans.joins import lookup
-from pipmill.plans.staging import materialize
+from pipmill.plans.sizes import by_group_size, in_portions, lookup_in_portions
+from pipmill.plans.staging import materialize, stage
 
 # The 95% quantile of the Kolmogorov distribution.
 CRITICAL_VALUE = 1.358
@@ -21,41 +23,27 @@ def yearly_drift(
     lowest profit at which it is reached. Null profits are left out and repeated ticks count.
 
     A tick of the later year weighs the size of the earlier one, and a tick of the earlier year
-    minus the size of the later. The gap is then an exact running sum, which many tasks share.
+    minus the size of the later. The gap is then an exact running sum. One task works it out for all
+    years of a run's shift, unless that has very many ticks: then many tasks share it.
     """
-    order, year = [*run, "order_no"], [*run, "shift", "entry_year"]
-    dated = lookup(ticks.where(F.col("pl").isNotNull()), entered.select(*order, year[-1]), order)
-    values = materialize(dated.groupBy(*year, "pl").count())
-    over_years = Window.partitionBy(*run, "shift").orderBy("entry_year")
-    years = materialize(
-        values.groupBy(*year)
-        .agg(F.sum("count").alias("n_ticks"))
-        .withColumns(
-            {
-                "previous_year": F.lag("entry_year").over(over_years),
-                "n_previous": F.lag("n_ticks").over(over_years),
-                "next_year": F.lead("entry_year").over(over_years),
-                "n_next": F.lead("n_ticks").over(over_years),
-            }
-        )
-    )
-    roles = F.stack(F.lit(2), "entry_year", "n_previous", "next_year", -F.col("n_next"))
-    steps = (
-        lookup(values, years, year)
-        .select(*run, "shift", "pl", "count", roles.alias("entry_year", "weight"))
-        .where(F.col("weight").isNotNull())
-        .groupBy(*year, "pl")
-        .agg(F.sum(F.col("count").cast("decimal(19, 0)") * F.col("weight")).alias("step"))
-    )
-    widest = (
-        scans.scan_sorted(steps, year, ["pl"], gap=scans.total(F.col("step")))
-        .groupBy(*year)
-        .agg(F.min(F.struct((-F.abs("gap")).alias("gap"), "pl")).alias("widest"))
+    order, step, sizes = [*run, "order_no"], [*run, "shift"], tick_counts(entered)
+
+    def dated(rows: DataFrame) -> DataFrame:
+        years = entered.select(*order, "entry_year")
+        return lookup_in_portions(rows, years, order, sizes).drop("order_no")
+
+    gaps = by_group_size(
+        ticks.where(F.col("pl").isNotNull()).select(*order, "shift", "pl"),
+        step,
+        # A tick takes part in two comparisons.
+        ordinary=lambda rows: _gaps_in_place(in_portions(dated(rows), step, 2 * sizes.total), step),
+        oversized=lambda rows: _gaps_across_tasks(materialize(dated(rows)), step),
     )
     n, m = F.col("n_ticks"), F.col("n_previous")
     distance = F.abs("widest.gap").cast("double") / (n.cast("double") * m)
-    return years.join(widest, year).select(
-        *year,
+    return gaps.select(
+        *step,
+        "entry_year",
         "previous_year",
         "n_ticks",
         "n_previous",
@@ -63,3 +51,56 @@ def yearly_drift(
         F.col("widest.pl").alias("gap_pl"),
         (distance > critical * F.sqrt(1 / n + 1 / m)).alias("drifted"),
     )
+
+
+def _gaps_in_place(dated: DataFrame, step: Keys) -> DataFrame:
+    """The ``widest`` gaps of ticks that are partitioned by ``step``, without a further shuffle."""
+    year, over_years = [*step, "entry_year"], Window.partitionBy(*step).orderBy("entry_year")
+    # Adding 0 turns -0.0 into 0.0, as grouping by the profit does.
+    own = F.collect_list(F.col("pl") + 0.0).alias("own")
+    earlier = F.when(F.isnotnull("previous_year"), F.col("earlier")).otherwise(F.array())
+    is_own = F.col("place") < F.col("n_ticks")
+    weight = F.when(is_own, F.col("n_previous")).otherwise(-F.col("n_ticks"))
+    facts = ("previous_year", "n_ticks", "n_previous")
+    return (
+        dated.groupBy(*year)
+        .agg(own, F.count("*").alias("n_ticks"))
+        .withColumns({**_previous(over_years), "earlier": F.lag("own").over(over_years)})
+        .dropna(subset=[*step, "n_previous"])
+        .select(*year, *facts, F.posexplode(F.concat("own", earlier)).alias("place", "pl"))
+        .withColumn("gap", F.sum(weight).over(Window.partitionBy(*year).orderBy("pl")))
+        .groupBy(*year)
+        .agg(*[F.first(name).alias(name) for name in facts], _widest())
+    )
+
+
+def _gaps_across_tasks(dated: DataFrame, step: Keys) -> DataFrame:
+    """Like ``_gaps_in_place``, for steps that no task could hold."""
+    year, over_years = [*step, "entry_year"], Window.partitionBy(*step).orderBy("entry_year")
+    following = {
+        "next_year": F.lead("entry_year").over(over_years),
+        "n_next": F.lead("n_ticks").over(over_years),
+    }
+    counted = dated.groupBy(*year).agg(F.count("*").alias("n_ticks"))
+    years = stage(counted.withColumns({**_previous(over_years), **following}))
+    roles = F.stack(F.lit(2), "entry_year", "n_previous", "next_year", -F.col("n_next"))
+    weights = (
+        lookup(dated, years, year)
+        .select(*step, "pl", roles.alias("entry_year", "weight"))
+        .where(F.col("weight").isNotNull())
+        .groupBy(*year, "pl")
+        .agg(F.sum(F.col("weight").cast("decimal(19, 0)")).alias("weight"))
+    )
+    gaps = scans.scan_sorted(weights, year, ["pl"], gap=scans.total(F.col("weight")))
+    return years.drop(*following).join(gaps.groupBy(*year).agg(_widest()), year)
+
+
+def _previous(over_years: WindowSpec) -> dict[str, Column]:
+    return {
+        "previous_year": F.lag("entry_year").over(over_years),
+        "n_previous": F.lag("n_ticks").over(over_years),
+    }
+
+
+def _widest() -> Column:
+    return F.min(F.struct((-F.abs("gap")).alias("gap"), "pl")).alias("widest")

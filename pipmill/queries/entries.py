@@ -131,8 +131,7 @@ def move_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def move_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the distribution of open profit at each step changed from the previous entry year."""
-    ticks = _ticks(spark, data_dir)
-    return drift.yearly_drift(ticks, cohorts.entries(ticks))
+    return drift.yearly_drift(*_ticks_and_entries(spark, data_dir))
 
 
 def floating_equity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,3 +62,10 @@ def test_excursions_are_found_in_portions(portioned, tick_archive, configure, na
 def test_entry_hours_are_chosen_in_portions(portioned, tick_archive):
     found = portioned(entries.entry_hour_walk_forward, tick_archive)
     assert_rows(found, select(tick_archive, "entry_hour_walk_forward"))
+
+
+@pytest.mark.parametrize("largest_group", ["100000", "60"])
+def test_years_are_compared_in_portions(portioned, tick_archive, configure, largest_group):
+    configure({GROUP_ROWS: largest_group})
+    found = portioned(entries.move_distribution_drift, tick_archive)
+    assert_rows(found, select(tick_archive, "move_distribution_drift"))
