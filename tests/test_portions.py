@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from pipmill.plans.sizes import by_group_size
 from pipmill.queries import entries
 from pipmill.session import GROUP_ROWS, TASK_ROWS
 from tests.support.builders import write_archive
@@ -69,3 +70,18 @@ def test_years_are_compared_in_portions(portioned, tick_archive, configure, larg
     configure({GROUP_ROWS: largest_group})
     found = portioned(entries.move_distribution_drift, tick_archive)
     assert_rows(found, select(tick_archive, "move_distribution_drift"))
+
+
+@pytest.mark.parametrize("largest_group", ["100000", "60"])
+def test_quartiles_are_found_in_portions(portioned, tick_archive, configure, largest_group):
+    configure({GROUP_ROWS: largest_group})
+    assert_rows(portioned(entries.move_all, tick_archive), select(tick_archive, "move_all"))
+
+
+def test_oversized_groups_are_marked_without_moving_or_sorting_rows(spark, configure):
+    configure({GROUP_ROWS: "60"})
+    rows = spark.range(200, numPartitions=1).selectExpr("if(id % 2 = 0, -1, id) AS key", "id")
+    parted = by_group_size(rows, ["key"], lambda few: few, lambda many: many.where("id < 10"))
+    [staged] = parted.inputFiles()
+    assert [row.id for row in spark.read.parquet(staged).collect()] == list(range(200))
+    assert_rows(parted, rows.where("key > 0 OR id < 10"))
