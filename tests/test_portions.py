@@ -85,3 +85,7 @@ def test_oversized_groups_are_marked_without_moving_or_sorting_rows(spark, confi
     [staged] = parted.inputFiles()
     assert [row.id for row in spark.read.parquet(staged).collect()] == list(range(200))
     assert_rows(parted, rows.where("key > 0 OR id < 10"))
+
+
+def test_matrices_are_laid_out_in_portions(portioned, tick_archive):
+    assert_rows(portioned(entries.edge_matrix, tick_archive), select(tick_archive, "edge_matrix"))
