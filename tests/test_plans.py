@@ -17,7 +17,11 @@ from pipmill.plans.joins import enrich_stream, lookup
 from pipmill.plans.quantiles import aggregate_with_quantiles
 from pipmill.queries import archive, backtests, entries, inputs, parameters
 from pipmill.session import scoped_settings
+from pipmill.sources import reports
+from pipmill.sources.listing import list_loose
 from pipmill.sources.tables import read_table, table_path
+from pipmill.streaming.watch import with_bodies
+from tests.support.builders import write_files
 from tests.support.compare import assert_rows
 
 
@@ -203,6 +207,19 @@ def test_jobs_choose_files_before_they_move_a_body(spark, small_archive, configu
         assert not any("line" in columns or "order_no" in columns for columns in moved)
 
 
+def test_charsets_are_handed_over_without_moving_a_body(spark, tmp_path):
+    # The reports are made up for the test.
+    pages = {"noted": '<meta charset="utf-8">', "plain": '<meta charset="sjis">', "empty": ""}
+    folder = write_files(tmp_path / "reports", pages)
+    notes = write_files(tmp_path / "notes", {"noted": "CP932\n", "empty": ""})
+    files = reports.with_charset(with_bodies(list_loose(spark, folder), folder, notes))
+    [moved] = shuffled_columns(files)
+    assert "body" not in moved
+    charsets = {"noted": "cp932", "plain": "sjis", "empty": "utf-8"}
+    expected = [(name, charsets[name], page.encode()) for name, page in pages.items()]
+    assert_rows(files.select("file_path", "charset_name", "body"), expected)
+
+
 def test_a_tick_is_shuffled_once_for_all_its_sheets(spark, small_archive):
     ticks = read_table(spark, small_archive, "tracker_ticks")
     moved = shuffled_columns(moves.move_sheets(ticks, staging.stage(cohorts.entries(ticks))))
