@@ -6,9 +6,11 @@ from random import Random
 
 import pytest
 
+from pipmill.operators import cohorts, moves
 from pipmill.plans.sizes import by_group_size
 from pipmill.queries import entries
 from pipmill.session import GROUP_ROWS, TASK_ROWS
+from pipmill.sources.tables import read_table
 from tests.support.builders import write_archive
 from tests.support.compare import assert_rows, rows_of, select
 
@@ -89,3 +91,20 @@ def test_oversized_groups_are_marked_without_moving_or_sorting_rows(spark, confi
 
 def test_matrices_are_laid_out_in_portions(portioned, tick_archive):
     assert_rows(portioned(entries.edge_matrix, tick_archive), select(tick_archive, "edge_matrix"))
+
+
+@pytest.mark.parametrize("largest_group", ["100000", "40"])
+def test_ticks_meet_their_entries_in_portions(portioned, tick_archive, configure, largest_group):
+    configure({GROUP_ROWS: largest_group})
+    assert_rows(portioned(entries.move_by_hour, tick_archive), select(tick_archive, "move_by_hour"))
+
+
+@pytest.mark.parametrize("largest_group", ["100000", "150"])
+def test_move_sheets_are_made_in_portions(spark, portioned, tick_archive, configure, largest_group):
+    def sheets(spark, archive):
+        ticks = read_table(spark, archive, "tracker_ticks")
+        return moves.move_sheets(ticks, cohorts.entries(ticks))
+
+    expected = rows_of(sheets(spark, tick_archive))
+    configure({GROUP_ROWS: largest_group})
+    assert_rows(portioned(sheets, tick_archive), expected)
