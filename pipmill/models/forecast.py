@@ -9,12 +9,16 @@ from pipmill.models.training import feature_vector, fit_and_apply
 from pipmill.operators import parameter_grid, selection, sweeps
 from pipmill.plans import scans
 from pipmill.plans.joins import lookup
+from pipmill.plans.sizes import Sizes, lookup_in_portions
 from pipmill.plans.staging import materialize
 from pipmill.sinks.store import ResultStore
 
 # A record of this many periods is trusted by half.
 _PRIOR_PERIODS = 3
 
+# A row that names its sweep and its set takes about as much memory as this many narrow ones.
+_ROW_WEIGHT = 4
+
 
 def train_next_period(swept: DataFrame, output: str, min_periods: int = 4) -> ResultStore:
     """Predict the latest period of each sweep with ``min_periods``, as ``scores`` and ``quality``.
@@ -70,21 +74,23 @@ def _before(statistic: Column, keys: Keys) -> Column:
 
 def _with_history(profits: DataFrame) -> DataFrame:
     """Add what earlier periods say about each set. A lead is profit above the period's mean."""
-    periods = selection.numbered_periods(profits).withColumn(
-        "sweep_mean", _before(F.avg("field_mean"), SWEEP)
-    )
+    sweep_mean = _before(F.avg("field_mean"), SWEEP)
+    periods = materialize(selection.numbered_periods(profits).withColumn("sweep_mean", sweep_mean))
     leads = lookup(profits, periods, RUN).withColumn(
         "lead", F.col("profit") - F.col("field_mean")
     )
     level = [*parameter_grid.AXIS, "value"]
-    coordinates = parameter_grid.coordinates(leads)
+    # Spark would shuffle the portions anew for a join on a floating-point number.
+    value = F.col("value").cast("string")
+    coordinates = parameter_grid.coordinates(leads).withColumn("value", value)
     level_leads = (
         coordinates.groupBy(*level, "period_end")
         .agg(F.avg("lead").alias("lead"))
         .select(*level, "period_end", _before(F.avg("lead"), level).alias("level_lead"))
     )
+    places = coordinates.select(*level, "period_end", "param_values")
     similar = (
-        lookup(coordinates, level_leads, [*level, "period_end"])
+        lookup_in_portions(places, level_leads, [*level, "period_end"], _coordinate_sizes(profits))
         .groupBy(*PARAMETER_SET, "period_end")
         .agg(F.sum("level_lead").alias("similar_lead"))
     )
@@ -96,6 +102,13 @@ def _with_history(profits: DataFrame) -> DataFrame:
     return leads.withColumns(own).join(similar, [*PARAMETER_SET, "period_end"])
 
 
+def _coordinate_sizes(profits: DataFrame) -> Sizes:
+    """No parameter value has more coordinates in a period than that period has in all."""
+    counts = profits.groupBy(*RUN).agg(F.sum(F.size("param_values")).alias("n_coordinates"))
+    largest, total = Sizes.of(counts, "n_coordinates")
+    return Sizes(largest, _ROW_WEIGHT * total)
+
+
 def _corrections() -> Column:
     """Directions in which to correct the baseline. Each fades as the record behind it grows."""
 

@@ -2,10 +2,14 @@
 
 import uuid
 from collections.abc import Callable
+from datetime import date
+from itertools import product
 from random import Random
 
 import pytest
 
+from pipmill.keys import RUN
+from pipmill.models import forecast
 from pipmill.operators import cohorts, moves
 from pipmill.plans.sizes import by_group_size
 from pipmill.queries import entries
@@ -108,3 +112,19 @@ def test_move_sheets_are_made_in_portions(spark, portioned, tick_archive, config
     expected = rows_of(sheets(spark, tick_archive))
     configure({GROUP_ROWS: largest_group})
     assert_rows(portioned(sheets, tick_archive), expected)
+
+
+def test_similar_sets_are_found_in_portions(spark, portioned, tmp_path):
+    random = Random(4)
+    passes = [
+        ("S", symbol, "H1", date(2021, month, 1), [fast / 10, float(slow)], random.gauss(fast, 3))
+        for symbol, month, fast, slow in product("AB", range(1, 6), range(5), range(4))
+    ]
+    swept = spark.createDataFrame(passes, [*RUN, "param_values", "profit"]).coalesce(1)
+
+    def scores(_, output):
+        return forecast.train_next_period(swept, output).read("scores")
+
+    expected = rows_of(scores(spark, str(tmp_path / "whole")))
+    assert len(expected) == 40
+    assert_rows(portioned(scores, str(tmp_path / "portioned"), 8 * len(passes)), expected)
