@@ -128,3 +128,11 @@ def test_similar_sets_are_found_in_portions(spark, portioned, tmp_path):
     expected = rows_of(scores(spark, str(tmp_path / "whole")))
     assert len(expected) == 40
     assert_rows(portioned(scores, str(tmp_path / "portioned"), 8 * len(passes)), expected)
+
+
+def test_the_wide_matrix_is_laid_out_in_portions(portioned, tick_archive):
+    expected = [
+        (*row, *ratios, *[None] * (70 - len(ratios)))
+        for *row, _, ratios in select(tick_archive, "edge_matrix")
+    ]
+    assert_rows(portioned(entries.edge_matrix_wide, tick_archive), expected)
