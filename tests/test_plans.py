@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pipmill.jobs.scope import JobScope
-from pipmill.operators import cohorts, ledger, moves
+from pipmill.operators import cohorts, edge, ledger, moves
 from pipmill.plans import scans, staging
 from pipmill.plans.components import label_components
 from pipmill.plans.joins import enrich_stream, lookup
@@ -226,6 +226,14 @@ def test_a_tick_is_shuffled_once_for_all_its_sheets(spark, small_archive):
     assert len(moved) == 1 and "sheet" not in moved[0]
 
 
+def test_cells_are_not_shuffled_to_learn_the_range_of_their_run(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    keys = ("id % 2 AS run_id", "'ER_Year' AS sheet", "'2021' AS cohort", "int(id) AS shift")
+    cells = staging.stage(spark.range(50_000).selectExpr(*keys, "1L n_orders", "id / 7 edge_ratio"))
+    assert not shuffled_columns(edge.in_panels(cells))
+    assert len(shuffled_columns(edge.matrix_cells(cells))) == 1
+
+
 def test_inputs_of_several_branches_are_staged_first(spark, small_archive, as_if_huge, plan_of):
     events = read_table(spark, small_archive, "order_events")
     trades = plan_of(ledger.trade_table(events), "formatted")
