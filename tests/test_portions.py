@@ -1,5 +1,6 @@
 """More rows get more tasks, whatever the session's partitions, and give the same results."""
 
+import re
 import uuid
 from collections.abc import Callable
 from datetime import date
@@ -10,12 +11,12 @@ import pytest
 
 from pipmill.keys import RUN
 from pipmill.models import forecast
-from pipmill.operators import cohorts, moves
+from pipmill.operators import cohorts, edge, moves
 from pipmill.plans.sizes import by_group_size
 from pipmill.queries import entries
 from pipmill.session import GROUP_ROWS, TASK_ROWS
 from pipmill.sources.tables import read_table
-from tests.support.builders import write_archive
+from tests.support.builders import frame, write_archive
 from tests.support.compare import assert_rows, rows_of, select
 
 N_PORTIONS = 20
@@ -136,3 +137,17 @@ def test_the_wide_matrix_is_laid_out_in_portions(portioned, tick_archive):
         for *row, _, ratios in select(tick_archive, "edge_matrix")
     ]
     assert_rows(portioned(entries.edge_matrix_wide, tick_archive), expected)
+
+
+def test_no_sums_per_shift_are_left_to_the_sessions_partitions(spark, ticks, configure):
+    configure({"spark.sql.shuffle.partitions": "2", TASK_ROWS: str(len(ticks) // N_PORTIONS)})
+    rows = frame(spark, "tracker_ticks", ticks)
+    plan = edge.edge_matrix(rows, cohorts.entries(rows))._jdf.queryExecution().executedPlan()
+    n_tasks = re.findall(r"hashpartitioning\([^)]*\bshift#[^)]*, (\d+)\)", plan.toString())
+    assert min(map(int, n_tasks)) >= N_PORTIONS
+
+
+@pytest.mark.parametrize("name", ["edge_matrix", "edge_ratio_year", "entry_hour_walk_forward"])
+def test_the_lots_of_a_large_cohort_add_up(portioned, tick_archive, configure, name):
+    configure({GROUP_ROWS: "8"})
+    assert_rows(portioned(getattr(entries, name), tick_archive), select(tick_archive, name))
